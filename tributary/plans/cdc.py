@@ -322,3 +322,60 @@ def cdc_route_tables(spark: SparkSession, data_dir: str, prefix: str = "debezium
     """Replica table name and required columns per change topic."""
     use_utc(spark)
     return C.replica_columns(read_table(spark, data_dir, "cdc_records"), prefix)
+
+
+# Reference SQL (DuckDB) for jobs whose result plain SQL states exactly; the
+# tests compare the Spark jobs with it over the same Parquet tables.
+CHANGE_COUNTS_SQL = """
+WITH rec AS (SELECT DISTINCT ON (topic, partition, "offset") topic, decode(value) AS v
+             FROM cdc_records),
+ops AS (SELECT topic, CASE WHEN v IS NOT NULL AND json_valid(v)
+                           THEN json_extract_string(v, '$.payload.op') END AS op FROM rec)
+SELECT topic, count(*) AS total,
+       count(*) FILTER (WHERE op IN ('r', 'c', 'u')) AS upserts,
+       count(*) FILTER (WHERE op = 'd') AS deletes
+FROM ops GROUP BY topic
+"""
+
+CDC_TABLE_FILTER_SQL = """
+WITH rec AS (SELECT DISTINCT ON (topic, partition, "offset") topic, partition, "offset",
+                    decode(value) AS v FROM cdc_records),
+src AS (SELECT topic, partition, "offset",
+               CASE WHEN v IS NOT NULL AND json_valid(v)
+                    THEN json_extract_string(v, '$.payload.source.schema') END AS source_schema,
+               CASE WHEN v IS NOT NULL AND json_valid(v)
+                    THEN json_extract_string(v, '$.payload.source.table') END AS source_table
+        FROM rec)
+SELECT * FROM src WHERE source_schema IN ('datagen') AND source_table IN ('customer')
+"""
+
+CDC_TRANSACTION_SUMMARY_SQL = """
+WITH rec AS (SELECT DISTINCT ON (topic, partition, "offset") topic, key, decode(value) AS v
+             FROM cdc_records),
+ch AS (SELECT topic, key, json_extract_string(v, '$.payload.op') AS op,
+              CAST(json_extract(v, '$.payload.source.lsn') AS BIGINT) AS lsn,
+              CAST(json_extract(v, '$.payload.source.txId') AS BIGINT) AS tx_id,
+              CAST(json_extract(v, '$.payload.source.ts_ms') AS BIGINT) AS ts_ms,
+              json_extract_string(v, '$.payload.source.table') AS tbl
+       FROM rec WHERE v IS NOT NULL AND json_valid(v)),
+d AS (SELECT DISTINCT ON (topic, key, lsn) * FROM ch WHERE op IN ('r', 'c', 'u', 'd'))
+SELECT tx_id, make_timestamp(min(ts_ms) * 1000) AS commit_ts, count(*) AS changes,
+       count(*) FILTER (WHERE op = 'r') AS reads, count(*) FILTER (WHERE op = 'c') AS inserts,
+       count(*) FILTER (WHERE op = 'u') AS updates, count(*) FILTER (WHERE op = 'd') AS deletes,
+       list_sort(list_distinct(list(tbl))) AS tables
+FROM d GROUP BY tx_id
+"""
+
+HOT_KEY_CHANGES_TOP_SQL = """
+WITH rec AS (SELECT DISTINCT ON (topic, partition, "offset") topic, key, decode(value) AS v
+             FROM cdc_records),
+ch AS (SELECT topic, key, json_extract_string(v, '$.payload.op') AS op,
+              CAST(json_extract(v, '$.payload.source.lsn') AS BIGINT) AS lsn
+       FROM rec WHERE v IS NOT NULL AND json_valid(v)),
+d AS (SELECT DISTINCT ON (topic, key, lsn) topic, key FROM ch WHERE op IN ('r', 'c', 'u', 'd')),
+k AS (SELECT topic, CAST(json_extract(decode(key), '$.payload.*')[1] AS BIGINT) AS key_id FROM d),
+c AS (SELECT topic, key_id, count(*) AS changes, sum(count(*)) OVER (PARTITION BY topic) AS total
+      FROM k GROUP BY topic, key_id),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY topic ORDER BY changes DESC, key_id) AS INTEGER) AS rank FROM c)
+SELECT topic, rank, key_id, changes, changes / total AS share FROM r WHERE rank <= 10
+"""

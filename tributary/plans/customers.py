@@ -195,3 +195,25 @@ def synthetic_transactions(spark: SparkSession, data_dir: str, seed: int = 42,
                            as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Zero to five reproducible synthetic transactions per operational customer."""
     return G.transactions(_crm(spark, data_dir).select("cust_id"), seed, as_of)
+
+
+# Reference SQL (DuckDB) for jobs whose result plain SQL states exactly; the
+# tests compare the Spark jobs with it over the same Parquet tables.
+CRM_CUSTOMER_EXTRACT_SQL = """
+SELECT cust_id, first_name, last_name, street_address, city, state, zip_code, home_phone, mobile,
+       email, ssn, job_title, create_date
+FROM crm_customer
+"""
+
+CUSTOMER_FIELD_PROFILE_SQL = """
+WITH long AS (
+  SELECT column_name, value FROM crm_customer UNPIVOT INCLUDE NULLS (value FOR column_name IN (
+    first_name, last_name, street_address, city, state, zip_code, home_phone, mobile, email, ssn,
+    job_title, create_date)))
+SELECT column_name, count(*) FILTER (WHERE value IS NULL) AS nulls,
+       count(*) FILTER (WHERE value IS NOT NULL AND regexp_replace(value, '^\\s+|\\s+$', '', 'g') = '') AS blanks,
+       count(DISTINCT value) AS distinct_values,
+       CAST(min(length(value)) AS INTEGER) AS min_len, CAST(max(length(value)) AS INTEGER) AS max_len,
+       count(*) FILTER (WHERE regexp_matches(value, '[^\\x00-\\x7F]')) AS non_ascii
+FROM long GROUP BY column_name
+"""

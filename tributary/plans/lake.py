@@ -269,3 +269,44 @@ def purchases_with_customer_version(spark: SparkSession, data_dir: str, version:
     table_dir = build_customer_lake(spark, data_dir, f"{run}/customer")
     customers = V.read_version(spark, table_dir, KEY, version)
     return join_on_key(customers, _transactions(spark, data_dir, run))
+
+
+# Reference SQL (DuckDB) for the seed load: the validity rule, seed-file
+# choice and column mapping stated in SQL; the tests compare the job with it.
+LAKE_CUSTOMER_LOAD_SQL = """
+WITH lines AS (SELECT DISTINCT ON (file_name, line_no) file_name, line_no, line, landed_at
+               FROM customer_files),
+files AS (SELECT file_name, min(landed_at) AS landed_at,
+                 regexp_extract(file_name, '^(.*)/[^/]*$', 1) AS folder FROM lines GROUP BY file_name),
+seeds AS (SELECT arg_min(file_name, (landed_at, file_name)) AS file_name FROM files GROUP BY folder),
+objs AS MATERIALIZED (SELECT l.line AS j FROM lines l JOIN seeds s USING (file_name)
+         WHERE CASE WHEN json_valid(l.line) THEN json_type(l.line) = 'OBJECT' ELSE false END),
+typed AS (SELECT j, try(json_type(j, '$.cust_id')) AS kt FROM objs)
+SELECT try(json_extract_string(j, '$.first_name')) AS first_name,
+       try(json_extract_string(j, '$.last_name')) AS last_name,
+       try(json_extract_string(j, '$.street_address')) AS street_address,
+       try(json_extract_string(j, '$.city')) AS city,
+       try(json_extract_string(j, '$.state')) AS state,
+       try(json_extract_string(j, '$.zip_code')) AS zip_code,
+       try(json_extract_string(j, '$.home_phone')) AS home_phone,
+       try(json_extract_string(j, '$.mobile')) AS mobile,
+       try(json_extract_string(j, '$.email')) AS email,
+       try(json_extract_string(j, '$.ssn')) AS ssn,
+       try(json_extract_string(j, '$.job_title')) AS job_title,
+       try(json_extract_string(j, '$.create_date')) AS create_date,
+       TRY_CAST(try(json_extract(j, '$.cust_id')) AS BIGINT) AS cust_id
+FROM typed
+WHERE (kt = 'BIGINT' OR (kt = 'UBIGINT' AND TRY_CAST(try(json_extract(j, '$.cust_id')) AS BIGINT) IS NOT NULL))
+  AND coalesce(try(json_type(j, '$.first_name')), 'NULL') IN ('VARCHAR', 'NULL')
+  AND coalesce(try(json_type(j, '$.last_name')), 'NULL') IN ('VARCHAR', 'NULL')
+  AND coalesce(try(json_type(j, '$.street_address')), 'NULL') IN ('VARCHAR', 'NULL')
+  AND coalesce(try(json_type(j, '$.city')), 'NULL') IN ('VARCHAR', 'NULL')
+  AND coalesce(try(json_type(j, '$.state')), 'NULL') IN ('VARCHAR', 'NULL')
+  AND coalesce(try(json_type(j, '$.zip_code')), 'NULL') IN ('VARCHAR', 'NULL')
+  AND coalesce(try(json_type(j, '$.home_phone')), 'NULL') IN ('VARCHAR', 'NULL')
+  AND coalesce(try(json_type(j, '$.mobile')), 'NULL') IN ('VARCHAR', 'NULL')
+  AND coalesce(try(json_type(j, '$.email')), 'NULL') IN ('VARCHAR', 'NULL')
+  AND coalesce(try(json_type(j, '$.ssn')), 'NULL') IN ('VARCHAR', 'NULL')
+  AND coalesce(try(json_type(j, '$.job_title')), 'NULL') IN ('VARCHAR', 'NULL')
+  AND coalesce(try(json_type(j, '$.create_date')), 'NULL') IN ('VARCHAR', 'NULL')
+"""

@@ -175,3 +175,33 @@ def file_schema_inference(spark: SparkSession, data_dir: str, table: str = "purc
     """Field paths, types and line counts inferred over a landed file table."""
     paths, _ = infer_file_schema(spark, data_dir, table)
     return paths
+
+
+# Reference SQL (DuckDB) for jobs whose result plain SQL states exactly; the
+# tests compare the Spark jobs with it over the same Parquet tables.
+TOPIC_OFFSET_RANGES_SQL = """
+WITH rec AS (SELECT DISTINCT ON (topic, partition, "offset") * FROM
+             (SELECT * FROM topic_records UNION ALL SELECT * FROM cdc_records))
+SELECT topic, partition, min("offset") AS min_offset, max("offset") AS max_offset,
+       count(*) AS records, count(*) FILTER (WHERE value IS NULL) AS null_values,
+       min("timestamp") AS first_ts, max("timestamp") AS last_ts
+FROM rec GROUP BY topic, partition
+"""
+
+TOPIC_HEAD_SQL = """
+WITH rec AS (SELECT DISTINCT ON (topic, partition, "offset") * FROM
+             (SELECT * FROM topic_records UNION ALL SELECT * FROM cdc_records))
+SELECT partition, "offset", "timestamp", decode(key) AS key_text,
+       decode(value) AS value_text
+FROM rec WHERE topic = 'dgCustomer' ORDER BY "offset", partition LIMIT 20
+"""
+
+DUPLICATE_DELIVERY_REPORT_SQL = """
+WITH rec AS (SELECT DISTINCT ON (topic, partition, "offset") * FROM
+             (SELECT * FROM topic_records UNION ALL SELECT * FROM cdc_records)),
+v AS (SELECT * FROM rec WHERE value IS NOT NULL),
+p AS (SELECT topic, partition, key, value, count(*) AS n FROM v GROUP BY ALL)
+SELECT topic, sum(n) AS records, sum(n - 1) AS repeats,
+       count(DISTINCT (coalesce(decode(key), '<null>'), decode(value))) AS distinct_values
+FROM p GROUP BY topic
+"""
