@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from tributary.functions import jsontypes as J
 from tributary.functions.ids import stable_row_id, with_ingest_time
@@ -61,7 +61,7 @@ def split_txn_records(records: DataFrame) -> DataFrame:
     marker: ``from_json`` sets it when a present field cannot take its type
     (only ``amount`` can fail, every other field is text).
     """
-    schema = TXN_STREAM_SCHEMA.add("_corrupt", "string")
+    schema = T.StructType(TXN_STREAM_SCHEMA.fields + [T.StructField("_corrupt", T.StringType())])
     parsed = F.from_json(F.col("value").cast("string"), schema,
                          {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
     df = records.withColumn("_j", parsed)
