@@ -25,12 +25,13 @@ CARD_TOPIC = "pgfeed.datagen.loyalty_card"
 ROW_COLUMNS = CUSTOMER_COLUMNS + [PREFERRED_CHANNEL]
 
 
-def _records(spark: SparkSession, data_dir: str, topics: list[str] | None = None) -> DataFrame:
+def _records(spark: SparkSession, data_dir: str, topics: list[str] | None = None,
+             dedupe: bool = True) -> DataFrame:
     use_utc(spark)
     df = read_table(spark, data_dir, "cdc_records")
     if topics:
         df = df.filter(F.col("topic").isin(topics))
-    return distinct_records(df)
+    return distinct_records(df) if dedupe else df
 
 
 def customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,10 +60,17 @@ SOURCE_ONLY = T.StructType([T.StructField("payload", T.StructType([
 
 
 def _sources(records: DataFrame) -> DataFrame:
-    """Record columns plus ``s`` (payload.source), ``op`` and ``ts_ms``; nothing else is parsed."""
+    """One row per record: id, key, timestamp, tombstone flag, ``s`` (payload.source), ``op``, ``ts_ms``.
+
+    Only the source block and op are parsed, and landed copies are removed
+    after parsing: copies are identical, so the result is the same, but the
+    de-duplication shuffle carries these few columns instead of whole messages.
+    """
     env = F.from_json(F.col("value").cast("string"), SOURCE_ONLY).getField("payload")
-    return records.select("*", env.getField("source").alias("s"), env.getField("op").alias("op"),
-                          env.getField("ts_ms").alias("ts_ms"))
+    return distinct_records(records.select(
+        "topic", "partition", "offset", "key", F.col("timestamp").cast("timestamp").alias("timestamp"),
+        F.col("value").isNull().alias("_tomb"), env.getField("source").alias("s"),
+        env.getField("op").alias("op"), env.getField("ts_ms").alias("ts_ms")))
 
 
 def cdc_table_filter(spark: SparkSession, data_dir: str, schemas: list[str] | None = None,
@@ -70,7 +78,7 @@ def cdc_table_filter(spark: SparkSession, data_dir: str, schemas: list[str] | No
     """Changes of a mixed feed whose source schema and table are both listed (exact match)."""
     schemas = ["datagen"] if schemas is None else schemas
     tables = ["customer"] if tables is None else tables
-    s = _sources(_records(spark, data_dir))
+    s = _sources(_records(spark, data_dir, dedupe=False))
     return (s.filter(F.col("s.schema").isin(schemas) & F.col("s.table").isin(tables))
             .select("topic", "partition", "offset", F.col("s.schema").alias("source_schema"),
                     F.col("s.table").alias("source_table")))
@@ -169,7 +177,7 @@ def customer_point_in_time(spark: SparkSession, data_dir: str,
 
 def _changes_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid changes of both topics, one per (topic, key, lsn): replays count once."""
-    s = _sources(_records(spark, data_dir)).filter(F.col("op").isin(C.OPS))
+    s = _sources(_records(spark, data_dir, dedupe=False)).filter(F.col("op").isin(C.OPS))
     return s.withColumn("lsn", F.col("s.lsn")).dropDuplicates(["topic", "key", "lsn"])
 
 
@@ -188,7 +196,7 @@ def cdc_transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per change topic: all records, upserts and deletes (replays count again)."""
-    s = _sources(_records(spark, data_dir))
+    s = _sources(_records(spark, data_dir, dedupe=False))
     return s.groupBy("topic").agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("op").isin(C.UPSERT_OPS)).alias("upserts"),
@@ -255,8 +263,8 @@ def distinct_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdc_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per change topic: record count and approximate p50/p95/p99 of capture-to-topic lag (ms)."""
-    s = _sources(_records(spark, data_dir)).filter(F.col("s").isNotNull() & F.col("s.ts_ms").isNotNull())
-    lag = F.unix_millis(F.col("timestamp").cast("timestamp")) - F.col("s.ts_ms")
+    s = _sources(_records(spark, data_dir, dedupe=False)).filter(F.col("s").isNotNull() & F.col("s.ts_ms").isNotNull())
+    lag = F.unix_millis(F.col("timestamp")) - F.col("s.ts_ms")
     q = F.percentile_approx(lag, [0.5, 0.95, 0.99], 10000)
     return (s.groupBy("topic").agg(F.count(F.lit(1)).alias("records"), q.alias("q"))
             .select("topic", "records", F.col("q")[0].alias("p50_ms"),
@@ -265,7 +273,7 @@ def cdc_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def out_of_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic: records delivered after a newer (or equal, a replay) change of the same key."""
-    s = _sources(_records(spark, data_dir)).filter(F.col("s").isNotNull())
+    s = _sources(_records(spark, data_dir, dedupe=False)).filter(F.col("s").isNotNull())
     s = s.select("topic", "partition", "offset", "key", F.col("s.lsn").alias("lsn"))
     s = s.persist(StorageLevel.MEMORY_AND_DISK)
     m = with_prior_max(s, ["topic", "partition", "key"], "offset", "lsn")
@@ -278,10 +286,10 @@ def out_of_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tombstone_pairing_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic: deletes not followed by a tombstone and tombstones not following a delete."""
-    s = _sources(_records(spark, data_dir))
+    s = _sources(_records(spark, data_dir, dedupe=False))
     s = s.select("topic", "partition", "offset", "key",
                  (F.coalesce(F.col("op"), F.lit("")) == "d").alias("is_delete"),
-                 F.col("value").isNull().alias("is_tomb"))
+                 F.col("_tomb").alias("is_tomb"))
     s = s.persist(StorageLevel.MEMORY_AND_DISK)
     nb = with_neighbors(s, ["topic", "partition", "key"], "offset", ["is_delete", "is_tomb"])
     orphan_del = F.col("is_delete") & ~F.coalesce(F.col("_next.is_tomb"), F.lit(False))
@@ -299,14 +307,15 @@ SCHEMA_AND_SOURCE = T.StructType([
 
 def schema_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per change topic, each distinct row schema with its record count, time range and added fields."""
-    recs = _records(spark, data_dir).filter(F.col("value").isNotNull())
+    recs = _records(spark, data_dir, dedupe=False).filter(F.col("value").isNotNull())
     env = F.from_json(F.col("value").cast("string"), SCHEMA_AND_SOURCE)
     members = env.getField("schema").getField("fields")
     row = F.coalesce(F.element_at(F.filter(members, lambda m: m.getField("field") == "after"), 1),
                      F.element_at(F.filter(members, lambda m: m.getField("field") == "before"), 1))
     fields = F.array_sort(F.transform(row.getField("fields"), lambda f: f.getField("field")))
-    df = recs.select("topic", fields.alias("fields"),
-                     env.getField("payload").getField("source").getField("ts_ms").alias("ts"))
+    df = distinct_records(recs.select(
+        "topic", "partition", "offset", fields.alias("fields"),
+        env.getField("payload").getField("source").getField("ts_ms").alias("ts")))
     df = df.filter(F.col("fields").isNotNull())
     g = df.groupBy("topic", "fields").agg(
         F.count(F.lit(1)).alias("records"), F.timestamp_millis(F.min("ts")).alias("first_ts"),

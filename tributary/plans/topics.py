@@ -15,7 +15,7 @@ from tributary.functions import jsontypes as J
 from tributary.functions.ids import stable_row_id, with_ingest_time
 from tributary.functions.timeparse import as_timestamp
 from tributary.operators.schema_infer import field_occurrences, merge_kinds, paths_to_struct, round_trip
-from tributary.schemas import RECORD_SCHEMA, TXN_STREAM_SCHEMA
+from tributary.schemas import RECORD_ID, RECORD_SCHEMA, TXN_STREAM_SCHEMA
 from tributary.session import new_run_dir, use_utc
 from tributary.sources import topics as S
 from tributary.sources.files import distinct_lines
@@ -93,23 +93,24 @@ def topic_quarantine_split(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def record_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """A UUID-shaped id per record, derived from (topic, partition, offset) only."""
-    recs = S.distinct_records(_records(spark, data_dir, ("topic_records",)))
+    recs = S.distinct_records(_records(spark, data_dir, ("topic_records",)).select(*RECORD_ID))
     return recs.select("topic", "partition", "offset",
                        stable_row_id("topic", "partition", "offset").alias("row_id"))
 
 
 def ingest_time_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record tagged with its processing time (one value per query)."""
-    recs = S.distinct_records(_records(spark, data_dir, ("topic_records",)))
+    recs = S.distinct_records(_records(spark, data_dir, ("topic_records",)).select(*RECORD_ID))
     return with_ingest_time(recs.select("topic", "partition", "offset"))
 
 
 def topic_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition: offset range, record and tombstone counts, time range."""
-    recs = S.distinct_records(_records(spark, data_dir))
+    recs = S.distinct_records(_records(spark, data_dir).select(
+        "topic", "partition", "offset", "timestamp", F.col("value").isNull().alias("_tomb")))
     return recs.groupBy("topic", "partition").agg(
         F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"),
-        F.count(F.lit(1)).alias("records"), F.count_if(F.col("value").isNull()).alias("null_values"),
+        F.count(F.lit(1)).alias("records"), F.count_if("_tomb").alias("null_values"),
         F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"))
 
 
