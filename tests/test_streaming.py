@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tributary.operators import cdc as C
 from tributary.plans import cdc as cdc_plans
-from tributary.schemas import CUSTOMER_ROW_SCHEMA, RECORD_SCHEMA
+from tributary.schemas import CUSTOMER_ROW_SCHEMA, RECORD_SCHEMA, REPLICA_PREFIX
 from tributary.session import new_run_dir
 from tributary.streaming import jobs as J
 from tributary.streaming import replicate as R
@@ -57,12 +57,12 @@ def test_replica_stream_equals_batch_replica(spark, small_dir):
         p.coalesce(1).write.mode("append").parquet(landing)
     _run(R.stream_replicate(spark, landing, root, ckpt, available_now=True, table=None,
                             max_files_per_trigger=1))
-    got = R.read_replica(spark, root, "debeziumcdc_pgfeed_datagen_customer")
+    got = R.read_replica(spark, root, f"{REPLICA_PREFIX}pgfeed_datagen_customer")
     want = cdc_plans.customer_replica(spark, small_dir)
     cols = want.columns
     assert sorted(got.select(*cols).collect(), key=repr) == sorted(want.collect(), key=repr)
     tables = {r.target_table for r in C.replica_columns(
-        spark.read.parquet(f"{small_dir}/cdc_records.parquet"), "debeziumcdc_").collect()}
+        spark.read.parquet(f"{small_dir}/cdc_records.parquet"), REPLICA_PREFIX).collect()}
     for t in tables:
         assert R.read_replica(spark, root, t).count() > 0
 

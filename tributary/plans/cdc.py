@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types a
 from tributary.operators import cdc as C
 from tributary.operators.ordered import with_neighbors, with_prior_max
 from tributary.schemas import (CUSTOMER_ATTRIBUTES, CUSTOMER_COLUMNS, CUSTOMER_ROW_SCHEMA,
-                               LOYALTY_CARD_ROW_SCHEMA, PREFERRED_CHANNEL, SOURCE_SCHEMA)
+                               LOYALTY_CARD_ROW_SCHEMA, PREFERRED_CHANNEL, REPLICA_PREFIX, SOURCE_SCHEMA)
 from tributary.session import use_utc
 from tributary.sources.tables import read_table
 from tributary.sources.topics import distinct_records
@@ -327,7 +327,7 @@ def schema_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
                     .otherwise(F.array_except("fields", prev)).alias("added"))
 
 
-def cdc_route_tables(spark: SparkSession, data_dir: str, prefix: str = "debeziumcdc_") -> DataFrame:
+def cdc_route_tables(spark: SparkSession, data_dir: str, prefix: str = REPLICA_PREFIX) -> DataFrame:
     """Replica table name and required columns per change topic."""
     use_utc(spark)
     return C.replica_columns(read_table(spark, data_dir, "cdc_records"), prefix)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tributary.schemas import CUSTOMER_COLUMNS, PREFERRED_CHANNEL, TXN_STREAM_SCHEMA
+from tributary.schemas import CUSTOMER_COLUMNS, PREFERRED_CHANNEL, REPLICA_PREFIX, TXN_STREAM_SCHEMA
 from tributary.session import new_run_dir, use_utc
 from tributary.streaming import jobs as J
 from tributary.streaming import replicate as R
@@ -63,7 +63,7 @@ def cdc_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return J.read_history(spark, f"{run}/sink")
 
 
-def cdc_replica_stream(spark: SparkSession, data_dir: str, prefix: str = "debeziumcdc_") -> DataFrame:
+def cdc_replica_stream(spark: SparkSession, data_dir: str, prefix: str = REPLICA_PREFIX) -> DataFrame:
     """The customer replica after streaming the whole change feed into replica tables."""
     use_utc(spark)
     run = new_run_dir(spark, "stream")

@@ -104,6 +104,9 @@ def envelope_payload_schema(row_schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField("payload", payload_schema(row_schema))])
 
 
+# Default prefix of replica table names: the replica of topic a.b.c is <prefix>a_b_c.
+REPLICA_PREFIX = "debeziumcdc_"
+
 # Replica metadata columns added to every replicated row.
 REPLICA_META_COLUMNS = ["__op", "__table", "__source_ts_ms", "__db", "__deleted"]
 REPLICA_META_TYPES = {"__op": "string", "__table": "string", "__source_ts_ms": "timestamp",

@@ -21,7 +21,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from tributary.operators.cdc import OPS, topic_table_name
-from tributary.schemas import CONNECT_TYPE_TO_SQL, RECORD_ID
+from tributary.schemas import CONNECT_TYPE_TO_SQL, RECORD_ID, REPLICA_PREFIX
 from tributary.streaming import sinks as K
 from tributary.streaming.jobs import _trigger, _use_rocksdb, record_stream
 
@@ -97,7 +97,7 @@ def replicate_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root:
 
 
 def stream_replicate(spark: SparkSession, source_dir: str, root: str, checkpoint: str,
-                     prefix: str = "debeziumcdc_", available_now: bool = False,
+                     prefix: str = REPLICA_PREFIX, available_now: bool = False,
                      interval: str = "60 seconds", max_files_per_trigger: int | None = None,
                      table: str | None = "cdc_records"):
     """Keep replica tables under ``root`` current from the change feed landed in ``source_dir``."""
