@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from tributary.plans import cdc, customers, lake, oracle, topics
+from tributary.plans import cdc, customers, lake, oracle, purchases, streams, topics
 
 JOBS = {
     "change_counts": cdc.change_counts,
@@ -20,6 +20,21 @@ JOBS = {
     "crm_customer_extract": customers.crm_customer_extract,
     "customer_field_profile": customers.customer_field_profile,
     "lake_customer_load": lake.lake_customer_load,
+    "lake_transactions_load": lake.lake_transactions_load,
+    "purchase_dedup": purchases.purchase_dedup,
+    "customer_spend_summary": purchases.customer_spend_summary,
+    "category_daily_revenue": purchases.category_daily_revenue,
+    "top_customers_by_spend": purchases.top_customers_by_spend,
+    "purchase_barcode_validation": purchases.purchase_barcode_validation,
+    "purchase_late_arrivals": purchases.purchase_late_arrivals,
+    "cdc_unwrap": cdc.cdc_unwrap,
+    "cdc_history_stream": streams.cdc_history_stream,
+    "cdc_replica_stream": streams.cdc_replica_stream,
+    "history_to_current": cdc.history_to_current,
+    "customer_scd2_history": cdc.customer_scd2_history,
+    "customer_point_in_time": cdc.customer_point_in_time,
+    "cdc_decode": cdc.cdc_decode,
+    "replica_snapshot_reconcile": cdc.replica_snapshot_reconcile,
 }
 
 
@@ -66,3 +81,10 @@ def test_job_matches_reference_sql(spark, duck, folder, name):
     ref = duck.sql(oracle.ORACLE_SQL[name])
     assert got.columns == ref.columns
     assert _rows(got.collect()) == _rows(ref.fetchall())
+
+
+def test_approximate_daily_customers_within_five_percent(spark, duck, folder):
+    exact = {r[0]: r[1] for r in duck.sql(purchases.DAILY_ACTIVE_CUSTOMERS_EXACT_SQL).fetchall()}
+    approx = {r.day: r.active_customers for r in purchases.daily_active_customers_approx(spark, folder).collect()}
+    assert set(approx) == set(exact)
+    assert all(abs(approx[d] - exact[d]) <= 0.05 * exact[d] for d in exact)

@@ -388,3 +388,202 @@ c AS (SELECT topic, key_id, count(*) AS changes, sum(count(*)) OVER (PARTITION B
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY topic ORDER BY changes DESC, key_id) AS INTEGER) AS rank FROM c)
 SELECT topic, rank, key_id, changes, changes / total AS share FROM r WHERE rank <= 10
 """
+
+
+
+# Reference SQL (DuckDB) for the change-feed jobs; the tests compare the Spark jobs with it.
+# The customer changes: one row per record of the customer topic whose value is JSON with an op
+# of r, c, u or d; the row image is the after image, or the before image for d.
+CUSTOMER_CHANGES_SQL = """
+WITH rec AS (SELECT DISTINCT ON (topic, partition, "offset") topic, partition, "offset", key,
+                    decode(value) AS v
+             FROM cdc_records WHERE topic = 'pgfeed.datagen.customer'),
+ok AS MATERIALIZED (SELECT * FROM rec WHERE CASE WHEN v IS NULL THEN false ELSE json_valid(v) END),
+parsed AS (SELECT *, try(json_extract_string(v, '$.payload.op')) AS op,
+                  CASE WHEN try(json_type(v, '$.payload.after.cust_id')) IN ('BIGINT', 'UBIGINT')
+                       THEN TRY_CAST(try(json_extract(v, '$.payload.after.cust_id')) AS BIGINT) END AS acid,
+                  CASE WHEN try(json_type(v, '$.payload.before.cust_id')) IN ('BIGINT', 'UBIGINT')
+                       THEN TRY_CAST(try(json_extract(v, '$.payload.before.cust_id')) AS BIGINT) END AS bcid
+           FROM ok),
+changes AS (
+  SELECT partition, "offset", op,
+         TRY_CAST(try(json_extract(v, '$.payload.ts_ms')) AS BIGINT) AS ts_ms,
+         TRY_CAST(try(json_extract(v, '$.payload.source.ts_ms')) AS BIGINT) AS src_ms,
+         TRY_CAST(try(json_extract(v, '$.payload.source.lsn')) AS BIGINT) AS lsn,
+         TRY_CAST(try(json_extract(v, '$.payload.source.txId')) AS BIGINT) AS tx,
+         try(json_extract_string(v, '$.payload.source.db')) AS db,
+         try(json_extract_string(v, '$.payload.source.table')) AS tbl,
+         CASE WHEN op = 'd' THEN try(json_extract_string(v, '$.payload.before.first_name'))
+              ELSE try(json_extract_string(v, '$.payload.after.first_name')) END AS first_name,
+         CASE WHEN op = 'd' THEN try(json_extract_string(v, '$.payload.before.last_name'))
+              ELSE try(json_extract_string(v, '$.payload.after.last_name')) END AS last_name,
+         CASE WHEN op = 'd' THEN try(json_extract_string(v, '$.payload.before.street_address'))
+              ELSE try(json_extract_string(v, '$.payload.after.street_address')) END AS street_address,
+         CASE WHEN op = 'd' THEN try(json_extract_string(v, '$.payload.before.city'))
+              ELSE try(json_extract_string(v, '$.payload.after.city')) END AS city,
+         CASE WHEN op = 'd' THEN try(json_extract_string(v, '$.payload.before.state'))
+              ELSE try(json_extract_string(v, '$.payload.after.state')) END AS state,
+         CASE WHEN op = 'd' THEN try(json_extract_string(v, '$.payload.before.zip_code'))
+              ELSE try(json_extract_string(v, '$.payload.after.zip_code')) END AS zip_code,
+         CASE WHEN op = 'd' THEN try(json_extract_string(v, '$.payload.before.home_phone'))
+              ELSE try(json_extract_string(v, '$.payload.after.home_phone')) END AS home_phone,
+         CASE WHEN op = 'd' THEN try(json_extract_string(v, '$.payload.before.mobile'))
+              ELSE try(json_extract_string(v, '$.payload.after.mobile')) END AS mobile,
+         CASE WHEN op = 'd' THEN try(json_extract_string(v, '$.payload.before.email'))
+              ELSE try(json_extract_string(v, '$.payload.after.email')) END AS email,
+         CASE WHEN op = 'd' THEN try(json_extract_string(v, '$.payload.before.ssn'))
+              ELSE try(json_extract_string(v, '$.payload.after.ssn')) END AS ssn,
+         CASE WHEN op = 'd' THEN try(json_extract_string(v, '$.payload.before.job_title'))
+              ELSE try(json_extract_string(v, '$.payload.after.job_title')) END AS job_title,
+         CASE WHEN op = 'd' THEN try(json_extract_string(v, '$.payload.before.create_date'))
+              ELSE try(json_extract_string(v, '$.payload.after.create_date')) END AS create_date,
+         CASE WHEN op = 'd' THEN try(json_extract_string(v, '$.payload.before.preferred_channel'))
+              ELSE try(json_extract_string(v, '$.payload.after.preferred_channel')) END AS preferred_channel,
+         CASE WHEN op = 'd' THEN bcid ELSE acid END AS cust_id
+  FROM parsed WHERE op IN ('r', 'c', 'u', 'd'))
+"""
+
+CDC_UNWRAP_SQL = CUSTOMER_CHANGES_SQL + """
+SELECT partition, "offset", first_name, last_name, street_address, city, state, zip_code, home_phone, mobile, email, ssn, job_title, create_date, cust_id,
+       preferred_channel, op AS __op, tbl AS __table, make_timestamp(src_ms * 1000) AS __source_ts_ms,
+       db AS __db, op = 'd' AS __deleted
+FROM changes
+"""
+
+CDC_HISTORY_SQL = CUSTOMER_CHANGES_SQL + """
+SELECT op AS type, ts_ms AS event_ts, CAST(tx AS VARCHAR) AS tx_id,
+       first_name, last_name, street_address, city, state, zip_code, home_phone, mobile, email, ssn, job_title, create_date, cust_id
+FROM changes
+"""
+
+CUSTOMER_REPLICA_SQL = CUSTOMER_CHANGES_SQL + """
+, ranked AS (SELECT *, row_number() OVER (PARTITION BY cust_id ORDER BY lsn DESC NULLS LAST,
+                                          "offset" DESC, partition DESC) AS rn
+             FROM changes WHERE cust_id IS NOT NULL)
+SELECT first_name, last_name, street_address, city, state, zip_code, home_phone, mobile, email, ssn, job_title, create_date, cust_id,
+       preferred_channel, op AS __op, tbl AS __table, make_timestamp(src_ms * 1000) AS __source_ts_ms,
+       db AS __db, op = 'd' AS __deleted, lsn AS __lsn
+FROM ranked WHERE rn = 1
+"""
+
+HISTORY_TO_CURRENT_SQL = CUSTOMER_CHANGES_SQL + """
+, ranked AS (SELECT *, row_number() OVER (PARTITION BY cust_id ORDER BY lsn DESC NULLS LAST,
+                                          "offset" DESC, partition DESC) AS rn
+             FROM changes WHERE cust_id IS NOT NULL)
+SELECT first_name, last_name, street_address, city, state, zip_code, home_phone, mobile, email, ssn, job_title, create_date, cust_id
+FROM ranked WHERE rn = 1 AND op <> 'd'
+"""
+
+CUSTOMER_SCD2_HISTORY_SQL = CUSTOMER_CHANGES_SQL + """
+, versions AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY cust_id, lsn
+                                                           ORDER BY "offset" DESC, partition DESC) AS rn
+                              FROM changes WHERE cust_id IS NOT NULL) WHERE rn = 1),
+linked AS (SELECT *, lead(src_ms) OVER (PARTITION BY cust_id ORDER BY lsn) AS next_ms,
+                  lead(lsn) OVER (PARTITION BY cust_id ORDER BY lsn) AS next_lsn
+           FROM versions)
+SELECT cust_id, lsn AS version_lsn, first_name, last_name, street_address, city, state, zip_code,
+       home_phone, mobile, email, ssn, job_title, create_date, preferred_channel,
+       make_timestamp(src_ms * 1000) AS valid_from, make_timestamp(next_ms * 1000) AS valid_to,
+       next_lsn IS NULL AS is_current
+FROM linked WHERE op IN ('r', 'c', 'u')
+"""
+
+CUSTOMER_POINT_IN_TIME_SQL = CUSTOMER_CHANGES_SQL + """
+, cut AS (SELECT (min(src_ms) + max(src_ms)) // 2 AS t FROM changes),
+ranked AS (SELECT c.*, row_number() OVER (PARTITION BY cust_id ORDER BY lsn DESC NULLS LAST,
+                                          "offset" DESC) AS rn
+           FROM changes c JOIN cut ON c.src_ms <= cut.t WHERE c.cust_id IS NOT NULL)
+SELECT cust_id, first_name, last_name, street_address, city, state, zip_code, home_phone, mobile,
+       email, ssn, job_title, create_date, preferred_channel
+FROM ranked WHERE rn = 1 AND op <> 'd'
+"""
+
+CDC_DECODE_SQL = """
+WITH rec AS (SELECT DISTINCT ON (topic, partition, "offset") partition, "offset", decode(value) AS raw
+             FROM cdc_records WHERE topic = 'pgfeed.datagen.customer' AND value IS NOT NULL),
+guarded AS MATERIALIZED (SELECT partition, "offset",
+                                CASE WHEN json_valid(raw) THEN raw END AS v FROM rec)
+SELECT partition, "offset",
+         try(json_extract_string(v, '$.payload.op')) AS op,
+         TRY_CAST(try(json_extract(v, '$.payload.ts_ms')) AS BIGINT) AS ts_ms,
+         try(json_extract_string(v, '$.payload.before.first_name')) AS before_first_name,
+         try(json_extract_string(v, '$.payload.before.last_name')) AS before_last_name,
+         try(json_extract_string(v, '$.payload.before.street_address')) AS before_street_address,
+         try(json_extract_string(v, '$.payload.before.city')) AS before_city,
+         try(json_extract_string(v, '$.payload.before.state')) AS before_state,
+         try(json_extract_string(v, '$.payload.before.zip_code')) AS before_zip_code,
+         try(json_extract_string(v, '$.payload.before.home_phone')) AS before_home_phone,
+         try(json_extract_string(v, '$.payload.before.mobile')) AS before_mobile,
+         try(json_extract_string(v, '$.payload.before.email')) AS before_email,
+         try(json_extract_string(v, '$.payload.before.ssn')) AS before_ssn,
+         try(json_extract_string(v, '$.payload.before.job_title')) AS before_job_title,
+         try(json_extract_string(v, '$.payload.before.create_date')) AS before_create_date,
+         CASE WHEN try(json_type(v, '$.payload.before.cust_id')) IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(try(json_extract(v, '$.payload.before.cust_id')) AS BIGINT) END AS before_cust_id,
+         try(json_extract_string(v, '$.payload.before.preferred_channel')) AS before_preferred_channel,
+         try(json_extract_string(v, '$.payload.after.first_name')) AS after_first_name,
+         try(json_extract_string(v, '$.payload.after.last_name')) AS after_last_name,
+         try(json_extract_string(v, '$.payload.after.street_address')) AS after_street_address,
+         try(json_extract_string(v, '$.payload.after.city')) AS after_city,
+         try(json_extract_string(v, '$.payload.after.state')) AS after_state,
+         try(json_extract_string(v, '$.payload.after.zip_code')) AS after_zip_code,
+         try(json_extract_string(v, '$.payload.after.home_phone')) AS after_home_phone,
+         try(json_extract_string(v, '$.payload.after.mobile')) AS after_mobile,
+         try(json_extract_string(v, '$.payload.after.email')) AS after_email,
+         try(json_extract_string(v, '$.payload.after.ssn')) AS after_ssn,
+         try(json_extract_string(v, '$.payload.after.job_title')) AS after_job_title,
+         try(json_extract_string(v, '$.payload.after.create_date')) AS after_create_date,
+         CASE WHEN try(json_type(v, '$.payload.after.cust_id')) IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(try(json_extract(v, '$.payload.after.cust_id')) AS BIGINT) END AS after_cust_id,
+         try(json_extract_string(v, '$.payload.after.preferred_channel')) AS after_preferred_channel,
+         TRY_CAST(try(json_extract(v, '$.payload.source.ts_ms')) AS BIGINT) AS source_ts_ms,
+         try(json_extract_string(v, '$.payload.source.db')) AS source_db,
+         try(json_extract_string(v, '$.payload.source.schema')) AS source_schema,
+         try(json_extract_string(v, '$.payload.source.table')) AS source_table,
+         TRY_CAST(try(json_extract(v, '$.payload.source.txId')) AS BIGINT) AS tx_id,
+         TRY_CAST(try(json_extract(v, '$.payload.source.lsn')) AS BIGINT) AS lsn,
+         try(json_extract_string(v, '$.payload.source.snapshot')) AS snapshot
+FROM guarded
+"""
+
+REPLICA_SNAPSHOT_RECONCILE_SQL = CUSTOMER_CHANGES_SQL + """
+, snap AS (SELECT DISTINCT first_name, last_name, street_address, city, state, zip_code, home_phone, mobile, email, ssn, job_title, create_date, cust_id
+           FROM changes WHERE op = 'r' AND cust_id IS NOT NULL),
+keys AS (SELECT cust_id FROM crm_customer UNION SELECT cust_id FROM snap),
+pairs AS (SELECT k.cust_id, c.cust_id IS NOT NULL AS in_crm, s.cust_id IS NOT NULL AS in_snap,
+                 list_value(
+                   CASE WHEN s.cust_id IS NOT NULL AND c.cust_id IS NOT NULL
+                        AND s.first_name IS DISTINCT FROM c.first_name THEN 'first_name' END,
+                   CASE WHEN s.cust_id IS NOT NULL AND c.cust_id IS NOT NULL
+                        AND s.last_name IS DISTINCT FROM c.last_name THEN 'last_name' END,
+                   CASE WHEN s.cust_id IS NOT NULL AND c.cust_id IS NOT NULL
+                        AND s.street_address IS DISTINCT FROM c.street_address THEN 'street_address' END,
+                   CASE WHEN s.cust_id IS NOT NULL AND c.cust_id IS NOT NULL
+                        AND s.city IS DISTINCT FROM c.city THEN 'city' END,
+                   CASE WHEN s.cust_id IS NOT NULL AND c.cust_id IS NOT NULL
+                        AND s.state IS DISTINCT FROM c.state THEN 'state' END,
+                   CASE WHEN s.cust_id IS NOT NULL AND c.cust_id IS NOT NULL
+                        AND s.zip_code IS DISTINCT FROM c.zip_code THEN 'zip_code' END,
+                   CASE WHEN s.cust_id IS NOT NULL AND c.cust_id IS NOT NULL
+                        AND s.home_phone IS DISTINCT FROM c.home_phone THEN 'home_phone' END,
+                   CASE WHEN s.cust_id IS NOT NULL AND c.cust_id IS NOT NULL
+                        AND s.mobile IS DISTINCT FROM c.mobile THEN 'mobile' END,
+                   CASE WHEN s.cust_id IS NOT NULL AND c.cust_id IS NOT NULL
+                        AND s.email IS DISTINCT FROM c.email THEN 'email' END,
+                   CASE WHEN s.cust_id IS NOT NULL AND c.cust_id IS NOT NULL
+                        AND s.ssn IS DISTINCT FROM c.ssn THEN 'ssn' END,
+                   CASE WHEN s.cust_id IS NOT NULL AND c.cust_id IS NOT NULL
+                        AND s.job_title IS DISTINCT FROM c.job_title THEN 'job_title' END,
+                   CASE WHEN s.cust_id IS NOT NULL AND c.cust_id IS NOT NULL
+                        AND s.create_date IS DISTINCT FROM c.create_date THEN 'create_date' END) AS d
+          FROM keys k LEFT JOIN crm_customer c USING (cust_id) LEFT JOIN snap s USING (cust_id)),
+per AS (SELECT cust_id, bool_or(in_crm) AS in_crm, count(*) FILTER (WHERE in_snap) AS images,
+               list_sort(list_distinct(flatten(list(list_filter(d, lambda x: x IS NOT NULL))))) AS cols
+        FROM pairs GROUP BY cust_id)
+SELECT cust_id,
+       CASE WHEN images = 0 THEN 'missing_in_feed' WHEN NOT in_crm THEN 'extra_in_feed'
+            WHEN images = 1 AND len(cols) = 0 THEN 'match' ELSE 'differs' END AS status,
+       CASE WHEN images > 0 AND in_crm AND NOT (images = 1 AND len(cols) = 0) THEN cols
+            ELSE CAST([] AS VARCHAR[]) END AS diff_columns
+FROM per
+"""

@@ -310,3 +310,15 @@ WHERE (kt = 'BIGINT' OR (kt = 'UBIGINT' AND TRY_CAST(try(json_extract(j, '$.cust
   AND coalesce(try(json_type(j, '$.job_title')), 'NULL') IN ('VARCHAR', 'NULL')
   AND coalesce(try(json_type(j, '$.create_date')), 'NULL') IN ('VARCHAR', 'NULL')
 """
+
+
+def _transactions_sql() -> str:
+    from tributary.plans.purchases import VALID_PURCHASES_SQL
+
+    return VALID_PURCHASES_SQL + """
+done AS (SELECT 1)
+SELECT transact_id, transaction_date, item_desc, barcode, category, amount, cust_id FROM valid
+"""
+
+
+LAKE_TRANSACTIONS_LOAD_SQL = _transactions_sql()

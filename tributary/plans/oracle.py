@@ -3,7 +3,7 @@
 The statements run on DuckDB over views named after the input tables.
 """
 
-from tributary.plans import cdc, customers, lake, topics
+from tributary.plans import cdc, customers, lake, purchases, topics
 
 ORACLE_SQL = {
     "change_counts": cdc.CHANGE_COUNTS_SQL,
@@ -16,4 +16,19 @@ ORACLE_SQL = {
     "crm_customer_extract": customers.CRM_CUSTOMER_EXTRACT_SQL,
     "customer_field_profile": customers.CUSTOMER_FIELD_PROFILE_SQL,
     "lake_customer_load": lake.LAKE_CUSTOMER_LOAD_SQL,
+    "lake_transactions_load": lake.LAKE_TRANSACTIONS_LOAD_SQL,
+    "purchase_dedup": purchases.PURCHASE_DEDUP_SQL,
+    "customer_spend_summary": purchases.CUSTOMER_SPEND_SUMMARY_SQL,
+    "category_daily_revenue": purchases.CATEGORY_DAILY_REVENUE_SQL,
+    "top_customers_by_spend": purchases.TOP_CUSTOMERS_BY_SPEND_SQL,
+    "purchase_barcode_validation": purchases.PURCHASE_BARCODE_VALIDATION_SQL,
+    "purchase_late_arrivals": purchases.PURCHASE_LATE_ARRIVALS_SQL,
+    "cdc_unwrap": cdc.CDC_UNWRAP_SQL,
+    "cdc_history_stream": cdc.CDC_HISTORY_SQL,
+    "cdc_replica_stream": cdc.CUSTOMER_REPLICA_SQL,
+    "history_to_current": cdc.HISTORY_TO_CURRENT_SQL,
+    "customer_scd2_history": cdc.CUSTOMER_SCD2_HISTORY_SQL,
+    "customer_point_in_time": cdc.CUSTOMER_POINT_IN_TIME_SQL,
+    "cdc_decode": cdc.CDC_DECODE_SQL,
+    "replica_snapshot_reconcile": cdc.REPLICA_SNAPSHOT_RECONCILE_SQL,
 }
