@@ -35,6 +35,24 @@ JOBS = {
     "customer_point_in_time": cdc.customer_point_in_time,
     "cdc_decode": cdc.cdc_decode,
     "replica_snapshot_reconcile": cdc.replica_snapshot_reconcile,
+    "loyalty_card_replica": cdc.loyalty_card_replica,
+    "card_holders_current": cdc.card_holders_current,
+    "out_of_order_changes": cdc.out_of_order_changes,
+    "tombstone_pairing_check": cdc.tombstone_pairing_check,
+    "purchases_with_replica_customer": purchases.purchases_with_replica_customer,
+    "topic_latest_per_key": topics.topic_latest_per_key,
+    "topic_backfill_range": topics.topic_backfill_range,
+    "customer_constraint_check": customers.customer_constraint_check,
+    "db_upsert_from_json": customers.db_upsert_from_json,
+    "cdc_table_diff": customers.cdc_table_diff,
+    "lake_customer_load_by_state": lake.lake_customer_load_by_state,
+    "purchases_with_customer_version": lake.purchases_with_customer_version,
+    "customer_topic_to_lake": streams.customer_topic_to_lake,
+    "customer_topic_preview": streams.customer_topic_preview,
+    "txn_topic_preview": streams.txn_topic_preview,
+    "topic_quarantine_split": topics.topic_quarantine_split,
+    "purchases_per_hour_stream": streams.purchases_per_hour_stream,
+    "change_rate_per_minute_stream": streams.change_rate_per_minute_stream,
 }
 
 
@@ -88,3 +106,58 @@ def test_approximate_daily_customers_within_five_percent(spark, duck, folder):
     approx = {r.day: r.active_customers for r in purchases.daily_active_customers_approx(spark, folder).collect()}
     assert set(approx) == set(exact)
     assert all(abs(approx[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
+
+
+LAGS_SQL = """
+WITH rec AS (SELECT DISTINCT ON (topic, partition, "offset") topic, "timestamp", decode(value) AS raw
+             FROM cdc_records WHERE value IS NOT NULL),
+ok AS MATERIALIZED (SELECT * FROM rec WHERE json_valid(raw) AND json_type(raw) = 'OBJECT')
+SELECT topic, epoch_us("timestamp") // 1000 - TRY_CAST(try(json_extract(raw, '$.payload.source.ts_ms')) AS BIGINT) AS lag
+FROM ok WHERE try(json_extract(raw, '$.payload.source.ts_ms')) IS NOT NULL
+"""
+
+KEYS_PER_DAY_SQL = """
+WITH rec AS (SELECT DISTINCT ON (topic, partition, "offset") topic, key, decode(value) AS raw
+             FROM cdc_records WHERE value IS NOT NULL),
+ok AS MATERIALIZED (SELECT * FROM rec WHERE json_valid(raw)),
+ch AS (SELECT topic, key, try(json_extract_string(raw, '$.payload.op')) AS op,
+              TRY_CAST(try(json_extract(raw, '$.payload.source.lsn')) AS BIGINT) AS lsn,
+              TRY_CAST(try(json_extract(raw, '$.payload.source.ts_ms')) AS BIGINT) AS ts_ms FROM ok),
+d AS (SELECT DISTINCT ON (topic, key, lsn) * FROM ch WHERE op IN ('r', 'c', 'u', 'd'))
+SELECT topic, CAST(make_timestamp(ts_ms * 1000) AS DATE) AS day, count(*) AS changes,
+       count(DISTINCT CAST(json_extract(decode(key), '$.payload.*')[1] AS BIGINT)) AS keys
+FROM d GROUP BY 1, 2
+"""
+
+
+def test_lag_percentiles_are_observed_values_within_one_percent_rank(spark, duck, folder):
+    lags = {}
+    for topic, lag in duck.sql(LAGS_SQL).fetchall():
+        lags.setdefault(topic, []).append(lag)
+    got = cdc.cdc_lag_percentiles(spark, folder).collect()
+    assert {r.topic for r in got} == set(lags)
+    for r in got:
+        values = sorted(lags[r.topic])
+        n = len(values)
+        assert r.records == n
+        for q, est in ((0.5, r.p50_ms), (0.95, r.p95_ms), (0.99, r.p99_ms)):
+            target = max(1, -(-q * n // 1))
+            ranks = [i + 1 for i, v in enumerate(values) if v == est]
+            assert ranks, (r.topic, q)
+            assert min(abs(k - target) for k in ranks) <= 0.01 * n + 1
+
+
+def test_distinct_keys_within_five_percent(spark, duck, folder):
+    exact = {(t, d): (c, k) for t, d, c, k in duck.sql(KEYS_PER_DAY_SQL).fetchall()}
+    got = {(r.topic, r.day): (r.changes, r.distinct_keys) for r in cdc.distinct_keys_approx(spark, folder).collect()}
+    assert set(got) == set(exact)
+    for k, (changes, keys) in exact.items():
+        assert got[k][0] == changes
+        assert abs(got[k][1] - keys) <= 0.05 * keys
+
+
+def test_fanout_rows_come_from_the_report(spark, folder):
+    fan = [tuple(r) for r in lake.customer_purchases_fanout(spark, folder).collect()]
+    report = {tuple(r) for r in lake.customer_purchases(spark, folder).collect()}
+    assert len(fan) == min(20, len(report) and 20)
+    assert set(fan) <= report

@@ -587,3 +587,84 @@ SELECT cust_id,
             ELSE CAST([] AS VARCHAR[]) END AS diff_columns
 FROM per
 """
+
+# The loyalty-card changes, as CTEs to place after a WITH (or after other CTEs).
+CARD_CHANGES_CTES = """
+card_rec AS (SELECT DISTINCT ON (topic, partition, "offset") partition, "offset", decode(value) AS v
+             FROM cdc_records WHERE topic = 'pgfeed.datagen.loyalty_card'),
+card_ok AS MATERIALIZED (SELECT * FROM card_rec WHERE CASE WHEN v IS NULL THEN false ELSE json_valid(v) END),
+card_parsed AS (SELECT *, try(json_extract_string(v, '$.payload.op')) AS op,
+                       CASE WHEN try(json_extract_string(v, '$.payload.op')) = 'd' THEN '$.payload.before'
+                            ELSE '$.payload.after' END AS img
+                FROM card_ok),
+card_changes AS (
+  SELECT partition, "offset", op,
+         TRY_CAST(try(json_extract(v, '$.payload.source.ts_ms')) AS BIGINT) AS src_ms,
+         TRY_CAST(try(json_extract(v, '$.payload.source.lsn')) AS BIGINT) AS lsn,
+         try(json_extract_string(v, '$.payload.source.db')) AS db,
+         try(json_extract_string(v, '$.payload.source.table')) AS tbl,
+         CASE WHEN try(json_type(v, img || '.card_id')) IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(try(json_extract(v, img || '.card_id')) AS BIGINT) END AS card_id,
+         CASE WHEN try(json_type(v, img || '.cust_id')) IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(try(json_extract(v, img || '.cust_id')) AS BIGINT) END AS cust_id,
+         try(json_extract_string(v, img || '.tier')) AS tier,
+         CASE WHEN try(json_type(v, img || '.points')) IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(try(json_extract(v, img || '.points')) AS BIGINT) END AS points,
+         try(json_extract_string(v, img || '.issued')) AS issued
+  FROM card_parsed WHERE op IN ('r', 'c', 'u', 'd')),
+card_replica AS (
+  SELECT card_id, cust_id, tier, points, issued, op AS __op, tbl AS __table,
+         make_timestamp(src_ms * 1000) AS __source_ts_ms, db AS __db, op = 'd' AS __deleted, lsn AS __lsn
+  FROM (SELECT *, row_number() OVER (PARTITION BY card_id ORDER BY lsn DESC NULLS LAST, "offset" DESC,
+                                     partition DESC) AS rn
+        FROM card_changes WHERE card_id IS NOT NULL) WHERE rn = 1)
+"""
+
+LOYALTY_CARD_REPLICA_SQL = "WITH " + CARD_CHANGES_CTES + """
+SELECT * FROM card_replica
+"""
+
+CUSTOMER_REPLICA_CTE = """
+, customer_replica AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY cust_id ORDER BY lsn DESC NULLS LAST,
+                                               "offset" DESC, partition DESC) AS rn
+                 FROM changes WHERE cust_id IS NOT NULL) WHERE rn = 1)
+"""
+
+CARD_HOLDERS_CURRENT_SQL = CUSTOMER_CHANGES_SQL + CUSTOMER_REPLICA_CTE + ", " + CARD_CHANGES_CTES + """
+SELECT c.card_id, c.tier, c.points, c.cust_id, o.first_name, o.last_name
+FROM card_replica c JOIN customer_replica o ON o.cust_id = c.cust_id AND o.op <> 'd'
+WHERE NOT c.__deleted
+"""
+
+OUT_OF_ORDER_CHANGES_SQL = """
+WITH rec AS (SELECT DISTINCT ON (topic, partition, "offset") topic, partition, "offset", key, decode(value) AS raw
+             FROM cdc_records WHERE value IS NOT NULL),
+ok AS MATERIALIZED (SELECT topic, partition, "offset", key, raw AS v FROM rec
+                    WHERE CASE WHEN json_valid(raw) THEN json_type(raw) = 'OBJECT' ELSE false END),
+src AS (SELECT topic, partition, "offset", key,
+               TRY_CAST(try(json_extract(v, '$.payload.source.lsn')) AS BIGINT) AS lsn
+        FROM ok WHERE try(json_type(v, '$.payload.source')) = 'OBJECT'),
+prior AS (SELECT *, max(lsn) OVER (PARTITION BY topic, partition, key ORDER BY "offset"
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+          FROM src),
+flagged AS (SELECT topic, key, coalesce(prior_max >= lsn, false) AS late FROM prior)
+SELECT topic, count(*) AS records, count(*) FILTER (WHERE late) AS out_of_order,
+       count(DISTINCT key) FILTER (WHERE late) AS keys
+FROM flagged GROUP BY topic
+"""
+
+TOMBSTONE_PAIRING_CHECK_SQL = """
+WITH rec AS (SELECT DISTINCT ON (topic, partition, "offset") topic, partition, "offset", key,
+                    decode(value) AS raw FROM cdc_records),
+ok AS MATERIALIZED (SELECT *, CASE WHEN raw IS NOT NULL AND json_valid(raw) THEN raw END AS v FROM rec),
+flags AS (SELECT topic, partition, "offset", key,
+                 coalesce(try(json_extract_string(v, '$.payload.op')), '') = 'd' AS is_delete,
+                 raw IS NULL AS is_tomb FROM ok),
+around AS (SELECT *, lead(is_tomb) OVER w AS next_tomb, lag(is_delete) OVER w AS prev_delete
+           FROM flags WINDOW w AS (PARTITION BY topic, partition, key ORDER BY "offset"))
+SELECT topic, count(*) FILTER (WHERE is_delete) AS deletes, count(*) FILTER (WHERE is_tomb) AS tombstones,
+       count(*) FILTER (WHERE is_delete AND NOT coalesce(next_tomb, false)) AS orphan_deletes,
+       count(*) FILTER (WHERE is_tomb AND NOT coalesce(prev_delete, false)) AS orphan_tombstones
+FROM around GROUP BY topic
+"""

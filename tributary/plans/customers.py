@@ -217,3 +217,180 @@ SELECT column_name, count(*) FILTER (WHERE value IS NULL) AS nulls,
        count(*) FILTER (WHERE regexp_matches(value, '[^\\x00-\\x7F]')) AS non_ascii
 FROM long GROUP BY column_name
 """
+
+
+# Reference SQL (DuckDB) for the customer-document jobs; the tests compare the Spark jobs with it.
+CUSTOMER_CONSTRAINT_CHECK_SQL = """
+WITH lines AS (SELECT DISTINCT ON (file_name, line_no) file_name, line_no, line FROM customer_files),
+objs AS MATERIALIZED (SELECT file_name, line_no,
+                             CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT' THEN line END AS j
+                      FROM lines),
+keyed AS (SELECT *, CASE WHEN try(json_type(j, '$.cust_id')) IN ('BIGINT', 'UBIGINT')
+                         THEN TRY_CAST(try(json_extract(j, '$.cust_id')) AS BIGINT) END AS cust_id FROM objs),
+counted AS (SELECT *, CASE WHEN cust_id IS NOT NULL
+                           THEN count(*) OVER (PARTITION BY file_name, cust_id) END AS n FROM keyed),
+coded AS (SELECT file_name, line_no, cust_id,
+                 CASE WHEN j IS NULL THEN ['not_json']
+                      ELSE list_sort(list_filter(list_value(
+                        CASE WHEN cust_id IS NULL THEN 'null_key' END,
+                        CASE WHEN n > 1 THEN 'duplicate_key' END,
+                        CASE WHEN try(json_type(j, '$.first_name')) = 'VARCHAR'
+                              AND length(try(json_extract_string(j, '$.first_name'))) > 50
+                             THEN 'too_long:first_name' END,
+                        CASE WHEN try(json_type(j, '$.last_name')) = 'VARCHAR'
+                              AND length(try(json_extract_string(j, '$.last_name'))) > 50
+                             THEN 'too_long:last_name' END,
+                        CASE WHEN try(json_type(j, '$.street_address')) = 'VARCHAR'
+                              AND length(try(json_extract_string(j, '$.street_address'))) > 100
+                             THEN 'too_long:street_address' END,
+                        CASE WHEN try(json_type(j, '$.city')) = 'VARCHAR'
+                              AND length(try(json_extract_string(j, '$.city'))) > 50
+                             THEN 'too_long:city' END,
+                        CASE WHEN try(json_type(j, '$.state')) = 'VARCHAR'
+                              AND length(try(json_extract_string(j, '$.state'))) > 50
+                             THEN 'too_long:state' END,
+                        CASE WHEN try(json_type(j, '$.zip_code')) = 'VARCHAR'
+                              AND length(try(json_extract_string(j, '$.zip_code'))) > 50
+                             THEN 'too_long:zip_code' END,
+                        CASE WHEN try(json_type(j, '$.home_phone')) = 'VARCHAR'
+                              AND length(try(json_extract_string(j, '$.home_phone'))) > 50
+                             THEN 'too_long:home_phone' END,
+                        CASE WHEN try(json_type(j, '$.mobile')) = 'VARCHAR'
+                              AND length(try(json_extract_string(j, '$.mobile'))) > 50
+                             THEN 'too_long:mobile' END,
+                        CASE WHEN try(json_type(j, '$.email')) = 'VARCHAR'
+                              AND length(try(json_extract_string(j, '$.email'))) > 50
+                             THEN 'too_long:email' END,
+                        CASE WHEN try(json_type(j, '$.ssn')) = 'VARCHAR'
+                              AND length(try(json_extract_string(j, '$.ssn'))) > 25
+                             THEN 'too_long:ssn' END,
+                        CASE WHEN try(json_type(j, '$.job_title')) = 'VARCHAR'
+                              AND length(try(json_extract_string(j, '$.job_title'))) > 50
+                             THEN 'too_long:job_title' END,
+                        CASE WHEN try(json_type(j, '$.create_date')) = 'VARCHAR'
+                              AND length(try(json_extract_string(j, '$.create_date'))) > 50
+                             THEN 'too_long:create_date' END), lambda x: x IS NOT NULL)) END AS reasons
+          FROM counted)
+SELECT file_name, line_no, cust_id, len(reasons) = 0 AS ok, reasons FROM coded
+"""
+
+# The operational table after applying every accepted customer document, last one per key winning.
+CUSTOMER_DOCUMENTS_CTES = """
+lines AS (SELECT DISTINCT ON (file_name, line_no) file_name, line_no, line, landed_at FROM customer_files),
+objs AS MATERIALIZED (SELECT file_name, line_no, landed_at,
+                             CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT' THEN line END AS j
+                      FROM lines),
+docs AS (
+  SELECT file_name, line_no, landed_at, j,
+         CASE WHEN try(json_type(j, '$.cust_id')) IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(try(json_extract(j, '$.cust_id')) AS BIGINT)
+              WHEN try(json_type(j, '$.cust_id')) = 'VARCHAR'
+                   AND regexp_full_match(try(json_extract_string(j, '$.cust_id')), '[0-9]+')
+              THEN TRY_CAST(try(json_extract_string(j, '$.cust_id')) AS BIGINT) END AS cust_id,
+         CASE WHEN try(json_type(j, '$.first_name')) = 'VARCHAR' THEN try(json_extract_string(j, '$.first_name'))
+              WHEN try(json_type(j, '$.first_name')) <> 'NULL' THEN CAST(try(json_extract(j, '$.first_name')) AS VARCHAR)
+              END AS first_name,
+         CASE WHEN try(json_type(j, '$.last_name')) = 'VARCHAR' THEN try(json_extract_string(j, '$.last_name'))
+              WHEN try(json_type(j, '$.last_name')) <> 'NULL' THEN CAST(try(json_extract(j, '$.last_name')) AS VARCHAR)
+              END AS last_name,
+         CASE WHEN try(json_type(j, '$.street_address')) = 'VARCHAR' THEN try(json_extract_string(j, '$.street_address'))
+              WHEN try(json_type(j, '$.street_address')) <> 'NULL' THEN CAST(try(json_extract(j, '$.street_address')) AS VARCHAR)
+              END AS street_address,
+         CASE WHEN try(json_type(j, '$.city')) = 'VARCHAR' THEN try(json_extract_string(j, '$.city'))
+              WHEN try(json_type(j, '$.city')) <> 'NULL' THEN CAST(try(json_extract(j, '$.city')) AS VARCHAR)
+              END AS city,
+         CASE WHEN try(json_type(j, '$.state')) = 'VARCHAR' THEN try(json_extract_string(j, '$.state'))
+              WHEN try(json_type(j, '$.state')) <> 'NULL' THEN CAST(try(json_extract(j, '$.state')) AS VARCHAR)
+              END AS state,
+         CASE WHEN try(json_type(j, '$.zip_code')) = 'VARCHAR' THEN try(json_extract_string(j, '$.zip_code'))
+              WHEN try(json_type(j, '$.zip_code')) <> 'NULL' THEN CAST(try(json_extract(j, '$.zip_code')) AS VARCHAR)
+              END AS zip_code,
+         CASE WHEN try(json_type(j, '$.home_phone')) = 'VARCHAR' THEN try(json_extract_string(j, '$.home_phone'))
+              WHEN try(json_type(j, '$.home_phone')) <> 'NULL' THEN CAST(try(json_extract(j, '$.home_phone')) AS VARCHAR)
+              END AS home_phone,
+         CASE WHEN try(json_type(j, '$.mobile')) = 'VARCHAR' THEN try(json_extract_string(j, '$.mobile'))
+              WHEN try(json_type(j, '$.mobile')) <> 'NULL' THEN CAST(try(json_extract(j, '$.mobile')) AS VARCHAR)
+              END AS mobile,
+         CASE WHEN try(json_type(j, '$.email')) = 'VARCHAR' THEN try(json_extract_string(j, '$.email'))
+              WHEN try(json_type(j, '$.email')) <> 'NULL' THEN CAST(try(json_extract(j, '$.email')) AS VARCHAR)
+              END AS email,
+         CASE WHEN try(json_type(j, '$.ssn')) = 'VARCHAR' THEN try(json_extract_string(j, '$.ssn'))
+              WHEN try(json_type(j, '$.ssn')) <> 'NULL' THEN CAST(try(json_extract(j, '$.ssn')) AS VARCHAR)
+              END AS ssn,
+         CASE WHEN try(json_type(j, '$.job_title')) = 'VARCHAR' THEN try(json_extract_string(j, '$.job_title'))
+              WHEN try(json_type(j, '$.job_title')) <> 'NULL' THEN CAST(try(json_extract(j, '$.job_title')) AS VARCHAR)
+              END AS job_title,
+         CASE WHEN try(json_type(j, '$.create_date')) = 'VARCHAR' THEN try(json_extract_string(j, '$.create_date'))
+              WHEN try(json_type(j, '$.create_date')) <> 'NULL' THEN CAST(try(json_extract(j, '$.create_date')) AS VARCHAR)
+              END AS create_date
+  FROM objs),
+reasoned AS (
+  SELECT *, CASE WHEN j IS NULL THEN 'not_json' WHEN cust_id IS NULL THEN 'bad_key'
+              WHEN length(first_name) > 50 THEN 'too_long:first_name'
+              WHEN length(last_name) > 50 THEN 'too_long:last_name'
+              WHEN length(street_address) > 100 THEN 'too_long:street_address'
+              WHEN length(city) > 50 THEN 'too_long:city'
+              WHEN length(state) > 50 THEN 'too_long:state'
+              WHEN length(zip_code) > 50 THEN 'too_long:zip_code'
+              WHEN length(home_phone) > 50 THEN 'too_long:home_phone'
+              WHEN length(mobile) > 50 THEN 'too_long:mobile'
+              WHEN length(email) > 50 THEN 'too_long:email'
+              WHEN length(ssn) > 25 THEN 'too_long:ssn'
+              WHEN length(job_title) > 50 THEN 'too_long:job_title'
+              WHEN length(create_date) > 50 THEN 'too_long:create_date'
+              END AS reason
+  FROM docs),
+last_docs AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY cust_id
+                                                          ORDER BY landed_at DESC, file_name DESC, line_no DESC) AS rn
+                             FROM reasoned WHERE reason IS NULL) WHERE rn = 1),
+upserted AS (
+  SELECT coalesce(d.cust_id, c.cust_id) AS cust_id,
+         CASE WHEN d.cust_id IS NOT NULL THEN d.first_name ELSE c.first_name END AS first_name,
+         CASE WHEN d.cust_id IS NOT NULL THEN d.last_name ELSE c.last_name END AS last_name,
+         CASE WHEN d.cust_id IS NOT NULL THEN d.street_address ELSE c.street_address END AS street_address,
+         CASE WHEN d.cust_id IS NOT NULL THEN d.city ELSE c.city END AS city,
+         CASE WHEN d.cust_id IS NOT NULL THEN d.state ELSE c.state END AS state,
+         CASE WHEN d.cust_id IS NOT NULL THEN d.zip_code ELSE c.zip_code END AS zip_code,
+         CASE WHEN d.cust_id IS NOT NULL THEN d.home_phone ELSE c.home_phone END AS home_phone,
+         CASE WHEN d.cust_id IS NOT NULL THEN d.mobile ELSE c.mobile END AS mobile,
+         CASE WHEN d.cust_id IS NOT NULL THEN d.email ELSE c.email END AS email,
+         CASE WHEN d.cust_id IS NOT NULL THEN d.ssn ELSE c.ssn END AS ssn,
+         CASE WHEN d.cust_id IS NOT NULL THEN d.job_title ELSE c.job_title END AS job_title,
+         CASE WHEN d.cust_id IS NOT NULL THEN d.create_date ELSE c.create_date END AS create_date
+  FROM crm_customer c FULL OUTER JOIN last_docs d ON c.cust_id = d.cust_id)
+"""
+
+DB_UPSERT_FROM_JSON_SQL = "WITH " + CUSTOMER_DOCUMENTS_CTES + """
+SELECT cust_id, first_name, last_name, street_address, city, state, zip_code, home_phone, mobile, email, ssn, job_title, create_date FROM upserted
+"""
+
+CDC_TABLE_DIFF_SQL = "WITH " + CUSTOMER_DOCUMENTS_CTES + """
+SELECT coalesce(n.cust_id, o.cust_id) AS cust_id,
+       CASE WHEN o.cust_id IS NULL THEN 'c' WHEN n.cust_id IS NULL THEN 'd' ELSE 'u' END AS op,
+       n.first_name,
+       n.last_name,
+       n.street_address,
+       n.city,
+       n.state,
+       n.zip_code,
+       n.home_phone,
+       n.mobile,
+       n.email,
+       n.ssn,
+       n.job_title,
+       n.create_date
+FROM crm_customer o FULL OUTER JOIN upserted n ON o.cust_id = n.cust_id
+WHERE o.cust_id IS NULL OR n.cust_id IS NULL
+   OR o.first_name IS DISTINCT FROM n.first_name
+   OR o.last_name IS DISTINCT FROM n.last_name
+   OR o.street_address IS DISTINCT FROM n.street_address
+   OR o.city IS DISTINCT FROM n.city
+   OR o.state IS DISTINCT FROM n.state
+   OR o.zip_code IS DISTINCT FROM n.zip_code
+   OR o.home_phone IS DISTINCT FROM n.home_phone
+   OR o.mobile IS DISTINCT FROM n.mobile
+   OR o.email IS DISTINCT FROM n.email
+   OR o.ssn IS DISTINCT FROM n.ssn
+   OR o.job_title IS DISTINCT FROM n.job_title
+   OR o.create_date IS DISTINCT FROM n.create_date
+"""

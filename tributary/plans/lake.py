@@ -322,3 +322,22 @@ SELECT transact_id, transaction_date, item_desc, barcode, category, amount, cust
 
 
 LAKE_TRANSACTIONS_LOAD_SQL = _transactions_sql()
+
+
+LAKE_CUSTOMER_LOAD_BY_STATE_SQL = LAKE_CUSTOMER_LOAD_SQL
+
+
+def _version_one_report_sql() -> str:
+    from tributary.plans.purchases import VALID_PURCHASES_SQL
+
+    seed = LAKE_CUSTOMER_LOAD_SQL.strip()
+    return VALID_PURCHASES_SQL + """
+seed_rows AS (""" + seed.replace("WITH lines AS", "WITH clines AS").replace(
+        "FROM lines", "FROM clines") + """)
+SELECT c.cust_id, c.first_name, c.last_name, t.transact_id, t.item_desc, t.amount
+FROM seed_rows c JOIN valid t ON t.cust_id = c.cust_id
+"""
+
+
+# The purchase report pinned to version 1, the seed load.
+PURCHASES_WITH_CUSTOMER_VERSION_SQL = _version_one_report_sql()

@@ -3,7 +3,7 @@
 The statements run on DuckDB over views named after the input tables.
 """
 
-from tributary.plans import cdc, customers, lake, purchases, topics
+from tributary.plans import cdc, customers, lake, purchases, streams, topics
 
 ORACLE_SQL = {
     "change_counts": cdc.CHANGE_COUNTS_SQL,
@@ -31,4 +31,22 @@ ORACLE_SQL = {
     "customer_point_in_time": cdc.CUSTOMER_POINT_IN_TIME_SQL,
     "cdc_decode": cdc.CDC_DECODE_SQL,
     "replica_snapshot_reconcile": cdc.REPLICA_SNAPSHOT_RECONCILE_SQL,
+    "loyalty_card_replica": cdc.LOYALTY_CARD_REPLICA_SQL,
+    "card_holders_current": cdc.CARD_HOLDERS_CURRENT_SQL,
+    "out_of_order_changes": cdc.OUT_OF_ORDER_CHANGES_SQL,
+    "tombstone_pairing_check": cdc.TOMBSTONE_PAIRING_CHECK_SQL,
+    "purchases_with_replica_customer": purchases.PURCHASES_WITH_REPLICA_CUSTOMER_SQL,
+    "topic_latest_per_key": topics.TOPIC_LATEST_PER_KEY_SQL,
+    "topic_backfill_range": topics.TOPIC_BACKFILL_RANGE_SQL,
+    "customer_constraint_check": customers.CUSTOMER_CONSTRAINT_CHECK_SQL,
+    "db_upsert_from_json": customers.DB_UPSERT_FROM_JSON_SQL,
+    "cdc_table_diff": customers.CDC_TABLE_DIFF_SQL,
+    "lake_customer_load_by_state": lake.LAKE_CUSTOMER_LOAD_BY_STATE_SQL,
+    "purchases_with_customer_version": lake.PURCHASES_WITH_CUSTOMER_VERSION_SQL,
+    "customer_topic_to_lake": streams.CUSTOMER_TOPIC_TO_LAKE_SQL,
+    "customer_topic_preview": streams.CUSTOMER_TOPIC_TO_LAKE_SQL,
+    "txn_topic_preview": streams.TXN_TOPIC_PREVIEW_SQL,
+    "topic_quarantine_split": streams.TOPIC_QUARANTINE_SPLIT_SQL,
+    "purchases_per_hour_stream": streams.PURCHASES_PER_HOUR_SQL,
+    "change_rate_per_minute_stream": streams.CHANGE_RATE_PER_MINUTE_SQL,
 }

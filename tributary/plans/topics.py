@@ -206,3 +206,21 @@ SELECT topic, sum(n) AS records, sum(n - 1) AS repeats,
        count(DISTINCT (coalesce(decode(key), '<null>'), decode(value))) AS distinct_values
 FROM p GROUP BY topic
 """
+
+TOPIC_LATEST_PER_KEY_SQL = """
+WITH rec AS (SELECT DISTINCT ON (topic, partition, "offset") * FROM
+             (SELECT * FROM topic_records UNION ALL SELECT * FROM cdc_records)
+             WHERE topic = 'pgfeed.datagen.customer'),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY "offset" DESC, partition DESC) AS rn
+           FROM rec)
+SELECT key, partition, "offset", value FROM ranked WHERE rn = 1
+"""
+
+TOPIC_BACKFILL_RANGE_SQL = """
+WITH rec AS (SELECT DISTINCT ON (topic, partition, "offset") * FROM
+             (SELECT * FROM topic_records UNION ALL SELECT * FROM cdc_records)
+             WHERE topic = 'pgfeed.datagen.customer')
+SELECT key, value, topic, partition, "offset", "timestamp", timestampType FROM rec
+WHERE (partition = 0 AND "offset" >= 100) OR (partition = 1 AND "offset" < 200)
+   OR partition NOT IN (0, 1)
+"""
