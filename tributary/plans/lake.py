@@ -341,3 +341,123 @@ FROM seed_rows c JOIN valid t ON t.cust_id = c.cust_id
 
 # The purchase report pinned to version 1, the seed load.
 PURCHASES_WITH_CUSTOMER_VERSION_SQL = _version_one_report_sql()
+
+
+# Reference SQL (DuckDB) for the merged customer table, stated in one pass: every key takes the
+# newest image among the applied files (the last file in landing order, its highest valid line),
+# each seed row of that key takes it, and keys with no seed row appear once.
+CUSTOMER_LAKE_CTES = """
+clines AS (SELECT DISTINCT ON (file_name, line_no) file_name, line_no, line, landed_at FROM customer_files),
+cfiles AS (SELECT file_name, min(landed_at) AS landed_at,
+                  regexp_extract(file_name, '^(.*)/[^/]*$', 1) AS folder FROM clines GROUP BY file_name),
+cseeds AS (SELECT arg_min(file_name, (landed_at, file_name)) AS file_name FROM cfiles GROUP BY folder),
+cpending AS (SELECT file_name, CAST(row_number() OVER (ORDER BY landed_at, file_name) AS INTEGER) + 1 AS version_no
+             FROM cfiles WHERE file_name NOT IN (SELECT file_name FROM cseeds)),
+cobjs AS MATERIALIZED (
+  SELECT file_name, line_no,
+         CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT' THEN line END AS j FROM clines),
+cparsed AS (
+  SELECT file_name, line_no,
+         try(json_extract_string(j, '$.first_name')) AS first_name,
+         try(json_extract_string(j, '$.last_name')) AS last_name,
+         try(json_extract_string(j, '$.street_address')) AS street_address,
+         try(json_extract_string(j, '$.city')) AS city,
+         try(json_extract_string(j, '$.state')) AS state,
+         try(json_extract_string(j, '$.zip_code')) AS zip_code,
+         try(json_extract_string(j, '$.home_phone')) AS home_phone,
+         try(json_extract_string(j, '$.mobile')) AS mobile,
+         try(json_extract_string(j, '$.email')) AS email,
+         try(json_extract_string(j, '$.ssn')) AS ssn,
+         try(json_extract_string(j, '$.job_title')) AS job_title,
+         try(json_extract_string(j, '$.create_date')) AS create_date,
+         TRY_CAST(try(json_extract(j, '$.cust_id')) AS BIGINT) AS cust_id,
+         j IS NOT NULL AND try(json_type(j, '$.cust_id')) IN ('BIGINT', 'UBIGINT')
+        AND coalesce(try(json_type(j, '$.first_name')), 'NULL') IN ('VARCHAR', 'NULL')
+        AND coalesce(try(json_type(j, '$.last_name')), 'NULL') IN ('VARCHAR', 'NULL')
+        AND coalesce(try(json_type(j, '$.street_address')), 'NULL') IN ('VARCHAR', 'NULL')
+        AND coalesce(try(json_type(j, '$.city')), 'NULL') IN ('VARCHAR', 'NULL')
+        AND coalesce(try(json_type(j, '$.state')), 'NULL') IN ('VARCHAR', 'NULL')
+        AND coalesce(try(json_type(j, '$.zip_code')), 'NULL') IN ('VARCHAR', 'NULL')
+        AND coalesce(try(json_type(j, '$.home_phone')), 'NULL') IN ('VARCHAR', 'NULL')
+        AND coalesce(try(json_type(j, '$.mobile')), 'NULL') IN ('VARCHAR', 'NULL')
+        AND coalesce(try(json_type(j, '$.email')), 'NULL') IN ('VARCHAR', 'NULL')
+        AND coalesce(try(json_type(j, '$.ssn')), 'NULL') IN ('VARCHAR', 'NULL')
+        AND coalesce(try(json_type(j, '$.job_title')), 'NULL') IN ('VARCHAR', 'NULL')
+        AND coalesce(try(json_type(j, '$.create_date')), 'NULL') IN ('VARCHAR', 'NULL')
+        AND TRY_CAST(try(json_extract(j, '$.cust_id')) AS BIGINT) IS NOT NULL AS valid
+  FROM cobjs),
+seed_rows AS (SELECT p.* FROM cparsed p JOIN cseeds USING (file_name) WHERE p.valid),
+images AS (SELECT p.*, f.version_no FROM cparsed p JOIN cpending f USING (file_name) WHERE p.valid)
+"""
+
+
+def _merged_sql(upto: str) -> str:
+    return "WITH " + CUSTOMER_LAKE_CTES + """
+, latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY cust_id
+                                                         ORDER BY version_no DESC, line_no DESC) AS rn
+                            FROM images WHERE version_no <= """ + upto + """) WHERE rn = 1),
+merged AS (
+  SELECT
+       CASE WHEN i.cust_id IS NOT NULL THEN i.first_name ELSE s.first_name END AS first_name,
+       CASE WHEN i.cust_id IS NOT NULL THEN i.last_name ELSE s.last_name END AS last_name,
+       CASE WHEN i.cust_id IS NOT NULL THEN i.street_address ELSE s.street_address END AS street_address,
+       CASE WHEN i.cust_id IS NOT NULL THEN i.city ELSE s.city END AS city,
+       CASE WHEN i.cust_id IS NOT NULL THEN i.state ELSE s.state END AS state,
+       CASE WHEN i.cust_id IS NOT NULL THEN i.zip_code ELSE s.zip_code END AS zip_code,
+       CASE WHEN i.cust_id IS NOT NULL THEN i.home_phone ELSE s.home_phone END AS home_phone,
+       CASE WHEN i.cust_id IS NOT NULL THEN i.mobile ELSE s.mobile END AS mobile,
+       CASE WHEN i.cust_id IS NOT NULL THEN i.email ELSE s.email END AS email,
+       CASE WHEN i.cust_id IS NOT NULL THEN i.ssn ELSE s.ssn END AS ssn,
+       CASE WHEN i.cust_id IS NOT NULL THEN i.job_title ELSE s.job_title END AS job_title,
+       CASE WHEN i.cust_id IS NOT NULL THEN i.create_date ELSE s.create_date END AS create_date,
+       s.cust_id
+  FROM seed_rows s LEFT JOIN latest i USING (cust_id)
+  UNION ALL
+  SELECT first_name, last_name, street_address, city, state, zip_code, home_phone, mobile, email, ssn, job_title, create_date, cust_id FROM latest WHERE cust_id NOT IN (SELECT cust_id FROM seed_rows))
+"""
+
+
+LAKE_CUSTOMER_MERGE_SQL = _merged_sql("2147483647") + """
+SELECT * FROM merged
+"""
+
+# Version 2: the seed load followed by the first merged file.
+LAKE_CUSTOMER_VERSION_TWO_SQL = _merged_sql("2") + """
+SELECT * FROM merged
+"""
+
+LAKE_MERGE_FILE_STATS_SQL = "WITH " + CUSTOMER_LAKE_CTES + """
+, first_seen AS (SELECT cust_id, min(v) AS v FROM (SELECT cust_id, 1 AS v FROM seed_rows
+                                                   UNION ALL SELECT cust_id, version_no FROM images)
+                 GROUP BY cust_id),
+file_keys AS (SELECT DISTINCT file_name, version_no, cust_id FROM images),
+key_stats AS (SELECT k.file_name, count(*) AS source_keys, count(*) FILTER (WHERE f.v < k.version_no) AS updated
+              FROM file_keys k JOIN first_seen f USING (cust_id) GROUP BY k.file_name),
+line_stats AS (SELECT file_name, count(DISTINCT line_no) AS lines, count(*) FILTER (WHERE NOT valid) AS rejected
+               FROM cparsed GROUP BY file_name)
+SELECT p.file_name, p.version_no, coalesce(l.lines, 0) AS lines, coalesce(l.rejected, 0) AS rejected,
+       coalesce(k.source_keys, 0) AS source_keys, coalesce(k.updated, 0) AS updated,
+       coalesce(k.source_keys, 0) - coalesce(k.updated, 0) AS inserted
+FROM cpending p LEFT JOIN line_stats l USING (file_name) LEFT JOIN key_stats k USING (file_name)
+"""
+
+
+def _merged_report_sql() -> str:
+    from tributary.plans.purchases import VALID_PURCHASES_SQL
+
+    return VALID_PURCHASES_SQL + CUSTOMER_LAKE_CTES + """
+, latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY cust_id
+                                                         ORDER BY version_no DESC, line_no DESC) AS rn
+                            FROM images) WHERE rn = 1),
+merged AS (
+  SELECT s.cust_id, CASE WHEN i.cust_id IS NOT NULL THEN i.first_name ELSE s.first_name END AS first_name,
+         CASE WHEN i.cust_id IS NOT NULL THEN i.last_name ELSE s.last_name END AS last_name
+  FROM seed_rows s LEFT JOIN latest i USING (cust_id)
+  UNION ALL
+  SELECT cust_id, first_name, last_name FROM latest WHERE cust_id NOT IN (SELECT cust_id FROM seed_rows))
+SELECT c.cust_id, c.first_name, c.last_name, t.transact_id, t.item_desc, t.amount
+FROM merged c JOIN valid t ON t.cust_id = c.cust_id
+"""
+
+
+CUSTOMER_PURCHASES_SQL = _merged_report_sql()

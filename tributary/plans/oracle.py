@@ -49,4 +49,10 @@ ORACLE_SQL = {
     "topic_quarantine_split": streams.TOPIC_QUARANTINE_SPLIT_SQL,
     "purchases_per_hour_stream": streams.PURCHASES_PER_HOUR_SQL,
     "change_rate_per_minute_stream": streams.CHANGE_RATE_PER_MINUTE_SQL,
+    "lake_customer_merge": lake.LAKE_CUSTOMER_MERGE_SQL,
+    "lake_customer_version_read": lake.LAKE_CUSTOMER_VERSION_TWO_SQL,
+    "lake_customer_as_of_read": lake.LAKE_CUSTOMER_VERSION_TWO_SQL,
+    "lake_version_compaction": lake.LAKE_CUSTOMER_MERGE_SQL,
+    "lake_merge_file_stats": lake.LAKE_MERGE_FILE_STATS_SQL,
+    "customer_purchases": lake.CUSTOMER_PURCHASES_SQL,
 }
