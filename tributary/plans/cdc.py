@@ -668,3 +668,51 @@ SELECT topic, count(*) FILTER (WHERE is_delete) AS deletes, count(*) FILTER (WHE
        count(*) FILTER (WHERE is_tomb AND NOT coalesce(prev_delete, false)) AS orphan_tombstones
 FROM around GROUP BY topic
 """
+
+# Row schemas embedded in the change envelopes: per record, the fields (name, type) of the after
+# member, or of the before member when after is absent.
+EMBEDDED_ROW_FIELDS_CTES = """
+erec AS (SELECT DISTINCT ON (topic, partition, "offset") topic, partition, "offset", decode(value) AS raw
+         FROM cdc_records WHERE value IS NOT NULL),
+eok AS MATERIALIZED (SELECT topic, partition, "offset", raw AS v FROM erec
+                     WHERE json_valid(raw) AND json_type(raw) = 'OBJECT'),
+emembers AS (SELECT topic, partition, "offset",
+                    TRY_CAST(try(json_extract(v, '$.payload.source.ts_ms')) AS BIGINT) AS src_ms,
+                    try(from_json(json_extract(v, '$.schema.fields'),
+                                  '[{"field": "VARCHAR", "fields": [{"field": "VARCHAR", "type": "VARCHAR"}]}]'))
+                      AS members
+             FROM eok),
+erows AS (SELECT topic, partition, "offset", src_ms,
+                 coalesce(list_filter(members, lambda m: m.field = 'after')[1].fields,
+                          list_filter(members, lambda m: m.field = 'before')[1].fields) AS fields
+          FROM emembers)
+"""
+
+CDC_ROUTE_TABLES_SQL = "WITH " + EMBEDDED_ROW_FIELDS_CTES + """
+, cols AS (SELECT topic, f.field AS "column", arg_max(f.type, ("offset", partition)) AS t
+           FROM (SELECT topic, partition, "offset", unnest(fields) AS f FROM erows)
+           GROUP BY topic, f.field),
+typed AS (SELECT topic, "column",
+                 CASE t WHEN 'int8' THEN 'tinyint' WHEN 'int16' THEN 'smallint' WHEN 'int32' THEN 'int'
+                        WHEN 'int64' THEN 'bigint' WHEN 'float32' THEN 'float' WHEN 'float64' THEN 'double'
+                        WHEN 'boolean' THEN 'boolean' WHEN 'bytes' THEN 'binary' ELSE 'string' END AS column_type
+          FROM cols),
+meta AS (SELECT DISTINCT c.topic, m."column", m.column_type FROM cols c,
+         (VALUES ('__op', 'string'), ('__table', 'string'), ('__source_ts_ms', 'timestamp'),
+                 ('__db', 'string'), ('__deleted', 'boolean')) m("column", column_type))
+SELECT topic, '""" + REPLICA_PREFIX + """' || replace(topic, '.', '_') AS target_table, "column", column_type
+FROM (SELECT * FROM typed UNION ALL SELECT * FROM meta)
+"""
+
+SCHEMA_CHANGE_LOG_SQL = "WITH " + EMBEDDED_ROW_FIELDS_CTES + """
+, named AS (SELECT topic, src_ms, list_sort(list_transform(fields, lambda f: f.field)) AS fields
+            FROM erows WHERE fields IS NOT NULL),
+grouped AS (SELECT topic, fields, count(*) AS records, make_timestamp(min(src_ms) * 1000) AS first_ts,
+                   make_timestamp(max(src_ms) * 1000) AS last_ts
+            FROM named GROUP BY topic, fields),
+linked AS (SELECT *, lag(fields) OVER (PARTITION BY topic ORDER BY first_ts, fields) AS prev FROM grouped)
+SELECT topic, fields, records, first_ts, last_ts,
+       CASE WHEN prev IS NULL THEN CAST([] AS VARCHAR[])
+            ELSE list_filter(fields, lambda x: NOT list_contains(prev, x)) END AS added
+FROM linked
+"""

@@ -55,4 +55,6 @@ ORACLE_SQL = {
     "lake_version_compaction": lake.LAKE_CUSTOMER_MERGE_SQL,
     "lake_merge_file_stats": lake.LAKE_MERGE_FILE_STATS_SQL,
     "customer_purchases": lake.CUSTOMER_PURCHASES_SQL,
+    "cdc_route_tables": cdc.CDC_ROUTE_TABLES_SQL,
+    "schema_change_log": cdc.SCHEMA_CHANGE_LOG_SQL,
 }
