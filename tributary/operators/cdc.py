@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from tributary.schemas import (CONNECT_TYPE_TO_SQL, CUSTOMER_ATTRIBUTES, CUSTOMER_COLUMNS,
                                CUSTOMER_ROW_SCHEMA, REPLICA_META_COLUMNS, envelope_payload_schema)
-from tributary.sources.topics import distinct_records
 
 OPS = ["r", "c", "u", "d"]
 UPSERT_OPS = ["r", "c", "u"]
@@ -211,8 +210,10 @@ def replica_columns(records: DataFrame, prefix: str) -> DataFrame:
     Row columns come from the embedded schemas of all records, so a column
     added mid-feed appears; then the five replica metadata columns.  For a
     column seen with several types, the newest record's type is used.
+    Landed copies are identical, so they are absorbed by the aggregation
+    rather than removed with a shuffle of whole messages.
     """
-    recs = distinct_records(records).filter(F.col("value").isNotNull())
+    recs = records.filter(F.col("value").isNotNull())
     fields = recs.select("topic", "partition", "offset",
                          F.explode(embedded_row_fields(F.col("value"))).alias("f"))
     mapping = F.create_map(*[x for k, v in CONNECT_TYPE_TO_SQL.items() for x in (F.lit(k), F.lit(v))])

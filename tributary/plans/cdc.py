@@ -34,12 +34,13 @@ def _records(spark: SparkSession, data_dir: str, topics: list[str] | None = None
     return distinct_records(df) if dedupe else df
 
 
-def customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.decode_changes(_records(spark, data_dir, [CUSTOMER_TOPIC]), CUSTOMER_ROW_SCHEMA)
+def customer_changes(spark: SparkSession, data_dir: str, dedupe: bool = True) -> DataFrame:
+    """Decoded customer changes; ``dedupe=False`` keeps landed copies (see :func:`customer_replica`)."""
+    return C.decode_changes(_records(spark, data_dir, [CUSTOMER_TOPIC], dedupe), CUSTOMER_ROW_SCHEMA)
 
 
-def card_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.decode_changes(_records(spark, data_dir, [CARD_TOPIC]), LOYALTY_CARD_ROW_SCHEMA)
+def card_changes(spark: SparkSession, data_dir: str, dedupe: bool = True) -> DataFrame:
+    return C.decode_changes(_records(spark, data_dir, [CARD_TOPIC], dedupe), LOYALTY_CARD_ROW_SCHEMA)
 
 
 def cdc_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +60,15 @@ SOURCE_ONLY = T.StructType([T.StructField("payload", T.StructType([
     T.StructField("ts_ms", T.LongType())]))])
 
 
+def _source_columns(records: DataFrame) -> DataFrame:
+    """Record id, key, timestamp, tombstone flag and the parsed ``s`` (payload.source), ``op``, ``ts_ms``."""
+    env = F.from_json(F.col("value").cast("string"), SOURCE_ONLY).getField("payload")
+    return records.select(
+        "topic", "partition", "offset", "key", F.col("timestamp").cast("timestamp").alias("timestamp"),
+        F.col("value").isNull().alias("_tomb"), env.getField("source").alias("s"),
+        env.getField("op").alias("op"), env.getField("ts_ms").alias("ts_ms"))
+
+
 def _sources(records: DataFrame) -> DataFrame:
     """One row per record: id, key, timestamp, tombstone flag, ``s`` (payload.source), ``op``, ``ts_ms``.
 
@@ -66,11 +76,7 @@ def _sources(records: DataFrame) -> DataFrame:
     after parsing: copies are identical, so the result is the same, but the
     de-duplication shuffle carries these few columns instead of whole messages.
     """
-    env = F.from_json(F.col("value").cast("string"), SOURCE_ONLY).getField("payload")
-    return distinct_records(records.select(
-        "topic", "partition", "offset", "key", F.col("timestamp").cast("timestamp").alias("timestamp"),
-        F.col("value").isNull().alias("_tomb"), env.getField("source").alias("s"),
-        env.getField("op").alias("op"), env.getField("ts_ms").alias("ts_ms")))
+    return distinct_records(_source_columns(records))
 
 
 def cdc_table_filter(spark: SparkSession, data_dir: str, schemas: list[str] | None = None,
@@ -96,7 +102,7 @@ def cdc_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_to_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current customers from the change history: newest change per key, deletes hidden."""
-    rep = C.apply_changes(customer_changes(spark, data_dir), CUSTOMER_ROW_SCHEMA, "cust_id")
+    rep = C.apply_changes(customer_changes(spark, data_dir, dedupe=False), CUSTOMER_ROW_SCHEMA, "cust_id")
     return rep.filter(~F.col("__deleted")).select(*CUSTOMER_COLUMNS)
 
 
@@ -106,14 +112,19 @@ CARD_COLUMNS = LOYALTY_CARD_ROW_SCHEMA.fieldNames() + [
 
 
 def customer_replica(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batch customer replica: one row per key, deletes kept flagged."""
-    rep = C.apply_changes(customer_changes(spark, data_dir), CUSTOMER_ROW_SCHEMA, "cust_id")
+    """Batch customer replica: one row per key, deletes kept flagged.
+
+    Landed copies of a record are identical rows, so they cannot change a
+    newest-wins result: the record-level de-duplication (a shuffle of whole
+    messages) is skipped, and the per-key aggregation absorbs the copies.
+    """
+    rep = C.apply_changes(customer_changes(spark, data_dir, dedupe=False), CUSTOMER_ROW_SCHEMA, "cust_id")
     return rep.select(*REPLICA_COLUMNS)
 
 
 def loyalty_card_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch loyalty-card replica: one row per card, deleted cards kept flagged."""
-    rep = C.apply_changes(card_changes(spark, data_dir), LOYALTY_CARD_ROW_SCHEMA, "card_id")
+    rep = C.apply_changes(card_changes(spark, data_dir, dedupe=False), LOYALTY_CARD_ROW_SCHEMA, "card_id")
     return rep.select(*CARD_COLUMNS)
 
 
@@ -127,8 +138,8 @@ def card_holders_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _customer_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid customer changes, one per (cust_id, lsn): replays collapse."""
-    v = C.valid_changes(customer_changes(spark, data_dir))
+    """Valid customer changes, one per (cust_id, lsn): replays and landed copies collapse."""
+    v = C.valid_changes(customer_changes(spark, data_dir, dedupe=False))
     img = {f.name: c for f, c in zip(CUSTOMER_ROW_SCHEMA.fields, C.row_image(CUSTOMER_ROW_SCHEMA))}
     rows = v.select(*[img[c] for c in ROW_COLUMNS], F.col("p.op").alias("op"),
                     F.col("p.source.lsn").alias("lsn"), F.col("p.source.ts_ms").alias("src_ms"),
@@ -158,7 +169,7 @@ def customer_point_in_time(spark: SparkSession, data_dir: str,
     Changes committed after ``at`` are filtered out before the newest-wins
     aggregation, so they can never affect the result.
     """
-    ch = C.valid_changes(customer_changes(spark, data_dir))
+    ch = C.valid_changes(customer_changes(spark, data_dir, dedupe=False))
     if at is None:
         span = ch.agg(F.min("p.source.ts_ms").alias("lo"), F.max("p.source.ts_ms").alias("hi")).first()
         cut_ms = (span["lo"] + span["hi"]) // 2
@@ -176,8 +187,8 @@ def customer_point_in_time(spark: SparkSession, data_dir: str,
 
 
 def _changes_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid changes of both topics, one per (topic, key, lsn): replays count once."""
-    s = _sources(_records(spark, data_dir, dedupe=False)).filter(F.col("op").isin(C.OPS))
+    """Valid changes of both topics, one per (topic, key, lsn): replays and landed copies count once."""
+    s = _source_columns(_records(spark, data_dir, dedupe=False)).filter(F.col("op").isin(C.OPS))
     return s.withColumn("lsn", F.col("s.lsn")).dropDuplicates(["topic", "key", "lsn"])
 
 
@@ -207,7 +218,7 @@ def replica_snapshot_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the feed's initial snapshot with the operational table, key by key."""
     use_utc(spark)
     crm = read_table(spark, data_dir, "crm_customer").select(*CUSTOMER_COLUMNS)
-    snap = (C.filter_ops(customer_changes(spark, data_dir), ["r"])
+    snap = (C.filter_ops(customer_changes(spark, data_dir, dedupe=False), ["r"])
             .select(*[F.col(f"p.after.{c}").alias(c) for c in CUSTOMER_COLUMNS])
             .filter(F.col("cust_id").isNotNull()).distinct())
     s = snap.select("cust_id", F.struct(*CUSTOMER_ATTRIBUTES).alias("_s"))

@@ -119,8 +119,10 @@ def latest_per_key(records: DataFrame, topic: str) -> DataFrame:
     ``max_by`` over (offset, partition) aggregates partially on each task
     before the shuffle, so a hot key shrinks to one row per task first.
     Tombstones compete like any other value, so a deleted key shows its tombstone.
+    Landed copies are identical rows and cannot change the newest record, so
+    no separate de-duplication is needed.
     """
-    recs = distinct_records(records.filter(F.col("topic") == topic))
+    recs = records.filter(F.col("topic") == topic)
     best = F.max_by(F.struct("partition", "offset", "value"), F.struct("offset", "partition"))
     return (recs.groupBy("key").agg(best.alias("w"))
             .select("key", "w.partition", "w.offset", "w.value"))
