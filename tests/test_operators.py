@@ -13,7 +13,7 @@ from tributary.operators import generate as G
 from tributary.operators import versions as V
 from tributary.operators.landed import customer_line_reasons, parse_customer_lines, parse_purchase_lines
 from tributary.operators.ordered import with_neighbors, with_prior_max
-from tributary.operators.schema_infer import field_occurrences, merge_kinds, paths_to_struct, round_trip
+from tributary.operators.schema_infer import infer_paths, paths_to_struct, round_trip
 from tributary.schemas import CUSTOMER_ATTRIBUTES, CUSTOMER_ROW_SCHEMA, CUSTOMER_SCHEMA, LOYALTY_CARD_ROW_SCHEMA
 from tributary.session import new_run_dir
 
@@ -179,7 +179,7 @@ def test_schema_inference(spark):
     df = spark.createDataFrame([(i, d) for i, d in enumerate(docs)], "id int, t string")
     df = df.select("id", F.parse_json("t").alias("doc"))
     got = {r.path: (r.type, r.lines_with_field) for r in
-           merge_kinds(field_occurrences(df, "id", "doc"), count_docs=True).collect()}
+           infer_paths(df, "id", "doc", count_docs=True).collect()}
     assert got == {"a": ("decimal(20,0)", 3), "b": ("string", 2), "c": ("struct", 1), "c.d": ("array", 1),
                    "c.d[]": ("double", 1), "n": ("string", 1), "e": ("array", 1), "e[]": ("struct", 1),
                    "e[].f": ("boolean", 1)}

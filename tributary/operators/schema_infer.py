@@ -40,43 +40,59 @@ def _kind(v):
     return kind, F.when(big_int, prec.cast("int"))
 
 
-def field_occurrences(docs: DataFrame, id_col: str, doc_col: str) -> DataFrame:
-    """One row per (document, path) occurrence with its JSON kind and integer digits."""
-    frontier = docs.select(F.col(id_col).alias("_id"), F.lit(None).cast("string").alias("path"),
-                           F.col(doc_col).alias("val"), F.lit("object").alias("kind"))
-    levels = []
-    persisted = []
-    for _ in range(MAX_DEPTH):
-        members = (frontier.filter(F.col("kind") == "object")
-                   .select("_id", "path", F.explode(F.variant_get("val", "$", "map<string,variant>"))
-                           .alias("k", "child"))
-                   .select("_id", F.when(F.col("path").isNull(), F.col("k"))
-                           .otherwise(F.concat_ws(".", "path", "k")).alias("path"), "child"))
-        elements = (frontier.filter(F.col("kind") == "array")
-                    .select("_id", F.concat(F.col("path"), F.lit("[]")).alias("path"),
-                            F.explode(F.variant_get("val", "$", "array<variant>")).alias("child")))
-        children = members.unionByName(elements)
-        kind, digits = _kind(F.col("child"))
-        children = children.select("_id", "path", F.col("child").alias("val"),
-                                   kind.alias("kind"), digits.alias("digits"))
-        children = children.persist(StorageLevel.MEMORY_AND_DISK)
-        persisted.append(children)
-        levels.append(children.select("_id", "path", "kind", "digits"))
-        frontier = children.filter(F.col("kind").isin("object", F.lit("array"))).select("_id", "path", "val", "kind")
-        if frontier.isEmpty():
-            break
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
-    return out
-
-
-def merge_kinds(occ: DataFrame, count_docs: bool = False) -> DataFrame:
-    """Per path: the merged type name (and, optionally, documents holding the path)."""
+def _children(frontier: DataFrame) -> DataFrame:
+    """One level down: an object's members become ``path.name``, an array's elements ``path[]``."""
+    path = F.col("path")
+    members = F.transform(
+        F.map_entries(F.variant_get("val", "$", "map<string,variant>")),
+        lambda e: F.struct(F.when(path.isNull(), e["key"]).otherwise(F.concat_ws(".", path, e["key"])).alias("p"),
+                           e["value"].alias("c")))
+    elements = F.transform(F.variant_get("val", "$", "array<variant>"),
+                           lambda x: F.struct(F.concat(path, F.lit("[]")).alias("p"), x.alias("c")))
+    entries = F.when(F.col("kind") == "object", members).otherwise(elements)
+    kids = frontier.select("_id", F.explode(entries).alias("e"))
+    kind, digits = _kind(F.col("e.c"))
+    return kids.select("_id", F.col("e.p").alias("path"), F.col("e.c").alias("val"),
+                       kind.alias("kind"), digits.alias("digits"))
+
+
+def _level_summary(children: DataFrame, count_docs: bool) -> DataFrame:
     aggs = [F.collect_set("kind").alias("kinds"), F.max("digits").alias("digits")]
     if count_docs:
         aggs.append(F.countDistinct("_id").alias("lines_with_field"))
-    g = occ.groupBy("path").agg(*aggs)
+    return children.groupBy("path").agg(*aggs)
+
+
+def infer_paths(docs: DataFrame, id_col: str, doc_col: str, count_docs: bool = False) -> DataFrame:
+    """Per field path of the variant documents: its merged type and, optionally, documents holding it.
+
+    Each nesting level is one ``explode`` of the level above, aggregated on
+    its own: a path's depth is fixed, so every occurrence of a path sits on
+    one level and per-level results are final.  The per-path summary is
+    bounded by the schema, not the data, so it is gathered and the cached
+    levels are released.
+    """
+    spark = docs.sparkSession
+    frontier = docs.select(F.col(id_col).alias("_id"), F.lit(None).cast("string").alias("path"),
+                           F.col(doc_col).alias("val"), F.lit("object").alias("kind"))
+    cached, rows = [], []
+    try:
+        for _ in range(MAX_DEPTH):
+            children = _children(frontier).persist(StorageLevel.MEMORY_AND_DISK)
+            cached.append(children)
+            rows.extend(merge_kinds(_level_summary(children, count_docs), count_docs).collect())
+            frontier = children.filter(F.col("kind").isin("object", "array")).select("_id", "path", "val", "kind")
+            if frontier.isEmpty():
+                break
+    finally:
+        for c in cached:
+            c.unpersist()
+    schema = "path string, type string" + (", lines_with_field bigint" if count_docs else "")
+    return spark.createDataFrame([tuple(r) for r in rows], schema)
+
+
+def merge_kinds(g: DataFrame, count_docs: bool = False) -> DataFrame:
+    """Per path: the merged type name from its set of kinds (and the document count, if present)."""
     kinds = F.array_remove(F.col("kinds"), "void")
     nums = F.array(F.lit("bigint"), F.lit("bigdecimal"), F.lit("double"))
     all_num = F.size(F.array_except(kinds, nums)) == 0

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from tributary.functions import jsontypes as J
 from tributary.functions.ids import stable_row_id, with_ingest_time
 from tributary.functions.timeparse import as_timestamp
-from tributary.operators.schema_infer import field_occurrences, merge_kinds, paths_to_struct, round_trip
+from tributary.operators.schema_infer import infer_paths, paths_to_struct, round_trip
 from tributary.schemas import RECORD_ID, RECORD_SCHEMA, TXN_STREAM_SCHEMA
 from tributary.session import new_run_dir, use_utc
 from tributary.sources import topics as S
@@ -146,7 +146,7 @@ def discover_topic_schema(records: DataFrame, topic: str):
     dropped = docs.filter(F.col("doc").isNull()).select("partition", "offset", "text")
     objs = docs.filter(F.col("doc").isNotNull()).select(
         F.struct("partition", "offset").alias("_id"), "doc")
-    return merge_kinds(field_occurrences(objs, "_id", "doc")), dropped
+    return infer_paths(objs, "_id", "doc"), dropped
 
 
 def topic_schema_discovery(spark: SparkSession, data_dir: str, topic: str = "dgTxn") -> DataFrame:
@@ -167,8 +167,7 @@ def infer_file_schema(spark: SparkSession, data_dir: str, table: str = "purchase
     lines = distinct_lines(read_table(spark, data_dir, table))
     docs = lines.select(F.struct("file_name", "line_no").alias("_id"), J.parse_object(F.col("line")).alias("doc"))
     left_out = docs.filter(F.col("doc").isNull())
-    paths = merge_kinds(field_occurrences(docs.filter(F.col("doc").isNotNull()), "_id", "doc"),
-                        count_docs=True)
+    paths = infer_paths(docs.filter(F.col("doc").isNotNull()), "_id", "doc", count_docs=True)
     return paths, left_out
 
 
