@@ -224,20 +224,19 @@ def replica_snapshot_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     s = snap.select("cust_id", F.struct(*CUSTOMER_ATTRIBUTES).alias("_s"))
     o = crm.select("cust_id", F.struct(*CUSTOMER_ATTRIBUTES).alias("_o"), F.lit(True).alias("_in_crm"))
     j = o.join(s, "cust_id", "full_outer")
-    diff = F.array(*[F.when(~F.col(f"_s.{c}").eqNullSafe(F.col(f"_o.{c}")), F.lit(c))
-                     for c in CUSTOMER_ATTRIBUTES])
+    both = F.col("_s").isNotNull() & F.col("_in_crm").isNotNull()
+    # One flag per column, combined with max(): bounded per key, and partial before the shuffle.
+    flags = [F.max(both & ~F.col(f"_s.{c}").eqNullSafe(F.col(f"_o.{c}"))).alias(c) for c in CUSTOMER_ATTRIBUTES]
     per_key = j.groupBy("cust_id").agg(
-        F.max(F.col("_in_crm").isNotNull()).alias("in_crm"),
-        F.count("_s").alias("images"),
-        F.array_distinct(F.flatten(F.collect_list(
-            F.when(F.col("_s").isNotNull() & F.col("_in_crm").isNotNull(),
-                   F.filter(diff, lambda x: x.isNotNull()))))).alias("cols"))
+        F.max(F.col("_in_crm").isNotNull()).alias("in_crm"), F.count("_s").alias("images"), *flags)
+    cols = F.filter(F.array(*[F.when(F.col(c), F.lit(c)) for c in sorted(CUSTOMER_ATTRIBUTES)]),
+                    lambda x: x.isNotNull())
     status = (F.when(F.col("images") == 0, F.lit("missing_in_feed"))
               .when(~F.col("in_crm"), F.lit("extra_in_feed"))
-              .when((F.col("images") == 1) & (F.size("cols") == 0), F.lit("match"))
+              .when((F.col("images") == 1) & (F.size(cols) == 0), F.lit("match"))
               .otherwise(F.lit("differs")))
     return per_key.select("cust_id", status.alias("status"),
-                          F.when(status == "differs", F.array_sort("cols"))
+                          F.when(status == "differs", cols)
                           .otherwise(F.array().cast("array<string>")).alias("diff_columns"))
 
 
