@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, types as T
 
 VERSION_COL = "_version"
 
@@ -120,14 +120,19 @@ def _write_versions(df: DataFrame, table_dir: str) -> None:
 
 def commit_full(spark: SparkSession, table_dir: str, rows: DataFrame,
                 source_file: str | None = None, row_count: int | None = None) -> int:
-    """Write ``rows`` as the whole table at a new version and commit it."""
+    """Write ``rows`` as the whole table at a new version and commit it.
+
+    The row count is observed while the rows are written, not counted in a
+    separate pass.
+    """
     commits = _commit_rows(spark, table_dir)
     last = commits[-1] if commits else None
     version = (last.version_no + 1) if last else 1
-    _write_versions(rows.withColumn(VERSION_COL, F.lit(version)), table_dir)
+    seen = Observation("rows")
+    counted = rows.observe(seen, F.count(F.lit(1)).alias("rows"))
+    _write_versions(counted.withColumn(VERSION_COL, F.lit(version)), table_dir)
     if row_count is None:
-        row_count = spark.read.parquet(f"{_paths(table_dir)[0]}/{VERSION_COL}={version}").count() \
-            if _exists(spark, f"{_paths(table_dir)[0]}/{VERSION_COL}={version}") else 0
+        row_count = int(seen.get.get("rows", 0) or 0)
     at = _now(last.committed_at if last else None)
     _append_commits(spark, table_dir, [{
         "version_no": version, "committed_at": at,
@@ -217,6 +222,23 @@ def read_version(spark: SparkSession, table_dir: str, key: str,
     return overlay(base, images, key, columns)
 
 
+def keys_at(spark: SparkSession, table_dir: str, key: str, version: int | None = None) -> DataFrame:
+    """Distinct keys of the table at ``version`` (the latest when None).
+
+    Writes to these tables update and insert but never delete, so the keys
+    at ``version`` are those of the latest full version and of the deltas
+    after it: a scan of one column of the pruned partitions, no overlay.
+    """
+    commits = _commit_rows(spark, table_dir)
+    if not commits:
+        return spark.createDataFrame([], table_schema(spark, table_dir)).select(key)
+    v = commits[-1].version_no if version is None else int(version)
+    full = max(c.version_no for c in commits if c.kind == "full" and c.version_no <= v)
+    data = _data(spark, table_dir)
+    return (data.filter((F.col(VERSION_COL) >= full) & (F.col(VERSION_COL) <= v))
+            .select(key).distinct())
+
+
 def version_at(spark: SparkSession, table_dir: str, at: dt.datetime) -> int:
     """The version with the greatest commit time at or before ``at``."""
     eligible = [c for c in _commit_rows(spark, table_dir) if c.committed_at <= at]
@@ -253,4 +275,4 @@ def partition_table_write(df: DataFrame, path: str, by: list[str]) -> None:
 
 __all__ = ["COMMIT_SCHEMA", "VERSION_COL", "VersionError", "commit_deltas", "commit_full",
            "compact", "create_table", "list_versions", "overlay", "partition_table_write",
-           "read_as_of", "read_commits", "read_version", "table_schema", "version_at"]
+           "keys_at", "read_as_of", "read_commits", "read_version", "table_schema", "version_at"]

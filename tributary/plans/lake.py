@@ -47,7 +47,7 @@ def load_seed_files(spark: SparkSession, lines: DataFrame, table_dir: str) -> in
     try:
         _quarantine(parsed, f"{table_dir}/_quarantine")
         rows = parsed.filter(F.col("valid")).select(*CUSTOMER_COLUMNS)
-        return V.commit_full(spark, table_dir, rows, row_count=rows.count())
+        return V.commit_full(spark, table_dir, rows)
     finally:
         parsed.unpersist()
 
@@ -88,7 +88,7 @@ def merge_files(spark: SparkSession, lines: DataFrame, table_dir: str) -> list[i
                   .join(order.select("file_name", V.VERSION_COL), "file_name")
                   .select(*[F.col(f"_img.{c}").alias(c) for c in CUSTOMER_ATTRIBUTES], KEY, V.VERSION_COL))
         images = images.persist(StorageLevel.MEMORY_AND_DISK)
-        before = V.read_version(spark, table_dir, KEY).select(KEY).distinct()
+        before = V.keys_at(spark, table_dir, KEY)
         first_seen = (images.groupBy(KEY).agg(F.min(V.VERSION_COL).alias(V.VERSION_COL))
                       .join(before, KEY, "left_anti"))
         inserted = first_seen.groupBy(V.VERSION_COL).agg(F.count(F.lit(1)).alias("inserted"))
