@@ -42,14 +42,22 @@ def seed_files(files: DataFrame) -> DataFrame:
 def lines_from_text_files(spark: SparkSession, path: str) -> DataFrame:
     """Read raw JSON-lines files into (file_name, line_no, line, landed_at).
 
-    Line numbers come from a per-file window.  Files are independent, so the
-    window's partitioning by file spreads across tasks; the file modification
-    time stands in for the landing time.
+    Line numbers must follow the file, not the order in which Spark packs
+    file splits into tasks.  Lines are numbered within each split (ordered by
+    their position in the task), then shifted by the line count of the
+    file's earlier splits, taken from a per-split summary of one row per
+    split.  No task ever holds more than one split, however large the file.
+    The file modification time stands in for the landing time.
     """
-    raw = (spark.read.format("text").option("wholetext", "false").load(path)
+    raw = (spark.read.format("text").load(path)
            .select(F.col("_metadata.file_path").alias("file_name"),
+                   F.col("_metadata.file_block_start").alias("block"),
                    F.col("_metadata.file_modification_time").alias("landed_at"),
                    F.monotonically_increasing_id().alias("_pos"), F.col("value").alias("line")))
-    w = Window.partitionBy("file_name").orderBy("_pos")
-    return raw.select("file_name", F.row_number().over(w).cast("bigint").alias("line_no"),
-                      "line", "landed_at")
+    local = raw.withColumn("_i", F.row_number().over(Window.partitionBy("file_name", "block").orderBy("_pos")))
+    blocks = raw.groupBy("file_name", "block").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("file_name", "block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
+    return (local.join(offsets, ["file_name", "block"])
+            .select("file_name", (F.col("_base") + F.col("_i")).cast("bigint").alias("line_no"),
+                    "line", "landed_at"))
