@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tributary.functions import jsontypes as J
 from tributary.operators import cdc as C
@@ -21,6 +21,7 @@ from tributary.schemas import CUSTOMER_ATTRIBUTES, CUSTOMER_COLUMNS, CUSTOMER_MA
 from tributary.session import new_run_dir, use_utc
 from tributary.sources.files import distinct_lines
 from tributary.sources.jdbc import read_key_ranges
+from tributary.sources.topics import publish_topic, with_topic_position
 from tributary.sources.tables import read_table
 
 SOURCE_ORDER = ["cust_id"] + CUSTOMER_ATTRIBUTES
@@ -133,20 +134,9 @@ def snapshot_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.snapshot_changes(_crm(spark, data_dir).select(*SOURCE_ORDER))
 
 
-def with_topic_position(records: DataFrame) -> DataFrame:
-    """Assign (partition, offset): the writing task is the partition, offsets count from 0 in it.
-
-    ``monotonically_increasing_id`` holds the task id in its upper bits and
-    the row's index within the task in the lower 33, so no shuffle is needed.
-    """
-    pid = F.spark_partition_id()
-    return records.withColumn("partition", pid).withColumn(
-        "offset", F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), 33))
-
-
 def publish_records(records: DataFrame, path: str) -> None:
-    """Land a record frame as Parquet files with the topic's columns."""
-    records.write.mode("append").parquet(path)
+    """Land a record frame as Parquet files with the topic's columns, positions assigned per task."""
+    with_topic_position(records).write.mode("append").parquet(path)
 
 
 def cdc_snapshot_capture(spark: SparkSession, data_dir: str, prefix: str = "pgfeed",
@@ -155,7 +145,7 @@ def cdc_snapshot_capture(spark: SparkSession, data_dir: str, prefix: str = "pgfe
     snap = snapshot_capture(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     topic = f"{prefix}.datagen.customer"
     env = C.encode_envelopes(snap, CUSTOMER_SCHEMA, "cust_id", topic)
-    publish_records(with_topic_position(env), topic_dir or f"{new_run_dir(spark, 'topics')}/{topic}")
+    publish_records(env, topic_dir or f"{new_run_dir(spark, 'topics')}/{topic}")
     return snap
 
 
@@ -165,19 +155,11 @@ def cdc_envelope_encode(spark: SparkSession, data_dir: str, prefix: str = "pgfee
                               f"{prefix}.datagen.customer")
 
 
-def encode_json(df: DataFrame, cols: list[str]) -> Column:
-    """A row as UTF-8 JSON bytes, nulls written as null."""
-    return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).cast("binary")
-
-
 def customer_topic_publish(spark: SparkSession, data_dir: str, topic_dir: str | None = None) -> DataFrame:
     """Every operational customer row published to dgCustomer as a keyless JSON message."""
-    crm = _crm(spark, data_dir)
-    recs = crm.select(F.lit(None).cast("binary").alias("key"),
-                      encode_json(crm, CUSTOMER_COLUMNS).alias("value"), F.lit("dgCustomer").alias("topic"))
-    recs = with_topic_position(recs)
+    crm = _crm(spark, data_dir).select(*CUSTOMER_COLUMNS)
     path = topic_dir or f"{new_run_dir(spark, 'topics')}/dgCustomer"
-    publish_records(recs, path)
+    publish_topic(crm, path, "dgCustomer")
     return spark.read.parquet(path).select("key", "value", "topic", "partition", "offset")
 
 

@@ -126,3 +126,34 @@ def latest_per_key(records: DataFrame, topic: str) -> DataFrame:
     best = F.max_by(F.struct("partition", "offset", "value"), F.struct("offset", "partition"))
     return (recs.groupBy("key").agg(best.alias("w"))
             .select("key", "w.partition", "w.offset", "w.value"))
+
+
+def with_topic_position(records: DataFrame) -> DataFrame:
+    """Assign (partition, offset): the writing task is the partition, offsets count from 0 in it.
+
+    ``monotonically_increasing_id`` holds the task id in its upper bits and
+    the row's index within the task in the lower 33, so no shuffle is needed.
+    """
+    pid = F.spark_partition_id()
+    return records.withColumn("partition", pid).withColumn(
+        "offset", F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), 33))
+
+
+def encode_records(df: DataFrame, topic: str, key: list[str] | None = None) -> DataFrame:
+    """Rows as topic records: the row as UTF-8 JSON (nulls written), an optional JSON key."""
+    opts = {"ignoreNullFields": "false"}
+    value = F.to_json(F.struct(*df.columns), opts).cast("binary")
+    k = F.to_json(F.struct(*key), opts).cast("binary") if key else F.lit(None).cast("binary")
+    return df.select(k.alias("key"), value.alias("value"), F.lit(topic).alias("topic"))
+
+
+def publish_topic(df: DataFrame, path: str, topic: str, key: list[str] | None = None,
+                  fmt: str = "parquet", options: Mapping[str, str] | None = None) -> None:
+    """Write rows to ``topic`` as JSON messages: to Kafka, or as landed record files at ``path``."""
+    records = encode_records(df, topic, key)
+    if fmt == "kafka":
+        records.write.format("kafka").options(**(options or {})).option("topic", topic).save()
+        return
+    with_topic_position(records).withColumn("timestamp", F.current_timestamp()) \
+        .withColumn("timestampType", F.lit(0)).select(*RECORD_SCHEMA.fieldNames()) \
+        .write.mode("append").parquet(path)
