@@ -12,7 +12,7 @@ from tributary.operators import cdc as C
 from tributary.operators import generate as G
 from tributary.operators import versions as V
 from tributary.operators.landed import customer_line_reasons, parse_customer_lines, parse_purchase_lines
-from tributary.operators.ordered import with_neighbors, with_prior_max
+from tributary.operators.ordered import with_neighbors, with_position, with_prior_max
 from tributary.operators.schema_infer import infer_paths, paths_to_struct, round_trip
 from tributary.schemas import CUSTOMER_ATTRIBUTES, CUSTOMER_ROW_SCHEMA, CUSTOMER_SCHEMA, LOYALTY_CARD_ROW_SCHEMA
 from tributary.session import new_run_dir
@@ -208,3 +208,12 @@ def test_card_schema_round_trip(spark):
     env = C.encode_envelopes(snap, LOYALTY_CARD_ROW_SCHEMA, "card_id", "pgfeed.datagen.loyalty_card")
     value = json.loads(env.first().value.decode())
     assert [f["type"] for f in value["schema"]["fields"][1]["fields"]] == ["int64", "int64", "string", "int64", "string"]
+
+
+def test_global_position_matches_a_sort(spark):
+    rnd = random.Random(9)
+    rows = [(rnd.randrange(1000), f"f{i:05d}") for i in range(2500)]
+    df = spark.createDataFrame(rows, "t int, name string")
+    got = {(r.t, r.name): r.pos for r in with_position(df, ["t", "name"], "pos").collect()}
+    want = {row: i for i, row in enumerate(sorted(rows), start=1)}
+    assert got == want

@@ -83,3 +83,25 @@ def with_prior_max(df: DataFrame, keys: list[str], order: str, value: str,
     out = df.join(summary, [*keys, SLICE], "left")
     return out.withColumn("_prior_max", F.greatest("_local_max", "_earlier_max")).drop(
         "_local_max", "_earlier_max", SLICE)
+
+
+def with_position(df: DataFrame, order: list[str], name: str = "position") -> DataFrame:
+    """Add ``name``: the 1-based position of each row in the global order of ``order``.
+
+    ``order`` must be a total order.  Rows are range-partitioned on it, then
+    numbered within their range; each range's offset is the row count of the
+    ranges before it, from a summary of one row per range (a size bounded by
+    the partition count, so it is broadcast).  No task holds all rows.
+    """
+    from pyspark import StorageLevel
+
+    tagged = (df.repartitionByRange(*[F.col(c) for c in order])
+              .withColumn("_range", F.spark_partition_id())
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    local = tagged.withColumn("_i", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
+    sizes = tagged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_base"))
+    return (local.join(F.broadcast(offsets), "_range")
+            .withColumn(name, (F.col("_base") + F.col("_i")).cast("bigint"))
+            .drop("_range", "_i", "_base"))

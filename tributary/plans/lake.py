@@ -11,10 +11,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tributary.operators import versions as V
 from tributary.operators.landed import parse_customer_lines, parse_purchase_lines
+from tributary.operators.ordered import with_position
 from tributary.operators.tables import (append_by_name, create_plain_table, read_plain_table,
                                         write_partitioned)
 from tributary.schemas import CUSTOMER_ATTRIBUTES, CUSTOMER_COLUMNS, CUSTOMER_SCHEMA, PURCHASE_COLUMNS
@@ -55,13 +56,12 @@ def load_seed_files(spark: SparkSession, lines: DataFrame, table_dir: str) -> in
 def pending_files(lines: DataFrame) -> DataFrame:
     """Non-seed files in apply order (landed_at, file_name), numbered from 1.
 
-    The window runs over the distinct file list, one row per file, not over
-    lines.
+    The numbering is a distributed global position over the distinct file
+    list, so even a very long list is never sorted in one task.
     """
     files = file_list(lines)
     pending = files.join(seed_files(files), "file_name", "left_anti")
-    order = Window.orderBy("landed_at", "file_name")
-    return pending.select("file_name", "landed_at", F.row_number().over(order).alias("seq"))
+    return with_position(pending.select("file_name", "landed_at"), ["landed_at", "file_name"], "seq")
 
 
 def merge_files(spark: SparkSession, lines: DataFrame, table_dir: str) -> list[int]:
