@@ -61,6 +61,8 @@ JOBS = {
     "customer_purchases": lake.customer_purchases,
     "cdc_route_tables": cdc.cdc_route_tables,
     "schema_change_log": cdc.schema_change_log,
+    "purchase_amount_drift": purchases.purchase_amount_drift,
+    "card_tier_summary": cdc.card_tier_summary,
 }
 
 

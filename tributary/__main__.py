@@ -17,6 +17,7 @@ from tributary.plans import cdc, customers, lake, purchases, streams, topics
 
 JOBS = {
     "card_holders_current": cdc.card_holders_current,
+    "card_tier_summary": cdc.card_tier_summary,
     "category_daily_revenue": purchases.category_daily_revenue,
     "cdc_decode": cdc.cdc_decode,
     "cdc_envelope_encode": customers.cdc_envelope_encode,
@@ -63,6 +64,7 @@ JOBS = {
     "lake_version_compaction": lake.lake_version_compaction,
     "loyalty_card_replica": cdc.loyalty_card_replica,
     "out_of_order_changes": cdc.out_of_order_changes,
+    "purchase_amount_drift": purchases.purchase_amount_drift,
     "purchase_barcode_validation": purchases.purchase_barcode_validation,
     "purchase_dedup": purchases.purchase_dedup,
     "purchase_late_arrivals": purchases.purchase_late_arrivals,

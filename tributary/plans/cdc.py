@@ -726,3 +726,27 @@ SELECT topic, fields, records, first_ts, last_ts,
             ELSE list_filter(fields, lambda x: NOT list_contains(prev, x)) END AS added
 FROM linked
 """
+
+
+def card_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per loyalty tier: live cards held by live customers, their holders and points.
+
+    Built on the two batch replicas (deleted cards and cards of deleted or
+    unknown customers are left out): cards, distinct holders, total, average
+    and largest points per tier.
+    """
+    held = card_holders_current(spark, data_dir)
+    return held.groupBy("tier").agg(
+        F.count(F.lit(1)).alias("cards"), F.countDistinct("cust_id").alias("holders"),
+        F.sum("points").alias("total_points"), F.avg("points").alias("avg_points"),
+        F.max("points").alias("max_points"))
+
+
+CARD_TIER_SUMMARY_SQL = CUSTOMER_CHANGES_SQL + CUSTOMER_REPLICA_CTE + ", " + CARD_CHANGES_CTES + """
+, held AS (SELECT c.card_id, c.tier, c.points, c.cust_id
+           FROM card_replica c JOIN customer_replica o ON o.cust_id = c.cust_id AND o.op <> 'd'
+           WHERE NOT c.__deleted)
+SELECT tier, count(*) AS cards, count(DISTINCT cust_id) AS holders, sum(points) AS total_points,
+       avg(points) AS avg_points, max(points) AS max_points
+FROM held GROUP BY tier
+"""

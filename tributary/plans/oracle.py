@@ -57,4 +57,6 @@ ORACLE_SQL = {
     "customer_purchases": lake.CUSTOMER_PURCHASES_SQL,
     "cdc_route_tables": cdc.CDC_ROUTE_TABLES_SQL,
     "schema_change_log": cdc.SCHEMA_CHANGE_LOG_SQL,
+    "purchase_amount_drift": purchases.PURCHASE_AMOUNT_DRIFT_SQL,
+    "card_tier_summary": cdc.CARD_TIER_SUMMARY_SQL,
 }
