@@ -86,3 +86,23 @@ def test_decoded_stream_keeps_bad_records_as_null_rows(spark, small_dir):
     recs = spark.read.parquet(f"{small_dir}/topic_records.parquet").filter(F.col("topic") == "dgCustomer")
     assert got == recs.dropDuplicates(["topic", "partition", "offset"]).count()
     assert C.CUSTOMER_TOPIC_SUFFIX == "datagen.customer" and CUSTOMER_ROW_SCHEMA["cust_id"]
+
+
+def test_replica_compaction_keeps_reads(spark, small_dir):
+    run = new_run_dir(spark, "test-compact")
+    landing, root, ckpt = f"{run}/landing", f"{run}/replicas", f"{run}/ckpt"
+    parts = _parts(spark, small_dir, 3)
+    table = f"{R.REPLICA_PREFIX}pgfeed_datagen_customer"
+    for p in parts[:2]:
+        p.coalesce(1).write.mode("append").parquet(landing)
+    _run(R.stream_replicate(spark, landing, root, ckpt, available_now=True, table=None,
+                            max_files_per_trigger=1))
+    before = sorted(R.read_replica(spark, root, table).collect(), key=repr)
+    assert R.compact_replica(spark, root, table) == 1
+    assert sorted(R.read_replica(spark, root, table).collect(), key=repr) == before
+    parts[2].coalesce(1).write.mode("append").parquet(landing)
+    _run(R.stream_replicate(spark, landing, root, ckpt, available_now=True, table=None,
+                            max_files_per_trigger=1))
+    want = sorted(cdc_plans.customer_replica(spark, small_dir).collect(), key=repr)
+    got = R.read_replica(spark, root, table)
+    assert sorted(got.select(*cdc_plans.REPLICA_COLUMNS).collect(), key=repr) == want

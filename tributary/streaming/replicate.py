@@ -112,28 +112,52 @@ def stream_replicate(spark: SparkSession, source_dir: str, root: str, checkpoint
     return _trigger(w, available_now, interval).start()
 
 
-def read_replica(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Current rows of a replica table: the newest committed row per key, with its metadata."""
-    df = K.read_committed(spark, root, f"{root}/{table}/data")
-    if df is None:
+def _compactions(spark: SparkSession, root: str, table: str) -> int | None:
+    """The last batch folded into the latest compaction of ``table`` (None if never compacted)."""
+    path = f"{root}/{table}/_compactions"
+    if not K._exists(spark, path):
+        return None
+    return spark.read.parquet(path).agg(F.max("through").alias("t")).first()["t"]
+
+
+def _current_rows(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Newest row per key, internal ordering columns included."""
+    data = K.read_committed(spark, root, f"{root}/{table}/data")
+    through = _compactions(spark, root, table)
+    if through is not None:
+        folded = spark.read.parquet(f"{root}/{table}/compacted/through={through}")
+        data = (folded if data is None else
+                folded.unionByName(data.filter(F.col(K.BATCH_COL) > through).drop(K.BATCH_COL),
+                                   allowMissingColumns=True))
+    if data is None:
         raise ValueError(f"replica table {table} does not exist")
-    cols = [c for c in df.columns if c not in ("_key", K.BATCH_COL)]
+    cols = [c for c in data.columns if c not in ("_key", K.BATCH_COL)]
     best = F.max_by(F.struct(*cols), F.struct("__lsn", "__offset", "__partition"))
-    out = df.groupBy("_key").agg(best.alias("w")).select("w.*")
-    return out.select(*[c for c in cols if c not in ("__offset", "__partition")])
+    return data.groupBy("_key").agg(best.alias("w")).select("_key", "w.*")
 
 
-def compact_replica(spark: SparkSession, root: str, table: str, batch_id: int) -> None:
-    """Fold all committed batches of ``table`` into one batch folder ``batch_id``.
+def read_replica(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Current rows of a replica table: the newest committed row per key, with its metadata.
 
-    Use a batch id above every streamed one (the stream's own ids never reach
-    it).  The folded rows are staged first, since the target folder sits in
-    the folder being read.
+    Reads start from the latest compaction, when there is one, and add only
+    the batches committed after it.
     """
-    df = K.read_committed(spark, root, f"{root}/{table}/data")
-    cols = [c for c in df.columns if c not in ("_key", K.BATCH_COL)]
-    best = F.max_by(F.struct(*cols), F.struct("__lsn", "__offset", "__partition"))
-    staged = f"{root}/_staging/{table}/{batch_id}"
-    df.groupBy("_key").agg(best.alias("w")).select("_key", "w.*").write.mode("overwrite").parquet(staged)
-    K.write_batch(spark.read.parquet(staged), f"{root}/{table}/data", batch_id)
-    K.commit_batch(spark, root, batch_id, {"compacted": 1})
+    rows = _current_rows(spark, root, table)
+    return rows.select(*[c for c in rows.columns if c not in ("_key", "__offset", "__partition")])
+
+
+def compact_replica(spark: SparkSession, root: str, table: str) -> int:
+    """Fold every committed batch of ``table`` into one compacted copy; returns the last batch folded.
+
+    The copy is written under ``compacted/through=<batch>`` and only then
+    recorded, so readers switch to it atomically; the batch folders stay,
+    and later batches keep landing beside it.
+    """
+    done = K.committed_batches(spark, root).agg(F.max(K.BATCH_COL).alias("b")).first()["b"]
+    if done is None:
+        raise ValueError("nothing to compact")
+    _current_rows(spark, root, table).write.mode("overwrite").parquet(
+        f"{root}/{table}/compacted/through={done}")
+    spark.createDataFrame([(int(done),)], "through bigint").coalesce(1).write.mode("append").parquet(
+        f"{root}/{table}/_compactions")
+    return int(done)
