@@ -73,9 +73,3 @@ def text_or_json(obj, name: str) -> Column:
 def number_as_text(obj, name: str) -> Column:
     """A JSON number as the shortest decimal text of its double (5 -> '5.0')."""
     return F.variant_get(_col(obj), _path(name), "double").cast("string")
-
-
-def top_kind(value) -> Column:
-    """Top-level JSON kind of a variant: the type name before any '<' or '('."""
-    t = F.schema_of_variant(_col(value))
-    return F.regexp_extract(t, r"^([A-Z]+)", 1)

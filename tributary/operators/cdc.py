@@ -20,12 +20,11 @@ import json
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from tributary.schemas import (CONNECT_TYPE_TO_SQL, CUSTOMER_ATTRIBUTES, CUSTOMER_COLUMNS,
-                               CUSTOMER_ROW_SCHEMA, REPLICA_META_COLUMNS, envelope_payload_schema)
+                               CUSTOMER_ROW_SCHEMA, REPLICA_META_COLUMNS, REPLICA_META_TYPES,
+                               envelope_payload_schema)
 
 OPS = ["r", "c", "u", "d"]
 UPSERT_OPS = ["r", "c", "u"]
-CUSTOMER_TOPIC_SUFFIX = "datagen.customer"
-CARD_TOPIC_SUFFIX = "datagen.loyalty_card"
 
 
 def decode_changes(records: DataFrame, row_schema: T.StructType) -> DataFrame:
@@ -220,9 +219,7 @@ def replica_columns(records: DataFrame, prefix: str) -> DataFrame:
     cols = (fields.groupBy("topic", F.col("f.field").alias("column"))
             .agg(F.max_by(F.col("f.type"), F.struct("offset", "partition")).alias("t"))
             .select("topic", "column", F.coalesce(mapping[F.col("t")], F.lit("string")).alias("column_type")))
-    meta_types = {"__op": "string", "__table": "string", "__source_ts_ms": "timestamp",
-                  "__db": "string", "__deleted": "boolean"}
-    meta = F.array(*[F.struct(F.lit(c).alias("column"), F.lit(meta_types[c]).alias("column_type"))
+    meta = F.array(*[F.struct(F.lit(c).alias("column"), F.lit(REPLICA_META_TYPES[c]).alias("column_type"))
                      for c in REPLICA_META_COLUMNS])
     topics = cols.select("topic").distinct()
     metas = topics.select("topic", F.explode(meta).alias("m")).select("topic", "m.column", "m.column_type")

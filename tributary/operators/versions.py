@@ -268,11 +268,6 @@ def compact(spark: SparkSession, table_dir: str, key: str) -> int:
     return commit_full(spark, table_dir, rows, row_count=commits[-1].row_count)
 
 
-def partition_table_write(df: DataFrame, path: str, by: list[str]) -> None:
-    """Write a table partitioned by column values; nulls form their own partition."""
-    df.repartition(*[F.col(c) for c in by]).write.mode("overwrite").partitionBy(*by).parquet(path)
-
-
 __all__ = ["COMMIT_SCHEMA", "VERSION_COL", "VersionError", "commit_deltas", "commit_full",
-           "compact", "create_table", "list_versions", "overlay", "partition_table_write",
+           "compact", "create_table", "list_versions", "overlay",
            "keys_at", "read_as_of", "read_commits", "read_version", "table_schema", "version_at"]
