@@ -58,9 +58,11 @@ def parse_purchase_lines(lines: DataFrame) -> DataFrame:
     valid = valid & _all([J.string_or_null("_obj", c) for c in PURCHASE_TEXT_FIELDS])
     amount = (F.when(amt_t == "STRING", J.string_field("_obj", "amount"))
               .when(J.is_number_type(amt_t), J.number_as_text("_obj", "amount")))
+    kind = (F.when(J.is_number_type(amt_t), F.lit("number")).when(amt_t == "STRING", F.lit("text"))
+            .when(amt_t == "VOID", F.lit("null")))
     return df.select("file_name", "line_no", "line", "landed_at",
                      *[J.string_field("_obj", c).alias(c) for c in PURCHASE_TEXT_FIELDS],
-                     amount.alias("amount"),
+                     amount.alias("amount"), kind.alias("amount_kind"),
                      J.int64_field("_obj", "cust_id").alias("cust_id"),
                      F.coalesce(valid, F.lit(False)).alias("valid"))
 
