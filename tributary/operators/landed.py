@@ -46,7 +46,8 @@ def parse_purchase_lines(lines: DataFrame) -> DataFrame:
     absent; whose amount is a number, string, null or absent; and whose other
     fields are strings, null or absent.  A numeric amount becomes the shortest
     text of its double with at least one decimal (``5`` -> ``5.0``); a string
-    amount is kept as sent.
+    amount is kept as sent.  ``amount_kind`` records how the amount came:
+    number, text or null (a JSON null), and null when the field is absent.
     """
     obj = J.parse_object(F.col("line"))
     df = distinct_lines(lines).withColumn("_obj", obj)
