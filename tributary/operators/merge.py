@@ -31,7 +31,7 @@ def merge_upsert(target: DataFrame, source: DataFrame, key: str,
     cols = target.columns
     update_cols = update_cols or [c for c in cols if c != key]
     dup = (source.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-           .filter(F.col("_n") > 1).join(target.select(key), key, "left_semi"))
+           .filter(F.col("_n") > 1).join(target.select(key).distinct(), key, "left_semi"))
     if not dup.isEmpty():
         raise AmbiguousMergeError("several source rows match one target row")
     src = source.filter(F.col(key).isNotNull()).select(
@@ -40,5 +40,5 @@ def merge_upsert(target: DataFrame, source: DataFrame, key: str,
     updated = joined.select(*[
         (F.when(F.col("_s").isNotNull(), F.col(f"_s.{c}")).otherwise(F.col(c)) if c in update_cols
          else F.col(c)).alias(c) for c in cols])
-    inserted = source.join(target.select(key).filter(F.col(key).isNotNull()), key, "left_anti")
+    inserted = source.join(target.select(key).filter(F.col(key).isNotNull()).distinct(), key, "left_anti")
     return updated.unionByName(inserted.select(*cols))

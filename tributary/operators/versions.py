@@ -195,7 +195,9 @@ def overlay(base: DataFrame, images: DataFrame, key: str, columns: list[str]) ->
         (F.col(key) if c == key else
          F.when(F.col("_m"), F.col(f"_img.{c}")).otherwise(F.col(c))).alias(c)
         for c in columns])
-    inserts = latest.join(base.select(key), key, "left_anti").select(
+    # Distinct base keys: combined per task first, so a key repeated on many base rows is one row
+    # per task before the shuffle (the anti join's right side cannot be split for skew).
+    inserts = latest.join(base.select(key).distinct(), key, "left_anti").select(
         *[(F.col(key) if c == key else F.col(f"_img.{c}")).alias(c) for c in columns])
     return updated.unionByName(inserts)
 
