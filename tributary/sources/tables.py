@@ -9,9 +9,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer partitions than cores over all cores, round robin.
+
+    A small file written as one row group is read by one task, which would
+    then parse every message alone.  A large input already has many splits
+    and is returned unchanged, so this adds no shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` of ``data_dir``, read as Parquet (filters and columns push down)."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spread(spark.read.parquet(table_path(data_dir, name)))
 
 
 def json_view(spark: SparkSession, name: str, path: str, schema=None) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from tributary.operators.cdc import OPS, topic_table_name
 from tributary.schemas import CONNECT_TYPE_TO_SQL, REPLICA_PREFIX
+from tributary.sources.tables import spread
 from tributary.streaming import sinks as K
 from tributary.streaming.jobs import _trigger, _use_rocksdb, record_stream
 
@@ -74,7 +75,7 @@ def replicate_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root:
         K.drain(batch)
         return
     # Landed copies are identical rows; the newest-wins aggregation absorbs them.
-    parsed = parse_feed(batch, prefix).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = parse_feed(spread(batch), prefix).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # Distinct (table, column, type) triples of this batch: bounded by the schemas, not the rows.
         layout = (parsed.select("target_table", F.posexplode("_fields").alias("pos", "f"))
