@@ -19,7 +19,7 @@ import json
 
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
-from tributary.schemas import (CONNECT_TYPE_TO_SQL, CUSTOMER_ATTRIBUTES, CUSTOMER_COLUMNS,
+from tributary.schemas import (CONNECT_TYPE_TO_SQL, CUSTOMER_COLUMNS,
                                CUSTOMER_ROW_SCHEMA, REPLICA_META_COLUMNS, REPLICA_META_TYPES,
                                envelope_payload_schema)
 
@@ -228,7 +228,7 @@ def replica_columns(records: DataFrame, prefix: str) -> DataFrame:
                     "column", "column_type"))
 
 
-__all__ = ["CUSTOMER_ATTRIBUTES", "apply_changes", "decode_changes", "diff_states",
+__all__ = ["apply_changes", "decode_changes", "diff_states",
            "embedded_row_fields", "encode_envelopes", "filter_ops", "history_rows",
            "merge_replica", "replica_columns", "snapshot_changes", "topic_table_name", "unwrap",
            "valid_changes"]
