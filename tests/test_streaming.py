@@ -105,3 +105,23 @@ def test_replica_compaction_keeps_reads(spark, small_dir):
     want = sorted(cdc_plans.customer_replica(spark, small_dir).collect(), key=repr)
     got = R.read_replica(spark, root, table)
     assert sorted(got.select(*cdc_plans.REPLICA_COLUMNS).collect(), key=repr) == want
+
+
+def test_windowed_counts_survive_batches_replays_and_a_crash(spark, small_dir):
+    run = new_run_dir(spark, "test-rate-batches")
+    landing, sink, ckpt = f"{run}/landing", f"{run}/sink", f"{run}/ckpt"
+    parts = _parts(spark, small_dir, 3)
+    for p in parts[:2] + parts[:1]:
+        p.coalesce(1).write.mode("append").parquet(landing)
+    _run(J.change_rate_per_minute(spark, landing, sink, ckpt, available_now=True, table=None,
+                                  max_files_per_trigger=1))
+    _drop_last_commit(ckpt)
+    parts[2].coalesce(1).write.mode("append").parquet(landing)
+    _run(J.change_rate_per_minute(spark, landing, sink, ckpt, available_now=True, table=None,
+                                  max_files_per_trigger=1))
+    got = J.read_counts(spark, sink, ["source_table", "minute"], ["source_table", "minute", "changes", "deletes"])
+    ch = cdc_plans._changes_by_id(spark, small_dir)
+    want = (ch.groupBy(F.col("s.table").alias("source_table"),
+                       F.date_trunc("minute", F.timestamp_millis("s.ts_ms")).alias("minute"))
+            .agg(F.count(F.lit(1)).alias("changes"), F.count_if(F.col("op") == "d").alias("deletes")))
+    assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)

@@ -165,7 +165,7 @@ def read_batch_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def change_rate_per_minute(spark: SparkSession, source_dir: str, root: str, checkpoint: str,
                            available_now: bool = False, interval: str = "60 seconds",
-                           max_files_per_trigger: int | None = None):
+                           max_files_per_trigger: int | None = None, table: str | None = "cdc_records"):
     """Count distinct changes per source table and commit minute, updated every micro-batch.
 
     Replays share (topic, key, lsn) and are dropped by a streaming
@@ -175,7 +175,7 @@ def change_rate_per_minute(spark: SparkSession, source_dir: str, root: str, chec
     _use_rocksdb(spark)
     from tributary.plans.cdc import SOURCE_ONLY
 
-    recs = record_stream(spark, source_dir, "cdc_records", None, max_files_per_trigger)
+    recs = record_stream(spark, source_dir, table, None, max_files_per_trigger)
     env = F.from_json(F.col("value").cast("string"), SOURCE_ONLY).getField("payload")
     ch = (recs.select("topic", "key", env.getField("op").alias("op"),
                       env.getField("source").getField("lsn").alias("lsn"),
@@ -189,10 +189,10 @@ def change_rate_per_minute(spark: SparkSession, source_dir: str, root: str, chec
 
 def purchases_per_hour(spark: SparkSession, source_dir: str, root: str, checkpoint: str,
                        available_now: bool = False, interval: str = "60 seconds",
-                       max_files_per_trigger: int | None = None):
+                       max_files_per_trigger: int | None = None, table: str | None = "topic_records"):
     """Count good purchases and add their amounts per transaction hour, updated every micro-batch."""
     _use_rocksdb(spark)
-    recs = record_stream(spark, source_dir, "topic_records", ["dgTxn"], max_files_per_trigger)
+    recs = record_stream(spark, source_dir, table, ["dgTxn"], max_files_per_trigger)
     recs = recs.dropDuplicates(RECORD_ID).filter(F.col("value").isNotNull())
     split = split_txn_records(recs)
     ts = wall_clock_time(F.col("transaction_date"))
