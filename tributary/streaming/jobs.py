@@ -83,8 +83,9 @@ def stream_to_table(spark: SparkSession, source_dir: str, table_path: str, check
 
 def stream_preview(spark: SparkSession, source_dir: str, checkpoint: str, topic: str,
                    out_dir: str | None = None, available_now: bool = False,
-                   interval: str = "6 seconds", show_rows: int = 0):
-    """Decode ``topic`` and expose each micro-batch: printed, and landed per batch when ``out_dir`` is set."""
+                   interval: str = "6 seconds", show_rows: int = 20):
+    """Decode ``topic`` and expose each micro-batch: ``show_rows`` rows printed (0 for none), and
+    the whole batch landed under ``out_dir`` when it is set."""
     _use_rocksdb(spark)
     recs = record_stream(spark, source_dir, "topic_records", [topic]).dropDuplicates(RECORD_ID)
     rows = decode_transactions(recs) if topic == "dgTxn" else decode_customers(recs)
