@@ -30,7 +30,10 @@ def read_records(spark: SparkSession, path: str, topics: list[str] | None = None
                  fmt: str = "parquet", options: Mapping[str, str] | None = None) -> DataFrame:
     """Bounded read of landed records, restricted to ``topics`` when given."""
     if fmt == "kafka":
-        reader = spark.read.format("kafka").options(**(options or {}))
+        # Bounded: from the earliest to the latest offset, tolerating offsets lost to retention.
+        reader = (spark.read.format("kafka").option("startingOffsets", "earliest")
+                  .option("endingOffsets", "latest").option("failOnDataLoss", "false")
+                  .options(**(options or {})))
         if topics:
             reader = reader.option("subscribe", ",".join(topics))
         return reader.load()
@@ -45,8 +48,8 @@ def read_records_stream(spark: SparkSession, path: str, topics: list[str] | None
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Unbounded read of a topic from its earliest record, as a streaming record frame."""
     if fmt == "kafka":
-        reader = (spark.readStream.format("kafka").options(**(options or {}))
-                  .option("startingOffsets", "earliest"))
+        reader = (spark.readStream.format("kafka").option("startingOffsets", "earliest")
+                  .option("failOnDataLoss", "false").options(**(options or {})))
         if topics:
             reader = reader.option("subscribe", ",".join(topics))
         return reader.load()
