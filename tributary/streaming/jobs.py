@@ -27,15 +27,20 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 
 def record_stream(spark: SparkSession, source_dir: str, table: str | None, topics: list[str] | None = None,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = None, source_format: str = "parquet",
+                  source_options: dict | None = None) -> DataFrame:
     """A landed record table read as a stream of records of ``topics``.
 
     With ``table``, ``source_dir`` is a data folder and only its
     ``<table>*.parquet`` files are read; without, every Parquet file landing
-    in ``source_dir`` is a new batch of records.
+    in ``source_dir`` is a new batch of records.  With ``source_format="kafka"``
+    the topics are read from the brokers named in ``source_options`` instead.
     """
     from tributary.schemas import RECORD_SCHEMA
+    from tributary.sources.topics import read_records_stream
 
+    if source_format == "kafka":
+        return read_records_stream(spark, source_dir, topics, "kafka", source_options)
     reader = spark.readStream.schema(RECORD_SCHEMA)
     if table:
         reader = reader.option("pathGlobFilter", f"{table}*.parquet")
@@ -68,14 +73,16 @@ def decode_transactions(records: DataFrame) -> DataFrame:
 
 
 def stream_to_table(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,
-                    topic: str = "dgCustomer", available_now: bool = False, interval: str = "30 seconds"):
+                    topic: str = "dgCustomer", available_now: bool = False, interval: str = "30 seconds",
+                    source_format: str = "parquet", source_options: dict | None = None):
     """Append every record of ``topic``, decoded, to the table at ``table_path``.
 
     Spark's file sink commits each batch in its own log, so a retried batch
     never appends twice and readers see only committed files.
     """
     _use_rocksdb(spark)
-    recs = record_stream(spark, source_dir, "topic_records", [topic]).dropDuplicates(RECORD_ID)
+    recs = record_stream(spark, source_dir, "topic_records", [topic],
+                         source_format=source_format, source_options=source_options).dropDuplicates(RECORD_ID)
     w = (decode_customers(recs).writeStream.format("parquet").outputMode("append")
          .option("checkpointLocation", checkpoint).option("path", table_path))
     return _trigger(w, available_now, interval).start()
@@ -83,11 +90,13 @@ def stream_to_table(spark: SparkSession, source_dir: str, table_path: str, check
 
 def stream_preview(spark: SparkSession, source_dir: str, checkpoint: str, topic: str,
                    out_dir: str | None = None, available_now: bool = False,
-                   interval: str = "6 seconds", show_rows: int = 20):
+                   interval: str = "6 seconds", show_rows: int = 20,
+                   source_format: str = "parquet", source_options: dict | None = None):
     """Decode ``topic`` and expose each micro-batch: ``show_rows`` rows printed (0 for none), and
     the whole batch landed under ``out_dir`` when it is set."""
     _use_rocksdb(spark)
-    recs = record_stream(spark, source_dir, "topic_records", [topic]).dropDuplicates(RECORD_ID)
+    recs = record_stream(spark, source_dir, "topic_records", [topic],
+                         source_format=source_format, source_options=source_options).dropDuplicates(RECORD_ID)
     rows = decode_transactions(recs) if topic == "dgTxn" else decode_customers(recs)
 
     def show(batch: DataFrame, batch_id: int) -> None:
@@ -140,10 +149,12 @@ def history_batch(spark: SparkSession, root: str):
 def stream_history(spark: SparkSession, source_dir: str, root: str, checkpoint: str,
                    topic: str = "pgfeed.datagen.customer", available_now: bool = False,
                    interval: str = "60 seconds", max_files_per_trigger: int | None = None,
-                   table: str | None = "cdc_records"):
+                   table: str | None = "cdc_records",
+                   source_format: str = "parquet", source_options: dict | None = None):
     """Append one audit row per customer change to ``<root>/history``, once per micro-batch."""
     _use_rocksdb(spark)
-    recs = record_stream(spark, source_dir, table, [topic], max_files_per_trigger)
+    recs = record_stream(spark, source_dir, table, [topic], max_files_per_trigger,
+                         source_format=source_format, source_options=source_options)
     recs = recs.dropDuplicates(RECORD_ID)
     w = recs.writeStream.foreachBatch(history_batch(spark, root)).option("checkpointLocation", checkpoint)
     return _trigger(w, available_now, interval).start()
@@ -166,7 +177,8 @@ def read_batch_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def change_rate_per_minute(spark: SparkSession, source_dir: str, root: str, checkpoint: str,
                            available_now: bool = False, interval: str = "60 seconds",
-                           max_files_per_trigger: int | None = None, table: str | None = "cdc_records"):
+                           max_files_per_trigger: int | None = None, table: str | None = "cdc_records",
+                           source_format: str = "parquet", source_options: dict | None = None):
     """Count distinct changes per source table and commit minute, updated every micro-batch.
 
     Replays share (topic, key, lsn) and are dropped by a streaming
@@ -176,7 +188,8 @@ def change_rate_per_minute(spark: SparkSession, source_dir: str, root: str, chec
     _use_rocksdb(spark)
     from tributary.plans.cdc import SOURCE_ONLY
 
-    recs = record_stream(spark, source_dir, table, None, max_files_per_trigger)
+    recs = record_stream(spark, source_dir, table, None, max_files_per_trigger,
+                         source_format=source_format, source_options=source_options)
     env = F.from_json(F.col("value").cast("string"), SOURCE_ONLY).getField("payload")
     ch = (recs.select("topic", "key", env.getField("op").alias("op"),
                       env.getField("source").getField("lsn").alias("lsn"),
@@ -190,10 +203,12 @@ def change_rate_per_minute(spark: SparkSession, source_dir: str, root: str, chec
 
 def purchases_per_hour(spark: SparkSession, source_dir: str, root: str, checkpoint: str,
                        available_now: bool = False, interval: str = "60 seconds",
-                       max_files_per_trigger: int | None = None, table: str | None = "topic_records"):
+                       max_files_per_trigger: int | None = None, table: str | None = "topic_records",
+                       source_format: str = "parquet", source_options: dict | None = None):
     """Count good purchases and add their amounts per transaction hour, updated every micro-batch."""
     _use_rocksdb(spark)
-    recs = record_stream(spark, source_dir, table, ["dgTxn"], max_files_per_trigger)
+    recs = record_stream(spark, source_dir, table, ["dgTxn"], max_files_per_trigger,
+                         source_format=source_format, source_options=source_options)
     recs = recs.dropDuplicates(RECORD_ID).filter(F.col("value").isNotNull())
     split = split_txn_records(recs)
     ts = wall_clock_time(F.col("transaction_date"))

@@ -101,10 +101,12 @@ def replicate_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root:
 def stream_replicate(spark: SparkSession, source_dir: str, root: str, checkpoint: str,
                      prefix: str = REPLICA_PREFIX, available_now: bool = False,
                      interval: str = "60 seconds", max_files_per_trigger: int | None = None,
-                     table: str | None = "cdc_records"):
+                     table: str | None = "cdc_records",
+                     source_format: str = "parquet", source_options: dict | None = None):
     """Keep replica tables under ``root`` current from the change feed landed in ``source_dir``."""
     _use_rocksdb(spark)
-    recs = record_stream(spark, source_dir, table, None, max_files_per_trigger)
+    recs = record_stream(spark, source_dir, table, None, max_files_per_trigger,
+                         source_format=source_format, source_options=source_options)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         replicate_batch(spark, batch, batch_id, root, prefix)
