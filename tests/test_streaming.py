@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tributary.operators import cdc as C
@@ -125,3 +127,29 @@ def test_windowed_counts_survive_batches_replays_and_a_crash(spark, small_dir):
                        F.date_trunc("minute", F.timestamp_millis("s.ts_ms")).alias("minute"))
             .agg(F.count(F.lit(1)).alias("changes"), F.count_if(F.col("op") == "d").alias("deletes")))
     assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
+
+
+def test_replica_creates_tables_and_columns_as_they_appear(spark, small_dir):
+    run = new_run_dir(spark, "test-evolve")
+    landing, root, ckpt = f"{run}/landing", f"{run}/replicas", f"{run}/ckpt"
+    recs = spark.read.parquet(f"{small_dir}/cdc_records.parquet").select(*RECORD_SCHEMA.fieldNames())
+    card_topic = recs.filter(F.col("topic").endswith("loyalty_card"))
+    first_card = card_topic.agg(F.min("timestamp")).first()[0]
+    early = recs.filter(F.col("timestamp") < first_card)
+    assert early.filter(F.col("topic").endswith("loyalty_card")).count() == 0
+    early.coalesce(1).write.mode("append").parquet(landing)
+    _run(R.stream_replicate(spark, landing, root, ckpt, available_now=True, table=None))
+    customer, card = (f"{R.REPLICA_PREFIX}pgfeed_datagen_customer", f"{R.REPLICA_PREFIX}pgfeed_datagen_loyalty_card")
+    first = R.read_replica(spark, root, customer)
+    with pytest.raises(ValueError):
+        R.read_replica(spark, root, card)
+    recs.filter(F.col("timestamp") >= first_card).coalesce(1).write.mode("append").parquet(landing)
+    _run(R.stream_replicate(spark, landing, root, ckpt, available_now=True, table=None))
+    assert R.read_replica(spark, root, card).count() > 0
+    got = R.read_replica(spark, root, customer)
+    assert "preferred_channel" not in first.columns and first.count() > 0
+    assert "preferred_channel" in got.columns
+    want = cdc_plans.customer_replica(spark, small_dir)
+    assert sorted(got.select(*want.columns).collect(), key=repr) == sorted(want.collect(), key=repr)
+    assert got.filter(F.col("preferred_channel").isNotNull()).count() > 0
+    assert got.filter(F.col("preferred_channel").isNull()).count() > 0
