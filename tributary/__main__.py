@@ -89,6 +89,7 @@ JOBS = {
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run one job and show or write its result."""
     parser = argparse.ArgumentParser(prog="python -m tributary", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("data_dir", nargs="?")

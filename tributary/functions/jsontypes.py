@@ -41,6 +41,7 @@ def field_type(obj, name: str) -> Column:
 
 
 def is_number_type(type_col: Column) -> Column:
+    """True for the JSON number types: BIGINT, DECIMAL(p,s) and DOUBLE."""
     return (type_col == "BIGINT") | (type_col == "DOUBLE") | type_col.startswith("DECIMAL")
 
 

@@ -50,6 +50,7 @@ def row_image(row_schema: T.StructType) -> list[Column]:
 
 
 def replica_meta() -> list[Column]:
+    """The five replica metadata columns: __op, __table, __source_ts_ms (UTC), __db, __deleted."""
     return [F.col("p.op").alias("__op"), F.col("p.source.table").alias("__table"),
             F.timestamp_millis(F.col("p.source.ts_ms")).alias("__source_ts_ms"),
             F.col("p.source.db").alias("__db"), (F.col("p.op") == "d").alias("__deleted")]

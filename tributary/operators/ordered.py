@@ -35,6 +35,7 @@ def slice_of(order: Column, bounds: list) -> Column:
 
 
 def with_slices(df: DataFrame, order: str, slices: int = 64, sample: float = 0.05) -> DataFrame:
+    """Add the order-range slice of each row (boundaries from a sample of ``order``)."""
     return df.withColumn(SLICE, slice_of(F.col(order), _boundaries(df, order, slices, sample)))
 
 

@@ -14,6 +14,7 @@ def create_plain_table(spark: SparkSession, path: str, schema: T.StructType) ->
 
 
 def plain_table_schema(spark: SparkSession, path: str) -> T.StructType:
+    """The declared schema of the plain table at ``path``."""
     return spark.read.parquet(f"{path}/_schema").schema
 
 
@@ -39,6 +40,7 @@ def insert_by_position(spark: SparkSession, df: DataFrame, path: str, columns: l
 
 
 def read_plain_table(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of the plain table at ``path`` (empty, but typed, before the first append)."""
     schema = plain_table_schema(spark, path)
     if not _exists(spark, f"{path}/data"):
         return spark.createDataFrame([], schema)

@@ -72,10 +72,12 @@ def create_table(spark: SparkSession, table_dir: str, schema: T.StructType,
 
 
 def table_schema(spark: SparkSession, table_dir: str) -> T.StructType:
+    """The declared row schema of the versioned table."""
     return spark.read.parquet(_paths(table_dir)[2]).schema
 
 
 def read_commits(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The commit log: one row per committed version, with its statistics."""
     commits_dir = _paths(table_dir)[1]
     if not _exists(spark, commits_dir):
         return spark.createDataFrame([], COMMIT_SCHEMA)

@@ -40,6 +40,7 @@ def customer_changes(spark: SparkSession, data_dir: str, dedupe: bool = True) ->
 
 
 def card_changes(spark: SparkSession, data_dir: str, dedupe: bool = True) -> DataFrame:
+    """Decoded loyalty-card changes; ``dedupe=False`` keeps landed copies."""
     return C.decode_changes(_records(spark, data_dir, [CARD_TOPIC], dedupe), LOYALTY_CARD_ROW_SCHEMA)
 
 

@@ -131,6 +131,7 @@ def cdc_table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_capture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The operational table as ``r`` changes at one log position (not published)."""
     return C.snapshot_changes(_crm(spark, data_dir).select(*SOURCE_ORDER))
 
 

@@ -101,6 +101,7 @@ def payload_schema(row_schema: T.StructType) -> T.StructType:
 
 
 def envelope_payload_schema(row_schema: T.StructType) -> T.StructType:
+    """The envelope with only its payload declared (see :func:`payload_schema`)."""
     return T.StructType([T.StructField("payload", payload_schema(row_schema))])
 
 

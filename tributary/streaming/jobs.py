@@ -120,6 +120,7 @@ def stream_preview(spark: SparkSession, source_dir: str, checkpoint: str, topic:
 
 
 def read_preview(spark: SparkSession, out_dir: str, columns: list[str]) -> DataFrame:
+    """All committed preview batches, as ``columns``."""
     df = K.read_committed(spark, out_dir, f"{out_dir}/rows")
     return df.select(*columns)
 
@@ -161,6 +162,7 @@ def stream_history(spark: SparkSession, source_dir: str, root: str, checkpoint:
 
 
 def read_history(spark: SparkSession, root: str) -> DataFrame:
+    """The history table: rows of committed batches only."""
     df = K.read_committed(spark, root, f"{root}/history")
     cols = ["type", "event_ts", "tx_id"] + CUSTOMER_COLUMNS
     if df is None:
@@ -233,5 +235,6 @@ def _upsert_stream(spark: SparkSession, counts: DataFrame, root: str, checkpoint
 
 
 def read_counts(spark: SparkSession, root: str, keys: list[str], columns: list[str]) -> DataFrame:
+    """Current counts of an update-mode aggregate: each key as of its latest committed batch."""
     df = K.read_committed(spark, root, f"{root}/counts", merge_schema=False)
     return K.latest_per_key(df, keys).select(*columns)

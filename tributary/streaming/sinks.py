@@ -30,6 +30,7 @@ def drain(batch: DataFrame) -> None:
 
 
 def batch_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
+    """True when batch ``batch_id`` of the sink at ``root`` has its commit marker."""
     return _exists(spark, f"{root}/_commits/{BATCH_COL}={batch_id}")
 
 
@@ -43,6 +44,7 @@ def commit_batch(spark: SparkSession, root: str, batch_id: int, counts: dict | N
 
 
 def committed_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Commit markers of the sink at ``root``: batch id and the counts recorded with it."""
     if not _exists(spark, f"{root}/_commits"):
         return spark.createDataFrame([], f"{BATCH_COL} bigint")
     return spark.read.option("mergeSchema", "true").parquet(f"{root}/_commits")
