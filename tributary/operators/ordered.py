@@ -94,11 +94,10 @@ def with_position(df: DataFrame, order: list[str], name: str = "position") -> Da
     ranges before it, from a summary of one row per range (a size bounded by
     the partition count, so it is broadcast).  No task holds all rows.
     """
-    from pyspark import StorageLevel
+    from tributary.session import checkpointed
 
-    tagged = (df.repartitionByRange(*[F.col(c) for c in order])
-              .withColumn("_range", F.spark_partition_id())
-              .persist(StorageLevel.MEMORY_AND_DISK))
+    tagged = checkpointed(df.repartitionByRange(*[F.col(c) for c in order])
+                          .withColumn("_range", F.spark_partition_id()))
     local = tagged.withColumn("_i", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
     sizes = tagged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

@@ -9,14 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 from tributary.operators import cdc as C
 from tributary.operators.ordered import with_neighbors, with_prior_max
 from tributary.schemas import (CUSTOMER_ATTRIBUTES, CUSTOMER_COLUMNS, CUSTOMER_ROW_SCHEMA,
                                LOYALTY_CARD_ROW_SCHEMA, PREFERRED_CHANNEL, REPLICA_PREFIX, SOURCE_SCHEMA)
-from tributary.session import use_utc
+from tributary.session import checkpointed, use_utc
 from tributary.sources.tables import read_table
 from tributary.sources.topics import distinct_records
 
@@ -153,7 +152,7 @@ def _customer_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type-2 customer dimension: one row per version, valid until the key's next change."""
-    ch = _customer_versions(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    ch = checkpointed(_customer_versions(spark, data_dir))
     nb = with_neighbors(ch, ["cust_id"], "lsn", ["src_ms"])
     out = nb.filter(F.col("op").isin(C.UPSERT_OPS)).select(
         "cust_id", F.col("lsn").alias("version_lsn"), *CUSTOMER_ATTRIBUTES, PREFERRED_CHANNEL,
@@ -286,7 +285,7 @@ def out_of_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic: records delivered after a newer (or equal, a replay) change of the same key."""
     s = _sources(_records(spark, data_dir, dedupe=False)).filter(F.col("s").isNotNull())
     s = s.select("topic", "partition", "offset", "key", F.col("s.lsn").alias("lsn"))
-    s = s.persist(StorageLevel.MEMORY_AND_DISK)
+    s = checkpointed(s)
     m = with_prior_max(s, ["topic", "partition", "key"], "offset", "lsn")
     late = F.coalesce(F.col("_prior_max") >= F.col("lsn"), F.lit(False))
     per_key = m.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("n"), F.count_if(late).alias("late"))
@@ -301,7 +300,7 @@ def tombstone_pairing_check(spark: SparkSession, data_dir: str) -> DataFrame:
     s = s.select("topic", "partition", "offset", "key",
                  (F.coalesce(F.col("op"), F.lit("")) == "d").alias("is_delete"),
                  F.col("_tomb").alias("is_tomb"))
-    s = s.persist(StorageLevel.MEMORY_AND_DISK)
+    s = checkpointed(s)
     nb = with_neighbors(s, ["topic", "partition", "key"], "offset", ["is_delete", "is_tomb"])
     orphan_del = F.col("is_delete") & ~F.coalesce(F.col("_next.is_tomb"), F.lit(False))
     orphan_tomb = F.col("is_tomb") & ~F.coalesce(F.col("_prev.is_delete"), F.lit(False))

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tributary.functions import jsontypes as J
@@ -18,7 +17,7 @@ from tributary.operators import cdc as C
 from tributary.operators import generate as G
 from tributary.operators.landed import customer_line_reasons
 from tributary.schemas import CUSTOMER_ATTRIBUTES, CUSTOMER_COLUMNS, CUSTOMER_MAX_LENGTH, CUSTOMER_SCHEMA
-from tributary.session import new_run_dir, use_utc
+from tributary.session import checkpointed, new_run_dir, use_utc
 from tributary.sources.files import distinct_lines
 from tributary.sources.jdbc import read_key_ranges
 from tributary.sources.topics import publish_topic, with_topic_position
@@ -39,7 +38,7 @@ def customer_constraint_check(spark: SparkSession, data_dir: str, out_dir: str |
     """
     use_utc(spark)
     checked = customer_line_reasons(read_table(spark, data_dir, "customer_files"))
-    checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
+    checked = checkpointed(checked)
     out_dir = out_dir or new_run_dir(spark, "constraints")
     checked.filter("ok").select("file_name", "line_no", "cust_id", "line").write.mode("overwrite").parquet(
         f"{out_dir}/passed")
@@ -116,7 +115,7 @@ def upsert_documents(table: DataFrame, docs: DataFrame) -> DataFrame:
 def db_upsert_from_json(spark: SparkSession, data_dir: str, rejects: str | None = None) -> DataFrame:
     """The operational table after applying every customer document; rejects written with a reason."""
     docs = parse_customer_documents(read_table(spark, data_dir, "customer_files"))
-    docs = docs.persist(StorageLevel.MEMORY_AND_DISK)
+    docs = checkpointed(docs)
     rejects = rejects or f"{new_run_dir(spark, 'upsert')}/rejected"
     docs.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line") \
         .write.mode("overwrite").parquet(rejects)
@@ -143,7 +142,7 @@ def publish_records(records: DataFrame, path: str) -> None:
 def cdc_snapshot_capture(spark: SparkSession, data_dir: str, prefix: str = "pgfeed",
                          topic_dir: str | None = None) -> DataFrame:
     """The operational table as one snapshot change set, also published as envelopes."""
-    snap = snapshot_capture(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    snap = checkpointed(snapshot_capture(spark, data_dir))
     topic = f"{prefix}.datagen.customer"
     env = C.encode_envelopes(snap, CUSTOMER_SCHEMA, "cust_id", topic)
     publish_records(env, topic_dir or f"{new_run_dir(spark, 'topics')}/{topic}")

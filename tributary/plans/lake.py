@@ -81,6 +81,7 @@ def merge_files(spark: SparkSession, lines: DataFrame, table_dir: str) -> list[i
     order = pending_files(lines).withColumn(V.VERSION_COL, (F.col("seq") + base_version).cast("int"))
     parsed = parse_customer_lines(lines.join(order.select("file_name"), "file_name", "left_semi"))
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    images = None
     try:
         _quarantine(parsed, f"{table_dir}/_quarantine")
         newest = F.max_by(F.struct(*CUSTOMER_ATTRIBUTES), F.col("line_no"))
@@ -116,6 +117,8 @@ def merge_files(spark: SparkSession, lines: DataFrame, table_dir: str) -> list[i
         return V.commit_deltas(spark, table_dir, images, out)
     finally:
         parsed.unpersist()
+        if images is not None:
+            images.unpersist()
 
 
 def _customer_lines(spark: SparkSession, data_dir: str) -> DataFrame:
