@@ -746,7 +746,7 @@ CARD_TIER_SUMMARY_SQL = CUSTOMER_CHANGES_SQL + CUSTOMER_REPLICA_CTE + ", " + CAR
 , held AS (SELECT c.card_id, c.tier, c.points, c.cust_id
            FROM card_replica c JOIN customer_replica o ON o.cust_id = c.cust_id AND o.op <> 'd'
            WHERE NOT c.__deleted)
-SELECT tier, count(*) AS cards, count(DISTINCT cust_id) AS holders, sum(points) AS total_points,
+SELECT tier, count(*) AS cards, count(DISTINCT cust_id) AS holders, CAST(sum(points) AS BIGINT) AS total_points,
        avg(points) AS avg_points, max(points) AS max_points
 FROM held GROUP BY tier
 """
