@@ -103,11 +103,18 @@ def test_every_reference_has_a_job():
     assert set(oracle.ORACLE_SQL) == set(JOBS)
 
 
+SQL_TYPES = {"string": "VARCHAR", "bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE",
+             "boolean": "BOOLEAN", "timestamp": "TIMESTAMP", "date": "DATE", "binary": "BLOB",
+             "array<string>": "VARCHAR[]", "decimal(18,2)": "DECIMAL(18,2)"}
+
+
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_reference_sql(spark, duck, folder, name):
     got = JOBS[name](spark, folder)
     ref = duck.sql(oracle.ORACLE_SQL[name])
     assert got.columns == ref.columns
+    spark_types = [SQL_TYPES.get(f.dataType.simpleString(), f.dataType.simpleString()) for f in got.schema.fields]
+    assert spark_types == [str(t) for t in ref.types]
     assert _rows(got.collect()) == _rows(ref.fetchall())
 
 

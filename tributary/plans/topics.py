@@ -201,7 +201,7 @@ WITH rec AS (SELECT DISTINCT ON (topic, partition, "offset") * FROM
              (SELECT * FROM topic_records UNION ALL SELECT * FROM cdc_records)),
 v AS (SELECT * FROM rec WHERE value IS NOT NULL),
 p AS (SELECT topic, partition, key, value, count(*) AS n FROM v GROUP BY ALL)
-SELECT topic, sum(n) AS records, sum(n - 1) AS repeats,
+SELECT topic, CAST(sum(n) AS BIGINT) AS records, CAST(sum(n - 1) AS BIGINT) AS repeats,
        count(DISTINCT (coalesce(decode(key), '<null>'), decode(value))) AS distinct_values
 FROM p GROUP BY topic
 """
