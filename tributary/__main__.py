@@ -1,11 +1,12 @@
 """Run one job from the command line.
 
-    python -m tributary JOB DATA_DIR [--out PATH] [--show N] [--master URL]
+    python -m tributary JOB DATA_DIR [--out PATH] [--show N] [--master URL] [--shared-dir PATH]
 
 JOB is a job name (``python -m tributary --list`` prints them); DATA_DIR is
 the folder holding the input tables.  With ``--out`` the result is written
 as Parquet; otherwise ``--show`` rows are printed.  Jobs that write tables
-or checkpoints use the session's ``spark.checkpoint.dir``.
+or checkpoints use the session's ``spark.checkpoint.dir``; ``--shared-dir`` sets it
+for this run (a folder every executor can reach).
 """
 
 from __future__ import annotations
@@ -96,6 +97,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--shared-dir")
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
     if args.list or not args.job:
@@ -105,7 +107,8 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job!r} or missing DATA_DIR")
     from tributary.session import build_session
 
-    spark = build_session(args.master)
+    extra = {"spark.checkpoint.dir": args.shared_dir} if args.shared_dir else None
+    spark = build_session(args.master, extra=extra)
     df = JOBS[args.job](spark, args.data_dir)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)
