@@ -22,3 +22,14 @@ def test_line_numbers_follow_the_file_across_splits(spark):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     got = {(os.path.basename(r.file_name), r.line_no): r.line for r in rows}
     assert got == expected
+
+
+def test_key_range_extract_reads_every_row_once(spark, small_dir):
+    from tributary.plans.customers import crm_customer_extract
+
+    crm = spark.read.parquet(f"{small_dir}/crm_customer.parquet")
+    want = sorted(crm.select("cust_id").collect())
+    for parts in (1, 3, 16):
+        got = crm_customer_extract(spark, small_dir, partitions=parts)
+        assert sorted(got.select("cust_id").collect()) == want
+        assert got.columns[0] == "cust_id"
