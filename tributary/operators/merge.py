@@ -42,3 +42,13 @@ def merge_upsert(target: DataFrame, source: DataFrame, key: str,
          else F.col(c)).alias(c) for c in cols])
     inserted = source.join(target.select(key).filter(F.col(key).isNotNull()).distinct(), key, "left_anti")
     return updated.unionByName(inserted.select(*cols))
+
+
+def merge_into_table(source: DataFrame, table: str, key: str) -> None:
+    """The same upsert, in place, on a catalog table that supports row-level operations.
+
+    Uses Spark's ``DataFrame.mergeInto``; plain Parquet tables do not support
+    it, so this path needs a table format with a merge-capable catalog.
+    """
+    (source.alias("s").mergeInto(table, F.expr(f"s.{key} = {table}.{key}"))
+     .whenMatched().updateAll().whenNotMatched().insertAll().merge())

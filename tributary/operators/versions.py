@@ -274,4 +274,19 @@ def compact(spark: SparkSession, table_dir: str, key: str) -> int:
 
 __all__ = ["COMMIT_SCHEMA", "VERSION_COL", "VersionError", "commit_deltas", "commit_full",
            "compact", "create_table", "list_versions", "overlay",
-           "keys_at", "read_as_of", "read_commits", "read_version", "table_schema", "version_at"]
+           "keys_at", "read_as_of", "read_catalog_version", "read_commits", "read_version", "table_schema",
+           "version_at"]
+
+
+def read_catalog_version(spark: SparkSession, table: str, version: int | None = None,
+                         at: dt.datetime | None = None) -> DataFrame:
+    """A catalog table as of a snapshot id or a time, for table formats that keep versions.
+
+    Spark's ``VERSION AS OF`` / ``TIMESTAMP AS OF``; the versioned Parquet
+    tables above give the same reads where no such format is available.
+    """
+    if version is not None:
+        return spark.sql(f"SELECT * FROM {table} VERSION AS OF {int(version)}")
+    if at is not None:
+        return spark.sql(f"SELECT * FROM {table} TIMESTAMP AS OF '{at.isoformat(sep=' ')}'")
+    return spark.table(table)
