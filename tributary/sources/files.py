@@ -14,8 +14,9 @@ LINE_ID = ["file_name", "line_no"]
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (file_name, line_no); lines landed twice are identical copies."""
-    return lines.dropDuplicates(LINE_ID)
+    """One row per (file_name, line_no); lines landed twice are identical copies, so a plain
+    ``distinct`` is exact (a buffer-free hash aggregate, no sort)."""
+    return lines.distinct()
 
 
 def folder_of(file_col: str = "file_name"):

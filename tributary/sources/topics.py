@@ -13,17 +13,21 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tributary.schemas import RECORD_ID, RECORD_SCHEMA
+from tributary.schemas import RECORD_SCHEMA
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset).
 
-    Landing can copy a record twice; copies are identical rows, so keeping
-    any one of them is exact.  This is a hash shuffle on the full record id,
-    which spreads evenly even when one message key is hot.
+    Landing can copy a record twice; copies are identical rows (in every
+    column derived from them, too), so a plain ``distinct`` is exact.  It
+    plans as a hash aggregate on the row with no buffers, partial before the
+    shuffle, where a ``dropDuplicates`` on the id would keep ``first()`` of
+    the other columns and fall back to a sort-based aggregate.  The shuffle
+    hashes the whole row, which includes the record id, so it spreads evenly
+    even when one message key is hot.
     """
-    return records.dropDuplicates(RECORD_ID)
+    return records.distinct()
 
 
 def read_records(spark: SparkSession, path: str, topics: list[str] | None = None,
