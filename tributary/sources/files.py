@@ -14,9 +14,12 @@ LINE_ID = ["file_name", "line_no"]
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (file_name, line_no); lines landed twice are identical copies, so a plain
-    ``distinct`` is exact (a buffer-free hash aggregate, no sort)."""
-    return lines.distinct()
+    """One row per (file_name, line_no); lines landed twice are identical copies.
+
+    The rows carry the whole line, so the duplicates are dropped on the small
+    line id rather than by hashing every line.
+    """
+    return lines.dropDuplicates(LINE_ID)
 
 
 def folder_of(file_col: str = "file_name"):
