@@ -17,13 +17,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and splits as a skewed join.
     """
     def down(pairs: DataFrame) -> DataFrame:
-        return pairs.where("a <> b").select(F.greatest("a", "b").alias("a"),
-                                            F.least("a", "b").alias("b")).distinct()
+        return pairs.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
 
     def state(pairs: DataFrame) -> tuple:
         return tuple(pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
-    links = saved(down(edges))
+    links = saved(down(edges).distinct())
     before = state(links)
     while before[0]:
         both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -33,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         larger = down(larger)
         low = larger.groupBy("a").agg(F.min("b").alias("low"))
         links = saved(down(larger.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-                                  .unionAll(low.select("a", F.col("low").alias("b")))))
+                           .unionAll(low.select("a", F.col("low").alias("b")))).distinct())
         after = state(links)
         if after == before:
             break

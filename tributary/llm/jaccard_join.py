@@ -145,9 +145,9 @@ def _candidate_edges(classes: DataFrame, threshold: float, recall: float, bucket
 def _labels(linked: np.ndarray) -> np.ndarray:
     """For each row of a symmetric link matrix, the smallest row it is connected to."""
     n = len(linked)
-    label = np.arange(n)
+    label = np.arange(n, dtype=np.int32)
     while True:
-        lower = np.minimum(label, np.where(linked, label[None, :], n).min(axis=1))
+        lower = np.minimum(label, np.where(linked, label[None, :], np.int32(n)).min(axis=1))
         lower = lower[lower]
         if (lower == label).all():
             return label
@@ -236,7 +236,7 @@ def _with_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Rec
 
 
 def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5,
-                  threshold: float = 0.8, recall: float = 0.999, bucket: int = 1000,
+                  threshold: float = 0.8, recall: float = 0.999, bucket: int = 4096,
                   block_texts: int = 1000, block_runs: int = 400_000) -> DataFrame:
     """One row for each distinct text with words: its group and its links.
 
