@@ -35,6 +35,16 @@ def saved(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def by_file(df: DataFrame, *order: str) -> DataFrame:
+    """``df`` with the rows of each ``file`` in one task, in ``order``.
+
+    The number of partitions is given, as Spark would merge these few bytes of
+    names into one task, which would then read all the files.
+    """
+    count = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(count, "file").sortWithinPartitions("file", *order)
+
+
 def worker_state(name: str, make: Callable):
     """What ``make`` returns, kept by a Python worker from one task to the next.
 

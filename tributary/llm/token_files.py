@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 
-from tributary.llm.texts import col, open_shared, saved, slices, worker_state
+from tributary.llm.texts import by_file, col, open_shared, saved, slices, worker_state
 from tributary.session import new_run_dir
 
 #: Encodings of words that a worker keeps; beyond this it starts anew.
@@ -190,6 +190,6 @@ def read_checksums(index: DataFrame, key: str = "doc_id") -> DataFrame:
 
     names = [key, "start", "n_tokens", "ids_crc32"]
     source = index.select(key, "start", "n_tokens", "file", "at")
-    return source.repartition("file").sortWithinPartitions("file", "at").mapInArrow(
+    return by_file(source, "at").mapInArrow(
         read, StructType([source.schema[key], StructField("start", LongType()),
                           StructField("n_tokens", LongType()), StructField("ids_crc32", LongType())]))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tributary.llm.texts import col, open_shared, saved, slices
+from tributary.llm.texts import by_file, col, open_shared, saved, slices
 from tributary.session import new_run_dir
 
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -181,8 +181,8 @@ def rewrite_archives(resolved: DataFrame, folder: str | None = None) -> DataFram
         out.close()
         yield _rows([(f,) for f in sorted(files)], names)
 
-    return saved(resolved.select("file", "at", "length", "id", "url", "date", "digest", "original")
-                 .repartition("file").sortWithinPartitions("file", "at").mapInArrow(write, "file string"))
+    source = resolved.select("file", "at", "length", "id", "url", "date", "digest", "original")
+    return saved(by_file(source, "at").mapInArrow(write, "file string"))
 
 
 def read_archives(files: DataFrame) -> DataFrame:
@@ -215,7 +215,7 @@ def read_archives(files: DataFrame) -> DataFrame:
                             rows = []
                 yield _rows(rows, schema)
 
-    records = saved(files.repartition("file").mapInArrow(read, ddl))
+    records = saved(by_file(files).mapInArrow(read, ddl))
     sizes = records.where("type = 'response'").groupBy("digest").agg(F.max("payload_bytes").alias("size"))
     revisits = records.where("type = 'revisit'").join(sizes, "digest", "left") \
         .withColumn("payload_bytes", F.col("size")).select(records.columns)
