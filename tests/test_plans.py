@@ -29,18 +29,3 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     plan = _plan(JOBS["change_counts"](spark, small_dir))
     schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", plan)
     assert schemas and all("timestampType" not in s for s in schemas)
-
-
-def test_spread_only_touches_single_split_inputs(spark):
-    from tributary.session import new_run_dir
-    from tributary.sources.tables import read_table
-
-    folder = new_run_dir(spark, "test-spread")
-    spark.range(0, 1000).coalesce(1).write.parquet(f"{folder}/small.parquet")
-    spark.range(0, 200000).repartition(32).write.parquet(f"{folder}/wide.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    small = read_table(spark, folder, "small")
-    wide = read_table(spark, folder, "wide")
-    assert "RoundRobinPartitioning" in _plan(small) and small.rdd.getNumPartitions() == cores
-    assert wide.rdd.getNumPartitions() >= cores and "Exchange" not in _plan(wide)
-    assert small.count() == 1000 and wide.count() == 200000

@@ -29,10 +29,27 @@ def _path(name: str) -> str:
     return f"$['{escaped}']"
 
 
+#: Options that make ``from_json`` refuse what only looks like JSON.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def json_text(text) -> Column:
+    """The text when it is exactly one JSON value; else null.
+
+    Parsers stop after the first value and ignore what follows, so the text
+    must also parse as the only element of an array and of an object.  An
+    object that repeats a field name is not accepted.
+    """
+    t = _col(text)
+    inside = (F.try_parse_json(F.concat(F.lit("["), t, F.lit("]"))).isNotNull()
+              & F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit("}"))).isNotNull())
+    return F.when(inside, t)
+
+
 def parse_object(text) -> Column:
     """The text parsed as a variant when, trimmed, it is one JSON object; else null."""
     t = _col(text)
-    return F.when(t.rlike(r"^\s*\{"), F.try_parse_json(t))
+    return F.when(t.rlike(r"^\s*\{"), F.try_parse_json(json_text(t)))
 
 
 def field_type(obj, name: str) -> Column:
@@ -72,5 +89,11 @@ def text_or_json(obj, name: str) -> Column:
 
 
 def number_as_text(obj, name: str) -> Column:
-    """A JSON number as the shortest decimal text of its double (5 -> '5.0')."""
-    return F.variant_get(_col(obj), _path(name), "double").cast("string")
+    """A JSON number as the shortest decimal text of its double, without exponent (5 -> '5.0').
+
+    Beyond 20 integer or 18 decimal digits the exponent stays.
+    """
+    short = F.variant_get(_col(obj), _path(name), "double").cast("string")
+    exact = short.try_cast("decimal(38,18)")
+    plain = F.regexp_replace(exact.cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.when(short.contains("E") & (exact.cast("double") == short.cast("double")), plain).otherwise(short)

@@ -19,6 +19,7 @@ import json
 
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
+from tributary.functions.jsontypes import json_text
 from tributary.schemas import (CONNECT_TYPE_TO_SQL, CUSTOMER_COLUMNS,
                                CUSTOMER_ROW_SCHEMA, REPLICA_META_COLUMNS, REPLICA_META_TYPES,
                                envelope_payload_schema)
@@ -29,7 +30,7 @@ UPSERT_OPS = ["r", "c", "u"]
 
 def decode_changes(records: DataFrame, row_schema: T.StructType) -> DataFrame:
     """Record columns plus ``p``, the parsed payload (null for tombstones and bad JSON)."""
-    env = F.from_json(F.col("value").cast("string"), envelope_payload_schema(row_schema))
+    env = F.from_json(json_text(F.col("value").cast("string")), envelope_payload_schema(row_schema))
     return records.withColumn("p", env.getField("payload"))
 
 

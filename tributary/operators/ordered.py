@@ -11,6 +11,8 @@ Results are exact whatever the boundaries; the boundaries only balance the work.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 SLICE = "_slice"
@@ -39,6 +41,14 @@ def with_slices(df: DataFrame, order: str, slices: int = 64, sample: float = 0.0
     return df.withColumn(SLICE, slice_of(F.col(order), _boundaries(df, order, slices, sample)))
 
 
+def _join_slices(df: DataFrame, summary: DataFrame, keys: list[str]) -> DataFrame:
+    """``df`` with its slices' summary; null keys match each other as they do in a window."""
+    by = [*keys, SLICE]
+    renamed = summary.select(*[F.col(c).alias(f"_s_{c}") if c in by else F.col(c) for c in summary.columns])
+    same = [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in by]
+    return df.join(renamed, reduce(lambda a, b: a & b, same), "left").drop(*[f"_s_{c}" for c in by])
+
+
 def with_neighbors(df: DataFrame, keys: list[str], order: str, carry: list[str],
                    slices: int = 64, sample: float = 0.05) -> DataFrame:
     """Add ``_prev`` and ``_next``: structs of (order, *carry) of the adjacent rows in the key.
@@ -59,7 +69,7 @@ def with_neighbors(df: DataFrame, keys: list[str], order: str, carry: list[str],
                              F.lag("_last").over(ws).alias("_before"))
     edge_cond = F.col("_prev").isNull() | F.col("_next").isNull()
     inner = df.filter(~edge_cond)
-    edge = (df.filter(edge_cond).join(summary, [*keys, SLICE], "left")
+    edge = (_join_slices(df.filter(edge_cond), summary, keys)
             .withColumn("_prev", F.coalesce("_prev", "_before"))
             .withColumn("_next", F.coalesce("_next", "_after"))
             .drop("_before", "_after"))
@@ -81,7 +91,7 @@ def with_prior_max(df: DataFrame, keys: list[str], order: str, value: str,
     ws = (Window.partitionBy(*keys).orderBy(SLICE)
           .rowsBetween(Window.unboundedPreceding, -1))
     summary = summary.select(*keys, SLICE, F.max("_slice_max").over(ws).alias("_earlier_max"))
-    out = df.join(summary, [*keys, SLICE], "left")
+    out = _join_slices(df, summary, keys)
     return out.withColumn("_prior_max", F.greatest("_local_max", "_earlier_max")).drop(
         "_local_max", "_earlier_max", SLICE)
 

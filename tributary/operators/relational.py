@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
+from tributary.functions.jsontypes import STRICT, json_text
+
 
 def project(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Select and rename columns, nested fields included: ``{"cust_id": "after.cust_id"}``."""
@@ -41,7 +43,7 @@ def latest_per_key(df: DataFrame, key: list[str], order: list[str]) -> DataFrame
 def decode_json(records: DataFrame, schema: T.StructType, column: str = "value",
                 keep: list[str] | None = None) -> DataFrame:
     """Bytes or text to typed columns: exact field names; values that cannot take a type are null."""
-    parsed = F.from_json(F.col(column).cast("string"), schema)
+    parsed = F.from_json(json_text(F.col(column).cast("string")), schema, STRICT)
     return records.select(*(keep or []), *[parsed.getField(f.name).alias(f.name) for f in schema.fields])
 
 
@@ -51,8 +53,8 @@ def split_corrupt(records: DataFrame, schema: T.StructType, column: str = "value
     that cannot take its declared type.  One parse feeds both sides."""
     marker = "_corrupt_record"
     full = T.StructType(schema.fields + [T.StructField(marker, T.StringType())])
-    parsed = F.from_json(F.col(column).cast("string"), full,
-                         {"columnNameOfCorruptRecord": marker, "mode": "PERMISSIVE"})
+    parsed = F.from_json(json_text(F.col(column).cast("string")), full,
+                         {"columnNameOfCorruptRecord": marker, "mode": "PERMISSIVE"} | STRICT)
     df = records.select(*(keep or []), F.col(column).cast("string").alias("_text"), parsed.alias("_j"))
     ok = F.col("_j").isNotNull() & F.col(f"_j.{marker}").isNull()
     good = df.filter(ok).select(*(keep or []), *[F.col(f"_j.{f.name}").alias(f.name) for f in schema.fields])

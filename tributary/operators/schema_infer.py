@@ -23,8 +23,6 @@ import json
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F, types as T
 
-MAX_DEPTH = 64
-
 
 def _kind(v):
     t = F.schema_of_variant(v)
@@ -77,7 +75,7 @@ def infer_paths(docs: DataFrame, id_col: str, doc_col: str, count_docs: bool = F
                            F.col(doc_col).alias("val"), F.lit("object").alias("kind"))
     cached, rows = [], []
     try:
-        for _ in range(MAX_DEPTH):
+        while True:
             children = _children(frontier).persist(StorageLevel.MEMORY_AND_DISK)
             cached.append(children)
             rows.extend(merge_kinds(_level_summary(children, count_docs), count_docs).collect())

@@ -103,7 +103,9 @@ def _snapshot_id(table_dir: str, version_no: int, committed_at: dt.datetime) ->
 
 
 def _now(after: dt.datetime | None) -> dt.datetime:
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    # times keep their zone: a naive one would be read as the driver's local time
+    now = dt.datetime.now(dt.timezone.utc)
+    after = after and after.astimezone(dt.timezone.utc)
     if after is not None and now <= after:
         now = after + dt.timedelta(microseconds=1)
     return now
@@ -245,7 +247,8 @@ def keys_at(spark: SparkSession, table_dir: str, key: str, version: int | None =
 
 def version_at(spark: SparkSession, table_dir: str, at: dt.datetime) -> int:
     """The version with the greatest commit time at or before ``at``."""
-    eligible = [c for c in _commit_rows(spark, table_dir) if c.committed_at <= at]
+    at = at.astimezone(dt.timezone.utc)
+    eligible = [c for c in _commit_rows(spark, table_dir) if c.committed_at.astimezone(dt.timezone.utc) <= at]
     if not eligible:
         raise VersionError(f"no version committed at or before {at}")
     return eligible[-1].version_no

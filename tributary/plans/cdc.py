@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
+from tributary.functions.jsontypes import json_text
 from tributary.operators import cdc as C
 from tributary.operators.ordered import with_neighbors, with_prior_max
 from tributary.schemas import (CUSTOMER_ATTRIBUTES, CUSTOMER_COLUMNS, CUSTOMER_ROW_SCHEMA,
@@ -62,7 +63,7 @@ SOURCE_ONLY = T.StructType([T.StructField("payload", T.StructType([
 
 def _source_columns(records: DataFrame) -> DataFrame:
     """Record id, key, timestamp, tombstone flag and the parsed ``s`` (payload.source), ``op``, ``ts_ms``."""
-    env = F.from_json(F.col("value").cast("string"), SOURCE_ONLY).getField("payload")
+    env = F.from_json(json_text(F.col("value").cast("string")), SOURCE_ONLY).getField("payload")
     return records.select(
         "topic", "partition", "offset", "key", F.col("timestamp").cast("timestamp").alias("timestamp"),
         F.col("value").isNull().alias("_tomb"), env.getField("source").alias("s"),
@@ -318,7 +319,7 @@ SCHEMA_AND_SOURCE = T.StructType([
 def schema_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per change topic, each distinct row schema with its record count, time range and added fields."""
     recs = _records(spark, data_dir, dedupe=False).filter(F.col("value").isNotNull())
-    env = F.from_json(F.col("value").cast("string"), SCHEMA_AND_SOURCE)
+    env = F.from_json(json_text(F.col("value").cast("string")), SCHEMA_AND_SOURCE)
     members = env.getField("schema").getField("fields")
     row = F.coalesce(F.element_at(F.filter(members, lambda m: m.getField("field") == "after"), 1),
                      F.element_at(F.filter(members, lambda m: m.getField("field") == "before"), 1))

@@ -20,7 +20,7 @@ from tributary.schemas import CUSTOMER_ATTRIBUTES, CUSTOMER_COLUMNS, CUSTOMER_MA
 from tributary.session import checkpointed, new_run_dir, use_utc
 from tributary.sources.files import distinct_lines
 from tributary.sources.jdbc import read_key_ranges
-from tributary.sources.topics import publish_topic, with_topic_position
+from tributary.sources.topics import land_records, publish_topic
 from tributary.sources.tables import read_table
 
 SOURCE_ORDER = ["cust_id"] + CUSTOMER_ATTRIBUTES
@@ -134,18 +134,13 @@ def snapshot_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.snapshot_changes(_crm(spark, data_dir).select(*SOURCE_ORDER))
 
 
-def publish_records(records: DataFrame, path: str) -> None:
-    """Land a record frame as Parquet files with the topic's columns, positions assigned per task."""
-    with_topic_position(records).write.mode("append").parquet(path)
-
-
 def cdc_snapshot_capture(spark: SparkSession, data_dir: str, prefix: str = "pgfeed",
                          topic_dir: str | None = None) -> DataFrame:
     """The operational table as one snapshot change set, also published as envelopes."""
     snap = checkpointed(snapshot_capture(spark, data_dir))
     topic = f"{prefix}.datagen.customer"
     env = C.encode_envelopes(snap, CUSTOMER_SCHEMA, "cust_id", topic)
-    publish_records(env, topic_dir or f"{new_run_dir(spark, 'topics')}/{topic}")
+    land_records(env, topic_dir or f"{new_run_dir(spark, 'topics')}/{topic}")
     return snap
 
 

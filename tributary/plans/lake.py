@@ -36,7 +36,7 @@ def _quarantine(parsed: DataFrame, path: str) -> None:
 
 
 def load_seed_files(spark: SparkSession, lines: DataFrame, table_dir: str) -> int:
-    """Create the customer table if missing and load every folder's seed file as one write.
+    """Create the customer table if missing and append every folder's seed file as one write.
 
     Invalid lines go to ``<table>/_quarantine`` with their file and line number.
     Returns the committed version.
@@ -48,24 +48,28 @@ def load_seed_files(spark: SparkSession, lines: DataFrame, table_dir: str) -> in
     try:
         _quarantine(parsed, f"{table_dir}/_quarantine")
         rows = parsed.filter(F.col("valid")).select(*CUSTOMER_COLUMNS)
+        if not V.read_commits(spark, table_dir).isEmpty():
+            rows = V.read_version(spark, table_dir, KEY).select(*CUSTOMER_COLUMNS).unionAll(rows)
         return V.commit_full(spark, table_dir, rows)
     finally:
         parsed.unpersist()
 
 
-def pending_files(lines: DataFrame) -> DataFrame:
-    """Non-seed files in apply order (landed_at, file_name), numbered from 1.
+def pending_files(lines: DataFrame, commits: DataFrame | None = None) -> DataFrame:
+    """Non-seed files that no commit names yet, in apply order (landed_at, file_name), from 1.
 
     The numbering is a distributed global position over the distinct file
     list, so even a very long list is never sorted in one task.
     """
     files = file_list(lines)
     pending = files.join(seed_files(files), "file_name", "left_anti")
+    if commits is not None:
+        pending = pending.join(commits.select(F.col("source_file").alias("file_name")), "file_name", "left_anti")
     return with_position(pending.select("file_name", "landed_at"), ["landed_at", "file_name"], "seq")
 
 
 def merge_files(spark: SparkSession, lines: DataFrame, table_dir: str) -> list[int]:
-    """Apply every non-seed file in landing order, committing one version per file.
+    """Apply every new non-seed file in landing order, committing one version per file.
 
     Per file a key keeps its valid line with the highest line_no; every table
     row with that key then takes all of that line's values (nulls included)
@@ -78,7 +82,7 @@ def merge_files(spark: SparkSession, lines: DataFrame, table_dir: str) -> list[i
         raise V.VersionError("load the table before merging")
     base_version = commits[-1].version_no
     base_rows = commits[-1].row_count
-    order = pending_files(lines).withColumn(V.VERSION_COL, (F.col("seq") + base_version).cast("int"))
+    order = pending_files(lines, V.read_commits(spark, table_dir)).withColumn(V.VERSION_COL, (F.col("seq") + base_version).cast("int"))
     parsed = parse_customer_lines(lines.join(order.select("file_name"), "file_name", "left_semi"))
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     images = None

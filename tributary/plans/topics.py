@@ -11,6 +11,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from tributary.functions.jsontypes import STRICT, json_text
 from tributary.functions import jsontypes as J
 from tributary.functions.ids import stable_row_id, with_ingest_time
 from tributary.functions.timeparse import as_timestamp
@@ -62,8 +63,8 @@ def split_txn_records(records: DataFrame) -> DataFrame:
     (only ``amount`` can fail, every other field is text).
     """
     schema = T.StructType(TXN_STREAM_SCHEMA.fields + [T.StructField("_corrupt", T.StringType())])
-    parsed = F.from_json(F.col("value").cast("string"), schema,
-                         {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
+    parsed = F.from_json(json_text(F.col("value").cast("string")), schema,
+                         {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"} | STRICT)
     df = records.withColumn("_j", parsed)
     good = F.col("_j").isNotNull() & F.col("_j._corrupt").isNull()
     return df.select("partition", "offset", good.alias("good"),

@@ -163,6 +163,19 @@ def publish_topic(df: DataFrame, path: str, topic: str, key: list[str] | None =
     if fmt == "kafka":
         records.write.format("kafka").options(**(options or {})).option("topic", topic).save()
         return
-    with_topic_position(records).withColumn("timestamp", F.current_timestamp()) \
-        .withColumn("timestampType", F.lit(0)).select(*RECORD_SCHEMA.fieldNames()) \
-        .write.mode("append").parquet(path)
+    land_records(records, path)
+
+
+def land_records(records: DataFrame, path: str) -> None:
+    """Append key, value and topic as record files at ``path``, after each partition's last offset."""
+    placed = with_topic_position(records)
+    spark = records.sparkSession
+    files = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if files.getFileSystem(spark._jsc.hadoopConfiguration()).exists(files):
+        # one row for each partition of the topic
+        ends = spark.read.schema(RECORD_SCHEMA).parquet(path).groupBy("topic", "partition") \
+            .agg((F.max("offset") + 1).alias("_next"))
+        placed = placed.join(F.broadcast(ends), ["topic", "partition"], "left") \
+            .withColumn("offset", F.col("offset") + F.coalesce("_next", F.lit(0)))
+    placed.withColumn("timestamp", F.current_timestamp()).withColumn("timestampType", F.lit(0)) \
+        .select(*RECORD_SCHEMA.fieldNames()).write.mode("append").parquet(path)

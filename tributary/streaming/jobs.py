@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tributary.functions.jsontypes import STRICT, json_text
 from tributary.operators import cdc as C
 from tributary.plans.topics import split_txn_records
 from tributary.schemas import CUSTOMER_COLUMNS, CUSTOMER_ROW_SCHEMA, CUSTOMER_SCHEMA, RECORD_ID, TXN_STREAM_SCHEMA
@@ -62,13 +63,13 @@ def _use_rocksdb(spark: SparkSession) -> None:
 
 def decode_customers(records: DataFrame) -> DataFrame:
     """Customer messages as typed columns: exact field names; cust_id only from a 64-bit JSON integer."""
-    j = F.from_json(F.col("value").cast("string"), CUSTOMER_SCHEMA)
+    j = F.from_json(json_text(F.col("value").cast("string")), CUSTOMER_SCHEMA, STRICT)
     return records.select(*[j.getField(c).alias(c) for c in CUSTOMER_COLUMNS])
 
 
 def decode_transactions(records: DataFrame) -> DataFrame:
     """Transaction messages with the stream schema: amount a JSON number, everything else text."""
-    j = F.from_json(F.col("value").cast("string"), TXN_STREAM_SCHEMA)
+    j = F.from_json(json_text(F.col("value").cast("string")), TXN_STREAM_SCHEMA, STRICT)
     return records.select(*[j.getField(f.name).alias(f.name) for f in TXN_STREAM_SCHEMA.fields])
 
 
@@ -92,24 +93,18 @@ def stream_preview(spark: SparkSession, source_dir: str, checkpoint: str, topic:
                    out_dir: str | None = None, available_now: bool = False,
                    interval: str = "6 seconds", show_rows: int = 20,
                    source_format: str = "parquet", source_options: dict | None = None):
-    """Decode ``topic`` and expose each micro-batch: ``show_rows`` rows printed (0 for none), and
-    the whole batch landed under ``out_dir`` when it is set."""
+    """Decode ``topic`` and expose each micro-batch whole under ``out_dir``, by default the
+    checkpoint's path with ``-rows``; ``show_rows`` of its rows are printed too (0 for none)."""
+    out_dir = out_dir or f"{checkpoint.rstrip('/')}-rows"
     _use_rocksdb(spark)
     recs = record_stream(spark, source_dir, "topic_records", [topic],
                          source_format=source_format, source_options=source_options).dropDuplicates(RECORD_ID)
     rows = decode_transactions(recs) if topic == "dgTxn" else decode_customers(recs)
 
     def show(batch: DataFrame, batch_id: int) -> None:
-        if out_dir and K.batch_committed(spark, out_dir, batch_id):
+        if K.batch_committed(spark, out_dir, batch_id):
             K.drain(batch)
             return
-        if not out_dir:
-            kept = batch.persist()
-            kept.count()
-            if show_rows:
-                kept.show(show_rows, truncate=False)
-            kept.unpersist()
-            return
         K.write_batch(batch, f"{out_dir}/rows", batch_id)
         K.commit_batch(spark, out_dir, batch_id)
         if show_rows:
@@ -192,7 +187,7 @@ def change_rate_per_minute(spark: SparkSession, source_dir: str, root: str, chec
 
     recs = record_stream(spark, source_dir, table, None, max_files_per_trigger,
                          source_format=source_format, source_options=source_options)
-    env = F.from_json(F.col("value").cast("string"), SOURCE_ONLY).getField("payload")
+    env = F.from_json(json_text(F.col("value").cast("string")), SOURCE_ONLY).getField("payload")
     ch = (recs.select("topic", "key", env.getField("op").alias("op"),
                       env.getField("source").getField("lsn").alias("lsn"),
                       env.getField("source").getField("table").alias("source_table"),

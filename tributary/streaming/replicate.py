@@ -20,9 +20,9 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from tributary.functions.jsontypes import json_text
 from tributary.operators.cdc import OPS, topic_table_name
 from tributary.schemas import CONNECT_TYPE_TO_SQL, REPLICA_PREFIX
-from tributary.sources.tables import spread
 from tributary.streaming import sinks as K
 from tributary.streaming.jobs import _trigger, _use_rocksdb, record_stream
 
@@ -46,17 +46,21 @@ INTERNAL = ["_key", "__offset", "__partition"]
 
 def parse_feed(records: DataFrame, prefix: str) -> DataFrame:
     """Valid changes of a mixed feed, with target table, row map, field types and ordering columns."""
-    env = F.from_json(F.col("value").cast("string"), ENVELOPE)
+    env = F.from_json(json_text(F.col("value").cast("string")), ENVELOPE)
     p = env.getField("payload")
     members = env.getField("schema").getField("fields")
     row_fields = F.coalesce(
         F.element_at(F.filter(members, lambda m: m.getField("field") == "after"), 1),
         F.element_at(F.filter(members, lambda m: m.getField("field") == "before"), 1)).getField("fields")
+    # without an embedded schema the row's own fields count, of a type still to be found
+    image = F.when(p.getField("op") == "d", p.getField("before")).otherwise(p.getField("after"))
+    row_fields = F.coalesce(row_fields, F.transform(F.map_keys(image), lambda name: F.struct(
+        name.alias("field"), F.lit(None).cast("string").alias("type"))))
     key = F.to_json(F.from_json(F.col("key").cast("string"), KEY_PAYLOAD).getField("payload"))
     return (records.select(
         topic_table_name(prefix, F.col("topic")).alias("target_table"), key.alias("_key"),
         p.getField("op").alias("__op"),
-        F.when(p.getField("op") == "d", p.getField("before")).otherwise(p.getField("after")).alias("_row"),
+        image.alias("_row"),
         row_fields.alias("_fields"), p.getField("source").getField("table").alias("__table"),
         F.timestamp_millis(p.getField("source").getField("ts_ms")).alias("__source_ts_ms"),
         p.getField("source").getField("db").alias("__db"),
@@ -69,13 +73,22 @@ def _sql_type(connect_type: str | None) -> str:
     return CONNECT_TYPE_TO_SQL.get(connect_type or "string", "string")
 
 
+def _stored_type(spark: SparkSession, table_dir: str, column: str) -> str:
+    """The type that a replica table already gives a column; text for a new one."""
+    if K._exists(spark, f"{table_dir}/data"):
+        for field in spark.read.parquet(f"{table_dir}/data").schema:
+            if field.name == column:
+                return field.dataType.simpleString()
+    return _sql_type(None)
+
+
 def replicate_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, prefix: str) -> None:
     """Route one batch of records to its replica tables; skip it if already committed."""
     if K.batch_committed(spark, root, batch_id):
         K.drain(batch)
         return
     # Landed copies are identical rows; the newest-wins aggregation absorbs them.
-    parsed = parse_feed(spread(batch), prefix).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = parse_feed(batch, prefix).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # Distinct (table, column, type) triples of this batch: bounded by the schemas, not the rows.
         layout = (parsed.select("target_table", F.posexplode("_fields").alias("pos", "f"))
@@ -83,7 +96,8 @@ def replicate_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root:
                   .agg(F.min("pos").alias("pos"), F.max("f.type").alias("type")).collect())
         tables: dict[str, dict[str, str]] = {}
         for r in sorted(layout, key=lambda r: (r["target_table"], r["pos"], r["column"])):
-            tables.setdefault(r["target_table"], {})[r["column"]] = _sql_type(r["type"])
+            tables.setdefault(r["target_table"], {})[r["column"]] = \
+                _sql_type(r["type"]) if r["type"] else _stored_type(spark, f"{root}/{r['target_table']}", r["column"])
         meta = ["__op", "__table", "__source_ts_ms", "__db", "__deleted", "__lsn"]
         for table, cols in sorted(tables.items()):
             ordered = [c for c in cols]
