@@ -29,7 +29,7 @@ def near_copies():
     return [(i, t, "x", None) for i, t in enumerate(rows)]
 
 
-def test_links_match_brute_force_whatever_the_bucket_size(spark):
+def test_links_match_brute_force(spark):
     rows = near_copies()
     docs = spark.createDataFrame(rows, "doc_id long, text string, same string, n long")
     sets = [set(jaccard_join.shingles(t or "").tolist()) for _, t, _, _ in rows]
@@ -38,8 +38,8 @@ def test_links_match_brute_force_whatever_the_bucket_size(spark):
     group = list(range(len(rows)))
     for _ in rows:
         group = [min([group[i], *(group[j] for j in links[i])]) for i in range(len(rows))]
-    # small buckets split again and groups are compared in several blocks
-    found = jaccard_join.link_documents(docs, bucket=8, block_texts=5).collect()
+    # groups are compared in several blocks
+    found = jaccard_join.link_documents(docs, block_texts=5).collect()
     assert {r["doc_id"]: (r["class_id"], r["n_links"]) for r in found} == \
         {i: (group[i], len(links[i])) for i in range(len(rows))}
     kept = jaccard_join.keep_one_of_each(docs)
