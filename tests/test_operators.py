@@ -114,12 +114,12 @@ def test_neighbors_and_prior_max_match_plain_windows(spark):
     want = {(r.key, r.offset): (r.p, r.n, r.m) for r in df.select(
         "key", "offset", F.lag("offset").over(w).alias("p"), F.lead("offset").over(w).alias("n"),
         F.max("lsn").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("m")).collect()}
-    nb = with_neighbors(df, ["key"], "offset", ["lsn"], slices=16, sample=1.0)
+    nb = with_neighbors(df, ["key"], "offset", ["lsn"], slices=16)
     got = {(r.key, r.offset): (r._prev.o if r._prev else None, r._next.o if r._next else None)
            for r in nb.collect()}
     assert got == {k: v[:2] for k, v in want.items()}
     pm = {(r.key, r.offset): r._prior_max for r in
-          with_prior_max(df, ["key"], "offset", "lsn", slices=16, sample=1.0).collect()}
+          with_prior_max(df, ["key"], "offset", "lsn", slices=16).collect()}
     assert pm == {k: v[2] for k, v in want.items()}
 
 

@@ -84,7 +84,7 @@ def test_change_rate_stream_matches_batch(spark, small_dir):
 def test_decoded_stream_keeps_bad_records_as_null_rows(spark, small_dir):
     run = new_run_dir(spark, "test-lake")
     _run(J.stream_to_table(spark, small_dir, f"{run}/t", f"{run}/ckpt", available_now=True))
-    got = spark.read.parquet(f"{run}/t").count()
+    got = J.read_stream_table(spark, f"{run}/t").count()
     recs = spark.read.parquet(f"{small_dir}/topic_records.parquet").filter(F.col("topic") == "dgCustomer")
     assert got == recs.dropDuplicates(["topic", "partition", "offset"]).count()
 

@@ -4,10 +4,10 @@ import json
 import os
 import tempfile
 
-from pyspark.sql import functions as F, types as T
+from pyspark.sql import types as T
 
 from tributary.operators.tables import (append_by_name, create_plain_table, insert_by_position,
-                                        read_plain_table, write_partitioned)
+                                        read_partitioned, read_plain_table, write_partitioned)
 from tributary.session import new_run_dir
 from tributary.sources.tables import json_view, read_json
 
@@ -42,11 +42,13 @@ def test_append_by_name_casts_and_fills(spark):
 
 def test_partitioned_write_prunes(spark):
     path = f"{new_run_dir(spark, 'test-tables')}/by_state"
-    df = spark.createDataFrame([(1, "NY"), (2, "ny"), (3, None), (4, "NY")], "cust_id bigint, state string")
+    df = spark.createDataFrame([(1, "NY"), (2, "ny"), (3, None), (4, "NY"), (5, "")], "cust_id bigint, state string")
     write_partitioned(df, path, ["state"])
-    back = spark.read.parquet(path)
-    only = back.filter(F.col("state") == "NY")
+    whole = read_partitioned(spark, path, df.schema)
+    assert sorted(whole.collect(), key=repr) == sorted(df.collect(), key=repr)
+    only = read_partitioned(spark, path, df.schema, {"state": "NY"})
     assert sorted(r.cust_id for r in only.collect()) == [1, 4]
-    assert sorted(r.cust_id for r in back.filter(F.col("state").isNull()).collect()) == [3]
+    for value, ids in ((None, [3]), ("", [5])):
+        assert [r.cust_id for r in read_partitioned(spark, path, df.schema, {"state": value}).collect()] == ids
     plan = only._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(state" in plan
+    assert "PartitionFilters: [(state_folder" in plan

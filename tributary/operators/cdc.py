@@ -17,6 +17,8 @@ from __future__ import annotations
 
 import json
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from tributary.functions.jsontypes import json_text
@@ -62,11 +64,11 @@ def unwrap(changes: DataFrame, row_schema: T.StructType) -> DataFrame:
     return valid_changes(changes).select("partition", "offset", *row_image(row_schema), *replica_meta())
 
 
-def history_rows(changes: DataFrame) -> DataFrame:
-    """One audit row per valid customer change: type, event_ts, tx_id and the row image."""
+def history_rows(changes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One audit row per valid customer change: ``keep``, type, event_ts, tx_id and the row image."""
     cols = {f.name: c for f, c in zip(CUSTOMER_ROW_SCHEMA.fields, row_image(CUSTOMER_ROW_SCHEMA))}
     return valid_changes(changes).select(
-        F.col("p.op").alias("type"), F.col("p.ts_ms").alias("event_ts"),
+        *keep, F.col("p.op").alias("type"), F.col("p.ts_ms").alias("event_ts"),
         F.col("p.source.txId").cast("string").alias("tx_id"),
         *[cols[c] for c in CUSTOMER_COLUMNS])
 

@@ -2,43 +2,31 @@
 
 A window partitioned by key sends every row of a key to one task, so a key
 holding a third of the rows becomes a third of the job on one core.  These
-helpers cut the order column into global ranges (slices) taken from a
-sample's quantiles and run the window per (key, slice).  A slice holds a
-contiguous run of a key's rows, so only its edges need outside values; those
-come from a per-(key, slice) summary of at most ``slices`` rows per key.
-Results are exact whatever the boundaries; the boundaries only balance the work.
+helpers range-partition the rows on the order column and run the window per
+(key, range).  A range, or slice, holds a contiguous run of a key's rows, so
+only its edges need outside values; those come from a summary of one row per
+(key, slice).  There are as many slices as shuffle partitions, so a hot key's
+share of one task shrinks as the cluster's setting grows with the data.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
-SLICE = "_slice"
-
-
-def _boundaries(df: DataFrame, order: str, slices: int, sample: float) -> list:
-    """Quantile boundaries of ``order`` from a sample: a bounded list of slices - 1 values."""
-    if slices <= 1:
-        return []
-    fracs = [i / slices for i in range(1, slices)]
-    src = df.sample(fraction=sample, seed=17) if sample < 1.0 else df
-    row = src.agg(F.percentile_approx(F.col(order), fracs, 1000).alias("q")).first()
-    qs = row["q"] if row and row["q"] else []
-    return sorted(set(qs))
+from tributary.session import checkpointed
 
+SLICE = "_slice"
 
-def slice_of(order: Column, bounds: list) -> Column:
-    """Index of the range holding ``order``: the number of boundaries below it."""
-    if not bounds:
-        return F.lit(0)
-    return F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b < order))
 
+def with_slices(df: DataFrame, order: str, slices: int | None = None) -> DataFrame:
+    """Add the order-range slice of each row; by default as many slices as shuffle partitions.
 
-def with_slices(df: DataFrame, order: str, slices: int = 64, sample: float = 0.05) -> DataFrame:
-    """Add the order-range slice of each row (boundaries from a sample of ``order``)."""
-    return df.withColumn(SLICE, slice_of(F.col(order), _boundaries(df, order, slices, sample)))
+    The result is checkpointed, as a row's slice must stay the same wherever it is read.
+    """
+    count = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return checkpointed(df.repartitionByRange(count, F.col(order)).withColumn(SLICE, F.spark_partition_id()))
 
 
 def _join_slices(df: DataFrame, summary: DataFrame, keys: list[str]) -> DataFrame:
@@ -50,14 +38,14 @@ def _join_slices(df: DataFrame, summary: DataFrame, keys: list[str]) -> DataFram
 
 
 def with_neighbors(df: DataFrame, keys: list[str], order: str, carry: list[str],
-                   slices: int = 64, sample: float = 0.05) -> DataFrame:
+                   slices: int | None = None) -> DataFrame:
     """Add ``_prev`` and ``_next``: structs of (order, *carry) of the adjacent rows in the key.
 
     Equivalent to ``lag``/``lead`` over ``Window.partitionBy(keys).orderBy(order)``
     (order values are expected to be unique within a key), without putting a
     hot key in one task.
     """
-    df = with_slices(df, order, slices, sample)
+    df = with_slices(df, order, slices)
     item = F.struct(F.col(order).alias("o"), *[F.col(c) for c in carry])
     w = Window.partitionBy(*keys, SLICE).orderBy(order)
     df = df.withColumn("_prev", F.lag(item).over(w)).withColumn("_next", F.lead(item).over(w))
@@ -77,13 +65,13 @@ def with_neighbors(df: DataFrame, keys: list[str], order: str, carry: list[str],
 
 
 def with_prior_max(df: DataFrame, keys: list[str], order: str, value: str,
-                   slices: int = 64, sample: float = 0.05) -> DataFrame:
+                   slices: int | None = None) -> DataFrame:
     """Add ``_prior_max``: the largest ``value`` among the key's rows with a smaller ``order``.
 
     A running max per (key, slice) plus the max of all earlier slices of the
     key, taken from a per-slice summary.
     """
-    df = with_slices(df, order, slices, sample)
+    df = with_slices(df, order, slices)
     w = (Window.partitionBy(*keys, SLICE).orderBy(order)
          .rowsBetween(Window.unboundedPreceding, -1))
     df = df.withColumn("_local_max", F.max(value).over(w))
@@ -104,8 +92,6 @@ def with_position(df: DataFrame, order: list[str], name: str = "position") -> Da
     ranges before it, from a summary of one row per range (a size bounded by
     the partition count, so it is broadcast).  No task holds all rows.
     """
-    from tributary.session import checkpointed
-
     tagged = checkpointed(df.repartitionByRange(*[F.col(c) for c in order])
                           .withColumn("_range", F.spark_partition_id()))
     local = tagged.withColumn("_i", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))

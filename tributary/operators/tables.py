@@ -48,9 +48,21 @@ def read_plain_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_partitioned(df: DataFrame, path: str, by: list[str]) -> None:
-    """Write one folder per value of ``by``; a null value gets its own folder.
+    """Write one folder per value of ``by``, null and empty text included.
 
-    Repartitioning by the partition columns first sends each value to one
-    task, so every partition folder gets few files.
+    The columns stay in the data; folders are named by ``<column>_folder``,
+    which marks a value so that empty text differs from null.  Rebalancing
+    gives each folder few files and splits a value with many rows over tasks.
     """
-    df.repartition(*[F.col(c) for c in by]).write.mode("overwrite").partitionBy(*by).parquet(path)
+    placed = df.withColumns({f"{c}_folder": F.concat(F.lit("="), F.col(c).cast("string")) for c in by})
+    folders = [f"{c}_folder" for c in by]
+    placed.hint("rebalance", *[F.col(f) for f in folders]).write.mode("overwrite").partitionBy(*folders).parquet(path)
+
+
+def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, values: dict | None = None) -> DataFrame:
+    """Rows of a partitioned table; ``values`` of partition columns prune to their folders."""
+    df = spark.read.schema(schema).parquet(path)
+    for c, value in (values or {}).items():
+        folder = F.concat(F.lit("="), F.lit(value).cast("string"))
+        df = df.filter(F.col(c).eqNullSafe(F.lit(value)) & F.col(f"{c}_folder").eqNullSafe(folder))
+    return df.select(*schema.fieldNames())

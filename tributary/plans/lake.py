@@ -17,7 +17,7 @@ from tributary.operators import versions as V
 from tributary.operators.landed import parse_customer_lines, parse_purchase_lines
 from tributary.operators.ordered import with_position
 from tributary.operators.tables import (append_by_name, create_plain_table, read_plain_table,
-                                        write_partitioned)
+                                        read_partitioned, write_partitioned)
 from tributary.schemas import CUSTOMER_ATTRIBUTES, CUSTOMER_COLUMNS, CUSTOMER_SCHEMA, PURCHASE_COLUMNS
 from tributary.session import new_run_dir, use_utc
 from tributary.sources.files import file_list, seed_files
@@ -197,10 +197,8 @@ def lake_customer_load_by_state(spark: SparkSession, data_dir: str,
     rows = V.read_version(spark, table_dir, KEY)
     path = f"{table_dir}_by_state"
     write_partitioned(rows, path, ["state"])
-    out = spark.read.schema(CUSTOMER_SCHEMA).parquet(path)
-    if state is not None:
-        out = out.filter(F.col("state") == state)
-    return out.select(*CUSTOMER_COLUMNS)
+    values = {} if state is None else {"state": state}
+    return read_partitioned(spark, path, CUSTOMER_SCHEMA, values).select(*CUSTOMER_COLUMNS)
 
 
 def load_transactions(spark: SparkSession, lines: DataFrame, table_path: str) -> None:

@@ -34,7 +34,7 @@ def customer_topic_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream")
     _run(J.stream_to_table(spark, data_dir, f"{run}/stream_customer", f"{run}/checkpoint",
                            available_now=True))
-    return spark.read.parquet(f"{run}/stream_customer").select(*CUSTOMER_COLUMNS)
+    return J.read_stream_table(spark, f"{run}/stream_customer")
 
 
 def customer_topic_preview(spark: SparkSession, data_dir: str) -> DataFrame:

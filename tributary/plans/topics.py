@@ -119,12 +119,13 @@ def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic: records whose key and value repeat an earlier record of the same partition.
 
     Counting per (topic, partition, key, value) finds repeats without
-    ordering: every copy after the first in its group is a repeat.  Both
-    aggregations combine partially before their shuffles.
+    ordering: every copy after the first in its group is a repeat.  Digests
+    stand for keys and values, so no shuffle carries messages.
     """
-    recs = S.drop_tombstones(S.distinct_records(_records(spark, data_dir)))
-    per_part = recs.groupBy("topic", "partition", "key", "value").agg(F.count(F.lit(1)).alias("n"))
-    per_pair = per_part.groupBy("topic", "key", "value").agg(
+    recs = S.distinct_records(S.drop_tombstones(_records(spark, data_dir)).select(
+        *RECORD_ID, F.sha2("key", 256).alias("key"), F.sha2("value", 256).alias("digest")))
+    per_part = recs.groupBy("topic", "partition", "key", "digest").agg(F.count(F.lit(1)).alias("n"))
+    per_pair = per_part.groupBy("topic", "key", "digest").agg(
         F.sum("n").alias("n"), F.sum(F.col("n") - 1).alias("repeats"))
     return per_pair.groupBy("topic").agg(
         F.sum("n").alias("records"), F.sum("repeats").alias("repeats"),

@@ -76,13 +76,14 @@ def drop_tombstones(records: DataFrame) -> DataFrame:
 def topic_head(records: DataFrame, topic: str, n: int) -> DataFrame:
     """The first ``n`` records of ``topic`` by (offset, partition), keys and values as text.
 
-    ``orderBy(...).limit(n)`` plans as a top-k: every task keeps its own n
-    smallest rows and only those reach the final merge.
+    The first ``n`` record ids are found from the id columns alone, as a top-k;
+    only the messages of those ``n`` records are then read.
     """
     if n < 0:
         raise ValueError("n must be >= 0")
-    recs = distinct_records(records.filter(F.col("topic") == topic))
-    return (recs.orderBy(F.col("offset").asc(), F.col("partition").asc()).limit(n)
+    recs = records.filter(F.col("topic") == topic)
+    first = recs.select(*RECORD_ID).distinct().orderBy("offset", "partition").limit(n)
+    return (distinct_records(recs.join(F.broadcast(first), RECORD_ID, "left_semi")).orderBy("offset", "partition")
             .select("partition", "offset", "timestamp",
                     F.col("key").cast("string").alias("key_text"),
                     F.col("value").cast("string").alias("value_text")))

@@ -7,14 +7,16 @@ stopped without losing or duplicating rows.  Triggers are parameters: a
 processing-time interval for continuous runs, or ``available_now`` to catch
 up with all available data and stop.
 
-Landed copies of a record are removed with a streaming ``dropDuplicates``
-on the record id.  Without a watermark its state keeps every id ever seen,
-which is exact whatever the arrival order; the RocksDB state store keeps
-that state on local disk per partition rather than in executor memory.
+Jobs that append rows keep no state: each row is stored with its record id,
+and reading the table drops landed copies of a record.  The windowed counts
+must know which records they counted, so they keep the ids in state, which is
+exact whatever the arrival order; the RocksDB state store holds it on disk.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tributary.functions.jsontypes import STRICT, json_text
@@ -61,16 +63,16 @@ def _use_rocksdb(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
 
-def decode_customers(records: DataFrame) -> DataFrame:
+def decode_customers(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Customer messages as typed columns: exact field names; cust_id only from a 64-bit JSON integer."""
     j = F.from_json(json_text(F.col("value").cast("string")), CUSTOMER_SCHEMA, STRICT)
-    return records.select(*[j.getField(c).alias(c) for c in CUSTOMER_COLUMNS])
+    return records.select(*keep, *[j.getField(c).alias(c) for c in CUSTOMER_COLUMNS])
 
 
-def decode_transactions(records: DataFrame) -> DataFrame:
+def decode_transactions(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Transaction messages with the stream schema: amount a JSON number, everything else text."""
     j = F.from_json(json_text(F.col("value").cast("string")), TXN_STREAM_SCHEMA, STRICT)
-    return records.select(*[j.getField(f.name).alias(f.name) for f in TXN_STREAM_SCHEMA.fields])
+    return records.select(*keep, *[j.getField(f.name).alias(f.name) for f in TXN_STREAM_SCHEMA.fields])
 
 
 def stream_to_table(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,
@@ -79,16 +81,21 @@ def stream_to_table(spark: SparkSession, source_dir: str, table_path: str, check
     """Append every record of ``topic``, decoded, to the table at ``table_path``.
 
     Spark's file sink commits each batch in its own log, so a retried batch
-    never appends twice and readers see only committed files.
+    never appends twice and readers see only committed files.  Rows carry their
+    record id; read the table with :func:`read_stream_table`.
     """
-    _use_rocksdb(spark)
     recs = record_stream(spark, source_dir, "topic_records", [topic],
-                         source_format=source_format, source_options=source_options).dropDuplicates(RECORD_ID)
-    w = (decode_customers(recs).writeStream.format("parquet").outputMode("append")
+                         source_format=source_format, source_options=source_options)
+    w = (decode_customers(recs, RECORD_ID).writeStream.format("parquet").outputMode("append")
          .option("checkpointLocation", checkpoint).option("path", table_path))
     return _trigger(w, available_now, interval).start()
 
 
+def read_stream_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The customer rows of a streamed table, one for each record."""
+    return spark.read.parquet(table_path).dropDuplicates(RECORD_ID).select(*CUSTOMER_COLUMNS)
+
+
 def stream_preview(spark: SparkSession, source_dir: str, checkpoint: str, topic: str,
                    out_dir: str | None = None, available_now: bool = False,
                    interval: str = "6 seconds", show_rows: int = 20,
@@ -96,10 +103,9 @@ def stream_preview(spark: SparkSession, source_dir: str, checkpoint: str, topic:
     """Decode ``topic`` and expose each micro-batch whole under ``out_dir``, by default the
     checkpoint's path with ``-rows``; ``show_rows`` of its rows are printed too (0 for none)."""
     out_dir = out_dir or f"{checkpoint.rstrip('/')}-rows"
-    _use_rocksdb(spark)
     recs = record_stream(spark, source_dir, "topic_records", [topic],
-                         source_format=source_format, source_options=source_options).dropDuplicates(RECORD_ID)
-    rows = decode_transactions(recs) if topic == "dgTxn" else decode_customers(recs)
+                         source_format=source_format, source_options=source_options)
+    rows = (decode_transactions if topic == "dgTxn" else decode_customers)(recs, RECORD_ID)
 
     def show(batch: DataFrame, batch_id: int) -> None:
         if K.batch_committed(spark, out_dir, batch_id):
@@ -115,9 +121,9 @@ def stream_preview(spark: SparkSession, source_dir: str, checkpoint: str, topic:
 
 
 def read_preview(spark: SparkSession, out_dir: str, columns: list[str]) -> DataFrame:
-    """All committed preview batches, as ``columns``."""
+    """All committed preview batches, one row for each record, as ``columns``."""
     df = K.read_committed(spark, out_dir, f"{out_dir}/rows")
-    return df.select(*columns)
+    return df.dropDuplicates(RECORD_ID).select(*columns)
 
 
 def history_batch(spark: SparkSession, root: str):
@@ -127,7 +133,7 @@ def history_batch(spark: SparkSession, root: str):
         if K.batch_committed(spark, root, batch_id):
             K.drain(batch)
             return
-        rows = C.history_rows(C.decode_changes(batch, CUSTOMER_ROW_SCHEMA))
+        rows = C.history_rows(C.decode_changes(batch.dropDuplicates(RECORD_ID), CUSTOMER_ROW_SCHEMA), RECORD_ID)
         K.write_batch(rows, f"{root}/history", batch_id)
         written = spark.read.parquet(f"{root}/history/{K.BATCH_COL}={batch_id}") if \
             K._exists(spark, f"{root}/history/{K.BATCH_COL}={batch_id}") else None
@@ -148,23 +154,21 @@ def stream_history(spark: SparkSession, source_dir: str, root: str, checkpoint:
                    table: str | None = "cdc_records",
                    source_format: str = "parquet", source_options: dict | None = None):
     """Append one audit row per customer change to ``<root>/history``, once per micro-batch."""
-    _use_rocksdb(spark)
     recs = record_stream(spark, source_dir, table, [topic], max_files_per_trigger,
                          source_format=source_format, source_options=source_options)
-    recs = recs.dropDuplicates(RECORD_ID)
     w = recs.writeStream.foreachBatch(history_batch(spark, root)).option("checkpointLocation", checkpoint)
     return _trigger(w, available_now, interval).start()
 
 
 def read_history(spark: SparkSession, root: str) -> DataFrame:
-    """The history table: rows of committed batches only."""
+    """The history table: rows of committed batches only, one for each record."""
     df = K.read_committed(spark, root, f"{root}/history")
     cols = ["type", "event_ts", "tx_id"] + CUSTOMER_COLUMNS
     if df is None:
         return spark.createDataFrame([], C.history_rows(
             C.decode_changes(spark.createDataFrame([], "value binary, partition int, offset bigint"),
                              CUSTOMER_ROW_SCHEMA)).schema)
-    return df.select(*cols)
+    return df.dropDuplicates(RECORD_ID).select(*cols)
 
 
 def read_batch_counts(spark: SparkSession, root: str) -> DataFrame:

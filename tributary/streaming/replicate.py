@@ -2,8 +2,11 @@
 
 Each micro-batch is routed by topic: the target table is ``prefix`` plus the
 topic with dots as underscores, created when its first change arrives.  Row
-columns and their types come from the schema embedded in each envelope, so a
-column added upstream simply appears; older rows read null for it.
+columns come from the schema embedded in each envelope, so a column added
+upstream simply appears; older rows read null for it.  Values are stored as
+sent, as text, beside the type declared with each batch, and take the newest
+declared type when read: a type may change at any time, and a value that does
+not fit it reads as null but is kept (see :func:`unfit_values`).
 
 A table is stored as per-batch winners (``data/_batch=<id>``): within a
 batch, the newest change per key by (source lsn, offset).  Reading a table
@@ -24,7 +27,7 @@ from tributary.functions.jsontypes import json_text
 from tributary.operators.cdc import OPS, topic_table_name
 from tributary.schemas import CONNECT_TYPE_TO_SQL, REPLICA_PREFIX
 from tributary.streaming import sinks as K
-from tributary.streaming.jobs import _trigger, _use_rocksdb, record_stream
+from tributary.streaming.jobs import _trigger, record_stream
 
 ENVELOPE = T.StructType([
     T.StructField("schema", T.StructType([T.StructField("fields", T.ArrayType(T.StructType([
@@ -42,6 +45,7 @@ ENVELOPE = T.StructType([
 
 KEY_PAYLOAD = "payload map<string,string>"
 INTERNAL = ["_key", "__offset", "__partition"]
+DECLARED = "column string, declared struct<__lsn: bigint, type: string>"
 
 
 def parse_feed(records: DataFrame, prefix: str) -> DataFrame:
@@ -69,19 +73,6 @@ def parse_feed(records: DataFrame, prefix: str) -> DataFrame:
         .filter(F.col("__op").isin(OPS)))
 
 
-def _sql_type(connect_type: str | None) -> str:
-    return CONNECT_TYPE_TO_SQL.get(connect_type or "string", "string")
-
-
-def _stored_type(spark: SparkSession, table_dir: str, column: str) -> str:
-    """The type that a replica table already gives a column; text for a new one."""
-    if K._exists(spark, f"{table_dir}/data"):
-        for field in spark.read.parquet(f"{table_dir}/data").schema:
-            if field.name == column:
-                return field.dataType.simpleString()
-    return _sql_type(None)
-
-
 def replicate_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, prefix: str) -> None:
     """Route one batch of records to its replica tables; skip it if already committed."""
     if K.batch_committed(spark, root, batch_id):
@@ -91,22 +82,22 @@ def replicate_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root:
     parsed = parse_feed(batch, prefix).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # Distinct (table, column, type) triples of this batch: bounded by the schemas, not the rows.
-        layout = (parsed.select("target_table", F.posexplode("_fields").alias("pos", "f"))
+        declared = F.when(F.col("f.type").isNotNull(), F.struct("__lsn", F.col("f.type").alias("type")))
+        layout = (parsed.select("target_table", "__lsn", F.posexplode("_fields").alias("pos", "f"))
                   .groupBy("target_table", F.col("f.field").alias("column"))
-                  .agg(F.min("pos").alias("pos"), F.max("f.type").alias("type")).collect())
-        tables: dict[str, dict[str, str]] = {}
+                  .agg(F.min("pos").alias("pos"), F.max(declared).alias("declared")).collect())
+        tables: dict[str, list] = {}
         for r in sorted(layout, key=lambda r: (r["target_table"], r["pos"], r["column"])):
-            tables.setdefault(r["target_table"], {})[r["column"]] = \
-                _sql_type(r["type"]) if r["type"] else _stored_type(spark, f"{root}/{r['target_table']}", r["column"])
+            tables.setdefault(r["target_table"], []).append((r["column"], r["declared"]))
         meta = ["__op", "__table", "__source_ts_ms", "__db", "__deleted", "__lsn"]
         for table, cols in sorted(tables.items()):
-            ordered = [c for c in cols]
-            typed = [F.col("_row")[c].cast(cols[c]).alias(c) for c in ordered]
-            rows = parsed.filter(F.col("target_table") == table).select(*typed, *meta, *INTERNAL)
+            sent = [F.col("_row")[c].alias(c) for c, _ in cols]
+            rows = parsed.filter(F.col("target_table") == table).select(*sent, *meta, *INTERNAL)
             best = F.max_by(F.struct(*[c for c in rows.columns if c != "_key"]),
                             F.struct("__lsn", "__offset", "__partition"))
             winners = rows.groupBy("_key").agg(best.alias("w")).select("_key", "w.*")
             K.write_batch(winners, f"{root}/{table}/data", batch_id)
+            K.write_batch(spark.createDataFrame(cols, DECLARED).coalesce(1), f"{root}/{table}/types", batch_id)
         K.commit_batch(spark, root, batch_id, {"tables": len(tables)})
     finally:
         parsed.unpersist()
@@ -115,11 +106,13 @@ def replicate_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root:
 def stream_replicate(spark: SparkSession, source_dir: str, root: str, checkpoint: str,
                      prefix: str = REPLICA_PREFIX, available_now: bool = False,
                      interval: str = "60 seconds", max_files_per_trigger: int | None = None,
-                     table: str | None = "cdc_records",
+                     table: str | None = "cdc_records", topics: list[str] | None = None,
                      source_format: str = "parquet", source_options: dict | None = None):
-    """Keep replica tables under ``root`` current from the change feed landed in ``source_dir``."""
-    _use_rocksdb(spark)
-    recs = record_stream(spark, source_dir, table, None, max_files_per_trigger,
+    """Keep replica tables under ``root`` current from the change feed landed in ``source_dir``.
+
+    Only the tables of ``topics`` are replicated if given, else all.
+    """
+    recs = record_stream(spark, source_dir, table, topics, max_files_per_trigger,
                          source_format=source_format, source_options=source_options)
 
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -137,6 +130,14 @@ def _compactions(spark: SparkSession, root: str, table: str) -> int | None:
     return spark.read.parquet(path).agg(F.max("through").alias("t")).first()["t"]
 
 
+def _column_types(spark: SparkSession, root: str, table: str) -> dict[str, str]:
+    """Each column's newest declared type; text where none was ever declared."""
+    types = K.read_committed(spark, root, f"{root}/{table}/types") \
+        .groupBy("column").agg(F.max("declared").alias("newest"))
+    return {r["column"]: CONNECT_TYPE_TO_SQL.get(r["newest"]["type"] if r["newest"] else "string", "string")
+            for r in types.collect()}
+
+
 def _current_rows(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Newest row per key, internal ordering columns included."""
     data = K.read_committed(spark, root, f"{root}/{table}/data")
@@ -159,8 +160,17 @@ def read_replica(spark: SparkSession, root: str, table: str) -> DataFrame:
     Reads start from the latest compaction, when there is one, and add only
     the batches committed after it.
     """
-    rows = _current_rows(spark, root, table)
-    return rows.select(*[c for c in rows.columns if c not in ("_key", "__offset", "__partition")])
+    rows, types = _current_rows(spark, root, table), _column_types(spark, root, table)
+    return rows.select(*[F.col(c).try_cast(types[c]).alias(c) if c in types else c
+                         for c in rows.columns if c not in INTERNAL])
+
+
+def unfit_values(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Current values that do not fit their column's type: the row's key, the column and the text sent."""
+    rows, types = _current_rows(spark, root, table), _column_types(spark, root, table)
+    unfit = [F.when(F.col(c).isNotNull() & F.col(c).try_cast(t).isNull(),
+                    F.struct(F.lit(c).alias("column"), F.col(c).alias("value"))) for c, t in types.items()]
+    return rows.select("_key", F.explode(F.array_compact(F.array(*unfit))).alias("u")).select("_key", "u.*")
 
 
 def compact_replica(spark: SparkSession, root: str, table: str) -> int:
