@@ -41,6 +41,15 @@ def test_every_token_encodes_to_itself():
     assert all(encoded[token] == [i] for token, i in vocabulary.ids.items())
 
 
+def test_words_encode_like_whole_texts():
+    # every character of the first blocks between letters, and odd strings
+    with open(WORDS, encoding="utf-8") as file:
+        encoder = token_files.WordEncoder(file.read())
+    texts = odd_texts(500) + [f"Ab{chr(c)}C'S {chr(c)}x" for c in range(0x600)] + ["İSTANBUL ΣΑΣ Ĳ ſ, don't"]
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_token_files_hold_all_ids_in_key_order(spark):
     texts = odd_texts(60) + [None, "same", "same"]
     rows = [(i * 7 % len(texts), t, "clash") for i, t in enumerate(texts)]

@@ -10,9 +10,12 @@ a reader maps the file and takes any sequence without copying or scanning.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
+import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
@@ -20,12 +23,14 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks already use ev
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 
+from tributary.llm.bpe import byte_letters
 from tributary.llm.texts import by_file, col, open_shared, saved, slices, worker_state
 from tributary.session import new_run_dir
 
@@ -37,7 +42,9 @@ class WordEncoder:
     """Encodes texts with a tokenizer that drops white space, each distinct word once.
 
     For such a tokenizer the ids of a text are those of its words between
-    spaces, one after the other.
+    spaces, one after the other.  If it also only composes and lower-cases
+    characters and then splits words by a pattern, the parts of plain words go
+    straight to its model; all other words take the tokenizer's whole way.
     """
 
     def __init__(self, source: str):
@@ -45,18 +52,42 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.words: dict[str, bytes] = {"": b""}
+        self.parts: dict[str, bytes] = {}
+        self.pattern = self.plain = None
+        rules = json.loads(source)
+        changes = [n["type"] for n in (rules["normalizer"] or {}).get("normalizers", [])]
+        splits = (rules["pre_tokenizer"] or {}).get("pretokenizers", [])
+        if changes == ["NFC", "Replace", "Lowercase"] and [s["type"] for s in splits] == ["Split", "ByteLevel"] \
+                and splits[0]["behavior"] == "Removed" and splits[0]["invert"] \
+                and not splits[1]["add_prefix_space"] and not splits[1]["use_regex"]:
+            self.pattern = regex.compile(splits[0]["pattern"]["Regex"])
+            # Latin letters, digits and signs that composing leaves alone and that start no added token
+            starts = {t["content"][0] for t in rules["added_tokens"]} | {"\xad", "\u0130"}
+            self.plain = re.compile("[" + re.escape("".join(
+                c for c in map(chr, chain(range(0x21, 0x7f), range(0xa1, 0x180))) if c not in starts)) + "]+")
+            self.letters = {byte: letter for letter, byte in byte_letters().items()}
+
+    def _encode_part(self, part: str) -> bytes:
+        name = part if part.isascii() else part.encode().decode("latin-1").translate(self.letters)
+        self.parts[part] = ids = array("I", [t.id for t in self.tokenizer.model.tokenize(name)]).tobytes()
+        return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         split = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self.words) > KEPT_WORDS:
-            self.words = {"": b""}
-        new = list(set(chain.from_iterable(split)).difference(self.words))
-        for i in range(0, len(new), 10_000):
-            part = new[i:i + 10_000]
+            self.words, self.parts = {"": b""}, {}
+        new = set(chain.from_iterable(split)).difference(self.words)
+        if self.plain:
+            known, find, plain = self.parts, self.pattern.findall, self.plain.fullmatch
+            for word in filter(plain, new):
+                self.words[word] = b"".join([known.get(p) or self._encode_part(p) for p in find(word.lower())])
+        rest = [word for word in new if word not in self.words]
+        for i in range(0, len(rest), 10_000):
+            part = rest[i:i + 10_000]
             for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False),
                                    strict=True):
-                self.words[word] = np.array(found.ids, "<u4").tobytes()
+                self.words[word] = array("I", found.ids).tobytes()
         get = self.words.__getitem__
         return [b"".join(map(get, words)) for words in split]
 
