@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+from array import array
 from collections.abc import Iterable
 from itertools import chain
 
@@ -66,8 +67,10 @@ class Vocabulary:
         self.starts = sorted({t[:i] for t in self.ids for i in range(len(t) + 1)})
         self.place = {start: i for i, start in enumerate(self.starts)}
         self.steps: dict[int, tuple[int, int]] = {}
-        self.shorter = {i: self._token_at_end(t[1:]) for t, i in self.ids.items()}
-        self.length = {i: len(t) for t, i in self.ids.items()}
+        # by token id: the next shorter token that ends it, and its length
+        self.shorter, self.length = ([0] * (max(self.text, default=0) + 1) for _ in range(2))
+        for token, i in self.ids.items():
+            self.shorter[i], self.length[i] = self._token_at_end(token[1:]), len(token)
         self.special_split = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") \
             if self.special else None
 
@@ -140,11 +143,12 @@ class Vocabulary:
 
 
 class Codec:
-    """Encodes and decodes whole texts, keeping the encodings of chunks seen before."""
+    """Encodes and decodes whole texts, keeping the encodings of chunks and words seen before."""
 
     def __init__(self, source: str):
         self.vocabulary = Vocabulary(source)
         self.chunks: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
@@ -152,13 +156,16 @@ class Codec:
         plain = [special.split(t) if special and special.search(t) else [t] for t in texts]
         cut = [[CHUNK.findall(part) for part in parts[::2]] for parts in plain]
         if len(self.chunks) > KEPT_CHUNKS:
-            self.chunks.clear()
+            self.chunks, self.words = {}, {}
         new = set(chain.from_iterable(chain.from_iterable(cut))).difference(self.chunks)
-        words = {chunk: [w.encode() for w in WORD.findall(chunk)] for chunk in new}
-        encoded = self.vocabulary.encode_words(chain.from_iterable(words.values()))
-        packed = {word: np.array(ids, "<u4").tobytes() for word, ids in encoded.items()}
-        for chunk, parts in words.items():
-            self.chunks[chunk] = b"".join([packed[w] for w in parts])
+        parts_of = {chunk: WORD.findall(chunk) for chunk in new}
+        fresh = {w: w.encode() for w in set(chain.from_iterable(parts_of.values())).difference(self.words)}
+        encoded = self.vocabulary.encode_words(fresh.values())
+        for word, name in fresh.items():
+            self.words[word] = array("I", encoded[name]).tobytes()
+        known = self.words
+        for chunk, parts in parts_of.items():
+            self.chunks[chunk] = known[parts[0]] if len(parts) == 1 else b"".join([known[w] for w in parts])
         get = self.chunks.__getitem__
         out = []
         for parts, chunks in zip(plain, cut, strict=True):
