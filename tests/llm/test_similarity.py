@@ -113,3 +113,21 @@ def test_toxicity_is_learnt_from_labels(spark):
     assert toxicity.drop_toxic(docs, model).columns == docs.columns
     nothing = toxicity.fit(docs, known.limit(0))
     assert toxicity.score(docs, nothing).count() == 402
+
+
+def test_rare_toxic_words_are_learnt_beside_common_ones():
+    common, rare = ["grubling", "snotface"], ["vostepik", "mulkrana", "zirpotel"]  # made-up insults for the test
+
+    def text(insults):
+        words = prose(150)
+        for place in DRAW.sample(range(150), 6 if insults else 0):
+            words[place] = DRAW.choice(insults)
+        return " ".join(words)
+
+    copied = text([]) + " onlyhere"
+    toxic = [text(common) for _ in range(240)] + [text(rare) for _ in range(30)] + [copied] * 30
+    model = toxicity.fit_texts(toxic, [text([]) for _ in range(600)])
+    assert b"onlyhere" not in model.toxic
+    score = model.scorer()
+    assert (score([text(rare) for _ in range(50)]) >= 0.5).sum() >= 45
+    assert (score([text([]) for _ in range(50)]) >= 0.5).sum() <= 2

@@ -1,11 +1,12 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are trained: one on ordinary text, one on the words
-that set toxic text apart.  Every text is cut into short windows and each window
-is compressed twice, with the ordinary dictionary alone and with the toxic one
-in front of it.  Where toxic words occur, the second result is shorter.  How
-much shorter counts is calibrated on ordinary windows, and a logistic curve
-turns the share of such windows into a score from 0 to 1.
+Two zstandard dictionaries are made: one is trained on ordinary text, one holds
+the words and word beginnings that set toxic text apart.  Every text is cut into
+short windows of whole words and each window is compressed twice, with the
+ordinary dictionary alone and with the toxic one behind it.  Where toxic words
+occur, the second result is shorter.  How much shorter counts is calibrated on
+ordinary windows, and a logistic curve turns the share of such windows into a
+score from 0 to 1.
 """
 
 from __future__ import annotations
@@ -36,32 +37,47 @@ class ToxicityModel:
     threshold: int
     weights: tuple[float, float, float]
     window: int = 128
-    level: int = 6
 
     def scorer(self):
         """A function from a list of texts to their scores; make one for each task."""
         if not self.toxic:
             base = 1 / (1 + math.exp(-self.weights[0]))
             return lambda texts: np.full(len(texts), base)
-        gain = _gain(self.ordinary, self.toxic, self.window, self.level)
+        gain = _gain(self.ordinary, self.toxic, self.window)
         return lambda texts: _curve(_features([gain(t) for t in texts], self.threshold),
                                     np.array(self.weights))
 
 
-def _gain(ordinary: bytes, toxic: bytes, window: int, level: int):
+def _windows(text: str, size: int) -> list[bytes]:
+    """The text's lower-case words, each between two spaces, in pieces of at most ``size`` bytes.
+
+    Only a word that is longer than a piece is cut.
+    """
+    data = f" {' '.join(WORDS.findall(text.lower()))} ".encode("utf-8", "replace")
+    parts, start = [], 0
+    while start < len(data) - 1:
+        end = data.rfind(b" ", start + 1, start + size)
+        parts.append(data[start:end + 1] if end > 0 else data[start:start + size])
+        start = end if end > 0 else start + size
+    return parts or [b""]
+
+
+def _gain(ordinary: bytes, toxic: bytes, window: int):
     """Function from a text to the bytes that the toxic dictionary saves in each window."""
+    # a target length above 0 leaves literals as they are, so that only matches change the size
+    how = zstandard.ZstdCompressionParameters.from_level(
+        1, strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=6, hash_log=20,
+        write_content_size=False, write_dict_id=False)
+
     def packer(content: bytes) -> zstandard.ZstdCompressor:
         held = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        held.precompute_compress(level=level)
-        return zstandard.ZstdCompressor(level=level, dict_data=held, write_content_size=False,
-                                        write_dict_id=False)
+        held.precompute_compress(compression_params=how)
+        return zstandard.ZstdCompressor(compression_params=how, dict_data=held)
 
-    plain, both = packer(ordinary).compress, packer(toxic + ordinary).compress
+    plain, both = packer(ordinary).compress, packer(ordinary + toxic).compress
 
     def gain(text: str) -> np.ndarray:
-        data = text.lower().encode("utf-8", "replace")
-        parts = [data[i:i + window] for i in range(0, len(data), window)] or [b""]
-        return np.array([len(plain(p)) - len(both(p)) for p in parts])
+        return np.array([len(plain(p)) - len(both(p)) for p in _windows(text, window)])
 
     return gain
 
@@ -90,22 +106,32 @@ def _fit_curve(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray:
     return w
 
 
-def _telling_words(toxic: list[str], ordinary: list[str], least: int = 3) -> set[str]:
-    """Words over-represented in toxic texts: at least half as significant as the strongest.
+def _beginnings(text: str) -> set[str]:
+    """The text's words of three letters or more, and their beginnings of 4 to 16 letters."""
+    words = {w for w in WORDS.findall(text.lower()) if len(w) > 2}
+    return words | {w[:n] for w in words for n in range(4, min(len(w), 17))}
+
+
+def _telling_words(toxic: list[str], ordinary: list[str], least: int = 3, cut: float = 5.0) -> list[str]:
+    """Words and word beginnings that are significantly over-represented in toxic texts.
 
-    Significance is the two-sample z value of the shares of texts with the
-    word.  The relative cut keeps out words of a single text with many copies.
+    Significance is the two-sample z value of the shares of distinct texts with
+    the word, so copies of one text add nothing.  Of a word and its beginnings
+    only the most significant one is returned.
     """
-    a, b = (Counter(w for t in texts for w in set(WORDS.findall(t.lower())))
-            for texts in (toxic, ordinary))
+    toxic, ordinary = list(set(toxic)), list(set(ordinary))
     n, m = len(toxic), len(ordinary)
+    a = {w: c for w, c in Counter(w for t in toxic for w in _beginnings(t)).items() if c >= least}
+    b = Counter(w for t in ordinary for w in _beginnings(t) if w in a)
     z = {}
     for word, count in a.items():
-        if count >= least and len(word) > 2:
-            p = (count + b[word]) / (n + m)
-            z[word] = (count / n - b[word] / m) / math.sqrt(p * (1 - p) * (1 / n + 1 / m) + 1e-9)
-    best = max(z.values(), default=0.0)
-    return {w for w, v in z.items() if v >= max(best / 2, 3.0)}
+        p = (count + b[word]) / (n + m)
+        z[word] = (count / n - b[word] / m) / math.sqrt(p * (1 - p) * (1 / n + 1 / m) + 1e-9)
+    telling: list[str] = []
+    for word in sorted((w for w, v in z.items() if v >= cut), key=lambda w: (-z[w], -len(w), w)):
+        if not any(word.startswith(w) or w.startswith(word) for w in telling):
+            telling.append(word)
+    return telling
 
 
 def _dictionary(size: int, samples: list[bytes]) -> bytes:
@@ -125,15 +151,14 @@ def fit_texts(toxic: list[str], ordinary: list[str], log_odds: float | None = No
     """
     sampled = math.log((len(toxic) + 0.5) / (len(ordinary) + 0.5))
     log_odds = sampled if log_odds is None else log_odds
-    words = _telling_words(toxic, ordinary) if toxic and ordinary else set()
+    words = _telling_words(toxic, ordinary) if toxic and ordinary else []
     if not words:
         return ToxicityModel(b"", b"", 1, (log_odds, 0.0, 0.0))
-    plain = [data[i:i + 256] for t in ordinary for data in [t.lower().encode("utf-8", "replace")]
-             for i in range(0, len(data), 256)]
-    held = [f" {' '.join(found)} ".encode() for t in toxic
-            if (found := [w for w in WORDS.findall(t.lower()) if w in words])]
-    base, special = _dictionary(1 << 16, plain), _dictionary(1 << 10, held)
-    gain = _gain(base, special, ToxicityModel.window, ToxicityModel.level)
+    base = _dictionary(1 << 16, [w for t in ordinary for w in _windows(t, 256)])
+    # zstandard surely finds every third place of a dictionary, so the words stand there at three offsets
+    special = f" {' '.join(words)} ".encode()
+    special = (special + b" " * ((1 - len(special)) % 3)) * 3
+    gain = _gain(base, special, ToxicityModel.window)
     quiet, loud = [gain(t) for t in ordinary], [gain(t) for t in toxic]
     # the smallest saving that at most one ordinary window in a thousand shows
     threshold = max(2, int(np.quantile(np.concatenate(quiet), 0.999)) + 1)
