@@ -47,6 +47,13 @@ def test_links_match_brute_force(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(group))
 
 
+def test_texts_of_signs_stay_once(spark):
+    texts = ["\u2764\ufe0f", "\u0301\u0302", "\u24b6", "\u00bd", "\u2460 \u2461", "!!", "", None, "\u00e9\u00e8", "some words"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = jaccard_join.keep_one_of_each(docs).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in kept) == list(enumerate(texts))
+
+
 def test_distance_matches_the_full_table():
     for _ in range(100):
         item, text = ("".join(DRAW.choice("ab c") for _ in range(n)) for n in (DRAW.randint(1, 12), DRAW.randint(0, 30)))

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from tributary.llm.components import connected_components
-from tributary.llm.texts import col, grouped, map_texts, saved
+from tributary.llm.texts import col, filter_texts, grouped, map_texts, saved
 
 WORDS = re.compile(r"\w+")
 DRAWS = 64
@@ -286,7 +286,9 @@ def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", *
     kept = saved(found.groupBy("root").agg(F.min(F.struct("first.none", "first.id", "same", "first.n"))
                                                   .alias("kept")).select("kept.*")) \
         .select(F.col("id").alias("_id"), F.col("same").alias("_same"), F.col("n").alias("_n"))
-    wordless = docs.where(F.coalesce(~col(text).rlike(r"(?U)\w"), F.lit(True)))
+    # what a word is, is decided as for the sets; a text with one of these characters surely has one
+    wordless = filter_texts(docs.where(F.coalesce(~col(text).rlike("[A-Za-z0-9]"), F.lit(True))), text,
+                            lambda texts: [not WORDS.search(t.lower()) for t in texts])
     marked = docs.withColumn("_digest", F.unhex(F.md5(col(text))))
 
     def chosen(which: DataFrame) -> DataFrame:
