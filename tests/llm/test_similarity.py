@@ -138,3 +138,11 @@ def test_rare_toxic_words_are_learnt_beside_common_ones():
     score = model.scorer()
     assert (score([text(rare) for _ in range(50)]) >= 0.5).sum() >= 45
     assert (score([text([]) for _ in range(50)]) >= 0.5).sum() <= 2
+
+
+def test_toxic_words_late_in_a_text_are_learnt(spark):
+    # a made-up insult for the test, far behind ordinary words
+    late = [(i, " ".join(prose(4000) + ["grubling"] * (i % 2) * 40 + prose(5))) for i in range(60)]
+    docs = spark.createDataFrame(late, "doc_id long, text string")
+    model = toxicity.fit(docs, spark.createDataFrame([(i, i % 2) for i, _ in late], "doc_id long, toxic int"))
+    assert b"grubling" in model.toxic

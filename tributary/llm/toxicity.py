@@ -167,13 +167,12 @@ def fit_texts(toxic: list[str], ordinary: list[str], log_odds: float | None = No
     return ToxicityModel(base, special, threshold, (w[0] + log_odds - sampled, w[1], w[2]))
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 2000, max_chars: int = 20_000,
+def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 2000,
         key: str = "doc_id", text: str = "text", label: str = "toxic") -> ToxicityModel:
     """Train on a bounded sample: up to ``max_rows`` labelled texts of each class.
 
-    The sample is the rows of ``labels`` with the smallest hashed keys; each
-    text gives at most ``max_chars`` characters to the training.  Rows with a
-    null key, label or text are not used.
+    The sample is the rows of ``labels`` with the smallest hashed keys;
+    their texts are used whole.  Rows with a null key, label or text are not used.
     """
     known = labels.where(F.col(key).isNotNull() & F.col(label).isin(0, 1)) \
         .groupBy(key).agg(F.max(label).alias("_label"))
@@ -181,7 +180,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 2000, max_chars: int
     sides: dict[int, list[str]] = {}
     for side in (1, 0):
         picked = known.where(F.col("_label") == side).orderBy(F.xxhash64(key), key).limit(max_rows)
-        rows = docs.select(key, F.substring(text, 1, max_chars).alias("_text")) \
+        rows = docs.select(key, F.col(text).alias("_text")) \
             .join(F.broadcast(picked), key).where(F.col("_text").isNotNull()) \
             .dropDuplicates([key]).collect()
         sides[side] = [r["_text"] for r in sorted(rows, key=lambda r: r[key])]
