@@ -80,6 +80,18 @@ def test_leaks_with_few_edits_are_found_and_clean_texts_stay(spark):
     assert decontaminate.find_items(docs, bench.limit(0)).count() == 0
 
 
+def test_short_items_and_items_without_a_key_are_found(spark):
+    unnamed = " ".join(prose(20))
+    texts = ["Say: what is  TWO plus two?", "what is two plus twofold", "somewhat is two plus two", f"so {unnamed} it is",
+             "what is two plus two"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame([(1, "What is two plus two?"), (None, unnamed), (2, "?!")], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): texts[r["doc_id"]][r["start_char"]:r["end_char"]]
+             for r in decontaminate.find_items(docs, bench).collect()}
+    assert found == {(0, 1): "what is  TWO plus two", (4, 1): texts[4]}
+    assert {r["doc_id"] for r in decontaminate.drop_leaked(docs, bench).collect()} == {1, 2}
+
+
 def test_nearest_vectors_reach_their_recall(spark):
     random_ = np.random.default_rng(1)
     vectors = random_.normal(size=(3000, 16)).astype("float32")

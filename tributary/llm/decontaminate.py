@@ -3,8 +3,9 @@
 An item that occurs in a text with at most k edits, cut into k + 1 pieces, has
 at least one piece without any edit.  So all pieces of all items are sought at
 once with an Aho-Corasick automaton, and around each hit the whole item is
-verified with Myers' bit-parallel edit distance.  Texts and items are compared
-as lower-case words joined by single spaces.
+verified with Myers' bit-parallel edit distance.  Short items must occur without
+edits, as whole words.  Texts and items are compared as lower-case words joined
+by single spaces.
 """
 
 from __future__ import annotations
@@ -32,8 +33,8 @@ def plain_words(text: str) -> str:
 class Pattern:
     """One item prepared for Myers' search: the bit mask of every character."""
 
-    def __init__(self, words: str, edits: int):
-        self.words, self.edits = words, edits
+    def __init__(self, words: str, edits: int, whole: bool = False):
+        self.words, self.edits, self.whole = words, edits, whole
         self.masks: dict[str, int] = {}
         for i, c in enumerate(words):
             self.masks[c] = self.masks.get(c, 0) | 1 << i
@@ -64,15 +65,19 @@ class Pattern:
 
 
 class Matcher:
-    """Finds every item of a block in a text, within the item's edit budget."""
+    """Finds every item of a block in a text, within the item's edit budget.
 
-    def __init__(self, items: list[tuple[int, str]], error_rate: float):
+    Items of fewer than ``min_chars`` characters have none and match whole words only.
+    """
+
+    def __init__(self, items: list[tuple[int, str]], error_rate: float, min_chars: int):
         self.patterns: list[tuple[int, Pattern]] = []
         places: dict[str, list[tuple[int, int]]] = {}
         for item, words in items:
-            edits = int(len(words) * error_rate)
+            whole = len(words) < min_chars
+            edits = 0 if whole else int(len(words) * error_rate)
             at = len(self.patterns)
-            self.patterns.append((item, Pattern(words, edits)))
+            self.patterns.append((item, Pattern(words, edits, whole)))
             cuts = [len(words) * i // (edits + 1) for i in range(edits + 2)]
             for start, end in zip(cuts, cuts[1:], strict=False):
                 places.setdefault(words[start:end], []).append((at, start))
@@ -93,6 +98,10 @@ class Matcher:
                 step = start // (pattern.edits + 1)
                 if (at, step) in tried or found.get(at, (1,))[0] == 0:
                     continue
+                if pattern.whole:
+                    if (start == 0 or words[start - 1] == " ") and words[last + 1:last + 2] in ("", " "):
+                        found[at] = (0, start, last + 1)
+                    continue
                 tried.add((at, step))
                 low = max(0, step * (pattern.edits + 1) - pattern.edits)
                 high = (step + 1) * (pattern.edits + 1) + len(pattern.words) + pattern.edits
@@ -103,15 +112,14 @@ class Matcher:
             yield self.patterns[at][0], distance, start, end
 
 
-def _blocks(items: DataFrame, item: str, text: str, min_chars: int,
-            block_items: int) -> Iterator[list[tuple[int, str]]]:
-    """All items, in blocks of bounded size, each with its words."""
-    many = items.where(F.col(item).isNotNull() & F.col(text).isNotNull())
+def _blocks(items: DataFrame, item: str, text: str, block_items: int) -> Iterator[list[tuple[int, str]]]:
+    """All items that have words, in blocks of bounded size, each with its words."""
+    many = items.where(F.col(text).isNotNull())
     count = many.count()
     blocks = -(-count // block_items)
     for block in range(blocks):
-        rows = many.where(F.pmod(F.xxhash64(item), F.lit(blocks)) == block).select(item, text)
-        yield [(r[0], words) for r in rows.collect() if len(words := plain_words(r[1])) >= min_chars]
+        rows = many.where(F.pmod(F.xxhash64(item, text), F.lit(blocks)) == block).select(item, text)
+        yield [(r[0], words) for r in rows.collect() if (words := plain_words(r[1]))]
 
 
 def find_items(docs: DataFrame, items: DataFrame, error_rate: float = 0.05, min_chars: int = 40,
@@ -121,10 +129,11 @@ def find_items(docs: DataFrame, items: DataFrame, error_rate: float = 0.05, min_
 
     Columns: the document's and the item's key, ``distance`` in edits,
     ``start_char`` and ``end_char`` in the original text.  Items of fewer than
-    ``min_chars`` characters of words are too short to tell a leak from chance
-    and match nothing, as do null and empty texts.  Repeated document rows give
-    repeated results.  Items are sent to the tasks in blocks of about
-    ``block_items``, each block scanning all texts.
+    ``min_chars`` characters of words are found only without edits, as whole
+    words.  Null and empty texts match nothing, and items with a null key are
+    left out, as no result could name them.  Repeated document rows give repeated
+    results.  Items are sent to the tasks in blocks of about ``block_items``,
+    each block scanning all texts.
     """
     fields = StructType([StructField("doc_key", docs.schema[doc].dataType),
                          StructField("item_key", items.schema[item].dataType),
@@ -137,7 +146,7 @@ def find_items(docs: DataFrame, items: DataFrame, error_rate: float = 0.05, min_
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if not held:
-                held.append(Matcher(block, error_rate))
+                held.append(Matcher(block, error_rate, min_chars))
             for batch in batches:
                 for part in slices(batch, 1):
                     rows = []
@@ -160,7 +169,7 @@ def find_items(docs: DataFrame, items: DataFrame, error_rate: float = 0.05, min_
         items.schema[item].dataType.typeName(), pa.int64())
     source = docs.select(col(doc), col(text))
     parts = [source.mapInArrow(scan(block), fields)
-             for block in _blocks(items, item, text, min_chars, block_items) if block]
+             for block in _blocks(items.where(F.col(item).isNotNull()), item, text, block_items) if block]
     if not parts:
         return docs.sparkSession.createDataFrame([], fields).toDF(doc, item, *fields.names[2:])
     return reduce(DataFrame.unionAll, parts).toDF(doc, item, *fields.names[2:])
@@ -180,17 +189,20 @@ def _original_spans(text: str, spans: list[tuple[int, int]]) -> list[tuple[int,
 
 def drop_leaked(docs: DataFrame, items: DataFrame, error_rate: float = 0.05, min_chars: int = 40,
                 block_items: int = 20_000, text: str = "text", item: str = "item_id") -> DataFrame:
-    """The rows of ``docs`` whose text holds no benchmark item, columns unchanged."""
+    """The rows of ``docs`` whose text holds no benchmark item, columns unchanged.
+
+    Items are found as by ``find_items``, those with a null key included.
+    """
     def clean(block: list[tuple[int, str]]):
         held: list[Matcher] = []
 
         def keeps(texts: list[str]) -> list[bool]:
             if not held:
-                held.append(Matcher(block, error_rate))
+                held.append(Matcher(block, error_rate, min_chars))
             return [next(held[0].find(plain_words(t)), None) is None for t in texts]
         return keeps
 
-    for block in _blocks(items, item, text, min_chars, block_items):
+    for block in _blocks(items, item, text, block_items):
         if block:
             docs = filter_texts(docs, text, clean(block))
     return docs
