@@ -15,7 +15,7 @@ null).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, functions as F, types as T
 
 
 def _col(c) -> Column:
@@ -33,23 +33,52 @@ def _path(name: str) -> str:
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def json_text(text) -> Column:
-    """The text when it is exactly one JSON value; else null.
+def typed_json(text, schema: T.StructType, fits: str | None = None) -> Column:
+    """The text as ``schema`` when it is exactly one JSON value; else null.
 
-    Parsers stop after the first value and ignore what follows, so the text
-    must also parse as the only element of an array and of an object.  An
-    object that repeats a field name is not accepted.
+    A parser stops after the first value and ignores what follows.  So the text
+    is parsed as the first of two array elements, the second being its own hash:
+    anything after the value either breaks the array or moves the hash.
+
+    With ``fits``, the result also has a boolean field of that name: false when a
+    field that is present cannot take its declared type.
+
+    The result is a generator, to be selected as a column of its own.  Spark
+    copies a plain expression into every filter and column that uses it; what a
+    generator returns is computed once for each row.
     """
     t = _col(text)
-    inside = (F.try_parse_json(F.concat(F.lit("["), t, F.lit("]"))).isNotNull()
-              & F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit("}"))).isNotNull())
-    return F.when(inside, t)
+    mark = F.xxhash64(t).cast("string")
+    pair = T.ArrayType(T.StructType(schema.fields + [T.StructField("#", T.StringType())]))
+    array = F.concat(F.lit("["), t, F.lit(',{"#":"'), mark, F.lit('"}]'))
+
+    def first(values, *more):
+        whole = (F.size(values) == 2) & (F.element_at(values, 2).getField("#") == mark)
+        doc = F.element_at(values, 1)
+        return F.when(whole & doc.isNotNull(), F.struct(*[doc.getField(f.name).alias(f.name)
+                                                          for f in schema.fields], *more))
+
+    if fits is None:
+        return F.explode(F.transform(F.array(F.from_json(array, pair, STRICT)), lambda v: first(v)))
+    # only an object can report the values that did not fit
+    outer = T.StructType([T.StructField("v", pair), T.StructField("bad", T.StringType())])
+    parsed = F.from_json(F.concat(F.lit('{"v":'), array, F.lit("}")), outer,
+                         STRICT | {"columnNameOfCorruptRecord": "bad"})
+    return F.explode(F.transform(F.array(parsed), lambda o: first(
+        o.getField("v"), o.getField("bad").isNull().alias(fits))))
 
 
 def parse_object(text) -> Column:
-    """The text parsed as a variant when, trimmed, it is one JSON object; else null."""
+    """The text parsed as a variant when, trimmed, it is one JSON object; else null.
+
+    An object that repeats a field name is not accepted.  A generator, like
+    :func:`typed_json`, and strict in the same way.
+    """
     t = _col(text)
-    return F.when(t.rlike(r"^\s*\{"), F.try_parse_json(json_text(t)))
+    mark = F.xxhash64(t)
+    pair = F.try_parse_json(F.concat(F.lit("["), t, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.explode(F.transform(F.array(pair), lambda v: F.when(
+        t.rlike(r"^\s*\{") & (F.try_variant_get(v, "$[1]", "bigint") == mark), F.variant_get(v, "$[0]", "variant"))))
 
 
 def field_type(obj, name: str) -> Column:

@@ -21,9 +21,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
-from tributary.functions.jsontypes import json_text
+from tributary.functions.jsontypes import typed_json
 from tributary.schemas import (CONNECT_TYPE_TO_SQL, CUSTOMER_COLUMNS,
-                               CUSTOMER_ROW_SCHEMA, REPLICA_META_COLUMNS, REPLICA_META_TYPES,
+                               CUSTOMER_ROW_SCHEMA, RECORD_ID, REPLICA_META_COLUMNS, REPLICA_META_TYPES,
                                envelope_payload_schema)
 
 OPS = ["r", "c", "u", "d"]
@@ -32,8 +32,8 @@ UPSERT_OPS = ["r", "c", "u"]
 
 def decode_changes(records: DataFrame, row_schema: T.StructType) -> DataFrame:
     """Record columns plus ``p``, the parsed payload (null for tombstones and bad JSON)."""
-    env = F.from_json(json_text(F.col("value").cast("string")), envelope_payload_schema(row_schema))
-    return records.withColumn("p", env.getField("payload"))
+    env = typed_json(F.col("value").cast("string"), envelope_payload_schema(row_schema))
+    return records.select("*", env.alias("_env")).select(*records.columns, F.col("_env.payload").alias("p"))
 
 
 def valid_changes(changes: DataFrame) -> DataFrame:
@@ -198,13 +198,12 @@ ROW_SCHEMA_FIELDS = T.StructType([T.StructField("schema", T.StructType([
             T.StructField("type", T.StringType())])))])))]))])
 
 
-def embedded_row_fields(value: Column) -> Column:
-    """Fields (name, type) of the row member (after, else before) of the embedded value schema."""
-    s = F.from_json(value.cast("string"), ROW_SCHEMA_FIELDS)
-    members = s.getField("schema").getField("fields")
-    after = F.filter(members, lambda m: m.getField("field") == "after")
-    before = F.filter(members, lambda m: m.getField("field") == "before")
-    return F.coalesce(F.element_at(after, 1), F.element_at(before, 1)).getField("fields")
+def row_member_fields(members) -> Column:
+    """Fields (name, type) of the row member (after, else before) of an embedded value schema."""
+    m = F.col(members) if isinstance(members, str) else members
+    after = F.filter(m, lambda f: f.getField("field") == "after")
+    before = F.filter(m, lambda f: f.getField("field") == "before")
+    return F.coalesce(F.get(after, 0), F.get(before, 0)).getField("fields")
 
 
 def replica_columns(records: DataFrame, prefix: str) -> DataFrame:
@@ -217,8 +216,8 @@ def replica_columns(records: DataFrame, prefix: str) -> DataFrame:
     rather than removed with a shuffle of whole messages.
     """
     recs = records.filter(F.col("value").isNotNull())
-    fields = recs.select("topic", "partition", "offset",
-                         F.explode(embedded_row_fields(F.col("value"))).alias("f"))
+    parsed = recs.select(*RECORD_ID, typed_json(F.col("value").cast("string"), ROW_SCHEMA_FIELDS).alias("_s"))
+    fields = parsed.select(*RECORD_ID, F.explode(row_member_fields("_s.schema.fields")).alias("f"))
     mapping = F.create_map(*[x for k, v in CONNECT_TYPE_TO_SQL.items() for x in (F.lit(k), F.lit(v))])
     cols = (fields.groupBy("topic", F.col("f.field").alias("column"))
             .agg(F.max_by(F.col("f.type"), F.struct("offset", "partition")).alias("t"))
@@ -233,6 +232,6 @@ def replica_columns(records: DataFrame, prefix: str) -> DataFrame:
 
 
 __all__ = ["apply_changes", "decode_changes", "diff_states",
-           "embedded_row_fields", "encode_envelopes", "filter_ops", "history_rows",
-           "merge_replica", "replica_columns", "snapshot_changes", "topic_table_name", "unwrap",
+           "encode_envelopes", "filter_ops", "history_rows",
+           "merge_replica", "replica_columns", "row_member_fields", "snapshot_changes", "topic_table_name", "unwrap",
            "valid_changes"]

@@ -29,8 +29,7 @@ def parse_customer_lines(lines: DataFrame) -> DataFrame:
     other customer fields are strings, null or absent (names match exactly).
     Extra fields are ignored; text is taken exactly as parsed.
     """
-    obj = J.parse_object(F.col("line"))
-    df = distinct_lines(lines).withColumn("_obj", obj)
+    df = distinct_lines(lines).select("*", J.parse_object("line").alias("_obj"))
     valid = F.col("_obj").isNotNull() & (J.field_type("_obj", "cust_id") == "BIGINT")
     valid = valid & _all([J.string_or_null("_obj", c) for c in CUSTOMER_ATTRIBUTES])
     cols = [J.string_field("_obj", c).alias(c) for c in CUSTOMER_ATTRIBUTES]
@@ -49,8 +48,7 @@ def parse_purchase_lines(lines: DataFrame) -> DataFrame:
     amount is kept as sent.  ``amount_kind`` records how the amount came:
     number, text or null (a JSON null), and null when the field is absent.
     """
-    obj = J.parse_object(F.col("line"))
-    df = distinct_lines(lines).withColumn("_obj", obj)
+    df = distinct_lines(lines).select("*", J.parse_object("line").alias("_obj"))
     cid_t = J.field_type("_obj", "cust_id")
     amt_t = J.field_type("_obj", "amount")
     valid = (F.col("_obj").isNotNull()
@@ -78,8 +76,7 @@ def customer_line_reasons(lines: DataFrame) -> DataFrame:
     with a count per (file, key) joined back, an aggregation that combines
     partially before the shuffle even when one key is hot.
     """
-    obj = J.parse_object(F.col("line"))
-    df = distinct_lines(lines).select("file_name", "line_no", "line", obj.alias("_obj"))
+    df = distinct_lines(lines).select("file_name", "line_no", "line", J.parse_object("line").alias("_obj"))
     df = df.withColumn("cust_id", J.int64_field("_obj", "cust_id"))
     counts = (df.filter(F.col("cust_id").isNotNull()).groupBy("file_name", "cust_id")
               .agg(F.count(F.lit(1)).alias("_n")))

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
-from tributary.functions.jsontypes import STRICT, json_text
+from tributary.functions.jsontypes import typed_json
 
 
 def project(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -43,22 +43,19 @@ def latest_per_key(df: DataFrame, key: list[str], order: list[str]) -> DataFrame
 def decode_json(records: DataFrame, schema: T.StructType, column: str = "value",
                 keep: list[str] | None = None) -> DataFrame:
     """Bytes or text to typed columns: exact field names; values that cannot take a type are null."""
-    parsed = F.from_json(json_text(F.col(column).cast("string")), schema, STRICT)
-    return records.select(*(keep or []), *[parsed.getField(f.name).alias(f.name) for f in schema.fields])
+    parsed = records.select(*(keep or []), typed_json(F.col(column).cast("string"), schema).alias("_j"))
+    return parsed.select(*(keep or []), *[F.col("_j").getField(f.name).alias(f.name) for f in schema.fields])
 
 
 def split_corrupt(records: DataFrame, schema: T.StructType, column: str = "value",
                   keep: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """(good, bad): typed rows, and the raw text of values that are not objects or hold a field
     that cannot take its declared type.  One parse feeds both sides."""
-    marker = "_corrupt_record"
-    full = T.StructType(schema.fields + [T.StructField(marker, T.StringType())])
-    parsed = F.from_json(json_text(F.col(column).cast("string")), full,
-                         {"columnNameOfCorruptRecord": marker, "mode": "PERMISSIVE"} | STRICT)
-    df = records.select(*(keep or []), F.col(column).cast("string").alias("_text"), parsed.alias("_j"))
-    ok = F.col("_j").isNotNull() & F.col(f"_j.{marker}").isNull()
-    good = df.filter(ok).select(*(keep or []), *[F.col(f"_j.{f.name}").alias(f.name) for f in schema.fields])
-    bad = df.filter(~ok | F.col("_j").isNull()).select(*(keep or []), F.col("_text").alias("bad_text"))
+    text = F.col(column).cast("string")
+    df = records.select(*(keep or []), text.alias("_text"), typed_json(text, schema, fits="_fits").alias("_j"))
+    ok = F.coalesce(F.col("_j._fits"), F.lit(False))
+    good = df.filter(ok).select(*(keep or []), *[F.col("_j").getField(f.name).alias(f.name) for f in schema.fields])
+    bad = df.filter(~ok).select(*(keep or []), F.col("_text").alias("bad_text"))
     return good, bad
 
 

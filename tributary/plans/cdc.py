@@ -11,11 +11,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
-from tributary.functions.jsontypes import json_text
+from tributary.functions.jsontypes import typed_json
 from tributary.operators import cdc as C
 from tributary.operators.ordered import with_neighbors, with_prior_max
 from tributary.schemas import (CUSTOMER_ATTRIBUTES, CUSTOMER_COLUMNS, CUSTOMER_ROW_SCHEMA,
-                               LOYALTY_CARD_ROW_SCHEMA, PREFERRED_CHANNEL, REPLICA_PREFIX, SOURCE_SCHEMA)
+                               LOYALTY_CARD_ROW_SCHEMA, PREFERRED_CHANNEL, RECORD_ID, REPLICA_PREFIX, SOURCE_SCHEMA)
 from tributary.session import checkpointed, use_utc
 from tributary.sources.tables import read_table
 from tributary.sources.topics import distinct_records
@@ -63,11 +63,12 @@ SOURCE_ONLY = T.StructType([T.StructField("payload", T.StructType([
 
 def _source_columns(records: DataFrame) -> DataFrame:
     """Record id, key, timestamp, tombstone flag and the parsed ``s`` (payload.source), ``op``, ``ts_ms``."""
-    env = F.from_json(json_text(F.col("value").cast("string")), SOURCE_ONLY).getField("payload")
+    kept = ["topic", "partition", "offset", "key", "timestamp", "_tomb"]
     return records.select(
         "topic", "partition", "offset", "key", F.col("timestamp").cast("timestamp").alias("timestamp"),
-        F.col("value").isNull().alias("_tomb"), env.getField("source").alias("s"),
-        env.getField("op").alias("op"), env.getField("ts_ms").alias("ts_ms"))
+        F.col("value").isNull().alias("_tomb"),
+        typed_json(F.col("value").cast("string"), SOURCE_ONLY).alias("_env"),
+    ).select(*kept, F.col("_env.payload.source").alias("s"), "_env.payload.op", "_env.payload.ts_ms")
 
 
 def _sources(records: DataFrame) -> DataFrame:
@@ -319,14 +320,9 @@ SCHEMA_AND_SOURCE = T.StructType([
 def schema_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per change topic, each distinct row schema with its record count, time range and added fields."""
     recs = _records(spark, data_dir, dedupe=False).filter(F.col("value").isNotNull())
-    env = F.from_json(json_text(F.col("value").cast("string")), SCHEMA_AND_SOURCE)
-    members = env.getField("schema").getField("fields")
-    row = F.coalesce(F.element_at(F.filter(members, lambda m: m.getField("field") == "after"), 1),
-                     F.element_at(F.filter(members, lambda m: m.getField("field") == "before"), 1))
-    fields = F.array_sort(F.transform(row.getField("fields"), lambda f: f.getField("field")))
-    df = distinct_records(recs.select(
-        "topic", "partition", "offset", fields.alias("fields"),
-        env.getField("payload").getField("source").getField("ts_ms").alias("ts")))
+    env = recs.select(*RECORD_ID, typed_json(F.col("value").cast("string"), SCHEMA_AND_SOURCE).alias("_env"))
+    fields = F.array_sort(F.transform(C.row_member_fields("_env.schema.fields"), lambda f: f.getField("field")))
+    df = distinct_records(env.select(*RECORD_ID, fields.alias("fields"), F.col("_env.payload.source.ts_ms").alias("ts")))
     df = df.filter(F.col("fields").isNotNull())
     g = df.groupBy("topic", "fields").agg(
         F.count(F.lit(1)).alias("records"), F.timestamp_millis(F.min("ts")).alias("first_ts"),

@@ -79,8 +79,7 @@ def parse_customer_documents(lines: DataFrame) -> DataFrame:
     The key may be a JSON integer or a string of digits within 64 bits;
     attributes take a string's text or the JSON text of any other value.
     """
-    obj = J.parse_object(F.col("line"))
-    df = distinct_lines(lines).withColumn("_obj", obj)
+    df = distinct_lines(lines).select("*", J.parse_object("line").alias("_obj"))
     kt = J.field_type("_obj", "cust_id")
     key_text = J.string_field("_obj", "cust_id")
     key = (F.when(kt == "BIGINT", J.int64_field("_obj", "cust_id"))

@@ -11,7 +11,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from tributary.functions.jsontypes import STRICT, json_text
+from tributary.functions.jsontypes import typed_json
 from tributary.functions import jsontypes as J
 from tributary.functions.ids import stable_row_id, with_ingest_time
 from tributary.functions.timeparse import as_timestamp
@@ -58,15 +58,12 @@ def topic_backfill_range(spark: SparkSession, data_dir: str, topic: str = "pgfee
 def split_txn_records(records: DataFrame) -> DataFrame:
     """Decode transaction records; flag those that are not an object or hold a non-numeric amount.
 
-    One ``from_json`` pass yields both the typed row and a corrupt-record
-    marker: ``from_json`` sets it when a present field cannot take its type
-    (only ``amount`` can fail, every other field is text).
+    One parse yields both the typed row and whether each present field takes
+    its type (only ``amount`` can fail, every other field is text).
     """
-    schema = T.StructType(TXN_STREAM_SCHEMA.fields + [T.StructField("_corrupt", T.StringType())])
-    parsed = F.from_json(json_text(F.col("value").cast("string")), schema,
-                         {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"} | STRICT)
-    df = records.withColumn("_j", parsed)
-    good = F.col("_j").isNotNull() & F.col("_j._corrupt").isNull()
+    df = records.select("partition", "offset", "value",
+                        typed_json(F.col("value").cast("string"), TXN_STREAM_SCHEMA, fits="_fits").alias("_j"))
+    good = F.coalesce(F.col("_j._fits"), F.lit(False))
     return df.select("partition", "offset", good.alias("good"),
                      F.when(~good, F.col("value").cast("string")).alias("bad_text"),
                      *[F.col(f"_j.{f.name}").alias(f.name) for f in TXN_STREAM_SCHEMA.fields])

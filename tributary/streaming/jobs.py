@@ -19,8 +19,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tributary.functions.jsontypes import STRICT, json_text
+from tributary.functions.jsontypes import typed_json
 from tributary.operators import cdc as C
+from tributary.operators.relational import decode_json
 from tributary.plans.topics import split_txn_records
 from tributary.schemas import CUSTOMER_COLUMNS, CUSTOMER_ROW_SCHEMA, CUSTOMER_SCHEMA, RECORD_ID, TXN_STREAM_SCHEMA
 from tributary.functions.timeparse import wall_clock_time
@@ -65,14 +66,12 @@ def _use_rocksdb(spark: SparkSession) -> None:
 
 def decode_customers(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Customer messages as typed columns: exact field names; cust_id only from a 64-bit JSON integer."""
-    j = F.from_json(json_text(F.col("value").cast("string")), CUSTOMER_SCHEMA, STRICT)
-    return records.select(*keep, *[j.getField(c).alias(c) for c in CUSTOMER_COLUMNS])
+    return decode_json(records, CUSTOMER_SCHEMA, keep=list(keep)).select(*keep, *CUSTOMER_COLUMNS)
 
 
 def decode_transactions(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Transaction messages with the stream schema: amount a JSON number, everything else text."""
-    j = F.from_json(json_text(F.col("value").cast("string")), TXN_STREAM_SCHEMA, STRICT)
-    return records.select(*keep, *[j.getField(f.name).alias(f.name) for f in TXN_STREAM_SCHEMA.fields])
+    return decode_json(records, TXN_STREAM_SCHEMA, keep=list(keep))
 
 
 def stream_to_table(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,
@@ -191,11 +190,9 @@ def change_rate_per_minute(spark: SparkSession, source_dir: str, root: str, chec
 
     recs = record_stream(spark, source_dir, table, None, max_files_per_trigger,
                          source_format=source_format, source_options=source_options)
-    env = F.from_json(json_text(F.col("value").cast("string")), SOURCE_ONLY).getField("payload")
-    ch = (recs.select("topic", "key", env.getField("op").alias("op"),
-                      env.getField("source").getField("lsn").alias("lsn"),
-                      env.getField("source").getField("table").alias("source_table"),
-                      env.getField("source").getField("ts_ms").alias("ts_ms"))
+    env = recs.select("topic", "key", typed_json(F.col("value").cast("string"), SOURCE_ONLY).alias("_env"))
+    ch = (env.select("topic", "key", "_env.payload.op", "_env.payload.source.lsn",
+                     F.col("_env.payload.source.table").alias("source_table"), "_env.payload.source.ts_ms")
           .filter(F.col("op").isin(C.OPS)).dropDuplicates(["topic", "key", "lsn"]))
     counts = (ch.groupBy("source_table", F.date_trunc("minute", F.timestamp_millis("ts_ms")).alias("minute"))
               .agg(F.count(F.lit(1)).alias("changes"), F.count_if(F.col("op") == "d").alias("deletes")))

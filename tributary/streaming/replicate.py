@@ -8,150 +8,208 @@ sent, as text, beside the type declared with each batch, and take the newest
 declared type when read: a type may change at any time, and a value that does
 not fit it reads as null but is kept (see :func:`unfit_values`).
 
-A table is stored as per-batch winners (``data/_batch=<id>``): within a
-batch, the newest change per key by (source lsn, offset).  Reading a table
-takes the newest row per key across committed batches.  Newest-wins is
-idempotent and order-free, so the result is the same under any batching,
-replay, duplicate delivery or retried batch; retries also overwrite their
-own folder only.  Deleted keys stay as rows flagged ``__deleted``, so a late
-older update can never bring them back.  :func:`compact_replica` folds the
-batches into one when reads grow long.
+All tables share three folders, so a batch is one write however many tables it
+touches: ``rows`` (partitioned by batch and table), ``columns`` (the columns
+seen, with declared types) and ``sources`` (every source table met, replicated
+or not).  Within a batch only the newest change per key is kept, by (source
+lsn, offset); reading a table takes the newest row per key across committed
+batches.  Newest-wins is idempotent and order-free, so the result is the same
+under any batching, replay, duplicate delivery or retried batch; retries also
+overwrite their own folder only.  Deleted keys stay as rows flagged
+``__deleted``, so a late older update can never bring them back.
+:func:`compact_replica` folds the batches of a table when reads grow long.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from tributary.functions.jsontypes import json_text
-from tributary.operators.cdc import OPS, topic_table_name
+from tributary.functions.jsontypes import typed_json
+from tributary.operators.cdc import OPS, row_member_fields, topic_table_name
 from tributary.schemas import CONNECT_TYPE_TO_SQL, REPLICA_PREFIX
 from tributary.streaming import sinks as K
 from tributary.streaming.jobs import _trigger, record_stream
 
+SOURCE = T.StructType([T.StructField(name, T.StringType()) for name in ("db", "schema", "table")]
+                      + [T.StructField(name, T.LongType()) for name in ("ts_ms", "lsn")])
+IMAGE = T.MapType(T.StringType(), T.StringType())
 ENVELOPE = T.StructType([
     T.StructField("schema", T.StructType([T.StructField("fields", T.ArrayType(T.StructType([
         T.StructField("field", T.StringType()),
         T.StructField("fields", T.ArrayType(T.StructType([
             T.StructField("field", T.StringType()), T.StructField("type", T.StringType())])))])))])),
     T.StructField("payload", T.StructType([
-        T.StructField("before", T.MapType(T.StringType(), T.StringType())),
-        T.StructField("after", T.MapType(T.StringType(), T.StringType())),
-        T.StructField("source", T.StructType([
-            T.StructField("db", T.StringType()), T.StructField("schema", T.StringType()),
-            T.StructField("table", T.StringType()), T.StructField("ts_ms", T.LongType()),
-            T.StructField("lsn", T.LongType())])),
-        T.StructField("op", T.StringType())]))])
+        T.StructField("before", IMAGE), T.StructField("after", IMAGE),
+        T.StructField("source", SOURCE), T.StructField("op", T.StringType())]))])
+#: What tells whether a change is wanted, read before the rest of the envelope.
+ENVELOPE_HEAD = T.StructType([T.StructField("payload", T.StructType([
+    T.StructField("source", SOURCE), T.StructField("op", T.StringType())]))])
 
 KEY_PAYLOAD = "payload map<string,string>"
-INTERNAL = ["_key", "__offset", "__partition"]
-DECLARED = "column string, declared struct<__lsn: bigint, type: string>"
-
-
-def parse_feed(records: DataFrame, prefix: str) -> DataFrame:
-    """Valid changes of a mixed feed, with target table, row map, field types and ordering columns."""
-    env = F.from_json(json_text(F.col("value").cast("string")), ENVELOPE)
-    p = env.getField("payload")
-    members = env.getField("schema").getField("fields")
-    row_fields = F.coalesce(
-        F.element_at(F.filter(members, lambda m: m.getField("field") == "after"), 1),
-        F.element_at(F.filter(members, lambda m: m.getField("field") == "before"), 1)).getField("fields")
-    # without an embedded schema the row's own fields count, of a type still to be found
-    image = F.when(p.getField("op") == "d", p.getField("before")).otherwise(p.getField("after"))
-    row_fields = F.coalesce(row_fields, F.transform(F.map_keys(image), lambda name: F.struct(
-        name.alias("field"), F.lit(None).cast("string").alias("type"))))
+META = ["__op", "__table", "__source_ts_ms", "__db", "__deleted", "__lsn"]
+ORDER = ["__lsn", "__offset", "__partition"]
+
+
+def _listed(column: str, names: Sequence[str] | None):
+    return F.lit(True) if names is None else F.coalesce(F.col(column).isin(list(names)), F.lit(False))
+
+
+def parse_feed(records: DataFrame, prefix: str, schemas: Sequence[str] | None = None,
+               tables: Sequence[str] | None = None) -> DataFrame:
+    """Valid changes of a mixed feed: source and target table, and for included tables the row,
+    its fields and the ordering columns.
+
+    With a list of source ``schemas`` or ``tables``, only the head of each change is
+    parsed first, and the rest only where both names are listed.
+    """
+    value = F.col("value").cast("string")
+    target = topic_table_name(prefix, F.col("topic")).alias("target_table")
+    kept = ["target_table", "key", "offset", "partition"]
+    df = records.select(target, "key", "offset", "partition", value.alias("_value"))
+    listed = schemas is not None or tables is not None
+    if listed:
+        df = (df.select("*", typed_json("_value", ENVELOPE_HEAD).alias("_head"))
+              .filter(F.col("_head.payload.op").isin(OPS))
+              .select(*kept, "_value", F.col("_head.payload.source").alias("_source")))
+        included = _listed("_source.schema", schemas) & _listed("_source.table", tables)
+        df = df.withColumn("included", included).withColumn("_value", F.when(F.col("included"), F.col("_value")))
+        kept += ["_source", "included"]
+    df = df.select(*kept, typed_json("_value", ENVELOPE).alias("_env")).select(
+        *kept, F.col("_env.payload").alias("p"), row_member_fields("_env.schema.fields").alias("_declared"))
+    if not listed:
+        df = df.filter(F.col("p.op").isin(OPS)).withColumn("_source", F.col("p.source")) \
+            .withColumn("included", F.lit(True))
+    image = F.when(F.col("p.op") == "d", F.col("p.before")).otherwise(F.col("p.after"))
     key = F.to_json(F.from_json(F.col("key").cast("string"), KEY_PAYLOAD).getField("payload"))
-    return (records.select(
-        topic_table_name(prefix, F.col("topic")).alias("target_table"), key.alias("_key"),
-        p.getField("op").alias("__op"),
-        image.alias("_row"),
-        row_fields.alias("_fields"), p.getField("source").getField("table").alias("__table"),
-        F.timestamp_millis(p.getField("source").getField("ts_ms")).alias("__source_ts_ms"),
-        p.getField("source").getField("db").alias("__db"),
-        (p.getField("op") == "d").alias("__deleted"), p.getField("source").getField("lsn").alias("__lsn"),
+    return df.select(
+        F.col("_source.schema").alias("source_schema"), F.col("_source.table").alias("source_table"),
+        "included", "target_table", key.alias("_key"), image.alias("_row"), "_declared",
+        F.col("p.op").alias("__op"), F.col("_source.table").alias("__table"),
+        F.timestamp_millis(F.col("_source.ts_ms")).alias("__source_ts_ms"), F.col("_source.db").alias("__db"),
+        (F.col("p.op") == "d").alias("__deleted"), F.col("_source.lsn").alias("__lsn"),
         F.col("offset").alias("__offset"), F.col("partition").alias("__partition"))
-        .filter(F.col("__op").isin(OPS)))
 
 
-def replicate_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, prefix: str) -> None:
+def _columns_seen(changes: DataFrame) -> DataFrame:
+    """Per target table and column: its place, newest declared type, and whether a row image held it."""
+    declared = changes.select("target_table", "__lsn", F.posexplode("_declared").alias("pos", "f")).select(
+        "target_table", "pos", F.col("f.field").alias("column"), F.lit(False).alias("sent"),
+        F.when(F.col("f.type").isNotNull(), F.struct("__lsn", F.col("f.type").alias("type"))).alias("declared"))
+    # a change without an embedded schema still shows its fields, of a type yet to be declared
+    sent = changes.select("target_table", F.posexplode(F.map_keys("_row")).alias("pos", "column")).select(
+        "target_table", "pos", "column", F.lit(True).alias("sent"))
+    return (declared.unionByName(sent, allowMissingColumns=True).groupBy("target_table", "column")
+            .agg(F.min("pos").alias("pos"), F.max("declared").alias("declared"), F.max("sent").alias("sent")))
+
+
+def replicate_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, prefix: str,
+                    schemas: Sequence[str] | None = None, tables: Sequence[str] | None = None) -> None:
     """Route one batch of records to its replica tables; skip it if already committed."""
     if K.batch_committed(spark, root, batch_id):
         K.drain(batch)
         return
     # Landed copies are identical rows; the newest-wins aggregation absorbs them.
-    parsed = parse_feed(batch, prefix).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = parse_feed(batch, prefix, schemas, tables).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        # Distinct (table, column, type) triples of this batch: bounded by the schemas, not the rows.
-        declared = F.when(F.col("f.type").isNotNull(), F.struct("__lsn", F.col("f.type").alias("type")))
-        layout = (parsed.select("target_table", "__lsn", F.posexplode("_fields").alias("pos", "f"))
-                  .groupBy("target_table", F.col("f.field").alias("column"))
-                  .agg(F.min("pos").alias("pos"), F.max(declared).alias("declared")).collect())
-        tables: dict[str, list] = {}
-        for r in sorted(layout, key=lambda r: (r["target_table"], r["pos"], r["column"])):
-            tables.setdefault(r["target_table"], []).append((r["column"], r["declared"]))
-        meta = ["__op", "__table", "__source_ts_ms", "__db", "__deleted", "__lsn"]
-        for table, cols in sorted(tables.items()):
-            sent = [F.col("_row")[c].alias(c) for c, _ in cols]
-            rows = parsed.filter(F.col("target_table") == table).select(*sent, *meta, *INTERNAL)
-            best = F.max_by(F.struct(*[c for c in rows.columns if c != "_key"]),
-                            F.struct("__lsn", "__offset", "__partition"))
-            winners = rows.groupBy("_key").agg(best.alias("w")).select("_key", "w.*")
-            K.write_batch(winners, f"{root}/{table}/data", batch_id)
-            K.write_batch(spark.createDataFrame(cols, DECLARED).coalesce(1), f"{root}/{table}/types", batch_id)
-        K.commit_batch(spark, root, batch_id, {"tables": len(tables)})
+        changes = parsed.filter("included")
+        best = F.max_by(F.struct("_row", *META, "__offset", "__partition"), F.struct(*ORDER))
+        winners = changes.groupBy("target_table", "_key").agg(best.alias("w")).select("target_table", "_key", "w.*")
+        K.write_batch(winners.hint("rebalance", "target_table"), f"{root}/rows", batch_id, ["target_table"])
+        K.write_batch(_columns_seen(changes).coalesce(1), f"{root}/columns", batch_id)
+        sources = parsed.select("source_schema", "source_table", "included",
+                                F.when(F.col("included"), F.col("target_table")).alias("target_table")).distinct()
+        K.write_batch(sources.coalesce(1), f"{root}/sources", batch_id)
+        K.commit_batch(spark, root, batch_id)
     finally:
         parsed.unpersist()
 
 
+def create_tables(spark: SparkSession, records: DataFrame, root: str, prefix: str, batch_id: int = 0) -> None:
+    """Create the replica table of each topic of ``records``, or add the columns it lacks, without rows."""
+    if K.batch_committed(spark, root, batch_id):
+        return
+    K.write_batch(_columns_seen(parse_feed(records, prefix)).coalesce(1), f"{root}/columns", batch_id)
+    K.commit_batch(spark, root, batch_id)
+
+
 def stream_replicate(spark: SparkSession, source_dir: str, root: str, checkpoint: str,
                      prefix: str = REPLICA_PREFIX, available_now: bool = False,
                      interval: str = "60 seconds", max_files_per_trigger: int | None = None,
                      table: str | None = "cdc_records", topics: list[str] | None = None,
+                     schemas: Sequence[str] | None = None, tables: Sequence[str] | None = None,
                      source_format: str = "parquet", source_options: dict | None = None):
     """Keep replica tables under ``root`` current from the change feed landed in ``source_dir``.
 
-    Only the tables of ``topics`` are replicated if given, else all.
+    Only ``topics`` are read if given, else all.  Of those, only source tables whose
+    schema and name are on the include lists ``schemas`` and ``tables`` are replicated,
+    if given; the others are only reported (see :func:`source_tables`).
     """
     recs = record_stream(spark, source_dir, table, topics, max_files_per_trigger,
                          source_format=source_format, source_options=source_options)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        replicate_batch(spark, batch, batch_id, root, prefix)
+        replicate_batch(spark, batch, batch_id, root, prefix, schemas, tables)
 
     w = recs.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     return _trigger(w, available_now, interval).start()
 
 
-def _compactions(spark: SparkSession, root: str, table: str) -> int | None:
+def _compacted_through(spark: SparkSession, root: str, table: str) -> int | None:
     """The last batch folded into the latest compaction of ``table`` (None if never compacted)."""
-    path = f"{root}/{table}/_compactions"
+    path = f"{root}/compacted/{table}/through"
     if not K._exists(spark, path):
         return None
     return spark.read.parquet(path).agg(F.max("through").alias("t")).first()["t"]
 
 
-def _column_types(spark: SparkSession, root: str, table: str) -> dict[str, str]:
-    """Each column's newest declared type; text where none was ever declared."""
-    types = K.read_committed(spark, root, f"{root}/{table}/types") \
-        .groupBy("column").agg(F.max("declared").alias("newest"))
-    return {r["column"]: CONNECT_TYPE_TO_SQL.get(r["newest"]["type"] if r["newest"] else "string", "string")
-            for r in types.collect()}
+def table_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Every replica table's columns: place in the row, SQL type, and whether a row image ever held it.
+
+    A column takes its newest declared type; text where none was ever declared.
+    """
+    seen = K.read_committed(spark, root, f"{root}/columns", merge_schema=False)
+    if seen is None:
+        return spark.createDataFrame([], "target_table string, column string, pos int, type string, sent boolean")
+    sql_type = F.create_map(*[F.lit(x) for pair in CONNECT_TYPE_TO_SQL.items() for x in pair])
+    return (seen.groupBy("target_table", "column")
+            .agg(F.min("pos").alias("pos"), F.max("declared").alias("d"), F.max("sent").alias("sent"))
+            .select("target_table", "column", "pos",
+                    F.coalesce(F.try_element_at(sql_type, F.col("d.type")), F.lit("string")).alias("type"), "sent"))
+
+
+def _types(spark: SparkSession, root: str, table: str) -> dict[str, str]:
+    # one row for each column of the table
+    rows = table_columns(spark, root).filter(F.col("target_table") == table).collect()
+    if not rows:
+        raise ValueError(f"replica table {table} does not exist")
+    return {r["column"]: r["type"] for r in sorted(rows, key=lambda r: (r["pos"], r["column"]))}
+
+
+def _stored_rows(spark: SparkSession, root: str) -> DataFrame:
+    rows = K.read_committed(spark, root, f"{root}/rows", merge_schema=False)
+    if rows is None:
+        return spark.createDataFrame([], (
+            "_key string, _row map<string,string>, __op string, __table string, __source_ts_ms timestamp, __db string, "
+            "__deleted boolean, __lsn bigint, __offset bigint, __partition int, _batch bigint, target_table string"))
+    return rows.withColumn("target_table", F.col("target_table").cast("string"))
+
+
+def _newest(rows: DataFrame, keys: list[str]) -> DataFrame:
+    best = F.max_by(F.struct("_row", *META, "__offset", "__partition"), F.struct(*ORDER))
+    return rows.groupBy(*keys).agg(best.alias("w")).select(*keys, "w.*")
 
 
 def _current_rows(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Newest row per key, internal ordering columns included."""
-    data = K.read_committed(spark, root, f"{root}/{table}/data")
-    through = _compactions(spark, root, table)
+    """Newest row per key as a map of texts, ordering columns included."""
+    rows = _stored_rows(spark, root).filter(F.col("target_table") == table)
+    through = _compacted_through(spark, root, table)
     if through is not None:
-        folded = spark.read.parquet(f"{root}/{table}/compacted/through={through}")
-        data = (folded if data is None else
-                folded.unionByName(data.filter(F.col(K.BATCH_COL) > through).drop(K.BATCH_COL),
-                                   allowMissingColumns=True))
-    if data is None:
-        raise ValueError(f"replica table {table} does not exist")
-    cols = [c for c in data.columns if c not in ("_key", K.BATCH_COL)]
-    best = F.max_by(F.struct(*cols), F.struct("__lsn", "__offset", "__partition"))
-    return data.groupBy("_key").agg(best.alias("w")).select("_key", "w.*")
+        folded = spark.read.parquet(f"{root}/compacted/{table}/rows/through={through}")
+        rows = folded.unionByName(rows.filter(F.col(K.BATCH_COL) > through).select(*folded.columns))
+    return _newest(rows, ["_key"])
 
 
 def read_replica(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -160,31 +218,51 @@ def read_replica(spark: SparkSession, root: str, table: str) -> DataFrame:
     Reads start from the latest compaction, when there is one, and add only
     the batches committed after it.
     """
-    rows, types = _current_rows(spark, root, table), _column_types(spark, root, table)
-    return rows.select(*[F.col(c).try_cast(types[c]).alias(c) if c in types else c
-                         for c in rows.columns if c not in INTERNAL])
+    types = _types(spark, root, table)
+    return _current_rows(spark, root, table).select(
+        *[F.col("_row")[c].try_cast(t).alias(c) for c, t in types.items()], *META)
 
 
 def unfit_values(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Current values that do not fit their column's type: the row's key, the column and the text sent."""
-    rows, types = _current_rows(spark, root, table), _column_types(spark, root, table)
-    unfit = [F.when(F.col(c).isNotNull() & F.col(c).try_cast(t).isNull(),
-                    F.struct(F.lit(c).alias("column"), F.col(c).alias("value"))) for c, t in types.items()]
-    return rows.select("_key", F.explode(F.array_compact(F.array(*unfit))).alias("u")).select("_key", "u.*")
+    unfit = [F.when(F.col("_row")[c].isNotNull() & F.col("_row")[c].try_cast(t).isNull(),
+                    F.struct(F.lit(c).alias("column"), F.col("_row")[c].alias("value")))
+             for c, t in _types(spark, root, table).items()]
+    return (_current_rows(spark, root, table)
+            .select("_key", F.explode(F.array_compact(F.array(*unfit))).alias("u")).select("_key", "u.*"))
+
+
+def source_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Every source table met in the feed, and for the included ones the replica's name, columns and row counts."""
+    seen = K.read_committed(spark, root, f"{root}/sources", merge_schema=False)
+    if seen is None:
+        return spark.createDataFrame([], (
+            "source_schema string, source_table string, included boolean, replica_table string, "
+            "columns array<string>, live_rows bigint, deleted_rows bigint"))
+    # one row for each source table, on either side of the joins
+    seen = seen.groupBy("source_schema", "source_table").agg(
+        F.max("included").alias("included"), F.max("target_table").alias("target_table"))
+    columns = (table_columns(spark, root).filter("sent").groupBy("target_table")
+               .agg(F.array_sort(F.collect_set("column")).alias("columns")))
+    rows = (_newest(_stored_rows(spark, root), ["target_table", "_key"]).groupBy("target_table")
+            .agg(F.count_if(~F.col("__deleted")).alias("live_rows"), F.count_if("__deleted").alias("deleted_rows")))
+    return (seen.join(columns, "target_table", "left").join(rows, "target_table", "left")
+            .select("source_schema", "source_table", "included", F.col("target_table").alias("replica_table"),
+                    "columns", "live_rows", "deleted_rows"))
 
 
 def compact_replica(spark: SparkSession, root: str, table: str) -> int:
     """Fold every committed batch of ``table`` into one compacted copy; returns the last batch folded.
 
-    The copy is written under ``compacted/through=<batch>`` and only then
-    recorded, so readers switch to it atomically; the batch folders stay,
-    and later batches keep landing beside it.
+    The copy is written under its own folder and only then recorded, so readers
+    switch to it atomically; the batch folders stay, and later batches keep
+    landing beside it.
     """
     done = K.committed_batches(spark, root).agg(F.max(K.BATCH_COL).alias("b")).first()["b"]
     if done is None:
         raise ValueError("nothing to compact")
     _current_rows(spark, root, table).write.mode("overwrite").parquet(
-        f"{root}/{table}/compacted/through={done}")
+        f"{root}/compacted/{table}/rows/through={done}")
     spark.createDataFrame([(int(done),)], "through bigint").coalesce(1).write.mode("append").parquet(
-        f"{root}/{table}/_compactions")
+        f"{root}/compacted/{table}/through")
     return int(done)

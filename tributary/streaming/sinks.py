@@ -13,6 +13,8 @@ Readers see only batches with a marker, so a half-written batch never shows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tributary.operators.versions import _exists
@@ -50,11 +52,11 @@ def committed_batches(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.option("mergeSchema", "true").parquet(f"{root}/_commits")
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Write (or on retry, replace) this batch's folder of the table at ``path``."""
     (df.withColumn(BATCH_COL, F.lit(int(batch_id)))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH_COL).parquet(path))
+     .partitionBy(BATCH_COL, *partition_by).parquet(path))
 
 
 def read_committed(spark: SparkSession, root: str, path: str, merge_schema: bool = True) -> DataFrame | None:
