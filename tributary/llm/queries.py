@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm import (bpe, decontaminate, jaccard_join, neighbours, shards, token_counts, token_files,
+from tributary.llm import (alignment, bpe, decontaminate, jaccard_join, neighbours, shards, token_counts, token_files,
                            toxicity, url_filter, warc)
 
 #: Hosts and paths that are decided without a model.
@@ -93,3 +93,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.score(docs, model, keep=["doc_id"]).select(
         "doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, with a digest of the groups."""
+    aligned = alignment.align_documents(
+        _table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json", tokenizers),
+        _tokenizer("piece_bpe_32k.model", tokenizers), keep=["doc_id"])
+    return aligned.select("doc_id", *alignment.COUNTS, F.when(F.col("groups") == "", "")
+                          .otherwise(F.sha2("groups", 256)).alias("groups_sha256"))
