@@ -11,8 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm import (alignment, bpe, decontaminate, jaccard_join, neighbours, shards, token_counts, token_files,
-                           toxicity, url_filter, warc)
+from tributary.llm import (alignment, bpe, decontaminate, jaccard_join, mixing, neighbours, shards, token_counts,
+                           token_files, toxicity, url_filter, warc)
+from tributary.operators.ordered import with_position
 
 #: Hosts and paths that are decided without a model.
 URL_RULES = [url_filter.Rule("net", "/", "block"), url_filter.Rule("example.net", "/en/", "allow"),
@@ -102,3 +103,13 @@ def aligned_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None =
         _tokenizer("piece_bpe_32k.model", tokenizers), keep=["doc_id"])
     return aligned.select("doc_id", *alignment.COUNTS, F.when(F.col("groups") == "", "")
                           .otherwise(F.sha2("groups", 256)).alias("groups_sha256"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix of all sources takes of every document: weights 3, 1, 2 in turn, at most two epochs."""
+    docs = _table(spark, data_dir, "documents")
+    sources = docs.select("source", F.col("source").isNull().alias("none")).distinct()
+    turn = F.pmod(F.col("position") - 1, F.lit(3)).cast("int")
+    weights = with_position(sources, ["none", "source"]).select(
+        "source", F.get(F.array(*map(F.lit, (3, 1, 2))), turn).alias("weight"))
+    return mixing.plan_mix(docs, weights, share=1.5, epochs=2.0).drop("position")
