@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm import (alignment, bpe, decontaminate, jaccard_join, mixing, neighbours, shards, token_counts,
-                           token_files, toxicity, url_filter, warc)
+from tributary.llm import (alignment, bpe, decontaminate, jaccard_join, mixing, neighbours, repetitions, shards,
+                           token_counts, token_files, toxicity, url_filter, warc)
 from tributary.operators.ordered import with_position
 
 #: Hosts and paths that are decided without a model.
@@ -113,3 +113,17 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     weights = with_position(sources, ["none", "source"]).select(
         "source", F.get(F.array(*map(F.lit, (3, 1, 2))), turn).alias("weight"))
     return mixing.plan_mix(docs, weights, share=1.5, epochs=2.0).drop("position")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document: its periodic runs, the longest of them, and the text with each run said once, as digests."""
+    found = repetitions.collapse_runs(docs, keep=["doc_id"])
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])), "\n")
+    return found.withColumn("_longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("_longest.start")).alias("start"),
+        "_longest.length", (-F.col("_longest.period")).alias("period"),
+        F.expr("1000 * _longest.length div -_longest.period").alias("exponent_milli"),
+        F.sha2(F.when(F.size("runs") > 0, F.concat(listed, F.lit("\n"))).otherwise(""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
