@@ -16,10 +16,11 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import os
 import re
 from array import array
-from collections.abc import Iterator
-from itertools import chain, groupby
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,15 +30,16 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField
+from tokenizers import Tokenizer
 
-from tributary.llm.bpe import SPACE, WORD, Vocabulary
+from tributary.llm.bpe import SPACE, byte_letters
 from tributary.llm.texts import col, map_texts, slices, worker_state
 from tributary.session import new_run_dir
 
 #: From a space up to the next space that follows another character.
 STRETCH = re.compile(f" [{SPACE}]*+[^{SPACE}]*+(?:[{SPACE.replace(' ', '')}][{SPACE}]*+[^{SPACE}]*+)*+")
 #: Stretches that a worker keeps aligned; beyond this it starts anew.
-KEPT_STRETCHES = 400_000
+KEPT_STRETCHES = 300_000
 #: Pairs of ids in one part of the stored counts, and parts that a worker keeps in memory.
 PART_PAIRS, KEPT_PARTS = 250_000, 64
 COUNTS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
@@ -71,102 +73,111 @@ def _each_with_each(a: np.ndarray, b: np.ndarray, groups: int) -> tuple[np.ndarr
 
 
 class Aligner:
-    """Aligns texts, keeping the stretches of text it has met."""
+    """Aligns texts, keeping what is asked of the stretches of text it has met.
+
+    Without ``score`` that is the pairs of ids that they link.  With it, their groups
+    and counts, the last two being what ``score`` makes of pairs and numbers of links.
+    """
 
     def __init__(self, vocabulary: str, model: bytes):
-        self.a = Vocabulary(vocabulary)
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks already use every core
+        self.a = Tokenizer.from_str(vocabulary)
+        self.a.encode_special_tokens = True
+        letters = byte_letters()
+        names = sorted(self.a.get_vocab(with_added_tokens=False).items(), key=lambda v: v[1])
+        self.a_bytes = {i: bytes([letters.get(c, 0) for c in name]) for name, i in names}
         self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.vocab_size())]
         self.b_bytes = [bytes([int(p[3:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(pieces)]
+        self.a_size = np.zeros(names[-1][1] + 1, np.int64)
+        self.a_size[list(self.a_bytes)] = [len(t) for t in self.a_bytes.values()]
+        self.b_size = np.fromiter(map(len, self.b_bytes), np.int64, len(pieces))
         self.space = self.b.piece_to_id("▁")
         self.whole = any(re.search("[^▁]▁", p) for p in pieces)
         self.span = len(pieces)
-        self.forget()
-
-    def forget(self) -> None:
-        """Start with no known stretch."""
-        self.known: dict[str, int] = {}
-        self.groups: list[str | None] = []  # none where a side does not give the text back
-        self.pairs: list[bytes] = []
-        self.sizes = array("q")
-
-    def cut(self, text: str) -> list[str]:
-        """The stretches of a text, with the space that the tokenizers see before it."""
-        if not text:
-            return []
-        return [" " + text] if self.whole else STRETCH.findall(" " + text)
+        self.use("", None)
+
+    def use(self, purpose: str, score: Callable[[np.ndarray, np.ndarray], np.ndarray] | None) -> Aligner:
+        """Start with no known stretch, unless the purpose is still the same."""
+        if purpose != getattr(self, "purpose", None) or len(self.known) > KEPT_STRETCHES:
+            self.purpose, self.score = purpose, score
+            self.known: dict[str, int] = {}
+            self.unfit: set[int] = set()  # where a side does not give the text back
+            self.kept: list = []
+            self.counts = array("q")
+        return self
 
     def learn(self, new: list[str]) -> None:
         """Align stretches not met before, all at once."""
-        words = [[w.encode() for w in WORD.findall(s)] for s in new]
-        encoded = self.a.encode_words(chain.from_iterable(words))
-        a_ids = [list(chain.from_iterable(map(encoded.__getitem__, w))) for w in words]
+        a_ids = [found.ids for found in self.a.encode_batch_fast(new, add_special_tokens=False)]
         b_ids = [ids if s != " " else [self.space]
                  for s, ids in zip(new, self.b.encode([s[1:] for s in new], num_threads=1), strict=True)]
-        fits = [b"".join(map(self.a.text.__getitem__, x)) == b"".join(map(self.b_bytes.__getitem__, y)) == s.encode()
-                for s, x, y in zip(new, a_ids, b_ids, strict=True)]
-        good = [i for i, fit in enumerate(fits) if fit]
-        texts = [None] * len(new)
-        pairs, sizes = [b""] * len(new), np.zeros((len(new), 4), np.int64)
+        known = len(self.known)
+        fit = [b"".join(map(self.a_bytes.__getitem__, x)) == b"".join(map(self.b_bytes.__getitem__, y)) == s.encode()
+               for s, x, y in zip(new, a_ids, b_ids, strict=True)]
+        self.unfit.update(known + i for i, fits in enumerate(fit) if not fits)
+        self.known.update(zip(new, range(known, known + len(new)), strict=True))
+        good = [i for i, fits in enumerate(fit) if fits]
+        kept, counts = [b""] * len(new), np.zeros((len(new), len(COUNTS)), np.int64)
         if good:
-            a_of, b_of = [a_ids[i] for i in good], [b_ids[i] for i in good]
-            a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (a_of, b_of))
-            a_end = np.cumsum(np.fromiter((self.a.length[i] for i in a.tolist()), np.int64, len(a)))
-            b_end = np.cumsum(np.fromiter((len(self.b_bytes[i]) for i in b.tolist()), np.int64, len(b)))
-            ends = np.concatenate((a_end, b_end))
-            group = group_tokens(np.concatenate((a_end[:1] * 0, a_end[:-1], b_end[:1] * 0, b_end[:-1])), ends)
-            of_a, of_b, count = group[:len(a)], group[len(a):], int(group.max()) + 1
-            n_a, n_b = np.bincount(of_a, minlength=count), np.bincount(of_b, minlength=count)
-            # the stretch of each group
-            in_a = np.fromiter(map(len, a_of), np.int64, len(good))
-            in_b = np.fromiter(map(len, b_of), np.int64, len(good))
-            last = of_a[np.cumsum(in_a) - 1]
-            stretch = np.searchsorted(last, np.arange(count))
-            n_groups = np.bincount(stretch, minlength=len(good))
-            links = np.add.reduceat(n_a * n_b, np.cumsum(n_groups) - n_groups)
-            sizes[good] = np.stack([in_a, in_b, n_groups, links], 1)
-            named = zip(self._named(a, of_a), self._named(b, of_b), strict=True)
-            for i, parts in groupby(zip(stretch.tolist(), named, strict=True), lambda g: g[0]):
-                texts[good[i]] = ";".join([f"{x}|{y}" for _, (x, y) in parts])
-            # equal ids within a group are paired once, with the number of their links
-            id_a, times_a = tally(of_a * len(self.a.length) + a, np.ones_like(a))
-            id_b, times_b = tally(of_b * self.span + b, np.ones_like(b))
-            left, right = _each_with_each(id_a // len(self.a.length), id_b // self.span, count)
-            code = id_a[left] % len(self.a.length) * self.span + id_b[right] % self.span
-            packed = np.stack([code, times_a[left] * times_b[right]], 1)
-            bounds = np.searchsorted(stretch[id_a[left] // len(self.a.length)], np.arange(len(good) + 1)).tolist()
-            for i, start, end in zip(good, bounds, bounds[1:], strict=False):
-                pairs[i] = packed[start:end].tobytes()
-        for stretch_text in new:
-            self.known[stretch_text] = len(self.known)
-        self.groups += texts
-        self.pairs += pairs
-        self.sizes.extend(sizes.ravel().tolist())
+            self._align([a_ids[i] for i in good], [b_ids[i] for i in good], good, kept, counts)
+        self.kept += kept
+        if self.score:
+            self.counts.frombytes(counts.tobytes())
+
+    def _align(self, a_of: list[list[int]], b_of: list[list[int]], at: list[int], kept: list,
+               counts: np.ndarray) -> None:
+        """Fill in what is kept of stretches with the given tokens, at their places ``at``."""
+        in_a, in_b = (np.fromiter(map(len, ids), np.int64, len(at)) for ids in (a_of, b_of))
+        a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (a_of, b_of))
+        size = np.concatenate((self.a_size[a], self.b_size[b]))
+        ends = np.concatenate((np.cumsum(size[:len(a)]), np.cumsum(size[len(a):])))
+        group = group_tokens(ends - size, ends)
+        of_a, of_b, groups = group[:len(a)], group[len(a):], int(group.max()) + 1
+        # the last group of each stretch, and the stretch of each group
+        last = of_a[np.cumsum(in_a) - 1]
+        stretch = np.repeat(np.arange(len(at)), np.diff(last, prepend=-1))
+        # equal ids within a group are paired once, with the number of their links
+        id_a, times_a = tally(of_a * len(self.a_size) + a, np.ones_like(a))
+        id_b, times_b = tally(of_b * self.span + b, np.ones_like(b))
+        of_id = id_a // len(self.a_size)
+        left, right = _each_with_each(of_id, id_b // self.span, groups)
+        code = id_a[left] % len(self.a_size) * self.span + id_b[right] % self.span
+        bounds = np.searchsorted(of_id[left], np.append(0, last + 1))
+        if not self.score:
+            for i, start, end in zip(at, bounds.tolist(), bounds[1:].tolist(), strict=False):
+                kept[i] = code[start:end].tobytes()
+            return
+        links = np.bincount(of_a, minlength=groups) * np.bincount(of_b, minlength=groups)
+        scores = np.add.reduceat(self.score(code, times_a[left] * times_b[right]), bounds[:-1], axis=0)
+        counts[at] = np.column_stack([in_a, in_b, np.diff(last, prepend=-1),
+                                      np.add.reduceat(links, np.append(0, last[:-1] + 1)), scores])
+        named = list(map("|".join, zip(self._named(a, of_a), self._named(b, of_b), strict=True)))
+        for i, start, end in zip(at, [0, *(last + 1).tolist()], (last + 1).tolist(), strict=False):
+            kept[i] = ";".join(named[start:end])
 
     @staticmethod
     def _named(ids: np.ndarray, groups: np.ndarray) -> list[str]:
         """The ids of each group as text."""
         names = list(map(str, ids.tolist()))
         ends = np.cumsum(np.bincount(groups)).tolist()
-        return [",".join(names[start:end]) for start, end in zip([0] + ends, ends, strict=False)]
+        return [names[start] if end - start == 1 else ",".join(names[start:end])
+                for start, end in zip([0, *ends], ends, strict=False)]
 
     def place(self, texts: list[str]) -> list[list[int]]:
         """The known stretches that make up each text; none where the tokenizers do not give it back."""
-        cut = [self.cut(t) for t in texts]
-        if len(self.known) > KEPT_STRETCHES:
-            self.forget()
+        cut = [[] if not t else [" " + t] if self.whole else STRETCH.findall(" " + t) for t in texts]
         new = set(chain.from_iterable(cut)).difference(self.known)
         if new:
             self.learn(list(new))
         placed = [list(map(self.known.__getitem__, c)) for c in cut]
-        return [p if None not in map(self.groups.__getitem__, p) else [] for p in placed]
+        return [p if self.unfit.isdisjoint(p) else [] for p in placed] if self.unfit else placed
 
-    def linked(self, placed: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    def linked(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of ids, and how many of the texts link each."""
-        stretches = [list(set(p)) for p in placed]
-        codes = [np.frombuffer(b"".join(map(self.pairs.__getitem__, s)), np.int64)[::2] for s in stretches]
-        found = [np.unique(c) for c in codes]
+        found = [np.unique(np.frombuffer(b"".join(map(self.kept.__getitem__, set(p))), np.int64))
+                 for p in self.place(texts)]
         every = np.concatenate(found) if found else np.zeros(0, np.int64)
         return tally(every, np.ones_like(every))
 
@@ -203,7 +214,7 @@ def count_pairs(docs: DataFrame, vocabulary: str, model: str, text: str = "text"
 
         for whole in batches:
             for part in slices(whole, 0):
-                held.append(made.linked(made.place([t or "" for t in part.column(0).to_pylist()])))
+                held.append(made.use("pairs", None).linked([t or "" for t in part.column(0).to_pylist()]))
                 if sum(len(codes) for codes, _ in held) > 8 * PART_PAIRS:
                     held = [summed()]
                 if len(held[0][0]) > 4 * PART_PAIRS:
@@ -250,53 +261,34 @@ def align_documents(docs: DataFrame, vocabulary: str, model: str, text: str = "t
     aligner = _load_aligner(docs, vocabulary, model)
     folder, parts = _store(count_pairs(docs, vocabulary, model, text))
 
-    def load(part: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def load(part: int) -> tuple[np.ndarray, np.ndarray]:
         store, path = fs.FileSystem.from_uri(folder) if ":" in folder else (fs.LocalFileSystem(), folder)
-        path = f"{path}/part={part}"
-        if store.get_file_info(path).type == fs.FileType.NotFound:
-            return np.zeros(0, np.int64), np.zeros(1, np.int64), np.zeros(1, np.int64)
-        table = pq.read_table(path, filesystem=store, partitioning=None)
+        table = pq.read_table(f"{path}/part={part}", filesystem=store, partitioning=None)
         a, b, documents, best = (table.column(c).to_numpy() for c in ("a", "b", "documents", "best"))
         code = a * aligner().span + b
         order = np.argsort(code)
-        return code[order], np.append(documents[order], 0), np.append(best[order], 0)
-
-    class Scores:
-        """What each known stretch adds to ``n_best`` and ``count_sum``."""
-
-        def __init__(self):
-            self.load = functools.lru_cache(KEPT_PARTS)(load)
-            self.of, self.scored = None, array("q")
-
-        def update(self, made: Aligner) -> np.ndarray:
-            if self.of is not made.known:
-                self.of, self.scored = made.known, array("q")
-            packed = made.pairs[len(self.scored) // 2:]
-            if packed:
-                code, times = np.frombuffer(b"".join(packed), np.int64).reshape(-1, 2).T
-                part, added = code // made.span % parts, np.zeros((len(code), 2), np.int64)
-                for p in np.unique(part).tolist():
-                    at = np.flatnonzero(part == p)
-                    codes, documents, best = self.load(p)
-                    # a worker may know stretches of another corpus, whose pairs this one lacks
-                    found = np.searchsorted(codes, code[at])
-                    found[~np.isin(code[at], codes)] = -1
-                    added[at] = np.stack([best[found] * times[at], documents[found] * times[at]], 1)
-                sums = np.concatenate((np.zeros((1, 2), np.int64), np.cumsum(added, 0)))
-                ends = np.cumsum([0] + [len(p) // 16 for p in packed])
-                self.scored.extend(np.diff(sums[ends], axis=0).ravel().tolist())
-            return np.frombuffer(self.scored, np.int64).reshape(-1, 2)
+        return code[order], np.column_stack([best, documents])[order]
+
+    def score(code: np.ndarray, times: np.ndarray) -> np.ndarray:
+        read = worker_state(folder, lambda: functools.lru_cache(KEPT_PARTS)(load))
+        part, scores = code // aligner().span % parts, np.empty((len(code), 2), np.int64)
+        for p in np.unique(part).tolist():
+            at = np.flatnonzero(part == p)
+            codes, values = read(p)
+            scores[at] = values[np.searchsorted(codes, code[at])] * times[at, None]
+        return scores
 
     def compute(texts: list[str]) -> list[pa.Array]:
-        made, scores = aligner(), worker_state(folder, Scores)
+        made = aligner().use(folder, score)
         placed = made.place(texts)
-        each = np.concatenate((np.frombuffer(made.sizes, np.int64).reshape(-1, 4), scores.update(made)), 1)
         size = np.fromiter(map(len, placed), np.int64, len(placed))
-        at, ends = np.fromiter(chain.from_iterable(placed), np.int64, size.sum()), np.cumsum(size)
-        sums = np.concatenate((np.zeros((1, len(COUNTS)), np.int64), np.cumsum(each[at], 0)))
-        sums = sums[ends] - sums[ends - size]
-        joined = [";".join(map(made.groups.__getitem__, p)) for p in placed]
-        return [pa.array(c) for c in sums.T] + [pa.array(joined, pa.string())]
+        at = np.fromiter(chain.from_iterable(placed), np.int64, size.sum())
+        each, ends = np.frombuffer(made.counts, np.int64).reshape(-1, len(COUNTS)), np.cumsum(size)
+        sums = []
+        for column in each.T:
+            upto = np.append(0, np.cumsum(column[at]))
+            sums.append(pa.array(upto[ends] - upto[ends - size]))
+        return [*sums, pa.array([";".join(map(made.kept.__getitem__, p)) for p in placed], pa.string())]
 
     fields = [StructField(name, LongType()) for name in COUNTS] + [StructField("groups", StringType())]
     return map_texts(docs, text, fields, compute, keep)
