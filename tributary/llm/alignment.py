@@ -26,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import sentencepiece
+import tiktoken
 from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,13 +34,16 @@ from pyspark.sql.types import LongType, StringType, StructField
 from tokenizers import Tokenizer
 
 from tributary.llm.bpe import SPACE, byte_letters
+from tributary.llm.token_counts import SPLIT
 from tributary.llm.texts import col, map_texts, slices, worker_state
 from tributary.session import new_run_dir
 
 #: From a space up to the next space that follows another character.
 STRETCH = re.compile(f" [{SPACE}]*+[^{SPACE}]*+(?:[{SPACE.replace(' ', '')}][{SPACE}]*+[^{SPACE}]*+)*+")
+#: Characters from which on a stretch is long.
+LONG = 10_000
 #: Stretches that a worker keeps aligned; beyond this it starts anew.
-KEPT_STRETCHES = 300_000
+KEPT_STRETCHES = 450_000
 #: Pairs of ids in one part of the stored counts, and parts that a worker keeps in memory.
 PART_PAIRS, KEPT_PARTS = 250_000, 64
 COUNTS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
@@ -84,13 +88,17 @@ class Aligner:
         self.a = Tokenizer.from_str(vocabulary)
         self.a.encode_special_tokens = True
         letters = byte_letters()
-        names = sorted(self.a.get_vocab(with_added_tokens=False).items(), key=lambda v: v[1])
-        self.a_bytes = {i: bytes([letters.get(c, 0) for c in name]) for name, i in names}
+        special = self.a.get_added_tokens_decoder()
+        names = sorted((i, name) for name, i in self.a.get_vocab().items() if i not in special)
+        self.a_bytes = {i: bytes(map(letters.__getitem__, name)) for i, name in names}
         self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.vocab_size())]
         self.b_bytes = [bytes([int(p[3:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(pieces)]
-        self.a_size = np.zeros(names[-1][1] + 1, np.int64)
+        # the same merges by rank, which is faster for short texts and fails on very long ones
+        self.quick = tiktoken.Encoding("a", pat_str=SPLIT, mergeable_ranks={t: i for i, t in self.a_bytes.items()},
+                                       special_tokens={})
+        self.a_size = np.zeros(names[-1][0] + 1, np.int64)
         self.a_size[list(self.a_bytes)] = [len(t) for t in self.a_bytes.values()]
         self.b_size = np.fromiter(map(len, self.b_bytes), np.int64, len(pieces))
         self.space = self.b.piece_to_id("▁")
@@ -110,15 +118,15 @@ class Aligner:
 
     def learn(self, new: list[str]) -> None:
         """Align stretches not met before, all at once."""
-        a_ids = [found.ids for found in self.a.encode_batch_fast(new, add_special_tokens=False)]
+        a_ids = [self.quick.encode_ordinary(s) if len(s) < LONG
+                 else self.a.encode(s, add_special_tokens=False).ids for s in new]
         b_ids = [ids if s != " " else [self.space]
                  for s, ids in zip(new, self.b.encode([s[1:] for s in new], num_threads=1), strict=True)]
         known = len(self.known)
-        fit = [b"".join(map(self.a_bytes.__getitem__, x)) == b"".join(map(self.b_bytes.__getitem__, y)) == s.encode()
-               for s, x, y in zip(new, a_ids, b_ids, strict=True)]
-        self.unfit.update(known + i for i, fits in enumerate(fit) if not fits)
         self.known.update(zip(new, range(known, known + len(new)), strict=True))
-        good = [i for i, fits in enumerate(fit) if fits]
+        good = self._given_back(new, a_ids, b_ids, 0, len(new))
+        if len(good) < len(new):
+            self.unfit.update(set(range(known, known + len(new))).difference([known + i for i in good]))
         kept, counts = [b""] * len(new), np.zeros((len(new), len(COUNTS)), np.int64)
         if good:
             self._align([a_ids[i] for i in good], [b_ids[i] for i in good], good, kept, counts)
@@ -126,6 +134,21 @@ class Aligner:
         if self.score:
             self.counts.frombytes(counts.tobytes())
 
+    def _given_back(self, texts: list[str], a_ids: list[list[int]], b_ids: list[list[int]],
+                    start: int, end: int) -> list[int]:
+        """The texts from ``start`` to ``end`` that the tokens of both sides are byte for byte.
+
+        Nearly all are, so many are compared at once, and halved where one is not.
+        """
+        whole = "".join(texts[start:end]).encode()
+        if all(b"".join(map(side.__getitem__, chain.from_iterable(ids[start:end]))) == whole
+               for side, ids in ((self.a_bytes, a_ids), (self.b_bytes, b_ids))):
+            return list(range(start, end))
+        if end - start == 1:
+            return []
+        half = (start + end) // 2
+        return [*self._given_back(texts, a_ids, b_ids, start, half), *self._given_back(texts, a_ids, b_ids, half, end)]
+
     def _align(self, a_of: list[list[int]], b_of: list[list[int]], at: list[int], kept: list,
                counts: np.ndarray) -> None:
         """Fill in what is kept of stretches with the given tokens, at their places ``at``."""
@@ -246,8 +269,8 @@ def align_documents(docs: DataFrame, vocabulary: str, model: str, text: str = "t
                     keep: list[str] | None = None) -> DataFrame:
     """``docs`` with the aligned tokens of each whole text.
 
-    ``vocabulary`` is the path of a byte-level BPE vocabulary in JSON (side A), which
-    gets the text after a space; ``model`` that of a piece model that adds the space
+    ``vocabulary`` is the path of a byte-level BPE vocabulary in JSON, its ids in the order
+    of its merges (side A), which gets the text after a space; ``model`` that of a piece model that adds the space
     itself (side B).  Names of special tokens are plain text.  New columns:
 
     * ``n_a``, ``n_b``, ``n_groups``, ``n_links``: tokens, groups and links,
