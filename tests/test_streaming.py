@@ -64,7 +64,7 @@ def test_replica_stream_equals_batch_replica(spark, small_dir):
     cols = want.columns
     assert sorted(got.select(*cols).collect(), key=repr) == sorted(want.collect(), key=repr)
     tables = {r.target_table for r in C.replica_columns(
-        spark.read.parquet(f"{small_dir}/cdc_records.parquet"), REPLICA_PREFIX).collect()}
+        C.row_columns(spark.read.parquet(f"{small_dir}/cdc_records.parquet")), REPLICA_PREFIX).collect()}
     for t in tables:
         assert R.read_replica(spark, root, t).count() > 0
 
@@ -153,3 +153,35 @@ def test_replica_creates_tables_and_columns_as_they_appear(spark, small_dir):
     assert sorted(got.select(*want.columns).collect(), key=repr) == sorted(want.collect(), key=repr)
     assert got.filter(F.col("preferred_channel").isNotNull()).count() > 0
     assert got.filter(F.col("preferred_channel").isNull()).count() > 0
+
+
+@pytest.mark.parametrize("files", [None, 1])
+def test_only_listed_source_tables_are_replicated(spark, small_dir, files):
+    run = new_run_dir(spark, "test-include")
+    landing, root, ckpt = f"{run}/landing", f"{run}/replicas", f"{run}/ckpt"
+    for p in _parts(spark, small_dir, 2) * 2:
+        p.coalesce(1).write.mode("append").parquet(landing)
+    _run(R.stream_replicate(spark, landing, root, ckpt, available_now=True, table=None, max_files_per_trigger=files,
+                            schemas=["datagen"], tables=["customer"]))
+    found = {(r.source_schema, r.source_table): r for r in R.source_tables(spark, root).collect()}
+    customer, card = found["datagen", "customer"], found["datagen", "loyalty_card"]
+    want = cdc_plans.customer_replica(spark, small_dir).groupBy("__deleted").count().collect()
+    assert {True: customer.deleted_rows, False: customer.live_rows} == {r["__deleted"]: r["count"] for r in want}
+    assert customer.columns == sorted(cdc_plans.ROW_COLUMNS) and customer.included
+    assert (card.included, card.replica_table, card.columns, card.live_rows) == (False, None, None, None)
+    with pytest.raises(ValueError):
+        R.read_replica(spark, root, f"{REPLICA_PREFIX}pgfeed_datagen_loyalty_card")
+
+
+def test_batch_jobs_create_and_widen_replica_tables(spark, small_dir):
+    root = new_run_dir(spark, "test-create")
+    routed = cdc_plans.cdc_route_tables(spark, small_dir, root=root).collect()
+    for table in {r.target_table for r in routed}:
+        empty = R.read_replica(spark, root, table)
+        assert empty.count() == 0
+        assert {(r.column, r.column_type) for r in routed if r.target_table == table} <= set(empty.dtypes)
+    want = cdc_plans.card_replica(spark, small_dir)
+    for _ in range(2):  # the second run finds its batch applied
+        got = cdc_plans.loyalty_card_replica(spark, small_dir, root)
+        assert got.dtypes == want.dtypes
+        assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)

@@ -206,22 +206,28 @@ def row_member_fields(members) -> Column:
     return F.coalesce(F.get(after, 0), F.get(before, 0)).getField("fields")
 
 
-def replica_columns(records: DataFrame, prefix: str) -> DataFrame:
+def row_columns(records: DataFrame) -> DataFrame:
+    """Per topic: each column of its row, its place and its type in the embedded schemas.
+
+    All records count, so a column added mid-feed appears.  For a column seen with
+    several types, the newest record's type is used.  Landed copies are identical,
+    so the aggregation absorbs them.
+    """
+    parsed = records.filter(F.col("value").isNotNull()).select(
+        *RECORD_ID, typed_json(F.col("value").cast("string"), ROW_SCHEMA_FIELDS).alias("_s"))
+    fields = parsed.select(*RECORD_ID, F.posexplode(row_member_fields("_s.schema.fields")).alias("pos", "f"))
+    return (fields.groupBy("topic", F.col("f.field").alias("column"))
+            .agg(F.min("pos").alias("pos"), F.max_by(F.col("f.type"), F.struct("offset", "partition")).alias("type")))
+
+
+def replica_columns(columns: DataFrame, prefix: str) -> DataFrame:
     """Per topic: target table name and the columns its replica must have, with SQL types.
 
-    Row columns come from the embedded schemas of all records, so a column
-    added mid-feed appears; then the five replica metadata columns.  For a
-    column seen with several types, the newest record's type is used.
-    Landed copies are identical, so they are absorbed by the aggregation
-    rather than removed with a shuffle of whole messages.
+    ``columns`` are those of :func:`row_columns`; the five replica metadata columns are added.
     """
-    recs = records.filter(F.col("value").isNotNull())
-    parsed = recs.select(*RECORD_ID, typed_json(F.col("value").cast("string"), ROW_SCHEMA_FIELDS).alias("_s"))
-    fields = parsed.select(*RECORD_ID, F.explode(row_member_fields("_s.schema.fields")).alias("f"))
     mapping = F.create_map(*[x for k, v in CONNECT_TYPE_TO_SQL.items() for x in (F.lit(k), F.lit(v))])
-    cols = (fields.groupBy("topic", F.col("f.field").alias("column"))
-            .agg(F.max_by(F.col("f.type"), F.struct("offset", "partition")).alias("t"))
-            .select("topic", "column", F.coalesce(mapping[F.col("t")], F.lit("string")).alias("column_type")))
+    cols = columns.select("topic", "column", F.coalesce(F.try_element_at(mapping, F.col("type")), F.lit("string"))
+                          .alias("column_type"))
     meta = F.array(*[F.struct(F.lit(c).alias("column"), F.lit(REPLICA_META_TYPES[c]).alias("column_type"))
                      for c in REPLICA_META_COLUMNS])
     topics = cols.select("topic").distinct()
@@ -233,5 +239,5 @@ def replica_columns(records: DataFrame, prefix: str) -> DataFrame:
 
 __all__ = ["apply_changes", "decode_changes", "diff_states",
            "encode_envelopes", "filter_ops", "history_rows",
-           "merge_replica", "replica_columns", "row_member_fields", "snapshot_changes", "topic_table_name", "unwrap",
+           "merge_replica", "replica_columns", "row_columns", "row_member_fields", "snapshot_changes", "topic_table_name", "unwrap",
            "valid_changes"]

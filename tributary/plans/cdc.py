@@ -16,9 +16,10 @@ from tributary.operators import cdc as C
 from tributary.operators.ordered import with_neighbors, with_prior_max
 from tributary.schemas import (CUSTOMER_ATTRIBUTES, CUSTOMER_COLUMNS, CUSTOMER_ROW_SCHEMA,
                                LOYALTY_CARD_ROW_SCHEMA, PREFERRED_CHANNEL, RECORD_ID, REPLICA_PREFIX, SOURCE_SCHEMA)
-from tributary.session import checkpointed, use_utc
+from tributary.session import checkpointed, new_run_dir, use_utc
 from tributary.sources.tables import read_table
 from tributary.sources.topics import distinct_records
+from tributary.streaming import replicate as R
 
 CUSTOMER_TOPIC = "pgfeed.datagen.customer"
 CARD_TOPIC = "pgfeed.datagen.loyalty_card"
@@ -124,15 +125,30 @@ def customer_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.select(*REPLICA_COLUMNS)
 
 
-def loyalty_card_replica(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batch loyalty-card replica: one row per card, deleted cards kept flagged."""
+def card_replica(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loyalty cards computed from the feed alone: one row per card, deleted cards kept flagged."""
     rep = C.apply_changes(card_changes(spark, data_dir, dedupe=False), LOYALTY_CARD_ROW_SCHEMA, "card_id")
     return rep.select(*CARD_COLUMNS)
 
 
+def loyalty_card_replica(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The stored loyalty-card replica: one row per card, deleted cards kept flagged.
+
+    The replica table is created below ``root`` from the schema embedded in the feed, and
+    filled in one batch; a batch that ``root`` already holds is not applied again.
+    """
+    use_utc(spark)
+    root = root or new_run_dir(spark, "replicas")
+    records = _records(spark, data_dir, [CARD_TOPIC], dedupe=False)
+    R.create_tables(spark, C.row_columns(records), root, batch_id=0)
+    R.replicate_batch(spark, records, 1, root, REPLICA_PREFIX)
+    table = f"{REPLICA_PREFIX}{CARD_TOPIC.replace('.', '_')}"
+    return R.read_replica(spark, root, table, LOYALTY_CARD_ROW_SCHEMA).select(*CARD_COLUMNS)
+
+
 def card_holders_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live loyalty cards with their live owners, from both replicas."""
-    cards = loyalty_card_replica(spark, data_dir).filter(~F.col("__deleted"))
+    cards = card_replica(spark, data_dir).filter(~F.col("__deleted"))
     owners = customer_replica(spark, data_dir).filter(~F.col("__deleted"))
     return (cards.select("card_id", "tier", "points", "cust_id")
             .join(owners.select("cust_id", "first_name", "last_name"), "cust_id")
@@ -334,10 +350,13 @@ def schema_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
                     .otherwise(F.array_except("fields", prev)).alias("added"))
 
 
-def cdc_route_tables(spark: SparkSession, data_dir: str, prefix: str = REPLICA_PREFIX) -> DataFrame:
-    """Replica table name and required columns per change topic."""
+def cdc_route_tables(spark: SparkSession, data_dir: str, prefix: str = REPLICA_PREFIX,
+                     root: str | None = None) -> DataFrame:
+    """Replica table name and required columns per change topic; the tables are created below ``root``."""
     use_utc(spark)
-    return C.replica_columns(read_table(spark, data_dir, "cdc_records"), prefix)
+    columns = checkpointed(C.row_columns(read_table(spark, data_dir, "cdc_records")))
+    R.create_tables(spark, columns, root or new_run_dir(spark, "replicas"), prefix)
+    return C.replica_columns(columns, prefix)
 
 
 # Reference SQL (DuckDB) for jobs whose result plain SQL states exactly; the

@@ -8,6 +8,8 @@ under the session's shared folder.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tributary.schemas import CUSTOMER_COLUMNS, PREFERRED_CHANNEL, REPLICA_PREFIX, TXN_STREAM_SCHEMA
@@ -73,6 +75,19 @@ def cdc_replica_stream(spark: SparkSession, data_dir: str, prefix: str = REPLICA
     return rep.select(*REPLICA_COLUMNS)
 
 
+def replica_include_list_stream(spark: SparkSession, data_dir: str, schemas: Sequence[str] = ("datagen",),
+                                tables: Sequence[str] = ("customer",), prefix: str = REPLICA_PREFIX) -> DataFrame:
+    """Every source table of the feed, and the replicas of those on the include lists.
+
+    Changes of other tables are told by their head alone and never stored.
+    """
+    use_utc(spark)
+    run = new_run_dir(spark, "stream")
+    _run(R.stream_replicate(spark, data_dir, f"{run}/replicas", f"{run}/checkpoint", prefix,
+                            available_now=True, schemas=schemas, tables=tables))
+    return R.source_tables(spark, f"{run}/replicas")
+
+
 def change_rate_per_minute_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct changes and deletes per source table and commit minute, from the streamed feed."""
     use_utc(spark)

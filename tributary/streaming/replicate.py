@@ -127,11 +127,19 @@ def replicate_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root:
         parsed.unpersist()
 
 
-def create_tables(spark: SparkSession, records: DataFrame, root: str, prefix: str, batch_id: int = 0) -> None:
-    """Create the replica table of each topic of ``records``, or add the columns it lacks, without rows."""
+def create_tables(spark: SparkSession, columns: DataFrame, root: str, prefix: str = REPLICA_PREFIX,
+                  batch_id: int = 0) -> None:
+    """Create the replica table of each topic, or add the columns it lacks, without rows.
+
+    ``columns`` (topic, column, pos, type) are those of :func:`tributary.operators.cdc.row_columns`.
+    """
     if K.batch_committed(spark, root, batch_id):
         return
-    K.write_batch(_columns_seen(parse_feed(records, prefix)).coalesce(1), f"{root}/columns", batch_id)
+    # any change that declares the column's type later is newer
+    declared = F.when(F.col("type").isNotNull(), F.struct(F.lit(-1).cast("bigint").alias("__lsn"), "type"))
+    K.write_batch(columns.select(topic_table_name(prefix, F.col("topic")).alias("target_table"), "column", "pos",
+                                 declared.alias("declared"), F.lit(False).alias("sent")).coalesce(1),
+                  f"{root}/columns", batch_id)
     K.commit_batch(spark, root, batch_id)
 
 
@@ -212,13 +220,18 @@ def _current_rows(spark: SparkSession, root: str, table: str) -> DataFrame:
     return _newest(rows, ["_key"])
 
 
-def read_replica(spark: SparkSession, root: str, table: str) -> DataFrame:
+def read_replica(spark: SparkSession, root: str, table: str, expected: T.StructType | None = None) -> DataFrame:
     """Current rows of a replica table: the newest committed row per key, with its metadata.
 
+    Columns of ``expected`` take its types and are null where the table never had them.
+
     Reads start from the latest compaction, when there is one, and add only
     the batches committed after it.
     """
-    types = _types(spark, root, table)
+    if expected is None:
+        types = _types(spark, root, table)
+    else:
+        types = {f.name: f.dataType.simpleString() for f in expected.fields}
     return _current_rows(spark, root, table).select(
         *[F.col("_row")[c].try_cast(t).alias(c) for c, t in types.items()], *META)
 
