@@ -63,6 +63,9 @@ JOBS = {
     "schema_change_log": cdc.schema_change_log,
     "purchase_amount_drift": purchases.purchase_amount_drift,
     "card_tier_summary": cdc.card_tier_summary,
+    "replica_include_list_stream": streams.replica_include_list_stream,
+    "purchase_enrichment_stream": streams.purchase_enrichment_stream,
+    "topic_lag_per_partition": topics.topic_lag_per_partition,
 }
 
 

@@ -361,6 +361,31 @@ def cdc_route_tables(spark: SparkSession, data_dir: str, prefix: str = REPLICA_P
 
 # Reference SQL (DuckDB) for jobs whose result plain SQL states exactly; the
 # tests compare the Spark jobs with it over the same Parquet tables.
+REPLICA_INCLUDE_LIST_SQL = """
+WITH rec AS (SELECT DISTINCT ON (topic, partition, "offset") topic, key, "offset", decode(value) AS v FROM cdc_records),
+ch AS (SELECT topic, decode(key) AS k, "offset", v, json_extract_string(v, '$.payload.op') AS op,
+              json_extract_string(v, '$.payload.source.schema') AS source_schema,
+              json_extract_string(v, '$.payload.source.table') AS source_table,
+              CAST(json_extract(v, '$.payload.source.lsn') AS BIGINT) AS lsn
+       FROM rec WHERE CASE WHEN v IS NULL THEN false ELSE json_valid(v) END),
+ok AS (SELECT *, source_schema = 'datagen' AND source_table = 'customer' AS included
+       FROM ch WHERE op IN ('r', 'c', 'u', 'd')),
+newest AS (SELECT DISTINCT ON (source_schema, source_table, key_json) source_schema, source_table, op
+           FROM (SELECT *, CAST(json_extract(k, '$.payload') AS VARCHAR) AS key_json FROM ok WHERE included)
+           ORDER BY source_schema, source_table, key_json, lsn DESC, "offset" DESC),
+counts AS (SELECT source_schema, source_table, count(*) FILTER (WHERE op <> 'd') AS live_rows,
+                  count(*) FILTER (WHERE op = 'd') AS deleted_rows FROM newest GROUP BY ALL),
+names AS (SELECT source_schema, source_table, list_sort(list_distinct(flatten(list(json_keys(
+                 CASE WHEN op = 'd' THEN json_extract(v, '$.payload.before')
+                      ELSE json_extract(v, '$.payload.after') END))))) AS columns
+          FROM ok WHERE included GROUP BY ALL),
+tables AS (SELECT source_schema, source_table, included, max(topic) AS topic FROM ok GROUP BY ALL)
+SELECT source_schema, source_table, included,
+       CASE WHEN included THEN 'debeziumcdc_' || replace(topic, '.', '_') END AS replica_table,
+       columns, live_rows, deleted_rows
+FROM tables LEFT JOIN names USING (source_schema, source_table) LEFT JOIN counts USING (source_schema, source_table)
+"""
+
 CHANGE_COUNTS_SQL = """
 WITH rec AS (SELECT DISTINCT ON (topic, partition, "offset") topic, decode(value) AS v
              FROM cdc_records),

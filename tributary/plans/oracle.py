@@ -59,4 +59,7 @@ ORACLE_SQL = {
     "schema_change_log": cdc.SCHEMA_CHANGE_LOG_SQL,
     "purchase_amount_drift": purchases.PURCHASE_AMOUNT_DRIFT_SQL,
     "card_tier_summary": cdc.CARD_TIER_SUMMARY_SQL,
+    "replica_include_list_stream": cdc.REPLICA_INCLUDE_LIST_SQL,
+    "purchase_enrichment_stream": streams.PURCHASE_ENRICHMENT_SQL,
+    "topic_lag_per_partition": topics.TOPIC_LAG_PER_PARTITION_SQL,
 }

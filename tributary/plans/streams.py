@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tributary.schemas import CUSTOMER_COLUMNS, PREFERRED_CHANNEL, REPLICA_PREFIX, TXN_STREAM_SCHEMA
 from tributary.session import new_run_dir, use_utc
+from tributary.streaming import enrich as E
 from tributary.streaming import jobs as J
 from tributary.streaming import replicate as R
 
@@ -88,6 +89,14 @@ def replica_include_list_stream(spark: SparkSession, data_dir: str, schemas: Seq
     return R.source_tables(spark, f"{run}/replicas")
 
 
+def purchase_enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases of the live topic with their customer's name and state, whichever arrived first."""
+    use_utc(spark)
+    run = new_run_dir(spark, "stream")
+    _run(E.enrich_purchases(spark, data_dir, f"{run}/sink", f"{run}/checkpoint", available_now=True))
+    return E.read_enriched(spark, f"{run}/sink")
+
+
 def change_rate_per_minute_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct changes and deletes per source table and commit minute, from the streamed feed."""
     use_utc(spark)
@@ -191,6 +200,28 @@ TOPIC_QUARANTINE_SPLIT_SQL = DECODED_TOPIC_CTE + """
 SELECT partition, "offset", good, CASE WHEN NOT good THEN raw END AS bad_text FROM flagged
 """
 
+PURCHASE_ENRICHMENT_SQL = DECODED_TOPIC_CTE + """
+, people AS (SELECT DISTINCT ON (cust_id) * FROM (
+    SELECT TRY_CAST(try(json_extract(v, '$.cust_id')) AS BIGINT) AS cust_id, r."timestamp" AS ts, o."offset", o.partition,
+           json_extract_string(v, '$.first_name') AS first_name, json_extract_string(v, '$.last_name') AS last_name,
+           json_extract_string(v, '$.state') AS state
+    FROM objs o JOIN (SELECT DISTINCT topic, partition, "offset", "timestamp" FROM topic_records) r
+         USING (topic, partition, "offset")
+    WHERE topic = 'dgCustomer' AND try(json_type(v, '$.cust_id')) IN ('BIGINT', 'UBIGINT'))
+  WHERE cust_id IS NOT NULL ORDER BY cust_id, ts DESC, "offset" DESC, partition DESC),
+bought AS (
+    SELECT partition, "offset", json_extract_string(v, '$.transact_id') AS transact_id,
+           CASE WHEN try(json_type(v, '$.cust_id')) IN ('BIGINT', 'UBIGINT')
+                  OR (try(json_type(v, '$.cust_id')) = 'VARCHAR'
+                      AND regexp_full_match(json_extract_string(v, '$.cust_id'), '[0-9]+'))
+                THEN TRY_CAST(json_extract_string(v, '$.cust_id') AS BIGINT) END AS cust_id,
+           TRY_CAST(try(json_extract(v, '$.amount')) AS DOUBLE) AS amount
+    FROM objs WHERE topic = 'dgTxn' AND v IS NOT NULL
+      AND coalesce(try(json_type(v, '$.amount')), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE'))
+SELECT b.partition, b."offset", transact_id, cust_id, amount, first_name, last_name, state
+FROM bought b LEFT JOIN people p USING (cust_id)
+"""
+
 PURCHASES_PER_HOUR_SQL = DECODED_TOPIC_CTE + """
 , good AS (SELECT TRY_CAST(try(json_extract(v, '$.amount')) AS DOUBLE) AS amount,
                   try_strptime(CASE WHEN try(json_type(v, '$.transaction_date')) = 'VARCHAR'

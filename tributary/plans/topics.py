@@ -7,6 +7,8 @@ one row per (topic, partition, offset).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
@@ -112,6 +114,23 @@ def topic_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"))
 
 
+def topic_lag_per_partition(spark: SparkSession, data_dir: str,
+                            at: dt.datetime = dt.datetime(2026, 4, 1)) -> DataFrame:
+    """Per topic partition, how many records a reader that stands at the UTC time ``at`` has yet to read.
+
+    It stands at the first offset whose record is from then or later.  Times do not
+    rise steadily with offsets, so every record from that offset on counts.
+    """
+    recs = S.distinct_records(_records(spark, data_dir).select(*RECORD_ID, "timestamp"))
+    reached = F.unix_micros("timestamp") >= F.lit(int(at.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000))
+    stand = recs.groupBy("topic", "partition").agg(
+        F.min(F.when(reached, F.col("offset"))).alias("next_offset"), F.max("offset").alias("newest_offset"))
+    # one row for each topic partition on this side
+    return (recs.join(F.broadcast(stand), ["topic", "partition"])
+            .groupBy("topic", "partition", "next_offset", "newest_offset")
+            .agg(F.count_if(F.col("offset") >= F.col("next_offset")).alias("records_behind")))
+
+
 def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic: records whose key and value repeat an earlier record of the same partition.
 
@@ -178,6 +197,16 @@ def file_schema_inference(spark: SparkSession, data_dir: str, table: str = "purc
 
 # Reference SQL (DuckDB) for jobs whose result plain SQL states exactly; the
 # tests compare the Spark jobs with it over the same Parquet tables.
+TOPIC_LAG_PER_PARTITION_SQL = """
+WITH rec AS (SELECT DISTINCT ON (topic, partition, "offset") topic, partition, "offset", "timestamp" AS ts
+             FROM (SELECT * FROM topic_records UNION ALL SELECT * FROM cdc_records)),
+stand AS (SELECT topic, partition, min("offset") FILTER (WHERE ts >= TIMESTAMP '2026-04-01') AS next_offset,
+                 max("offset") AS newest_offset FROM rec GROUP BY topic, partition)
+SELECT topic, partition, next_offset, newest_offset,
+       count(*) FILTER (WHERE "offset" >= next_offset) AS records_behind
+FROM rec JOIN stand USING (topic, partition) GROUP BY ALL
+"""
+
 TOPIC_OFFSET_RANGES_SQL = """
 WITH rec AS (SELECT DISTINCT ON (topic, partition, "offset") * FROM
              (SELECT * FROM topic_records UNION ALL SELECT * FROM cdc_records))

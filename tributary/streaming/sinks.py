@@ -59,9 +59,16 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[
      .partitionBy(BATCH_COL, *partition_by).parquet(path))
 
 
+def _any_batch(spark: SparkSession, path: str) -> bool:
+    """Whether any batch wrote rows to the table at ``path``; empty batches leave no folder of their own."""
+    folders = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{BATCH_COL}=*")
+    found = folders.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(folders)
+    return found is not None and len(found) > 0
+
+
 def read_committed(spark: SparkSession, root: str, path: str, merge_schema: bool = True) -> DataFrame | None:
     """Rows of committed batches of the table at ``path`` (None when nothing was written)."""
-    if not _exists(spark, path):
+    if not _any_batch(spark, path):
         return None
     df = spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(path)
     done = committed_batches(spark, root).select(BATCH_COL)
