@@ -57,6 +57,7 @@ JOBS = {
     "lake_customer_version_read": lake.lake_customer_version_read,
     "lake_customer_as_of_read": lake.lake_customer_as_of_read,
     "lake_version_compaction": lake.lake_version_compaction,
+    "lake_customer_file_withdraw": lake.lake_customer_file_withdraw,
     "lake_merge_file_stats": lake.lake_merge_file_stats,
     "customer_purchases": lake.customer_purchases,
     "cdc_route_tables": cdc.cdc_route_tables,

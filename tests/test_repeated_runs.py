@@ -6,6 +6,8 @@ All rows here are made up for the tests.
 import datetime as dt
 import json
 
+import pytest
+
 from tributary.operators import versions as V
 from tributary.plans import lake
 from tributary.plans.topics import split_txn_records
@@ -36,6 +38,40 @@ def test_loads_append_and_merges_apply_only_new_files(spark):
     assert sorted(r.cust_id for r in V.read_version(spark, table, "cust_id").collect()) == [1, 2, 3, 4, 7, 8]
 
 
+def _changes(spark, files):
+    rows = [(name, i + 1, json.dumps({"cust_id": key, "state": state}), LANDED + dt.timedelta(hours=hour))
+            for hour, (name, changes) in enumerate(files.items()) for i, (key, state) in enumerate(changes)]
+    return spark.createDataFrame(rows, "file_name string, line_no int, line string, landed_at timestamp")
+
+
+def test_a_withdrawn_file_leaves_no_trace_in_later_versions(spark):
+    table = f"{new_run_dir(spark, 'test-withdraw')}/customer"
+    files = {"in/a.json": [(1, "a"), (1, "a"), (2, "a")], "in/b.json": [(1, "b"), (3, "b"), (4, "b")],
+             "in/c.json": [(4, "c"), (5, "c")]}
+
+    def states(version=None):
+        return sorted((r.cust_id, r.state) for r in V.read_version(spark, table, "cust_id", version).collect())
+
+    lake.load_seed_files(spark, _changes(spark, files), table)
+    lake.merge_files(spark, _changes(spark, files), table)
+    merged = states()
+    V.compact(spark, table, "cust_id")
+    with pytest.raises(V.VersionError):
+        V.withdraw(spark, table, "cust_id", "in/never.json")
+    assert V.withdraw(spark, table, "cust_id", "in/b.json") == 5
+    want = [(1, "a"), (1, "a"), (2, "a"), (4, "c"), (5, "c")]
+    assert states() == want and states(3) == states(4) == merged
+    assert V.list_versions(spark, table).filter("version_no = 5").first().row_count == len(want)
+    with pytest.raises(V.VersionError):
+        V.withdraw(spark, table, "cust_id", "in/b.json")
+    V.compact(spark, table, "cust_id")
+    # rows appended after an image of their key keep their own values until the next image
+    lake.load_seed_files(spark, _changes(spark, {"new/a.json": [(5, "n"), (3, "n")]}), table)
+    assert states() == sorted([*want, (5, "n"), (3, "n")])
+    lake.merge_files(spark, _changes(spark, files | {"in/d.json": [(5, "d")]}), table)
+    assert states() == sorted([*want[:-1], (5, "d"), (5, "d"), (3, "n")])
+
+
 def test_publishing_twice_keeps_every_record(spark):
     path = f"{new_run_dir(spark, 'test-publish')}/topic"
     for _ in range(2):

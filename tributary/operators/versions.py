@@ -3,7 +3,8 @@
 A table folder holds
 
 * ``data/_version=N/`` -- the rows a write added.  A *full* version holds the
-  whole table; a *delta* version holds one key image per key it changed.
+  whole table, an *append* only its new rows; a *delta* holds one key image per
+  key it changed; a *withdrawal* has no rows and takes one earlier delta back.
 * ``commits/`` -- one small row per committed version: number, commit time,
   snapshot id, parent id, source file, row count and merge statistics.
 
@@ -12,9 +13,9 @@ write never shows.  Writes use dynamic partition overwrite, so retrying a
 version replaces its own files and nothing else.
 
 Reading version ``v`` starts from the latest full version at or before
-``v`` and overlays the newest key image of every key changed since: each base
-row with that key takes the image's values (nulls included), and keys absent
-from the base are inserted once.  Writes cost the size of the change; reads
+``v`` that holds no delta withdrawn by then, adds the rows appended since and
+overlays the newest key image of every key: each row that is older than the image
+takes its values (nulls included), and a key with no older row is inserted once.  Writes cost the size of the change; reads
 cost the rows since the last full version, which :func:`compact` resets.
 This assumes one writer per table.
 """
@@ -23,7 +24,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, Observation, Row, SparkSession, functions as F, types as T
 
 VERSION_COL = "_version"
 
@@ -129,6 +130,17 @@ def commit_full(spark: SparkSession, table_dir: str, rows: DataFrame,
     The row count is observed while the rows are written, not counted in a
     separate pass.
     """
+    return _commit_rows_of(spark, table_dir, rows, "full", source_file, row_count)
+
+
+def commit_append(spark: SparkSession, table_dir: str, rows: DataFrame) -> int:
+    """Add ``rows`` to the table at a new version; the first write of a table is a full version."""
+    first = not _commit_rows(spark, table_dir)
+    return _commit_rows_of(spark, table_dir, rows, "full" if first else "append", None, None)
+
+
+def _commit_rows_of(spark: SparkSession, table_dir: str, rows: DataFrame, kind: str,
+                    source_file: str | None, row_count: int | None) -> int:
     commits = _commit_rows(spark, table_dir)
     last = commits[-1] if commits else None
     version = (last.version_no + 1) if last else 1
@@ -136,12 +148,12 @@ def commit_full(spark: SparkSession, table_dir: str, rows: DataFrame,
     counted = rows.observe(seen, F.count(F.lit(1)).alias("rows"))
     _write_versions(counted.withColumn(VERSION_COL, F.lit(version)), table_dir)
     if row_count is None:
-        row_count = int(seen.get.get("rows", 0) or 0)
+        row_count = int(seen.get.get("rows", 0) or 0) + (last.row_count if kind == "append" else 0)
     at = _now(last.committed_at if last else None)
     _append_commits(spark, table_dir, [{
         "version_no": version, "committed_at": at,
         "snapshot_id": _snapshot_id(table_dir, version, at),
-        "parent_id": last.snapshot_id if last else None, "kind": "full",
+        "parent_id": last.snapshot_id if last else None, "kind": kind,
         "source_file": source_file, "row_count": row_count}])
     return version
 
@@ -182,30 +194,45 @@ def _data(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def overlay(base: DataFrame, images: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """Apply the newest key image per key to ``base``.
+    """Apply the newest key image per key to the rows of ``base`` that are older; both carry ``_version``.
 
-    Every base row whose key has an image takes the image's values, nulls
-    included; keys with no base row are inserted once; other rows stay.  The
+    An older row with the image's key takes its values, nulls included; a key
+    without a row older than its first image is inserted once; other rows stay.  The
     newest image per key comes from a ``max_by`` aggregation, which combines
     partially on each task, so a hot key shrinks before the shuffle.  The
     update is a left join of base rows to one image per key, so repeated base
     rows stay repeated and AQE can split a skewed key on the base side.
     """
-    latest = (images.groupBy(key)
-              .agg(F.max_by(F.struct(*[c for c in columns if c != key]), F.col(VERSION_COL)).alias("_img"))
-              .withColumn("_m", F.lit(True)))
+    values = F.struct(*[c for c in columns if c != key])
+    latest = images.groupBy(key).agg(F.max_by(values, F.col(VERSION_COL)).alias("_img"),
+                                     F.min(VERSION_COL).alias("_first"), F.max(VERSION_COL).alias("_last"))
     joined = base.join(latest, key, "left")
+    newer = F.col("_last") > F.col(VERSION_COL)
     updated = joined.select(*[
-        (F.col(key) if c == key else
-         F.when(F.col("_m"), F.col(f"_img.{c}")).otherwise(F.col(c))).alias(c)
+        (F.col(key) if c == key else F.when(newer, F.col(f"_img.{c}")).otherwise(F.col(c))).alias(c)
         for c in columns])
-    # Distinct base keys: combined per task first, so a key repeated on many base rows is one row
+    # One row per base key: combined per task first, so a key repeated on many base rows is one row
     # per task before the shuffle (the anti join's right side cannot be split for skew).
-    inserts = latest.join(base.select(key).distinct(), key, "left_anti").select(
+    oldest = base.groupBy(F.col(key).alias("_k")).agg(F.min(VERSION_COL).alias("_oldest"))
+    inserts = latest.join(oldest, (F.col(key) == F.col("_k")) & (F.col("_oldest") < F.col("_first")),
+                          "left_anti").select(
         *[(F.col(key) if c == key else F.col(f"_img.{c}")).alias(c) for c in columns])
     return updated.unionByName(inserts)
 
 
+def _layers(commits: list, v: int) -> tuple[list[int], list[int]]:
+    """The versions that make up the table at ``v``: those with whole rows, and those with key images."""
+    upto = [c for c in commits if c.version_no <= v]
+    delta_of = {c.source_file: c.version_no for c in upto if c.kind == "delta"}
+    gone = {delta_of[c.source_file]: c.version_no for c in upto if c.kind == "withdrawal"}
+    # a full version written between a delta and its withdrawal still holds what was withdrawn
+    full = max(c.version_no for c in upto if c.kind == "full"
+               and not any(delta < c.version_no < at for delta, at in gone.items()))
+    later = [c for c in upto if c.version_no > full]
+    return ([full] + [c.version_no for c in later if c.kind == "append"],
+            [c.version_no for c in later if c.kind == "delta" and c.version_no not in gone])
+
+
 def read_version(spark: SparkSession, table_dir: str, key: str,
                  version: int | None = None) -> DataFrame:
     """The table as it stood right after ``version`` (the latest when None)."""
@@ -214,35 +241,54 @@ def read_version(spark: SparkSession, table_dir: str, key: str,
         if version is None:
             return spark.createDataFrame([], table_schema(spark, table_dir))
         raise VersionError(f"table has no version {version}")
-    by_no = {c.version_no: c for c in commits}
     v = commits[-1].version_no if version is None else int(version)
-    if v not in by_no:
+    if v not in {c.version_no for c in commits}:
         raise VersionError(f"table has no version {v}")
-    full = max(c.version_no for c in commits if c.kind == "full" and c.version_no <= v)
+    return _replay(spark, table_dir, key, *_layers(commits, v))
+
+
+def _replay(spark: SparkSession, table_dir: str, key: str, rows: list[int], images: list[int]) -> DataFrame:
     columns = table_schema(spark, table_dir).fieldNames()
     data = _data(spark, table_dir)
-    base = data.filter(F.col(VERSION_COL) == full).select(*columns)
-    if v == full:
-        return base
-    images = data.filter((F.col(VERSION_COL) > full) & (F.col(VERSION_COL) <= v))
-    return overlay(base, images, key, columns)
+    base = data.filter(F.col(VERSION_COL).isin(rows))
+    if not images:
+        return base.select(*columns)
+    return overlay(base, data.filter(F.col(VERSION_COL).isin(images)), key, columns)
 
 
 def keys_at(spark: SparkSession, table_dir: str, key: str, version: int | None = None) -> DataFrame:
     """Distinct keys of the table at ``version`` (the latest when None).
 
-    Writes to these tables update and insert but never delete, so the keys
-    at ``version`` are those of the latest full version and of the deltas
-    after it: a scan of one column of the pruned partitions, no overlay.
+    They are the keys of the versions that make the table up: a scan of one
+    column of the pruned partitions, no overlay.
     """
     commits = _commit_rows(spark, table_dir)
     if not commits:
         return spark.createDataFrame([], table_schema(spark, table_dir)).select(key)
-    v = commits[-1].version_no if version is None else int(version)
-    full = max(c.version_no for c in commits if c.kind == "full" and c.version_no <= v)
-    data = _data(spark, table_dir)
-    return (data.filter((F.col(VERSION_COL) >= full) & (F.col(VERSION_COL) <= v))
-            .select(key).distinct())
+    rows, images = _layers(commits, commits[-1].version_no if version is None else int(version))
+    return _data(spark, table_dir).filter(F.col(VERSION_COL).isin(rows + images)).select(key).distinct()
+
+
+def withdraw(spark: SparkSession, table_dir: str, key: str, source_file: str) -> int:
+    """Commit the table as if ``source_file`` had never been merged, as one new version; returns its number.
+
+    Only the commit log grows: values that the file overwrote come back unless a
+    later file replaced them.  Earlier versions read as before, and as the log still
+    names the file, later merges do not apply it again.  A file that was never merged,
+    or is withdrawn already, is an error and changes nothing.
+    """
+    commits = _commit_rows(spark, table_dir)
+    kinds = [c.kind for c in commits if c.source_file == source_file]
+    if kinds != ["delta"]:
+        raise VersionError(f"{source_file} is not merged into the table")
+    last = commits[-1]
+    at, version = _now(last.committed_at), last.version_no + 1
+    row = {"version_no": version, "committed_at": at, "snapshot_id": _snapshot_id(table_dir, version, at),
+           "parent_id": last.snapshot_id, "kind": "withdrawal", "source_file": source_file}
+    planned = [*commits, Row(**row)]
+    row["row_count"] = _replay(spark, table_dir, key, *_layers(planned, version)).count()
+    _append_commits(spark, table_dir, [row])
+    return version
 
 
 def version_at(spark: SparkSession, table_dir: str, at: dt.datetime) -> int:
@@ -275,10 +321,10 @@ def compact(spark: SparkSession, table_dir: str, key: str) -> int:
     return commit_full(spark, table_dir, rows, row_count=commits[-1].row_count)
 
 
-__all__ = ["COMMIT_SCHEMA", "VERSION_COL", "VersionError", "commit_deltas", "commit_full",
+__all__ = ["COMMIT_SCHEMA", "VERSION_COL", "VersionError", "commit_append", "commit_deltas", "commit_full",
            "compact", "create_table", "list_versions", "overlay",
            "keys_at", "read_as_of", "read_catalog_version", "read_commits", "read_version", "table_schema",
-           "version_at"]
+           "version_at", "withdraw"]
 
 
 def read_catalog_version(spark: SparkSession, table: str, version: int | None = None,

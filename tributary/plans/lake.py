@@ -48,9 +48,7 @@ def load_seed_files(spark: SparkSession, lines: DataFrame, table_dir: str) -> in
     try:
         _quarantine(parsed, f"{table_dir}/_quarantine")
         rows = parsed.filter(F.col("valid")).select(*CUSTOMER_COLUMNS)
-        if not V.read_commits(spark, table_dir).isEmpty():
-            rows = V.read_version(spark, table_dir, KEY).select(*CUSTOMER_COLUMNS).unionAll(rows)
-        return V.commit_full(spark, table_dir, rows)
+        return V.commit_append(spark, table_dir, rows)
     finally:
         parsed.unpersist()
 
@@ -179,6 +177,16 @@ def lake_version_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.read_version(spark, table_dir, KEY)
 
 
+def lake_customer_file_withdraw(spark: SparkSession, data_dir: str, file_name: str | None = None) -> DataFrame:
+    """The merged customer table after taking one file back out (default: the first one merged)."""
+    table_dir = build_customer_lake(spark, data_dir)
+    if file_name is None:
+        merged = V.read_commits(spark, table_dir).filter(F.col("kind") == "delta")
+        file_name = merged.agg(F.min_by("source_file", "version_no")).first()[0]
+    V.withdraw(spark, table_dir, KEY, file_name)
+    return V.read_version(spark, table_dir, KEY)
+
+
 def lake_merge_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per merged file: lines read and rejected, keys updated and inserted."""
     table_dir = build_customer_lake(spark, data_dir)
@@ -396,11 +404,11 @@ images AS (SELECT p.*, f.version_no FROM cparsed p JOIN cpending f USING (file_n
 """
 
 
-def _merged_sql(upto: str) -> str:
+def _merged_sql(upto: str, without: str = "0") -> str:
     return "WITH " + CUSTOMER_LAKE_CTES + """
 , latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY cust_id
                                                          ORDER BY version_no DESC, line_no DESC) AS rn
-                            FROM images WHERE version_no <= """ + upto + """) WHERE rn = 1),
+                            FROM images WHERE version_no <= """ + upto + " AND version_no <> " + without + """) WHERE rn = 1),
 merged AS (
   SELECT
        CASE WHEN i.cust_id IS NOT NULL THEN i.first_name ELSE s.first_name END AS first_name,
@@ -431,6 +439,11 @@ LAKE_CUSTOMER_VERSION_TWO_SQL = _merged_sql("2") + """
 SELECT * FROM merged
 """
 
+# Every file but the first merged one.
+LAKE_CUSTOMER_FILE_WITHDRAW_SQL = _merged_sql("2147483647", without="2") + """
+SELECT * FROM merged
+"""
+
 LAKE_MERGE_FILE_STATS_SQL = "WITH " + CUSTOMER_LAKE_CTES + """
 , first_seen AS (SELECT cust_id, min(v) AS v FROM (SELECT cust_id, 1 AS v FROM seed_rows
                                                    UNION ALL SELECT cust_id, version_no FROM images)

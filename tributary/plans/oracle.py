@@ -53,6 +53,7 @@ ORACLE_SQL = {
     "lake_customer_version_read": lake.LAKE_CUSTOMER_VERSION_TWO_SQL,
     "lake_customer_as_of_read": lake.LAKE_CUSTOMER_VERSION_TWO_SQL,
     "lake_version_compaction": lake.LAKE_CUSTOMER_MERGE_SQL,
+    "lake_customer_file_withdraw": lake.LAKE_CUSTOMER_FILE_WITHDRAW_SQL,
     "lake_merge_file_stats": lake.LAKE_MERGE_FILE_STATS_SQL,
     "customer_purchases": lake.CUSTOMER_PURCHASES_SQL,
     "cdc_route_tables": cdc.CDC_ROUTE_TABLES_SQL,
