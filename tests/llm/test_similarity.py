@@ -54,6 +54,15 @@ def test_texts_of_signs_stay_once(spark):
     assert sorted((r["doc_id"], r["text"]) for r in kept) == list(enumerate(texts))
 
 
+def test_columns_may_have_any_name(spark):
+    words = " ".join(prose(30))
+    rows = [(1, words, "a", "b", 5), (2, words, "c", "d", 6), (3, "other words", "e", "f", 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _id string, _digest string, _n int")
+    kept = jaccard_join.keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == [rows[0], rows[2]]
+
+
 def test_distance_matches_the_full_table():
     for _ in range(100):
         item, text = ("".join(DRAW.choice("ab c") for _ in range(n)) for n in (DRAW.randint(1, 12), DRAW.randint(0, 30)))

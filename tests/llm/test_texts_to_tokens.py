@@ -101,3 +101,12 @@ def test_section_counts_add_up_to_the_document(spark):
         assert sum(r["n_tokens"] for r in mine) == len(library.encode(text or "", add_special_tokens=False).ids)
         assert sum(r["n_chars"] for r in mine) == len(text or "")
         assert [r["section"] for r in sorted(mine, key=lambda r: r["section"])] == list(range(1, len(mine) + 1))
+
+
+def test_very_long_white_space_is_counted(spark):
+    texts = ["a" + " " * 1_200_000 + "b c\n" + "\t" * 150_000 + "d", " " * 99_999 + "x"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = token_counts.count_tokens(docs, os.path.join(FOLDER, "byte_bpe_50k.tiktoken"), keep=["doc_id"]).collect()
+    library = Tokenizer.from_file(BYTES)
+    for i, text in enumerate(texts):
+        assert sum(r["n_tokens"] for r in rows if r["doc_id"] == i) == len(library.encode(text).ids)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from tributary.llm.components import connected_components
-from tributary.llm.texts import col, filter_texts, grouped, map_texts, saved
+from tributary.llm.texts import col, filter_texts, free_name, grouped, map_texts, saved
 
 WORDS = re.compile(r"\w+")
 DRAWS = 64
@@ -283,18 +283,19 @@ def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", *
     Texts without words all stay.
     """
     found = similar_texts(docs, key, text, **options)
+    id_, same, n, digest = (free_name(docs, name) for name in ("_id", "_same", "_n", "_digest"))
     kept = saved(found.groupBy("root").agg(F.min(F.struct("first.none", "first.id", "same", "first.n"))
                                                   .alias("kept")).select("kept.*")) \
-        .select(F.col("id").alias("_id"), F.col("same").alias("_same"), F.col("n").alias("_n"))
+        .select(F.col("id").alias(id_), F.col("same").alias(same), F.col("n").alias(n))
     # what a word is, is decided as for the sets; a text with one of these characters surely has one
     wordless = filter_texts(docs.where(F.coalesce(~col(text).rlike("[A-Za-z0-9]"), F.lit(True))), text,
                             lambda texts: [not WORDS.search(t.lower()) for t in texts])
-    marked = docs.withColumn("_digest", F.unhex(F.md5(col(text))))
+    marked = docs.withColumn(digest, F.unhex(F.md5(col(text))))
 
     def chosen(which: DataFrame) -> DataFrame:
-        return marked.join(which, (F.col("_digest") == F.col("_same")) & col(key).eqNullSafe(F.col("_id")),
+        return marked.join(which, (F.col(digest) == F.col(same)) & col(key).eqNullSafe(F.col(id_)),
                            "leftsemi")
 
-    once = chosen(kept.where("_n = 1")).drop("_digest")
-    again = chosen(kept.where("_n > 1")).dropDuplicates(["_digest"]).drop("_digest")
+    once = chosen(kept.where(F.col(n) == 1)).drop(digest)
+    again = chosen(kept.where(F.col(n) > 1)).dropDuplicates([digest]).drop(digest)
     return once.unionAll(again).unionAll(wordless)

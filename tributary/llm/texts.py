@@ -24,6 +24,14 @@ def col(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until ``df`` has no column of that name."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def saved(df: DataFrame) -> DataFrame:
     """``df`` as a table written to the session's shared folder and read back.
 
@@ -90,7 +98,7 @@ def map_texts(df: DataFrame, text: str, fields: list[StructField],
                     part.columns[:n] + compute(texts),
                     names=[f.name for f in kept] + [f.name for f in fields])
 
-    source = df.select(*[col(f.name) for f in kept], col(text).alias("_whole_text"))
+    source = df.select(*[col(f.name) for f in kept], col(text).alias(free_name(df, "_whole_text")))
     return source.mapInArrow(run, StructType(kept + fields))
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 from collections.abc import Callable
 
 import numpy as np
@@ -22,10 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
+from tributary.llm.bpe import WORD
 from tributary.llm.texts import map_texts, worker_state
 
 #: How byte-level vocabularies of this kind split a text into words.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space of a length that the library may fail on.
+LONG_SPACE = 100_000
+BLANK = re.compile(rf"(?<!\s)\s{{{LONG_SPACE}}}")
 RULES = ("start", "end", "most")
 
 
@@ -49,6 +54,17 @@ def allot(token_bytes: np.ndarray, section_bytes: np.ndarray, rule: str) -> np.n
     return np.bincount(at, minlength=len(sections))
 
 
+def encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The tokens of a whole text.
+
+    The library's own split into words fails on very long white space, so a text that
+    holds such a stretch is split here.
+    """
+    if len(text) < LONG_SPACE or not BLANK.search(text):
+        return encoding.encode_ordinary(text)
+    return [i for word in WORD.findall(text) for i in encoding._encode_single_piece(word)]
+
+
 def lines(text: str) -> list[str]:
     """The lines of a text, each with its line feed."""
     parts = text.split("\n")
@@ -63,7 +79,8 @@ def count_tokens(docs: DataFrame, ranks: str, rule: str = "start", keep: list[st
     ``sections`` cuts a text into consecutive parts that together are the whole
     text.  Columns: ``keep``, ``section`` (from 1), ``start_char``, ``n_chars``
     and ``n_tokens``; the tokens of a document's sections add up to those of
-    the document.  A null or empty text is one empty section.
+    the document.  A null or empty text is one empty section.  Texts may be of any
+    length; of columns in ``keep``, those named like a new one are replaced.
     """
     if rule not in RULES:
         raise ValueError(f"rule is one of {RULES}, not {rule!r}")
@@ -85,7 +102,7 @@ def count_tokens(docs: DataFrame, ranks: str, rule: str = "start", keep: list[st
             parts = sections(whole)
             chars.append(np.fromiter(map(len, parts), np.int64, len(parts)))
             in_bytes = np.fromiter((len(p.encode()) for p in parts), np.int64, len(parts))
-            ids = np.array(encoding.encode_ordinary(whole), np.int64)
+            ids = np.array(encode(encoding, whole), np.int64)
             counts.append(allot(size[ids], in_bytes, rule))
             offsets.append(offsets[-1] + len(parts))
         return [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(
