@@ -118,11 +118,18 @@ def text_or_json(obj, name: str) -> Column:
 
 
 def number_as_text(obj, name: str) -> Column:
-    """A JSON number as the shortest decimal text of its double, without exponent (5 -> '5.0').
-
-    Beyond 20 integer or 18 decimal digits the exponent stays.
-    """
-    short = F.variant_get(_col(obj), _path(name), "double").cast("string")
-    exact = short.try_cast("decimal(38,18)")
-    plain = F.regexp_replace(exact.cast("string"), r"(\.\d+?)0+$", "$1")
-    return F.when(short.contains("E") & (exact.cast("double") == short.cast("double")), plain).otherwise(short)
+    """A JSON number as the shortest decimal text of its double, without exponent (5 -> '5.0')."""
+    return plain_number(F.variant_get(_col(obj), _path(name), "double").cast("string"))
+
+
+def plain_number(text: Column) -> Column:
+    """The text of a double with its point moved to where an exponent puts it (``1.5E-3`` -> ``0.0015``)."""
+    parts = r"^(-?)(\d)\.(\d+?)0*E(-?\d+)$"
+    sign, first, rest, power = (F.regexp_extract(text, parts, i) for i in (1, 2, 3, 4))
+    digits = F.concat(first, F.regexp_replace(rest, "^0$", ""))
+    whole = power.try_cast("int") + 1
+    fraction = F.substring(digits, whole + 1, F.length(digits))
+    large = F.concat(F.rpad(F.substring(digits, F.lit(1), whole), whole, F.lit("0")), F.lit("."),
+                     F.when(fraction == "", "0").otherwise(fraction))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -whole), digits)
+    return F.when(text.rlike(parts), F.concat(sign, F.when(whole > 0, large).otherwise(small))).otherwise(text)

@@ -2,7 +2,8 @@
 
 Documents are parsed to variants and walked one nesting level per step: an
 object's members become ``parent.name`` and an array's elements
-``parent[]``.  Every occurrence contributes its JSON kind; kinds merge per
+``parent[]``.  Beside that text the steps are kept as a list (null for an array's
+elements), so names may hold dots and brackets.  Every occurrence contributes its JSON kind; kinds merge per
 path the way JSON schema inference does:
 
 * only nulls -> string; a string mixed with anything else -> string;
@@ -39,18 +40,17 @@ def _kind(v):
 
 
 def _children(frontier: DataFrame) -> DataFrame:
-    """One level down: an object's members become ``path.name``, an array's elements ``path[]``."""
-    path = F.col("path")
+    """One level down: an object's members add their name to the steps, an array's elements a null."""
     members = F.transform(
         F.map_entries(F.variant_get("val", "$", "map<string,variant>")),
-        lambda e: F.struct(F.when(path.isNull(), e["key"]).otherwise(F.concat_ws(".", path, e["key"])).alias("p"),
-                           e["value"].alias("c")))
+        lambda e: F.struct(F.concat("steps", F.array(e["key"])).alias("p"), e["value"].alias("c")))
     elements = F.transform(F.variant_get("val", "$", "array<variant>"),
-                           lambda x: F.struct(F.concat(path, F.lit("[]")).alias("p"), x.alias("c")))
+                           lambda x: F.struct(F.concat("steps", F.array(F.lit(None).cast("string"))).alias("p"),
+                                              x.alias("c")))
     entries = F.when(F.col("kind") == "object", members).otherwise(elements)
     kids = frontier.select("_id", F.explode(entries).alias("e"))
     kind, digits = _kind(F.col("e.c"))
-    return kids.select("_id", F.col("e.p").alias("path"), F.col("e.c").alias("val"),
+    return kids.select("_id", F.col("e.p").alias("steps"), F.col("e.c").alias("val"),
                        kind.alias("kind"), digits.alias("digits"))
 
 
@@ -58,7 +58,7 @@ def _level_summary(children: DataFrame, count_docs: bool) -> DataFrame:
     aggs = [F.collect_set("kind").alias("kinds"), F.max("digits").alias("digits")]
     if count_docs:
         aggs.append(F.countDistinct("_id").alias("lines_with_field"))
-    return children.groupBy("path").agg(*aggs)
+    return children.groupBy("steps").agg(*aggs)
 
 
 def infer_paths(docs: DataFrame, id_col: str, doc_col: str, count_docs: bool = False) -> DataFrame:
@@ -71,7 +71,7 @@ def infer_paths(docs: DataFrame, id_col: str, doc_col: str, count_docs: bool = F
     levels are released.
     """
     spark = docs.sparkSession
-    frontier = docs.select(F.col(id_col).alias("_id"), F.lit(None).cast("string").alias("path"),
+    frontier = docs.select(F.col(id_col).alias("_id"), F.array().cast("array<string>").alias("steps"),
                            F.col(doc_col).alias("val"), F.lit("object").alias("kind"))
     cached, rows = [], []
     try:
@@ -79,14 +79,19 @@ def infer_paths(docs: DataFrame, id_col: str, doc_col: str, count_docs: bool = F
             children = _children(frontier).persist(StorageLevel.MEMORY_AND_DISK)
             cached.append(children)
             rows.extend(merge_kinds(_level_summary(children, count_docs), count_docs).collect())
-            frontier = children.filter(F.col("kind").isin("object", "array")).select("_id", "path", "val", "kind")
+            frontier = children.filter(F.col("kind").isin("object", "array")).select("_id", "steps", "val", "kind")
             if frontier.isEmpty():
                 break
     finally:
         for c in cached:
             c.unpersist()
-    schema = "path string, type string" + (", lines_with_field bigint" if count_docs else "")
-    return spark.createDataFrame([tuple(r) for r in rows], schema)
+    schema = "path string, steps array<string>, type string" + (", lines_with_field bigint" if count_docs else "")
+    return spark.createDataFrame([(path_text(r["steps"]), *r) for r in rows], schema)
+
+
+def path_text(steps: list[str | None]) -> str:
+    """Steps as text: names after dots, ``[]`` for an array's elements."""
+    return "".join("[]" if step is None else f".{step}" for step in steps).removeprefix(".")
 
 
 def merge_kinds(g: DataFrame, count_docs: bool = False) -> DataFrame:
@@ -108,28 +113,40 @@ def merge_kinds(g: DataFrame, count_docs: bool = False) -> DataFrame:
          .when(only("array"), F.lit("array"))
          .when(only("boolean"), F.lit("boolean"))
          .otherwise(F.lit("string")))
-    cols = ["path", t.alias("type")] + (["lines_with_field"] if count_docs else [])
+    cols = ["steps", t.alias("type")] + (["lines_with_field"] if count_docs else [])
     return g.select(*cols)
 
 
+def _steps(row) -> tuple[str | None, ...]:
+    if "steps" in row:
+        return tuple(row["steps"])
+    named = [(part.rstrip("[]"), part.count("[]")) for part in row["path"].split(".")]
+    return tuple(step for name, arrays in named for step in (name, *[None] * arrays))
+
+
 def paths_to_struct(rows: list) -> T.StructType:
-    """Build a StructType from (path, type) rows; array element types come from ``path[]``."""
-    types = {r["path"]: r["type"] for r in rows}
+    """Build a StructType from rows with ``steps`` and ``type``.
+
+    Rows may have a ``path`` instead, as text, if no name holds a dot or brackets.
+    """
+    types = {_steps(r): r["type"] for r in rows}
+    below: dict[tuple, list[str]] = {}
+    for steps in types:
+        if steps[-1] is not None:
+            below.setdefault(steps[:-1], []).append(steps[-1])
 
-    def build(prefix: str | None) -> T.DataType:
-        kids = sorted(p for p in types if _parent(p) == prefix and not p.endswith("[]"))
-        return T.StructType([T.StructField(_leaf(p), node(p)) for p in kids])
+    def build(steps: tuple) -> T.StructType:
+        return T.StructType([T.StructField(name, node((*steps, name))) for name in sorted(below.get(steps, []))])
 
-    def node(p: str) -> T.DataType:
-        t = types[p]
+    def node(steps: tuple) -> T.DataType:
+        t = types[steps]
         if t == "struct":
-            return build(p)
+            return build(steps)
         if t == "array":
-            elem = p + "[]"
-            return T.ArrayType(node(elem) if elem in types else T.StringType())
+            return T.ArrayType(node((*steps, None)) if (*steps, None) in types else T.StringType())
         return _SIMPLE.get(t) or _decimal(t)
 
-    return build(None)
+    return build(())
 
 
 _SIMPLE = {"string": T.StringType(), "bigint": T.LongType(), "double": T.DoubleType(),
@@ -141,17 +158,6 @@ def _decimal(t: str) -> T.DataType:
     return T.DecimalType(min(digits, 38), 0)
 
 
-def _parent(p: str) -> str | None:
-    if p.endswith("[]"):
-        return p[:-2]
-    return p.rsplit(".", 1)[0] if "." in p else None
-
-
-def _leaf(p: str) -> str:
-    parent = _parent(p)
-    return p if parent is None else p[len(parent) + 1:]
-
-
 def round_trip(schema: T.StructType) -> T.StructType:
     """The schema after a JSON round trip (what a later job reloads)."""
     return T.StructType.fromJson(json.loads(schema.json()))

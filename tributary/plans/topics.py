@@ -170,7 +170,7 @@ def discover_topic_schema(records: DataFrame, topic: str):
 def topic_schema_discovery(spark: SparkSession, data_dir: str, topic: str = "dgTxn") -> DataFrame:
     """``topic``'s message schema as field paths and types."""
     paths, _ = discover_topic_schema(_records(spark, data_dir), topic)
-    return paths
+    return paths.drop("steps")
 
 
 def topic_schema(paths: DataFrame):
@@ -192,7 +192,7 @@ def infer_file_schema(spark: SparkSession, data_dir: str, table: str = "purchase
 def file_schema_inference(spark: SparkSession, data_dir: str, table: str = "purchase_files") -> DataFrame:
     """Field paths, types and line counts inferred over a landed file table."""
     paths, _ = infer_file_schema(spark, data_dir, table)
-    return paths
+    return paths.drop("steps")
 
 
 # Reference SQL (DuckDB) for jobs whose result plain SQL states exactly; the
