@@ -21,10 +21,10 @@ def test_numbers_are_written_without_exponent(spark):
     values = [1e20, -1e-20, 1.5e-3, 5.0, 0.0, 12345678901.25, 1.7976931348623157e308, 2.5e-300, -9.99e7, 1e7]
     values += [draw.uniform(-1, 1) * 10.0 ** draw.randint(-30, 30) for _ in range(300)]
     rows = spark.createDataFrame([(v,) for v in values], "v double").select(
-        "v", plain_number(F.col("v").cast("string")).alias("t")).collect()
+        "v", F.col("v").cast("string").alias("given"), plain_number(F.col("v").cast("string")).alias("t")).collect()
     for r in rows:
         assert "E" not in r.t and "." in r.t and float(r.t) == r.v
-        assert decimal.Decimal(r.t) == decimal.Decimal(repr(r.v))
+        assert decimal.Decimal(r.t) == decimal.Decimal(r.given)
 
 
 def test_a_total_beyond_the_money_type_is_null(spark):
