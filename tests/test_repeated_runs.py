@@ -38,6 +38,31 @@ def test_loads_append_and_merges_apply_only_new_files(spark):
     assert sorted(r.cust_id for r in V.read_version(spark, table, "cust_id").collect()) == [1, 2, 3, 4, 7, 8]
 
 
+def test_a_failed_run_repeats_without_traces(spark, monkeypatch):
+    table = f"{new_run_dir(spark, 'test-retry')}/customer"
+    files = {"in/a.json": [1, "bad"], "in/b.json": [2, 3, "bad"], "in/c.json": ["bad"]}
+    committed = V._append_commits
+
+    def fail(*args):
+        raise OSError("made up: storage is gone")
+
+    for step in range(2):  # the seed load fails, then the merge
+        monkeypatch.setattr(V, "_append_commits", fail)
+        with pytest.raises(OSError):
+            (lake.merge_files if step else lake.load_seed_files)(spark, _lines(spark, files), table)
+        assert lake.read_quarantine(spark, table).count() == step
+        monkeypatch.setattr(V, "_append_commits", committed)
+        if not step:
+            assert lake.load_seed_files(spark, _lines(spark, files), table) == 1
+    # version 2 was written with rows of in/b.json; now an earlier file without any takes its number
+    late = {"in/a.json": [1, "bad"], "in/0.json": ["bad"], "in/b.json": [2, 3, "bad"], "in/c.json": ["bad"]}
+    assert lake.update_customer_lake(spark, _lines(spark, late), table) == [2, 3, 4]
+    assert lake.update_customer_lake(spark, _lines(spark, late), table) == []
+    assert [V.read_version(spark, table, "cust_id", v).count() for v in (1, 2, 3, 4)] == [1, 1, 3, 3]
+    assert sorted((r.file_name, r.line_no) for r in lake.read_quarantine(spark, table).collect()) == [
+        ("in/0.json", 1), ("in/a.json", 2), ("in/b.json", 3), ("in/c.json", 1)]
+
+
 def _changes(spark, files):
     rows = [(name, i + 1, json.dumps({"cust_id": key, "state": state}), LANDED + dt.timedelta(hours=hour))
             for hour, (name, changes) in enumerate(files.items()) for i, (key, state) in enumerate(changes)]

@@ -133,14 +133,23 @@ def commit_full(spark: SparkSession, table_dir: str, rows: DataFrame,
     return _commit_rows_of(spark, table_dir, rows, "full", source_file, row_count)
 
 
-def commit_append(spark: SparkSession, table_dir: str, rows: DataFrame) -> int:
-    """Add ``rows`` to the table at a new version; the first write of a table is a full version."""
+def commit_append(spark: SparkSession, table_dir: str, rows: DataFrame, **statistics: int) -> int:
+    """Add ``rows`` to the table at a new version; the first write of a table is a full version.
+
+    ``statistics`` are further columns of the commit row, such as ``lines`` and ``rejected``.
+    """
     first = not _commit_rows(spark, table_dir)
-    return _commit_rows_of(spark, table_dir, rows, "full" if first else "append", None, None)
+    return _commit_rows_of(spark, table_dir, rows, "full" if first else "append", None, None, **statistics)
+
+
+def next_version(spark: SparkSession, table_dir: str) -> int:
+    """The number that the next commit will get."""
+    commits = _commit_rows(spark, table_dir)
+    return commits[-1].version_no + 1 if commits else 1
 
 
 def _commit_rows_of(spark: SparkSession, table_dir: str, rows: DataFrame, kind: str,
-                    source_file: str | None, row_count: int | None) -> int:
+                    source_file: str | None, row_count: int | None, **statistics: int) -> int:
     commits = _commit_rows(spark, table_dir)
     last = commits[-1] if commits else None
     version = (last.version_no + 1) if last else 1
@@ -154,7 +163,7 @@ def _commit_rows_of(spark: SparkSession, table_dir: str, rows: DataFrame, kind:
         "version_no": version, "committed_at": at,
         "snapshot_id": _snapshot_id(table_dir, version, at),
         "parent_id": last.snapshot_id if last else None, "kind": kind,
-        "source_file": source_file, "row_count": row_count}])
+        "source_file": source_file, "row_count": row_count, **statistics}])
     return version
 
 
@@ -170,7 +179,8 @@ def commit_deltas(spark: SparkSession, table_dir: str, images: DataFrame,
     """
     commits = _commit_rows(spark, table_dir)
     last = commits[-1] if commits else None
-    _write_versions(images, table_dir)
+    # a file for each version and task would be many small ones; large versions are still split
+    _write_versions(images.hint("rebalance", VERSION_COL), table_dir)
     rows = []
     prev_at = last.committed_at if last else None
     prev_id = last.snapshot_id if last else None
@@ -228,9 +238,13 @@ def _layers(commits: list, v: int) -> tuple[list[int], list[int]]:
     # a full version written between a delta and its withdrawal still holds what was withdrawn
     full = max(c.version_no for c in upto if c.kind == "full"
                and not any(delta < c.version_no < at for delta, at in gone.items()))
-    later = [c for c in upto if c.version_no > full]
-    return ([full] + [c.version_no for c in later if c.kind == "append"],
-            [c.version_no for c in later if c.kind == "delta" and c.version_no not in gone])
+    # a write that failed may have left files at the number of a version that has no rows of its own
+    blank = {c.version_no for before, c in zip([None, *upto], upto, strict=False)
+             if c.kind == "full" and c.row_count == 0 or c.kind == "delta" and c.source_keys == 0
+             or c.kind == "append" and c.row_count == before.row_count} | set(gone)
+    later = [c for c in upto if c.version_no > full and c.version_no not in blank]
+    return ([full] * (full not in blank) + [c.version_no for c in later if c.kind == "append"],
+            [c.version_no for c in later if c.kind == "delta"])
 
 
 def read_version(spark: SparkSession, table_dir: str, key: str,
@@ -323,7 +337,7 @@ def compact(spark: SparkSession, table_dir: str, key: str) -> int:
 
 __all__ = ["COMMIT_SCHEMA", "VERSION_COL", "VersionError", "commit_append", "commit_deltas", "commit_full",
            "compact", "create_table", "list_versions", "overlay",
-           "keys_at", "read_as_of", "read_catalog_version", "read_commits", "read_version", "table_schema",
+           "keys_at", "next_version", "read_as_of", "read_catalog_version", "read_commits", "read_version", "table_schema",
            "version_at", "withdraw"]
 
 

@@ -19,8 +19,8 @@ from tributary.operators.ordered import with_position
 from tributary.operators.tables import (append_by_name, create_plain_table, read_plain_table,
                                         read_partitioned, write_partitioned)
 from tributary.schemas import CUSTOMER_ATTRIBUTES, CUSTOMER_COLUMNS, CUSTOMER_SCHEMA, PURCHASE_COLUMNS
-from tributary.session import new_run_dir, use_utc
-from tributary.sources.files import file_list, seed_files
+from tributary.session import checkpointed, new_run_dir, use_utc
+from tributary.sources.files import file_list, folder_of, seed_files
 from tributary.sources.tables import read_table
 from pyspark.sql import types as T
 
@@ -35,34 +35,79 @@ def _quarantine(parsed: DataFrame, path: str) -> None:
      .write.mode("append").parquet(path))
 
 
-def load_seed_files(spark: SparkSession, lines: DataFrame, table_dir: str) -> int:
-    """Create the customer table if missing and append every folder's seed file as one write.
+def _write_beside(rows: DataFrame, path: str) -> None:
+    """Write rows that count once their table version is committed; a retried version replaces its own."""
+    (rows.hint("rebalance", V.VERSION_COL).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(V.VERSION_COL).parquet(path))
 
-    Invalid lines go to ``<table>/_quarantine`` with their file and line number.
-    Returns the committed version.
-    """
-    V.create_table(spark, table_dir, CUSTOMER_SCHEMA)
-    seeds = seed_files(file_list(lines))
-    parsed = parse_customer_lines(lines.join(seeds, "file_name", "left_semi"))
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        _quarantine(parsed, f"{table_dir}/_quarantine")
-        rows = parsed.filter(F.col("valid")).select(*CUSTOMER_COLUMNS)
-        return V.commit_append(spark, table_dir, rows)
-    finally:
-        parsed.unpersist()
+
+def _read_beside(spark: SparkSession, path: str, columns: str, committed: DataFrame) -> DataFrame:
+    if not V._exists(spark, path):
+        return spark.createDataFrame([], columns)
+    rows = spark.read.schema(f"{columns}, {V.VERSION_COL} int").parquet(path)
+    return rows.join(committed.select(F.col("version_no").alias(V.VERSION_COL)), V.VERSION_COL, "left_semi") \
+        .drop(V.VERSION_COL)
+
+
+def read_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The invalid lines of all committed files: ``file_name, line_no, line``, each once."""
+    return _read_beside(spark, f"{table_dir}/_quarantine", "file_name string, line_no bigint, line string",
+                        V.read_commits(spark, table_dir).filter("rejected > 0"))
+
+
+def applied_files(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Names of all files that a committed version loaded or merged."""
+    commits = V.read_commits(spark, table_dir)
+    loads = commits.filter("kind in ('full', 'append') and lines is not null")
+    return _read_beside(spark, f"{table_dir}/_loaded", "file_name string", loads).unionAll(
+        commits.filter("source_file is not null").select("source_file")).distinct()
 
 
-def pending_files(lines: DataFrame, commits: DataFrame | None = None) -> DataFrame:
-    """Non-seed files that no commit names yet, in apply order (landed_at, file_name), from 1.
+def _new_seed_files(files: DataFrame, applied: DataFrame) -> DataFrame:
+    """The first file of each folder that has no applied file yet."""
+    known = applied.select(folder_of().alias("folder")).distinct()
+    return seed_files(files.join(known, "folder", "left_anti"))
 
-    The numbering is a distributed global position over the distinct file
-    list, so even a very long list is never sorted in one task.
+
+def _parsed(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The parsed lines of ``files``, written to shared storage as several steps read them."""
+    parsed = parse_customer_lines(lines.join(files.select("file_name"), "file_name", "left_semi"))
+    return checkpointed(parsed.withColumns({
+        "line": F.when(~F.col("valid"), F.col("line")), "line_no": F.col("line_no").cast("bigint")}))
+
+
+def load_seed_files(spark: SparkSession, lines: DataFrame, table_dir: str) -> int | None:
+    """Create the customer table if missing and append the seed file of every new folder as one write.
+
+    Returns the committed version, or None if no folder is new.  Invalid lines are
+    set aside with their file and line number (see :func:`read_quarantine`); they and
+    the names of the loaded files count only once the version is committed, so a
+    load that failed can be run again.
+    """
+    V.create_table(spark, table_dir, CUSTOMER_SCHEMA)
+    version = F.lit(V.next_version(spark, table_dir)).alias(V.VERSION_COL)
+    seeds = checkpointed(_new_seed_files(file_list(lines), applied_files(spark, table_dir)))
+    if seeds.isEmpty():
+        return None
+    parsed = _parsed(lines, seeds)
+    count = parsed.agg(F.count("*").alias("lines"), F.count_if(~F.col("valid")).alias("rejected")).first()
+    _write_beside(parsed.filter(~F.col("valid")).select("file_name", "line_no", "line", version),
+                  f"{table_dir}/_quarantine")
+    _write_beside(seeds.select("file_name", version), f"{table_dir}/_loaded")
+    return V.commit_append(spark, table_dir, parsed.filter(F.col("valid")).select(*CUSTOMER_COLUMNS),
+                           **count.asDict())
+
+
+def pending_files(lines: DataFrame, applied: DataFrame) -> DataFrame:
+    """Files still to be merged, in apply order (landed_at, file_name), from 1.
+
+    These are all but the applied ones and the seed files of new folders.  The
+    numbering is a distributed global position over the distinct file list, so
+    even a very long list is never sorted in one task.
     """
     files = file_list(lines)
-    pending = files.join(seed_files(files), "file_name", "left_anti")
-    if commits is not None:
-        pending = pending.join(commits.select(F.col("source_file").alias("file_name")), "file_name", "left_anti")
+    pending = files.join(_new_seed_files(files, applied), "file_name", "left_anti") \
+        .join(applied, "file_name", "left_anti")
     return with_position(pending.select("file_name", "landed_at"), ["landed_at", "file_name"], "seq")
 
 
@@ -73,54 +118,52 @@ def merge_files(spark: SparkSession, lines: DataFrame, table_dir: str) -> list[i
     row with that key then takes all of that line's values (nulls included)
     and a new key is inserted once.  All files' key images are written in one
     job, partitioned by version, then committed in order; a failed job
-    commits nothing, so the table is unchanged.
+    commits nothing, so the table and its quarantine are unchanged.
     """
     commits = V._commit_rows(spark, table_dir)
     if not commits:
         raise V.VersionError("load the table before merging")
-    base_version = commits[-1].version_no
-    base_rows = commits[-1].row_count
-    order = pending_files(lines, V.read_commits(spark, table_dir)).withColumn(V.VERSION_COL, (F.col("seq") + base_version).cast("int"))
-    parsed = parse_customer_lines(lines.join(order.select("file_name"), "file_name", "left_semi"))
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    images = None
-    try:
-        _quarantine(parsed, f"{table_dir}/_quarantine")
-        newest = F.max_by(F.struct(*CUSTOMER_ATTRIBUTES), F.col("line_no"))
-        images = (parsed.filter(F.col("valid")).groupBy("file_name", KEY).agg(newest.alias("_img"))
-                  .join(order.select("file_name", V.VERSION_COL), "file_name")
-                  .select(*[F.col(f"_img.{c}").alias(c) for c in CUSTOMER_ATTRIBUTES], KEY, V.VERSION_COL))
-        images = images.persist(StorageLevel.MEMORY_AND_DISK)
-        before = V.keys_at(spark, table_dir, KEY)
-        first_seen = (images.groupBy(KEY).agg(F.min(V.VERSION_COL).alias(V.VERSION_COL))
-                      .join(before, KEY, "left_anti"))
-        inserted = first_seen.groupBy(V.VERSION_COL).agg(F.count(F.lit(1)).alias("inserted"))
-        keys = images.groupBy(V.VERSION_COL).agg(F.count(F.lit(1)).alias("source_keys"))
-        line_stats = (parsed.groupBy("file_name")
-                      .agg(F.countDistinct("line_no").alias("lines"),
-                           F.count_if(~F.col("valid")).alias("rejected")))
-        stats_df = (order.join(line_stats, "file_name", "left").join(keys, V.VERSION_COL, "left")
-                    .join(inserted, V.VERSION_COL, "left")
-                    .select("file_name", V.VERSION_COL,
-                            F.coalesce("lines", F.lit(0)).alias("lines"),
-                            F.coalesce("rejected", F.lit(0)).alias("rejected"),
-                            F.coalesce("source_keys", F.lit(0)).alias("source_keys"),
-                            F.coalesce("inserted", F.lit(0)).alias("inserted")))
-        # One row per merged file: commit metadata, not table data.
-        stats = sorted(stats_df.collect(), key=lambda r: r[V.VERSION_COL])
-        total = base_rows
-        out = []
-        for r in stats:
-            total += r.inserted
-            out.append({"version_no": r[V.VERSION_COL], "source_file": r.file_name,
-                        "row_count": total, "lines": r.lines, "rejected": r.rejected,
-                        "source_keys": r.source_keys, "updated": r.source_keys - r.inserted,
-                        "inserted": r.inserted})
-        return V.commit_deltas(spark, table_dir, images, out)
-    finally:
-        parsed.unpersist()
-        if images is not None:
-            images.unpersist()
+    order = checkpointed(
+        pending_files(lines, applied_files(spark, table_dir))
+        .select("file_name", (F.col("seq") + commits[-1].version_no).cast("int").alias(V.VERSION_COL)))
+    if order.isEmpty():
+        return []
+    parsed = _parsed(lines, order).join(order, "file_name")
+    _write_beside(parsed.filter(~F.col("valid")).select("file_name", "line_no", "line", V.VERSION_COL),
+                  f"{table_dir}/_quarantine")
+    valid = parsed.filter(F.col("valid"))
+    file_keys = valid.select(V.VERSION_COL, KEY).distinct()
+    inserted = (file_keys.groupBy(KEY).agg(F.min(V.VERSION_COL).alias(V.VERSION_COL))
+                .join(V.keys_at(spark, table_dir, KEY), KEY, "left_anti")
+                .groupBy(V.VERSION_COL).agg(F.count(F.lit(1)).alias("inserted")))
+    keys = file_keys.groupBy(V.VERSION_COL).agg(F.count(F.lit(1)).alias("source_keys"))
+    line_stats = parsed.groupBy(V.VERSION_COL).agg(F.count(F.lit(1)).alias("lines"),
+                                                   F.count_if(~F.col("valid")).alias("rejected"))
+    # One row per merged file: commit metadata, not table data.
+    stats = (order.join(line_stats, V.VERSION_COL, "left").join(keys, V.VERSION_COL, "left")
+             .join(inserted, V.VERSION_COL, "left").fillna(0).collect())
+    total, out = commits[-1].row_count, []
+    for r in sorted(stats, key=lambda r: r[V.VERSION_COL]):
+        total += r.inserted
+        out.append({"version_no": r[V.VERSION_COL], "source_file": r.file_name,
+                    "row_count": total, "lines": r.lines, "rejected": r.rejected,
+                    "source_keys": r.source_keys, "updated": r.source_keys - r.inserted,
+                    "inserted": r.inserted})
+    newest = F.max_by(F.struct(*CUSTOMER_ATTRIBUTES), F.col("line_no"))
+    images = valid.groupBy(V.VERSION_COL, KEY).agg(newest.alias("_img")).select(
+        *[F.col(f"_img.{c}").alias(c) for c in CUSTOMER_ATTRIBUTES], KEY, V.VERSION_COL)
+    return V.commit_deltas(spark, table_dir, images, out)
+
+
+def update_customer_lake(spark: SparkSession, lines: DataFrame, table_dir: str) -> list[int]:
+    """Bring the customer table up to date with all landed files; returns the versions this run committed.
+
+    Only files that no earlier run committed are applied: first the seed files of
+    new folders as one write, then every other new file, one version each.  A run
+    without new files commits nothing, and one that failed is simply run again.
+    """
+    loaded = load_seed_files(spark, lines, table_dir)
+    return [loaded] * (loaded is not None) + merge_files(spark, lines, table_dir)
 
 
 def _customer_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,9 +176,10 @@ def build_customer_lake(spark: SparkSession, data_dir: str, table_dir: str | Non
     """Load the seed files and, unless ``merge`` is False, merge the rest. Returns the table folder."""
     lines = _customer_lines(spark, data_dir)
     table_dir = table_dir or f"{new_run_dir(spark, 'lake')}/customer"
-    load_seed_files(spark, lines, table_dir)
     if merge:
-        merge_files(spark, lines, table_dir)
+        update_customer_lake(spark, lines, table_dir)
+    else:
+        load_seed_files(spark, lines, table_dir)
     return table_dir
 
 
