@@ -1,6 +1,7 @@
 """Shards, web archives and the URL filter on small odd tables."""
 
 import hashlib
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -67,3 +68,25 @@ def test_trees_learn_the_labels_of_the_rules(spark):
     assert len(found) == len(urls)
     assert sum(found[200 + i] == ("block" if i % 2 else "allow") for i in range(40)) >= 30
     assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
+
+
+@pytest.mark.parametrize("random_labels", [False, True])
+def test_url_trees_learn_the_paths_and_not_their_own_labels(spark, random_labels):
+    def url(i, odd):
+        return f"http://host{i}.site{i % 90}.{('com', 'org', 'info')[i % 3]}/{'7' * 5 if odd else 'pages'}/{i}"
+
+    coin = random.Random(3)
+    rows = [(url(i, odd), coin.randrange(2) if random_labels else int(odd))
+            for i in range(600) for odd in [coin.random() < 0.5]]
+    labelled = spark.createDataFrame(rows, "url string, label int")
+    pages = spark.createDataFrame([(i, url(i + 600, i % 2)) for i in range(200)], "page_id long, url string")
+    found = {r["page_id"]: r["verdict"] for r in url_filter.judge_urls(pages, [], labelled=labelled).collect()}
+    right = sum((found[i] == "block") == bool(i % 2) for i in range(200))
+    if not random_labels:
+        assert right == 200
+        return
+    host, path = url_filter.host_and_path(F.col("url"))
+    model, _ = url_filter.fit(url_filter.with_features(labelled.select(
+        "url", "label", F.lit(False).alias("by_rule"), host.alias("host"), path.alias("path"))))
+    weight = dict(zip(url_filter.FEATURES, model.featureImportances.toArray(), strict=True))
+    assert weight["blocked_ending"] + weight["blocked_host_word"] < 0.6

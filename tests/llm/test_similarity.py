@@ -122,6 +122,22 @@ def test_nearest_vectors_reach_their_recall(spark):
     assert neighbours.nearest(frame.limit(0), F.lit(True)).count() == 0
 
 
+def test_queries_apart_from_the_clusters_find_their_nearest(spark):
+    random_ = np.random.default_rng(2)
+    vectors = np.repeat(random_.normal(size=(60, 24)), 20, axis=0)
+    vectors += 0.01 * random_.normal(size=vectors.shape)
+    vectors[::50] = random_.normal(size=(24, 24))  # every query lies outside the clusters
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    for n in (1200, 4, 1):  # small tables return all candidates
+        found = neighbours.nearest(frame.where(F.col("vec_id") < n), F.col("vec_id") % 50 == 0, block=500).collect()
+        for query in range(0, n, 50):
+            score = np.round(unit[:n] @ unit[query], 12)
+            score[query] = -2
+            best = np.lexsort((np.arange(n), -score))[:min(5, n - 1)]
+            assert [r["vec_id"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == query] == best.tolist()
+
+
 def test_toxicity_is_learnt_from_labels(spark):
     insults = ["grubling", "snotface", "dimwort"]  # made-up insults for the test
 

@@ -5,7 +5,8 @@ projection into equal steps; the steps together name a cell.  A neighbour at a
 typical distance falls into the cells around the query with a chance that the
 normal distribution gives, so a query visits cells in the order of that chance
 until it adds up to the target.  What all tables find is ranked by the exact
-cosine.
+cosine.  A query that found too few rows, or only ones beyond the typical
+distance, lies apart from the others and is compared with every row instead.
 """
 
 from __future__ import annotations
@@ -23,7 +24,6 @@ from tributary.llm.texts import col, saved
 
 #: Steps to either side of the query's own that a probe may take in one direction.
 REACH = 2
-_erf = np.vectorize(math.erf, otypes=[float])
 
 
 @dataclass(frozen=True)
@@ -60,7 +60,8 @@ class HashTables:
         n, k = place.shape
         spread = max(self.distance / self.width, 1e-6) * math.sqrt(2)
         edges = np.arange(-REACH, REACH + 2) - (place - home)[:, :, None]
-        chance = np.diff(_erf(edges / spread), axis=2) / 2
+        erf = np.vectorize(math.erf, otypes=[float])
+        chance = np.diff(erf(edges / spread), axis=2) / 2
         joint = chance[:, 0]
         for i in range(1, k):
             joint = (joint[:, :, None] * chance[:, i, None, :]).reshape(n, -1)
@@ -106,7 +107,8 @@ def nearest(vectors: DataFrame, queries: Column, neighbours: int = 5, recall: fl
     """The nearest found rows of each query by cosine: ``query_id, rank, <key>, score``.
 
     ``queries`` is a condition that picks the query rows; all rows but the
-    query's own are candidates.  Equal scores rank by key.  Null, zero and
+    query's own are candidates, and a query has fewer than ``neighbours`` rows
+    only where there are no more candidates.  Equal scores rank by key.  Null, zero and
     non-finite vectors, null keys, and vectors of another than the most common
     length take no part; of repeated keys one row does.  Cells of more than
     ``block`` rows are split, so no task holds a cell whole.
@@ -138,11 +140,22 @@ def nearest(vectors: DataFrame, queries: Column, neighbours: int = 5, recall: fl
                     yield pa.RecordBatch.from_arrays([pa.array(cells), part.column(0).take(pa.array(at))],
                                                      names=["cell", "id"])
 
-    kind = "cell long, id long, vector array<double>"
-    indexed = rows.select("id", "vector").mapInArrow(index, kind)
-    sizes = saved(indexed.groupBy("cell").agg(F.ceil(F.count("*") / block).cast("int").alias("parts")))
     asked = rows.where("asks").select("id", "vector")
-    visits = asked.mapInArrow(visit, "cell long, id long").join(sizes, "cell") \
+    near = saved(_compared(rows.select("id", "vector").mapInArrow(index, "cell long, id long, vector array<double>"),
+                           asked.mapInArrow(visit, "cell long, id long"), asked, neighbours, block))
+    # cells were chosen for neighbours within the typical distance, so only those are known to be the nearest
+    enough = near.where(F.col("score") >= 1 - tables.distance ** 2 / 2 - 1e-9) \
+        .groupBy("query_id").count().where(F.col("count") >= neighbours)
+    apart = saved(asked.join(enough, F.col("id") == F.col("query_id"), "leftanti").select("id", "vector"))
+    whole = F.lit(0).cast("long").alias("cell")
+    exact = _compared(rows.select(whole, "id", "vector"), apart.select(whole, "id"), apart, neighbours, block)
+    return _ranked(near.unionAll(exact), neighbours).withColumnRenamed("id", key)
+
+
+def _compared(indexed: DataFrame, visits: DataFrame, asked: DataFrame, neighbours: int, block: int) -> DataFrame:
+    """``(query_id, rank, id, score)``: the best rows of ``indexed`` in the cells that each query visits."""
+    sizes = saved(indexed.groupBy("cell").agg(F.ceil(F.count("*") / block).cast("int").alias("parts")))
+    visits = visits.join(sizes, "cell") \
         .select("cell", "id", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")).join(asked, "id")
     both = indexed.join(sizes, "cell").select(
         "cell", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int").alias("part"), F.lit(1).alias("asks"),
@@ -151,12 +164,17 @@ def nearest(vectors: DataFrame, queries: Column, neighbours: int = 5, recall: fl
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _best_pairs(batches, neighbours)
 
-    found = both.repartition("cell", "part").sortWithinPartitions("cell", "part", "asks") \
-        .mapInArrow(rank, "query_id long, id long, score double").groupBy("query_id", "id").agg(F.max("score").alias("score"))
+    return _ranked(both.repartition("cell", "part").sortWithinPartitions("cell", "part", "asks")
+                   .mapInArrow(rank, "query_id long, id long, score double"), neighbours)
+
+
+def _ranked(pairs: DataFrame, neighbours: int) -> DataFrame:
+    """The best pairs of each query, repeated ones taken once."""
     # the order ignores differences that only rounding makes
     order = Window.partitionBy("query_id").orderBy(F.desc(F.round("score", 12)), "id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= neighbours) \
-        .select("query_id", "rank", F.col("id").alias(key), "score")
+    return pairs.groupBy("query_id", "id").agg(F.max("score").alias("score")) \
+        .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= neighbours) \
+        .select("query_id", "rank", "id", "score")
 
 
 def _best_pairs(batches: Iterator[pa.RecordBatch], neighbours: int) -> Iterator[pa.RecordBatch]:
@@ -210,7 +228,8 @@ def _best_pairs(batches: Iterator[pa.RecordBatch], neighbours: int) -> Iterator[
                 starts = np.searchsorted(a, a)
                 keep = np.arange(len(a)) - starts < k
                 a, b = a[keep], b[keep]
-                found.append((query[a], ids[b], (mine[a] * unit[b]).sum(axis=1)))
+                if len(a):  # a query may be alone in its cell
+                    found.append((query[a], ids[b], (mine[a] * unit[b]).sum(axis=1)))
                 waiting += len(a)
             if waiting > 500_000:
                 yield flush()

@@ -1,8 +1,10 @@
 """URL filter: rules for hosts and paths, and boosted trees for all other URLs.
 
-The URLs that a rule decides are the labelled ones.  Gradient-boosted trees
-learn from their lexical features (length, depth, digits, entropy, parameters
-and how often hosts with the same ending are blocked) and judge the rest.
+Gradient-boosted trees learn from the URLs that a rule decides and from a table
+of labelled URLs, if there is one, and judge the rest.  Their features are
+lexical: length, depth, digits, entropy, parameters, and how often other
+labelled hosts with the same ending are blocked.  A rule says nothing about
+hosts that it does not name, so URLs labelled by rules do not count there.
 """
 
 from __future__ import annotations
@@ -77,39 +79,68 @@ def _surprise(share: Column) -> Column:
     return -share * F.log2(share)
 
 
-def _blocked_share(labelled: DataFrame, column: str, name: str) -> DataFrame:
-    """Per value of ``column``, the share of blocked URLs, drawn to one half where there are few."""
-    return labelled.groupBy(column).agg(((F.sum("label") + 1) / (F.count("*") + 2)).alias(name))
+@dataclass(frozen=True)
+class SuffixShares:
+    """Share of blocked URLs by the end of their hosts, drawn to one half where there are few.
+
+    ``others`` holds, for each fifth of the hosts, the shares among all other
+    hosts, so that no row's own label is part of its features.
+    """
 
+    column: str
+    name: str
+    overall: DataFrame
+    others: DataFrame
 
-def _with_statistics(urls: DataFrame, statistics: tuple[DataFrame, DataFrame]) -> DataFrame:
-    endings, sites = statistics
-    return urls.join(endings, "ending", "left").join(sites, "site", "left") \
-        .fillna(0.5, ["blocked_ending", "blocked_host_word"])
+    @staticmethod
+    def of(labelled: DataFrame, column: str, name: str) -> SuffixShares:
+        part = labelled.groupBy(column, "fold").agg(F.sum("label").alias("b"), F.count("*").alias("n"))
+        total = part.groupBy(column).agg(F.sum("b").alias("blocked"), F.sum("n").alias("all"))
+        return SuffixShares(
+            column, name,
+            saved(total.select(column, ((F.col("blocked") + 1) / (F.col("all") + 2)).alias(name))),
+            saved(part.join(total, column).select(column, "fold", (
+                (F.col("blocked") - F.col("b") + 1) / (F.col("all") - F.col("n") + 2)).alias(name))))
+
+    def add_to(self, urls: DataFrame, training: bool = False) -> DataFrame:
+        """``urls`` with the share, one half where nothing is known."""
+        joined = urls.join(self.others, [self.column, "fold"], "left") if training \
+            else urls.join(self.overall, self.column, "left")
+        return joined.fillna(0.5, [self.name])
 
 
 def fit(labelled: DataFrame, max_rows: int = 20_000, trees: int = 10, depth: int = 4
-        ) -> tuple[GBTClassificationModel | float, tuple[DataFrame, DataFrame]]:
-    """Trees and suffix statistics from rows with features and a ``label`` (1: block).
+        ) -> tuple[GBTClassificationModel | float, list[SuffixShares]]:
+    """Trees and suffix shares from rows with features, a ``label`` (1: block) and ``by_rule``.
 
-    The statistics cover all rows; the trees learn from the ``max_rows`` rows
-    with the smallest hashed URLs.  With a single class the model is that label.
+    The shares cover all rows not labelled by a rule; the trees learn from the
+    ``max_rows`` rows with the smallest hashed URLs.  With a single class the
+    model is that label.
     """
-    statistics = (saved(_blocked_share(labelled, "ending", "blocked_ending")),
-                  saved(_blocked_share(labelled, "site", "blocked_host_word")))
-    rows = saved(_with_statistics(labelled.orderBy(F.xxhash64("url"), "url").limit(max_rows), statistics)
-                 .select(*FEATURES, F.col("label").cast("double").alias("label")))
+    labelled = labelled.withColumn("fold", F.pmod(F.xxhash64("host"), F.lit(5)))
+    free = labelled.where("not by_rule")
+    shares = [SuffixShares.of(free, "ending", "blocked_ending"), SuffixShares.of(free, "site", "blocked_host_word")]
+    rows = labelled.orderBy(F.xxhash64("url"), "url").limit(max_rows)
+    judged = rows.where("not by_rule")
+    for share in shares:
+        judged = share.add_to(judged, training=True)
+    ruled = rows.where("by_rule").withColumns({share.name: F.lit(0.5) for share in shares})
+    label = F.col("label").cast("double").alias("label")
+    rows = saved(judged.select(*FEATURES, label).unionAll(ruled.select(*FEATURES, label)))
     low, high = rows.agg(F.min("label"), F.max("label")).first()
     if low == high:
-        return (low or 0.0), statistics
+        return (low or 0.0), shares
     trees_of = GBTClassifier(maxIter=trees, maxDepth=depth, seed=5, featuresCol="features", labelCol="label")
-    return trees_of.fit(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)), statistics
+    return trees_of.fit(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)), shares
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], key: str = "page_id", url: str = "url",
-               **options) -> DataFrame:
+               labelled: DataFrame | None = None, **options) -> DataFrame:
     """``key, host, path, rule, verdict`` for every row: the rule's verdict, else the trees'.
 
+    ``labelled`` holds further URLs to learn from, as ``url`` and ``label`` (1: block);
+    rows with a null in either are left out.
+
     A null URL, or one without ``://``, has an empty host and path, so no rule
     fits it and the trees decide.
     """
@@ -117,9 +148,18 @@ def judge_urls(pages: DataFrame, rules: list[Rule], key: str = "page_id", url: s
     parsed = pages.select(col(key).alias("_key"), col(url).alias("url"), host.alias("host"), path.alias("path")) \
         .withColumn("found", matched_rule(rules))
     decided = with_features(parsed.where("found is not null")
-                            .withColumn("label", (F.col("found.verdict") == "block").cast("int")))
-    model, statistics = fit(decided, **options)
-    rest = _with_statistics(with_features(parsed.where("found is null")), statistics)
+                            .select("url", "host", "path", (F.col("found.verdict") == "block").cast("int").alias("label"),
+                                    F.lit(True).alias("by_rule")))
+    if labelled is not None:
+        host, path = host_and_path(F.col("url"))
+        decided = decided.unionAll(with_features(
+            labelled.where("url is not null and label is not null").select(
+                "url", host.alias("host"), path.alias("path"), F.col("label").cast("int").alias("label"),
+                F.lit(False).alias("by_rule"))))
+    model, shares = fit(decided, **options)
+    rest = with_features(parsed.where("found is null"))
+    for share in shares:
+        rest = share.add_to(rest)
     if isinstance(model, float):
         rest = rest.withColumn("prediction", F.lit(model))
     else:
