@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from tributary.plans import cdc, customers, lake, oracle, purchases, streams, topics
+from tributary.plans import cdc, customers, erasure, lake, oracle, purchases, streams, topics
 
 JOBS = {
     "change_counts": cdc.change_counts,
@@ -66,6 +66,7 @@ JOBS = {
     "card_tier_summary": cdc.card_tier_summary,
     "replica_include_list_stream": streams.replica_include_list_stream,
     "purchase_enrichment_stream": streams.purchase_enrichment_stream,
+    "deleted_customer_erasure": erasure.deleted_customer_erasure,
     "topic_lag_per_partition": topics.topic_lag_per_partition,
 }
 

@@ -97,6 +97,26 @@ def test_a_withdrawn_file_leaves_no_trace_in_later_versions(spark):
     assert states() == sorted([*want[:-1], (5, "d"), (5, "d"), (3, "n")])
 
 
+def test_erased_customers_are_in_no_version_and_all_other_rows_stay(spark):
+    table = f"{new_run_dir(spark, 'test-erase')}/customer"
+    files = {"in/a.json": [(1, "a"), (1, "a"), (2, "a")], "in/b.json": [(1, "b")], "in/c.json": [(3, "c"), (4, "c")]}
+
+    def states(version=None):
+        return sorted((r.cust_id, r.state) for r in V.read_version(spark, table, "cust_id", version).collect())
+
+    lake.update_customer_lake(spark, _changes(spark, files), table)
+    before = {v: states(v) for v in (1, 2, 3)}
+    keys = spark.createDataFrame([(1,), (4,), (9,)], "cust_id long")
+    for _ in range(2):  # the second time nothing is left to remove
+        V.erase(spark, table, "cust_id", keys)
+        for version, rows in before.items():
+            assert states(version) == [r for r in rows if r[0] not in (1, 4)]
+        last = V.list_versions(spark, table).orderBy("version_no").collect()[-1]
+        assert (last.version_no, last.row_count) == (4, 2)
+    lake.update_customer_lake(spark, _changes(spark, files | {"in/d.json": [(5, "d")]}), table)
+    assert states() == [(2, "a"), (3, "c"), (5, "d")]
+
+
 def test_publishing_twice_keeps_every_record(spark):
     path = f"{new_run_dir(spark, 'test-publish')}/topic"
     for _ in range(2):

@@ -4,7 +4,8 @@ A table folder holds
 
 * ``data/_version=N/`` -- the rows a write added.  A *full* version holds the
   whole table, an *append* only its new rows; a *delta* holds one key image per
-  key it changed; a *withdrawal* has no rows and takes one earlier delta back.
+  key it changed; a *withdrawal* has no rows and takes one earlier delta back;
+  an *erasure* has none either and tells that rows were removed for good.
 * ``commits/`` -- one small row per committed version: number, commit time,
   snapshot id, parent id, source file, row count and merge statistics.
 
@@ -26,6 +27,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession, functions as F, types as T
 
+from tributary.operators.erase import erase_rows
+
 VERSION_COL = "_version"
 
 COMMIT_SCHEMA = T.StructType([
@@ -305,6 +308,24 @@ def withdraw(spark: SparkSession, table_dir: str, key: str, source_file: str) ->
     return version
 
 
+def erase(spark: SparkSession, table_dir: str, key: str, keys: DataFrame) -> None:
+    """Take all rows of ``keys`` out of every version of the table.
+
+    If the current table got shorter, a version without data of its own records its
+    new row count; the counts of earlier versions tell what was committed then.
+    """
+    erase_rows(_data(spark, table_dir), _paths(table_dir)[0], VERSION_COL, key, keys)
+    commits = _commit_rows(spark, table_dir)
+    if not commits:
+        return
+    last, rows = commits[-1], read_version(spark, table_dir, key).count()
+    if rows != last.row_count:
+        at, version = _now(last.committed_at), last.version_no + 1
+        _append_commits(spark, table_dir, [{
+            "version_no": version, "committed_at": at, "snapshot_id": _snapshot_id(table_dir, version, at),
+            "parent_id": last.snapshot_id, "kind": "erasure", "row_count": rows}])
+
+
 def version_at(spark: SparkSession, table_dir: str, at: dt.datetime) -> int:
     """The version with the greatest commit time at or before ``at``."""
     at = at.astimezone(dt.timezone.utc)
@@ -336,7 +357,7 @@ def compact(spark: SparkSession, table_dir: str, key: str) -> int:
 
 
 __all__ = ["COMMIT_SCHEMA", "VERSION_COL", "VersionError", "commit_append", "commit_deltas", "commit_full",
-           "compact", "create_table", "list_versions", "overlay",
+           "compact", "create_table", "erase", "list_versions", "overlay",
            "keys_at", "next_version", "read_as_of", "read_catalog_version", "read_commits", "read_version", "table_schema",
            "version_at", "withdraw"]
 

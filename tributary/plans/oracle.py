@@ -3,7 +3,7 @@
 The statements run on DuckDB over views named after the input tables.
 """
 
-from tributary.plans import cdc, customers, lake, purchases, streams, topics
+from tributary.plans import cdc, customers, erasure, lake, purchases, streams, topics
 
 ORACLE_SQL = {
     "change_counts": cdc.CHANGE_COUNTS_SQL,
@@ -62,5 +62,6 @@ ORACLE_SQL = {
     "card_tier_summary": cdc.CARD_TIER_SUMMARY_SQL,
     "replica_include_list_stream": cdc.REPLICA_INCLUDE_LIST_SQL,
     "purchase_enrichment_stream": streams.PURCHASE_ENRICHMENT_SQL,
+    "deleted_customer_erasure": erasure.DELETED_CUSTOMER_ERASURE_SQL,
     "topic_lag_per_partition": topics.TOPIC_LAG_PER_PARTITION_SQL,
 }

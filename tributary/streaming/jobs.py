@@ -79,20 +79,27 @@ def stream_to_table(spark: SparkSession, source_dir: str, table_path: str, check
                     source_format: str = "parquet", source_options: dict | None = None):
     """Append every record of ``topic``, decoded, to the table at ``table_path``.
 
-    Spark's file sink commits each batch in its own log, so a retried batch
-    never appends twice and readers see only committed files.  Rows carry their
-    record id; read the table with :func:`read_stream_table`.
+    A retried batch replaces its own rows, and readers see only committed batches.
+    Rows carry their record id; read the table with :func:`read_stream_table`.
     """
     recs = record_stream(spark, source_dir, "topic_records", [topic],
                          source_format=source_format, source_options=source_options)
-    w = (decode_customers(recs, RECORD_ID).writeStream.format("parquet").outputMode("append")
-         .option("checkpointLocation", checkpoint).option("path", table_path))
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        if not K.batch_committed(spark, table_path, batch_id):
+            K.write_batch(batch, f"{table_path}/rows", batch_id)
+            K.commit_batch(spark, table_path, batch_id)
+
+    w = decode_customers(recs, RECORD_ID).writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
     return _trigger(w, available_now, interval).start()
 
 
 def read_stream_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The customer rows of a streamed table, one for each record."""
-    return spark.read.parquet(table_path).dropDuplicates(RECORD_ID).select(*CUSTOMER_COLUMNS)
+    rows = K.read_committed(spark, table_path, f"{table_path}/rows", merge_schema=False)
+    if rows is None:
+        return spark.createDataFrame([], CUSTOMER_SCHEMA).select(*CUSTOMER_COLUMNS)
+    return rows.dropDuplicates(RECORD_ID).select(*CUSTOMER_COLUMNS)
 
 
 def stream_preview(spark: SparkSession, source_dir: str, checkpoint: str, topic: str,
