@@ -12,7 +12,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tributary.schemas import CUSTOMER_COLUMNS, PREFERRED_CHANNEL, REPLICA_PREFIX, TXN_STREAM_SCHEMA
+from tributary.schemas import (CUSTOMER_COLUMNS, CUSTOMER_ROW_SCHEMA, PREFERRED_CHANNEL, REPLICA_PREFIX,
+                               TXN_STREAM_SCHEMA)
 from tributary.session import new_run_dir, use_utc
 from tributary.streaming import enrich as E
 from tributary.streaming import jobs as J
@@ -72,7 +73,7 @@ def cdc_replica_stream(spark: SparkSession, data_dir: str, prefix: str = REPLICA
     run = new_run_dir(spark, "stream")
     _run(R.stream_replicate(spark, data_dir, f"{run}/replicas", f"{run}/checkpoint", prefix,
                             available_now=True))
-    rep = R.read_replica(spark, f"{run}/replicas", f"{prefix}pgfeed_datagen_customer")
+    rep = R.read_replica(spark, f"{run}/replicas", f"{prefix}pgfeed_datagen_customer", CUSTOMER_ROW_SCHEMA)
     return rep.select(*REPLICA_COLUMNS)
 
 

@@ -36,9 +36,10 @@ def record_stream(spark: SparkSession, source_dir: str, table: str | None, topic
     """A landed record table read as a stream of records of ``topics``.
 
     With ``table``, ``source_dir`` is a data folder and only its
-    ``<table>*.parquet`` files are read; without, every Parquet file landing
-    in ``source_dir`` is a new batch of records.  With ``source_format="kafka"``
-    the topics are read from the brokers named in ``source_options`` instead.
+    ``<table>*.parquet`` are read, each a file or a folder of files; without,
+    every Parquet file landing in ``source_dir`` is a new batch of records.
+    With ``source_format="kafka"`` the topics are read from the brokers named
+    in ``source_options`` instead.
     """
     from tributary.schemas import RECORD_SCHEMA
     from tributary.sources.topics import read_records_stream
@@ -46,11 +47,9 @@ def record_stream(spark: SparkSession, source_dir: str, table: str | None, topic
     if source_format == "kafka":
         return read_records_stream(spark, source_dir, topics, "kafka", source_options)
     reader = spark.readStream.schema(RECORD_SCHEMA)
-    if table:
-        reader = reader.option("pathGlobFilter", f"{table}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    df = reader.parquet(source_dir)
+    df = reader.parquet(f"{source_dir.rstrip('/')}/{table}*.parquet" if table else source_dir)
     if topics:
         df = df.filter(F.col("topic").isin(topics))
     return df
