@@ -43,3 +43,16 @@ def data_dir(spark):
 def test_replica_of_a_feed_in_a_folder(spark, data_dir):
     got = streams.cdc_replica_stream(spark, data_dir).select("cust_id", "first_name", "__deleted").collect()
     assert sorted(map(tuple, got)) == [(1, "Anna", False), (2, None, True)]
+
+
+def test_changes_per_minute_of_a_feed_in_a_folder(spark, data_dir):
+    assert [tuple(r) for r in streams.change_rate_per_minute_stream(spark, data_dir).collect()] == [
+        ("customer", NOON, 4, 1)]
+
+
+def test_counts_of_a_topic_without_records_are_empty(spark):
+    path = new_run_dir(spark, "test-folders")
+    for table in ("cdc_records", "topic_records"):
+        _land(spark, path, table, [("other", None, {})])
+    assert streams.change_rate_per_minute_stream(spark, path).collect() == []
+    assert streams.purchases_per_hour_stream(spark, path).collect() == []

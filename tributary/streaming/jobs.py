@@ -29,6 +29,10 @@ from tributary.streaming import sinks as K
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+#: Columns of the windowed counts.
+COUNT_TYPES = {"source_table": "string", "minute": "timestamp", "changes": "bigint", "deletes": "bigint",
+               "hour": "timestamp", "purchases": "bigint", "amount_sum": "double"}
+
 
 def record_stream(spark: SparkSession, source_dir: str, table: str | None, topics: list[str] | None = None,
                   max_files_per_trigger: int | None = None, source_format: str = "parquet",
@@ -239,4 +243,6 @@ def _upsert_stream(spark: SparkSession, counts: DataFrame, root: str, checkpoint
 def read_counts(spark: SparkSession, root: str, keys: list[str], columns: list[str]) -> DataFrame:
     """Current counts of an update-mode aggregate: each key as of its latest committed batch."""
     df = K.read_committed(spark, root, f"{root}/counts", merge_schema=False)
+    if df is None:
+        return spark.createDataFrame([], ", ".join(f"{c} {COUNT_TYPES[c]}" for c in columns))
     return K.latest_per_key(df, keys).select(*columns)
