@@ -56,3 +56,17 @@ def test_counts_of_a_topic_without_records_are_empty(spark):
         _land(spark, path, table, [("other", None, {})])
     assert streams.change_rate_per_minute_stream(spark, path).collect() == []
     assert streams.purchases_per_hour_stream(spark, path).collect() == []
+
+
+def test_previews_of_topics_in_a_folder(spark, data_dir):
+    got = streams.customer_topic_preview(spark, data_dir).select("cust_id", "first_name").collect()
+    assert sorted(map(tuple, got)) == [(1, "Ann"), (2, "Bob")]
+    got = streams.txn_topic_preview(spark, data_dir).select("transact_id", "amount", "cust_id").collect()
+    assert sorted(map(tuple, got)) == [("t1", 2.5, "1"), ("t2", 2.5, "1")]
+
+
+def test_previews_of_a_topic_without_records_are_empty(spark):
+    path = new_run_dir(spark, "test-folders")
+    _land(spark, path, "topic_records", [("other", None, {})])
+    assert streams.customer_topic_preview(spark, path).collect() == []
+    assert streams.txn_topic_preview(spark, path).collect() == []

@@ -12,8 +12,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tributary.schemas import (CUSTOMER_COLUMNS, CUSTOMER_ROW_SCHEMA, PREFERRED_CHANNEL, REPLICA_PREFIX,
-                               TXN_STREAM_SCHEMA)
+from tributary.schemas import (CUSTOMER_COLUMNS, CUSTOMER_ROW_SCHEMA, CUSTOMER_SCHEMA, PREFERRED_CHANNEL,
+                               REPLICA_PREFIX, TXN_STREAM_SCHEMA)
 from tributary.session import new_run_dir, use_utc
 from tributary.streaming import enrich as E
 from tributary.streaming import jobs as J
@@ -47,7 +47,7 @@ def customer_topic_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream")
     _run(J.stream_preview(spark, data_dir, f"{run}/checkpoint", "dgCustomer", f"{run}/preview",
                           available_now=True))
-    return J.read_preview(spark, f"{run}/preview", CUSTOMER_COLUMNS)
+    return J.read_preview(spark, f"{run}/preview", CUSTOMER_SCHEMA)
 
 
 def txn_topic_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def txn_topic_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream")
     _run(J.stream_preview(spark, data_dir, f"{run}/checkpoint", "dgTxn", f"{run}/preview",
                           available_now=True))
-    return J.read_preview(spark, f"{run}/preview", TXN_STREAM_SCHEMA.fieldNames())
+    return J.read_preview(spark, f"{run}/preview", TXN_STREAM_SCHEMA)
 
 
 def cdc_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:

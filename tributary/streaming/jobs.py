@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from tributary.functions.jsontypes import typed_json
 from tributary.operators import cdc as C
@@ -122,17 +122,20 @@ def stream_preview(spark: SparkSession, source_dir: str, checkpoint: str, topic:
             return
         K.write_batch(batch, f"{out_dir}/rows", batch_id)
         K.commit_batch(spark, out_dir, batch_id)
-        if show_rows:
-            spark.read.parquet(f"{out_dir}/rows/{K.BATCH_COL}={batch_id}").show(show_rows, truncate=False)
+        shown = f"{out_dir}/rows/{K.BATCH_COL}={batch_id}"
+        if show_rows and K._exists(spark, shown):
+            spark.read.parquet(shown).show(show_rows, truncate=False)
 
     w = rows.writeStream.foreachBatch(show).option("checkpointLocation", checkpoint)
     return _trigger(w, available_now, interval).start()
 
 
-def read_preview(spark: SparkSession, out_dir: str, columns: list[str]) -> DataFrame:
-    """All committed preview batches, one row for each record, as ``columns``."""
+def read_preview(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
+    """All committed preview batches, one row for each record, with the columns of ``schema``."""
     df = K.read_committed(spark, out_dir, f"{out_dir}/rows")
-    return df.dropDuplicates(RECORD_ID).select(*columns)
+    if df is None:
+        return spark.createDataFrame([], schema)
+    return df.dropDuplicates(RECORD_ID).select(*schema.fieldNames())
 
 
 def history_batch(spark: SparkSession, root: str):
