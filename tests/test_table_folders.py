@@ -65,6 +65,10 @@ def test_previews_of_topics_in_a_folder(spark, data_dir):
     assert sorted(map(tuple, got)) == [("t1", 2.5, "1"), ("t2", 2.5, "1")]
 
 
+def test_purchases_per_hour_of_a_topic_in_a_folder(spark, data_dir):
+    assert [tuple(r) for r in streams.purchases_per_hour_stream(spark, data_dir).collect()] == [(NOON, 2, 5.0)]
+
+
 def test_previews_of_a_topic_without_records_are_empty(spark):
     path = new_run_dir(spark, "test-folders")
     _land(spark, path, "topic_records", [("other", None, {})])
