@@ -5,7 +5,7 @@ import json
 
 import pytest
 
-from tributary.plans import streams
+from tributary.plans import erasure, streams
 from tributary.schemas import RECORD_SCHEMA
 from tributary.session import new_run_dir
 
@@ -37,6 +37,9 @@ def data_dir(spark):
     _land(spark, path, "topic_records", [
         ("dgCustomer", None, {"cust_id": 1, "first_name": "Ann"}), ("dgCustomer", None, {"cust_id": 2, "first_name": "Bob"}),
         ("dgTxn", None, bought), ("dgTxn", None, bought | {"transact_id": "t2"})])
+    lines = [("crm/a.json", i, json.dumps({"cust_id": i, "first_name": "Ann"}), NOON) for i in (1, 2)]
+    spark.createDataFrame(lines, "file_name string, line_no bigint, line string, landed_at timestamp").repartition(2) \
+        .write.parquet(f"{path}/customer_files.parquet")
     return path
 
 
@@ -74,3 +77,7 @@ def test_previews_of_a_topic_without_records_are_empty(spark):
     _land(spark, path, "topic_records", [("other", None, {})])
     assert streams.customer_topic_preview(spark, path).collect() == []
     assert streams.txn_topic_preview(spark, path).collect() == []
+
+
+def test_erasure_over_tables_in_folders(spark, data_dir):
+    assert [tuple(r) for r in erasure.deleted_customer_erasure(spark, data_dir).collect()] == [(2, 1, 2, 1)]

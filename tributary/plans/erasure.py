@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tributary.operators import versions as V
 from tributary.operators.erase import erase_rows
 from tributary.plans import cdc, lake, streams
-from tributary.schemas import REPLICA_PREFIX
+from tributary.schemas import CUSTOMER_ROW_SCHEMA, REPLICA_PREFIX
 from tributary.session import checkpointed, new_run_dir, use_utc
 from tributary.streaming import jobs as J
 from tributary.streaming import replicate as R
@@ -49,7 +49,8 @@ def deleted_customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
                   R.stream_replicate(spark, data_dir, f"{run}/replicas", f"{run}/checkpoints/replicas",
                                      REPLICA_PREFIX, available_now=True)):
         streams._run(query)
-    replica = R.read_replica(spark, f"{run}/replicas", f"{REPLICA_PREFIX}pgfeed_datagen_customer")
+    replica = R.read_replica(spark, f"{run}/replicas", f"{REPLICA_PREFIX}pgfeed_datagen_customer",
+                             CUSTOMER_ROW_SCHEMA)
     return erase_customers(spark, replica.filter(F.col("__deleted").cast("boolean")), customer,
                            f"{run}/history", f"{run}/stream")
 
