@@ -6,6 +6,7 @@ import json
 from tributary.plans import purchases
 from tributary.schemas import RECORD_SCHEMA
 from tributary.session import new_run_dir
+from tributary.sources.topics import backfill_range
 
 NOON = dt.datetime(2026, 3, 1, 12)
 
@@ -29,3 +30,11 @@ def test_purchases_are_not_broadcast(spark, capsys):
     assert "Broadcast" not in _plan(got, capsys)
     assert [tuple(r) for r in got.collect()] == [("t1", 1, "2.5", "Ann", None, None)]
     assert "Broadcast" not in _plan(purchases.purchase_late_arrivals(spark, path), capsys)
+
+
+def test_messages_are_not_sorted_before_they_are_dealt_out(spark, capsys):
+    rows = [(None, b"{}", "t", 0, i, NOON, 0) for i in (1, 1, 2, 3)]
+    got = backfill_range(spark.createDataFrame(rows, RECORD_SCHEMA), "t", {0: (1, 3)})
+    before_shuffle = _plan(got, capsys).split("Exchange", 1)[1]
+    assert "Sort" not in before_shuffle and "Aggregate" not in before_shuffle
+    assert sorted(r.offset for r in got.collect()) == [1, 2]

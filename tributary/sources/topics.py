@@ -21,14 +21,16 @@ def distinct_records(records: DataFrame) -> DataFrame:
 
     Landing can copy a record twice; copies are identical rows (in every
     column derived from them, too), so keeping any one is exact.  While the
-    frame still carries whole messages, ``dropDuplicates`` on the small id is
-    cheaper than hashing every message; once only parsed columns remain, a
-    plain ``distinct`` (a buffer-free hash aggregate, no sort) is faster --
-    measured about 7% and 30% respectively.  Either shuffle is keyed by the
-    record id, which spreads evenly even when one message key is hot.
+    frame still carries whole messages, they are first dealt out by the small
+    id and then reduced with ``dropDuplicates``: without that step each task
+    would sort all messages of its file split before the shuffle, and a split
+    of well compressed messages is many times its size on disk.  Once only
+    parsed columns remain, a plain ``distinct`` (a buffer-free hash aggregate,
+    no sort) is faster.  Either shuffle spreads evenly even when one message
+    key is hot.
     """
     if "value" in records.columns:
-        return records.dropDuplicates(RECORD_ID)
+        return records.repartition(*RECORD_ID).dropDuplicates(RECORD_ID)
     return records.distinct()
 
 
