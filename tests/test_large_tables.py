@@ -3,6 +3,9 @@
 import datetime as dt
 import json
 
+import pytest
+
+from tributary.operators import archive
 from tributary.plans import purchases
 from tributary.schemas import RECORD_SCHEMA
 from tributary.session import new_run_dir
@@ -38,3 +41,18 @@ def test_messages_are_not_sorted_before_they_are_dealt_out(spark, capsys):
     before_shuffle = _plan(got, capsys).split("Exchange", 1)[1]
     assert "Sort" not in before_shuffle and "Aggregate" not in before_shuffle
     assert sorted(r.offset for r in got.collect()) == [1, 2]
+
+
+def test_archived_messages_are_not_sorted_before_they_are_dealt_out(spark, capsys, monkeypatch):
+    class Written(Exception):
+        pass
+
+    def write(df, *args):
+        raise Written(df)
+
+    records = spark.createDataFrame([(None, b"{}", "t", 0, i, NOON, 0) for i in (1, 1, 2)], RECORD_SCHEMA)
+    monkeypatch.setattr(archive.K, "write_batch", write)
+    with pytest.raises(Written) as seen:
+        archive.archive_records(records, new_run_dir(spark, "test-large"))
+    before_shuffle = _plan(seen.value.args[0], capsys).split("Exchange hashpartitioning", 1)[1]
+    assert "Sort" not in before_shuffle and "Aggregate(" not in before_shuffle

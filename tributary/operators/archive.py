@@ -12,8 +12,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tributary.schemas import RECORD_ID, RECORD_SCHEMA
-from tributary.sources.topics import read_records
+from tributary.schemas import RECORD_SCHEMA
+from tributary.sources.topics import distinct_records, read_records
 from tributary.streaming import sinks as K
 
 
@@ -34,7 +34,7 @@ def archive_records(records: DataFrame, root: str) -> int | None:
     done = F.broadcast(next_offsets(spark, root))
     new = records.join(done, ["topic", "partition"], "left").filter(
         F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset")))
-    K.write_batch(new.select(*RECORD_SCHEMA.fieldNames()).dropDuplicates(RECORD_ID), f"{root}/records", run)
+    K.write_batch(distinct_records(new.select(*RECORD_SCHEMA.fieldNames())), f"{root}/records", run)
     written = f"{root}/records/{K.BATCH_COL}={run}"
     if not K._exists(spark, written):
         return None

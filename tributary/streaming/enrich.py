@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from tributary.functions.jsontypes import typed_json
 from tributary.plans.topics import split_txn_records
+from tributary.sources.topics import distinct_records
 from tributary.streaming import sinks as K
 from tributary.streaming.jobs import _trigger, decode_customers, record_stream
 
@@ -58,7 +59,7 @@ def enrich_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str
     if K.batch_committed(spark, root, batch_id):
         K.drain(batch)
         return
-    records = batch.dropDuplicates(["topic", "partition", "offset"])
+    records = distinct_records(batch)
     bought = purchases_of(records.filter(F.col("topic") == "dgTxn")).select(*PURCHASE, _bucket())
     K.write_batch(bought, f"{root}/purchases", batch_id, ["_bucket"])
     people = decode_customers(records.filter(F.col("topic") == "dgCustomer"), ["timestamp", "offset", "partition"])

@@ -25,6 +25,7 @@ from tributary.operators.relational import decode_json
 from tributary.plans.topics import split_txn_records
 from tributary.schemas import CUSTOMER_COLUMNS, CUSTOMER_ROW_SCHEMA, CUSTOMER_SCHEMA, RECORD_ID, TXN_STREAM_SCHEMA
 from tributary.functions.timeparse import wall_clock_time
+from tributary.sources.topics import distinct_records
 from tributary.streaming import sinks as K
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -145,7 +146,7 @@ def history_batch(spark: SparkSession, root: str):
         if K.batch_committed(spark, root, batch_id):
             K.drain(batch)
             return
-        rows = C.history_rows(C.decode_changes(batch.dropDuplicates(RECORD_ID), CUSTOMER_ROW_SCHEMA), RECORD_ID)
+        rows = C.history_rows(C.decode_changes(distinct_records(batch), CUSTOMER_ROW_SCHEMA), RECORD_ID)
         K.write_batch(rows, f"{root}/history", batch_id)
         written = spark.read.parquet(f"{root}/history/{K.BATCH_COL}={batch_id}") if \
             K._exists(spark, f"{root}/history/{K.BATCH_COL}={batch_id}") else None
