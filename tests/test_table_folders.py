@@ -81,3 +81,10 @@ def test_previews_of_a_topic_without_records_are_empty(spark):
 
 def test_erasure_over_tables_in_folders(spark, data_dir):
     assert [tuple(r) for r in erasure.deleted_customer_erasure(spark, data_dir).collect()] == [(2, 1, 2, 1)]
+
+
+def test_purchase_preview_keeps_messages_that_are_no_purchases(spark):
+    path = new_run_dir(spark, "test-folders")
+    _land(spark, path, "topic_records", [("dgTxn", None, "not an object"), ("dgTxn", None, {"amount": "2.5", "cust_id": 7})])
+    got = streams.txn_topic_preview(spark, path).select("transact_id", "amount", "cust_id").collect()
+    assert sorted(map(tuple, got), key=repr) == [(None, None, "7"), (None, None, None)]
