@@ -4,15 +4,18 @@ All rows here are made up for the tests.
 """
 
 import datetime as dt
+import glob
 import json
 
 import pytest
 
 from tributary.operators import versions as V
+from tributary.operators.erase import erase_rows
 from tributary.plans import lake
 from tributary.plans.topics import split_txn_records
-from tributary.session import new_run_dir
+from tributary.session import new_run_dir, shared_dir
 from tributary.sources import topics as S
+from tributary.streaming import jobs as J
 from tributary.streaming import replicate as R
 
 LANDED = dt.datetime(2024, 1, 1)
@@ -117,6 +120,26 @@ def test_erased_customers_are_in_no_version_and_all_other_rows_stay(spark):
     assert states() == [(2, "a"), (3, "c"), (5, "d")]
 
 
+def test_erasure_writes_only_the_folders_that_hold_a_key(spark):
+    path = f"{new_run_dir(spark, 'test-erase')}/rows"
+    rows = [(1, "a", 0), (None, "n", 0), (2, "b", 0), (2, "b", 0), (1, "c", 1), (1, "c", 1), (3, "d", 2)]
+    spark.createDataFrame(rows, "cust_id long, state string, part int").write.partitionBy("part").parquet(path)
+
+    def files(folder):
+        return sorted(glob.glob(f"{path}/part={folder}/*.parquet"))
+
+    untouched, copies = files(2), set(glob.glob(f"{shared_dir(spark)}/tributary/erasure/*"))
+    keys = spark.createDataFrame([(1,), (1,), (9,), (None,)], "cust_id long")
+    for _ in range(2):
+        erase_rows(spark.read.parquet(path), path, "part", "cust_id", keys)
+        left = spark.read.parquet(path)
+        assert left.columns == ["cust_id", "state", "part"]
+        assert sorted(map(tuple, left.collect()), key=repr) == sorted((r for r in rows if r[0] != 1), key=repr)
+    assert files(2) == untouched
+    # the kept rows are written once, into the table
+    assert set(glob.glob(f"{shared_dir(spark)}/tributary/erasure/*")) == copies
+
+
 def test_publishing_twice_keeps_every_record(spark):
     path = f"{new_run_dir(spark, 'test-publish')}/topic"
     for _ in range(2):
@@ -149,3 +172,17 @@ def test_replica_reads_widened_columns_and_keeps_unfit_values(spark):
     assert dict(got.dtypes)["points"] == "bigint"
     assert {r.id: r.points for r in got.collect()} == {1: 5, 2: 5_000_000_000, 3: None}
     assert [(r.column, r.value) for r in R.unfit_values(spark, root, "r_feed_t").collect()] == [("points", "many")]
+
+
+def test_history_counts_each_record_once(spark):
+    root = new_run_dir(spark, "test-history")
+    changes = [_change(0, 1, 5, "int32"), _change(1, 2, 6, "int32")]
+    deleted = {"payload": {"before": {"cust_id": 1}, "op": "d", "source": {"lsn": 2}}}
+    odd = [(b"k", text, "feed.t", 0, i) for i, text in enumerate([json.dumps(deleted).encode(), None, b"{"], 2)]
+    schema = "key binary, value binary, topic string, partition int, offset bigint"
+    write = J.history_batch(spark, root)
+    write(spark.createDataFrame([*changes, *odd] * 2, schema), 0)
+    write(spark.createDataFrame(odd[1:], schema), 1)
+    assert sorted(r.type for r in J.read_history(spark, root).collect()) == ["c", "c", "d"]
+    counts = J.read_batch_counts(spark, root).orderBy("batch_id").select("rows", "upserts", "deletes").collect()
+    assert [tuple(r) for r in counts] == [(3, 2, 1), (0, 0, 0)]

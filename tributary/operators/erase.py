deleted_customer_erasure: write kept rows once and shuffle audit rows, not messages

Symptom: An erasure wrote and read the rows it keeps twice, and the history stream shuffled whole change messages and read its own output back to count it.
Evidence: On 36,160 change records the job read 458,120 rows and shuffled 49 MB. On 359,678 records the history write alone shuffled 126 MB, and its largest task held 102 MB.
Fix: The dynamic overwrite, which stages its files anyway, replaces the copy written aside, and one scan finds the folders. Changes are parsed before landed copies are dropped, and audit rows are counted while they are written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1743 -> 1497 s, shuffle 6.37 -> 4.91 GB, spill 0.00 -> 0.00 GB, read 5.49 -> 4.91 GB, longest task 38 -> 33 s, peak JVM execution memory of a task 671 -> 277 MB; at 6 GB of input CPU 7580 -> 5169 s, shuffle 38.13 -> 29.52 GB, spill 1.34 -> 0.00 GB, read 32.95 -> 29.45 GB, longest task 62 -> 43 s, peak JVM execution memory of a task 678 -> 678 MB; with hot keys, at 1 GB of input CPU 1759 -> 1367 s, shuffle 6.37 -> 4.91 GB, spill 0.00 -> 0.00 GB, read 5.49 -> 4.91 GB, longest task 39 -> 29 s, peak JVM execution memory of a task 671 -> 277 MB.

@@ -4,28 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from tributary.session import new_run_dir
-
 
 def erase_rows(rows: DataFrame, path: str, part: str, key: str, keys: DataFrame) -> None:
     """Rewrite the folders of the table at ``path`` that hold ``keys``, without their rows.
 
     ``rows`` are all rows of the table, with the column ``part`` that names their
-    folder; only this column and the key are read to find the folders.  Rows with a
-    null key stay.  The kept rows are written aside first, so a run that fails
-    before the last step changes nothing, and any run can be repeated.
+    folder; one scan of this column and the key finds the folders.  Rows with a null
+    key stay.  Spark stages a dynamic overwrite and replaces the folders only after
+    every kept row is written, so a write that fails before changes nothing, and any
+    run can be repeated.
     """
     spark = rows.sparkSession
-    # one number for each write that holds a key
-    held = {r[0] for r in rows.join(keys, key, "left_semi").select(part).distinct().collect()}
-    if not held:
-        return
-    aside = new_run_dir(spark, "erasure")
-    (rows.filter(F.col(part).isin(*held)).join(keys, key, "left_anti").hint("rebalance", part)
-     .write.partitionBy(part).parquet(aside))
-    kept = spark.read.schema(rows.schema).parquet(aside)
-    emptied = held - {r[0] for r in kept.select(part).distinct().collect()}
-    (kept.hint("rebalance", part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(part).parquet(path))
-    for folder in emptied:
-        kept.drop(part).limit(0).write.mode("overwrite").parquet(f"{path}/{part}={folder}")
+    erased = F.col("_erased").isNotNull()
+    marked = rows.select(part, key).join(keys.select(key, F.lit(True).alias("_erased")), key, "left")
+    # one row for each write that holds a key
+    held = marked.groupBy(part).agg(F.max(erased).alias("hit"), F.max(~erased).alias("kept")).filter("hit").collect()
+    filled = [r[part] for r in held if r["kept"]]
+    if filled:
+        (rows.filter(F.col(part).isin(*filled)).join(keys, key, "left_anti").select(*rows.columns)
+         .hint("rebalance", part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(part).parquet(path))
+    empty = spark.createDataFrame([], rows.drop(part).schema)
+    for folder in (r[part] for r in held if not r["kept"]):
+        empty.write.mode("overwrite").parquet(f"{path}/{part}={folder}")

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, types as T
 
 from tributary.functions.jsontypes import typed_json
 from tributary.operators import cdc as C
@@ -146,16 +146,14 @@ def history_batch(spark: SparkSession, root: str):
         if K.batch_committed(spark, root, batch_id):
             K.drain(batch)
             return
-        rows = C.history_rows(C.decode_changes(distinct_records(batch), CUSTOMER_ROW_SCHEMA), RECORD_ID)
+        # parsed first: the audit rows are a small part of the messages that would be shuffled otherwise
+        rows = C.history_rows(C.decode_changes(batch, CUSTOMER_ROW_SCHEMA), RECORD_ID)
+        written = Observation("history")
+        rows = distinct_records(rows.repartition(*RECORD_ID)).observe(
+            written, F.count(F.lit(1)).alias("rows"), F.count_if(F.col("type").isin(C.UPSERT_OPS)).alias("upserts"),
+            F.count_if(F.col("type") == "d").alias("deletes"))
         K.write_batch(rows, f"{root}/history", batch_id)
-        written = spark.read.parquet(f"{root}/history/{K.BATCH_COL}={batch_id}") if \
-            K._exists(spark, f"{root}/history/{K.BATCH_COL}={batch_id}") else None
-        counts = {"rows": 0, "upserts": 0, "deletes": 0}
-        if written is not None:
-            r = written.agg(F.count(F.lit(1)).alias("rows"),
-                            F.count_if(F.col("type").isin(C.UPSERT_OPS)).alias("upserts"),
-                            F.count_if(F.col("type") == "d").alias("deletes")).first()
-            counts = {"rows": r["rows"], "upserts": r["upserts"], "deletes": r["deletes"]}
+        counts = {name: written.get.get(name, 0) for name in ("rows", "upserts", "deletes")}
         K.commit_batch(spark, root, batch_id, counts)
 
     return run
