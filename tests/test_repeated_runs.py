@@ -186,3 +186,23 @@ def test_history_counts_each_record_once(spark):
     assert sorted(r.type for r in J.read_history(spark, root).collect()) == ["c", "c", "d"]
     counts = J.read_batch_counts(spark, root).orderBy("batch_id").select("rows", "upserts", "deletes").collect()
     assert [tuple(r) for r in counts] == [(3, 2, 1), (0, 0, 0)]
+
+
+def test_columns_come_from_each_different_schema_once(spark):
+    def change(offset, schema, row):
+        value = {"schema": schema, "payload": {"after": row, "op": "c", "source": {"lsn": offset}}}
+        return b"{}", json.dumps(value).encode(), "feed.t", 0, offset
+
+    def fields(**types):
+        return {"fields": [{"field": "after", "fields": [{"field": c, "type": t} for c, t in types.items()]}]}
+
+    # made up for the test: schemas that are missing or of another shape declare nothing
+    odd = [None, 5, "x", [], {"fields": 5}, {"fields": [5]}, {"fields": [{"field": "after", "fields": 5}]}]
+    changes = [change(0, fields(id="int32", name="string"), {"id": 1}), change(1, fields(id="int64"), {"id": 2, "new": 3}),
+               change(2, fields(id="int64"), None), *[change(i, schema, {"id": i}) for i, schema in enumerate(odd, 3)]]
+    records = spark.createDataFrame(changes * 2, "key binary, value binary, topic string, partition int, offset bigint")
+    seen = R._columns_seen(R.parse_feed(records, "r_"))
+    got = {r.column: (r.pos, r.declared and tuple(r.declared), r.sent) for r in seen.collect()}
+    assert got == {"id": (0, (2, "int64"), True), "name": (1, (0, "string"), False), "new": (1, None, True)}
+    plan = seen._jdf.queryExecution().optimizedPlan().toString()
+    assert all("Aggregate" in below for below in plan.split("Generate posexplode")[1:]) and "Generate posexplode" in plan

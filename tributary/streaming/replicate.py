cdc_replica_stream: take each different embedded schema apart once

Symptom: To find a replica's columns, every field of every change's embedded schema and row became a row of its own.
Evidence: On 359,678 change records this step took 28.7 s of CPU time, and its largest task held 101 MB.
Fix: The embedded schema stays text while changes are parsed. The different schemas and lists of names are found first, and only these are taken apart.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 889 -> 662 s, shuffle 1.38 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 3.39 GB, longest task 38 -> 29 s, peak JVM execution memory of a task 671 -> 277 MB; at 6 GB of input CPU 3943 -> 2515 s, shuffle 8.38 -> 8.38 GB, spill 1.34 -> 0.00 GB, read 21.12 -> 20.36 GB, longest task 69 -> 53 s, peak JVM execution memory of a task 570 -> 554 MB; with hot keys, at 1 GB of input CPU 880 -> 736 s, shuffle 1.38 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 3.39 GB, longest task 37 -> 34 s, peak JVM execution memory of a task 671 -> 277 MB.

@@ -36,17 +36,17 @@ from tributary.streaming.jobs import _trigger, record_stream
 SOURCE = T.StructType([T.StructField(name, T.StringType()) for name in ("db", "schema", "table")]
                       + [T.StructField(name, T.LongType()) for name in ("ts_ms", "lsn")])
 IMAGE = T.MapType(T.StringType(), T.StringType())
+#: The embedded schema stays text: it is most of a change, and the same on nearly all changes of a table.
 ENVELOPE = T.StructType([
-    T.StructField("schema", T.StructType([T.StructField("fields", T.ArrayType(T.StructType([
-        T.StructField("field", T.StringType()),
-        T.StructField("fields", T.ArrayType(T.StructType([
-            T.StructField("field", T.StringType()), T.StructField("type", T.StringType())])))])))])),
+    T.StructField("schema", T.StructType([T.StructField("fields", T.StringType())])),
     T.StructField("payload", T.StructType([
         T.StructField("before", IMAGE), T.StructField("after", IMAGE),
         T.StructField("source", SOURCE), T.StructField("op", T.StringType())]))])
 #: What tells whether a change is wanted, read before the rest of the envelope.
 ENVELOPE_HEAD = T.StructType([T.StructField("payload", T.StructType([
     T.StructField("source", SOURCE), T.StructField("op", T.StringType())]))])
+#: What that text holds: the members of the envelope, with the columns of the row images.
+SCHEMA_MEMBERS = "array<struct<field:string,fields:array<struct<field:string,type:string>>>>"
 
 KEY_PAYLOAD = "payload map<string,string>"
 META = ["__op", "__table", "__source_ts_ms", "__db", "__deleted", "__lsn"]
@@ -60,7 +60,7 @@ def _listed(column: str, names: Sequence[str] | None):
 def parse_feed(records: DataFrame, prefix: str, schemas: Sequence[str] | None = None,
                tables: Sequence[str] | None = None) -> DataFrame:
     """Valid changes of a mixed feed: source and target table, and for included tables the row,
-    its fields and the ordering columns.
+    the fields of its embedded schema as text and the ordering columns.
 
     With a list of source ``schemas`` or ``tables``, only the head of each change is
     parsed first, and the rest only where both names are listed.
@@ -78,7 +78,7 @@ def parse_feed(records: DataFrame, prefix: str, schemas: Sequence[str] | None =
         df = df.withColumn("included", included).withColumn("_value", F.when(F.col("included"), F.col("_value")))
         kept += ["_source", "included"]
     df = df.select(*kept, typed_json("_value", ENVELOPE).alias("_env")).select(
-        *kept, F.col("_env.payload").alias("p"), row_member_fields("_env.schema.fields").alias("_declared"))
+        *kept, F.col("_env.payload").alias("p"), F.col("_env.schema.fields").alias("_fields"))
     if not listed:
         df = df.filter(F.col("p.op").isin(OPS)).withColumn("_source", F.col("p.source")) \
             .withColumn("included", F.lit(True))
@@ -86,7 +86,7 @@ def parse_feed(records: DataFrame, prefix: str, schemas: Sequence[str] | None =
     key = F.to_json(F.from_json(F.col("key").cast("string"), KEY_PAYLOAD).getField("payload"))
     return df.select(
         F.col("_source.schema").alias("source_schema"), F.col("_source.table").alias("source_table"),
-        "included", "target_table", key.alias("_key"), image.alias("_row"), "_declared",
+        "included", "target_table", key.alias("_key"), image.alias("_row"), "_fields",
         F.col("p.op").alias("__op"), F.col("_source.table").alias("__table"),
         F.timestamp_millis(F.col("_source.ts_ms")).alias("__source_ts_ms"), F.col("_source.db").alias("__db"),
         (F.col("p.op") == "d").alias("__deleted"), F.col("_source.lsn").alias("__lsn"),
@@ -94,12 +94,20 @@ def parse_feed(records: DataFrame, prefix: str, schemas: Sequence[str] | None =
 
 
 def _columns_seen(changes: DataFrame) -> DataFrame:
-    """Per target table and column: its place, newest declared type, and whether a row image held it."""
-    declared = changes.select("target_table", "__lsn", F.posexplode("_declared").alias("pos", "f")).select(
+    """Per target table and column: its place, newest declared type, and whether a row image held it.
+
+    A table's changes repeat few schemas and few lists of names, so only the different
+    ones are taken apart.
+    """
+    schemas = (changes.groupBy("target_table", "_fields").agg(F.max("__lsn").alias("__lsn"))
+               .select("target_table", "__lsn", F.from_json("_fields", SCHEMA_MEMBERS).alias("_members")))
+    fields = schemas.select("target_table", "__lsn", F.posexplode(row_member_fields("_members")).alias("pos", "f"))
+    declared = fields.select(
         "target_table", "pos", F.col("f.field").alias("column"), F.lit(False).alias("sent"),
         F.when(F.col("f.type").isNotNull(), F.struct("__lsn", F.col("f.type").alias("type"))).alias("declared"))
     # a change without an embedded schema still shows its fields, of a type yet to be declared
-    sent = changes.select("target_table", F.posexplode(F.map_keys("_row")).alias("pos", "column")).select(
+    names = changes.select("target_table", F.map_keys("_row").alias("_names")).distinct()
+    sent = names.select("target_table", F.posexplode("_names").alias("pos", "column")).select(
         "target_table", "pos", "column", F.lit(True).alias("sent"))
     return (declared.unionByName(sent, allowMissingColumns=True).groupBy("target_table", "column")
             .agg(F.min("pos").alias("pos"), F.max("declared").alias("declared"), F.max("sent").alias("sent")))
