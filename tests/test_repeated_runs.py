@@ -206,3 +206,13 @@ def test_columns_come_from_each_different_schema_once(spark):
     assert got == {"id": (0, (2, "int64"), True), "name": (1, (0, "string"), False), "new": (1, None, True)}
     plan = seen._jdf.queryExecution().optimizedPlan().toString()
     assert all("Aggregate" in below for below in plan.split("Generate posexplode")[1:]) and "Generate posexplode" in plan
+
+
+def test_counting_replica_rows_reads_no_row_images(spark):
+    root = new_run_dir(spark, "test-sources")
+    changes = [_change(0, 1, 5, "int32"), _change(1, 2, 6, "int32"), _change(2, 1, 7, "int32")]
+    batch = spark.createDataFrame(changes, "key binary, value binary, topic string, partition int, offset bigint")
+    R.replicate_batch(spark, batch, 0, root, "r_", ["s"], ["t"])
+    found = R.source_tables(spark, root)
+    assert [tuple(r) for r in found.collect()] == [("s", "t", True, "r_feed_t", ["id", "points"], 2, 0)]
+    assert "_row:" not in found._jdf.queryExecution().executedPlan().toString()

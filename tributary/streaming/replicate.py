replica_include_list_stream: count replica rows without their images

Symptom: Counting a replica's live and deleted rows read and shuffled every row image.
Evidence: On 36,160 change records this step shuffled 3.9 MB and took 2.3 s of CPU time; the whole job shuffled 11.4 MB and took 28.7 s.
Fix: Only the delete flag of the newest row per key is read and shuffled.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 880 -> 712 s, shuffle 1.35 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 3.16 GB, longest task 45 -> 41 s, peak JVM execution memory of a task 671 -> 277 MB; at 6 GB of input CPU 4052 -> 2638 s, shuffle 8.22 -> 6.11 GB, spill 1.34 -> 0.00 GB, read 20.75 -> 18.94 GB, longest task 70 -> 66 s, peak JVM execution memory of a task 604 -> 520 MB; with hot keys, at 1 GB of input CPU 878 -> 613 s, shuffle 1.35 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 3.16 GB, longest task 48 -> 34 s, peak JVM execution memory of a task 671 -> 277 MB.

@@ -213,8 +213,10 @@ def _stored_rows(spark: SparkSession, root: str) -> DataFrame:
     return rows.withColumn("target_table", F.col("target_table").cast("string"))
 
 
-def _newest(rows: DataFrame, keys: list[str]) -> DataFrame:
-    best = F.max_by(F.struct("_row", *META, "__offset", "__partition"), F.struct(*ORDER))
+def _newest(rows: DataFrame, keys: list[str],
+            columns: Sequence[str] = ("_row", *META, "__offset", "__partition")) -> DataFrame:
+    """``columns`` of the newest row per key; only these and the order are read and shuffled."""
+    best = F.max_by(F.struct(*columns), F.struct(*ORDER))
     return rows.groupBy(*keys).agg(best.alias("w")).select(*keys, "w.*")
 
 
@@ -265,7 +267,7 @@ def source_tables(spark: SparkSession, root: str) -> DataFrame:
         F.max("included").alias("included"), F.max("target_table").alias("target_table"))
     columns = (table_columns(spark, root).filter("sent").groupBy("target_table")
                .agg(F.array_sort(F.collect_set("column")).alias("columns")))
-    rows = (_newest(_stored_rows(spark, root), ["target_table", "_key"]).groupBy("target_table")
+    rows = (_newest(_stored_rows(spark, root), ["target_table", "_key"], ["__deleted"]).groupBy("target_table")
             .agg(F.count_if(~F.col("__deleted")).alias("live_rows"), F.count_if("__deleted").alias("deleted_rows")))
     return (seen.join(columns, "target_table", "left").join(rows, "target_table", "left")
             .select("source_schema", "source_table", "included", F.col("target_table").alias("replica_table"),
